@@ -1,0 +1,18 @@
+"""Queries that generate stand-in tables of the real ones' size, free of personal data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.queries.common import RUN_STAMP, clean_customers
+from tillhouse.sources import synthetic
+
+
+def synthetic_clients(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A made-up customer for the id of every clean customer."""
+    return synthetic.customers(clean_customers(spark, data_dir), RUN_STAMP.date(), seed)
+
+
+def synthetic_achats(spark: SparkSession, data_dir: str, average: int = 15, seed: int = 42) -> DataFrame:
+    """A year of made-up purchases for the id of every clean customer."""
+    return synthetic.purchases(clean_customers(spark, data_dir), RUN_STAMP.date(), average, seed)
