@@ -28,9 +28,7 @@ FILE = ["drop_id", "file_name"]
 # The number of consecutive line ids that one task numbers together.
 LINES_PER_BLOCK = 2**16
 
-FAULTS = ("bad_quoting", "too_long", "bad_values")
-
-_WELL_FORMED = "fields IS NOT NULL AND size(fields) <= size(header)"
+_WELL_FORMED = "coalesce(array_size(fields) <= size(header), false)"
 
 
 def without_blanks(lines: DataFrame) -> DataFrame:
@@ -81,6 +79,11 @@ def _bound_values(names: Sequence[str]) -> dict[str, Column]:
     return {name: F.when(well_formed, named_field("fields", "header", name)) for name in names}
 
 
+def is_declared() -> Column:
+    """Whether some spec declares the columns of the row's file name."""
+    return F.col("file_name").isin([spec.file_name for spec in SPECS])
+
+
 def _declared_columns() -> Column:
     """The declared columns of the row's file name; none for an unknown name."""
     options = (F.when(F.col("file_name") == spec.file_name, F.lit(list(spec.columns))) for spec in SPECS)
@@ -103,7 +106,8 @@ def declared_records(numbered: DataFrame, spec: Spec) -> DataFrame:
 def with_fault(numbered: DataFrame) -> DataFrame:
     """The lines of declared files, each with the ``reason`` why a strict load fails on it, or null.
 
-    The reason is the first of ``FAULTS`` that applies. Short records and bad dates are no fault.
+    The reason is the first that applies of ``bad_quoting``, ``too_long`` and ``bad_values``. Short
+    records and bad dates are no fault.
     """
 
     def has_bad_value(spec: Spec) -> Column:
@@ -119,27 +123,43 @@ def with_fault(numbered: DataFrame) -> DataFrame:
         .when(reduce(or_, map(has_bad_value, SPECS)), "bad_values")
     )
     return (
-        numbered.where(F.col("file_name").isin([spec.file_name for spec in SPECS]))
+        numbered.where(is_declared())
         .withColumns(_bound_values([name for spec in SPECS for name in spec.columns]))
         .select(*numbered.columns, reason.alias("reason"))
     )
 
 
-def file_verdicts(checked: DataFrame) -> DataFrame:
-    """Per file of ``with_fault``: its faults, the declared columns it lacks, and if it is accepted."""
-    lacking = F.array_join(F.array_except(_declared_columns(), "header"), ",")
+def only_faulty(checked: DataFrame) -> DataFrame:
+    """The lines of ``with_fault`` that have a reason.
+
+    A filter would be pushed below the split, which would then run again for every field it looks at.
+    """
+    return checked.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))
+
+
+def file_verdicts(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """For each of ``files``: its faults, the declared columns it lacks, and whether it is accepted.
+
+    ``checked`` comes from ``with_fault``. A file of blank lines has no row there, and lacks every column.
+    """
+    counts = checked.groupBy(*FILE, "header").agg(
+        F.expr("count_if(record_no > 0) AS nb_records"),
+        F.expr("count_if(reason = 'bad_quoting') AS nb_bad_quoting"),
+        F.expr("count_if(reason = 'too_long') AS nb_too_long"),
+        F.expr("count_if(record_no > 0 AND array_size(fields) < size(header)) AS nb_too_short"),
+        F.expr("count_if(reason = 'bad_values') AS nb_bad_values"),
+    )
+    lacking = F.array_except(_declared_columns(), F.coalesce("header", F.array()))
     return (
-        checked.groupBy(*FILE, "header")
-        .agg(
-            F.expr("count_if(record_no > 0) AS nb_records"),
-            F.expr("count_if(reason = 'bad_quoting') AS nb_bad_quoting"),
-            F.expr("count_if(reason = 'too_long') AS nb_too_long"),
-            F.expr("count_if(record_no > 0 AND array_size(fields) < size(header)) AS nb_too_short"),
-            F.expr("count_if(reason = 'bad_values') AS nb_bad_values"),
-        )
-        .withColumn("missing_columns", lacking)
+        files.where(is_declared())
+        .select(*FILE)
+        .distinct()
+        .withColumn("file", F.struct(*FILE))
+        .join(counts.withColumn("file", F.struct(*FILE)).drop(*FILE), "file", "left")
+        .fillna(0, [name for name in counts.columns if name.startswith("nb_")])
+        .withColumn("missing_columns", F.array_join(lacking, ","))
         .selectExpr(
-            "* EXCEPT (header)",
+            "* EXCEPT (file, header)",
             "missing_columns = '' AND nb_bad_quoting + nb_too_long + nb_bad_values = 0 AS accepted",
         )
     )
@@ -194,14 +214,21 @@ def infer_schemas(numbered: DataFrame) -> DataFrame:
     )
 
 
+def _kept_records(numbered: DataFrame) -> DataFrame:
+    return numbered.where(f"record_no > 0 AND {_WELL_FORMED}").where(any_present("fields"))
+
+
 def undeclared_cells(numbered: DataFrame) -> DataFrame:
     """The files that have no spec, one row per record and header field.
 
     Each file has its own columns, hence the long layout. Malformed and empty records are dropped.
     """
-    records = (
-        numbered.where(~F.col("file_name").isin([spec.file_name for spec in SPECS]))
-        .where(f"record_no > 0 AND {_WELL_FORMED}")
-        .where(any_present("fields"))
-    )
-    return _cells(records, "record_no")
+    return _cells(_kept_records(numbered.where(~is_declared())), "record_no")
+
+
+def typed_records(numbered: DataFrame, columns: Sequence[tuple[int, str, str]]) -> DataFrame:
+    """One file's well-formed, non-empty records, given each column's number, name and SQL type."""
+    values: dict[str, Column] = {}
+    for number, name, sql_type in columns:
+        values.setdefault(name, read_value(f"get(fields, {number - 1})", Kind.TEXT).try_cast(sql_type).alias(name))
+    return _kept_records(numbered).select(*values.values())

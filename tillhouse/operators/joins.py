@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # Keys above this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_SHARE = 0.01
 
+# Salts are hashed to partitions, so one each would leave some partitions with several and some with none.
+_SALTS_PER_PARTITION = 8
+
+# Frequent-item summaries are merged in one task, so their number must follow the cluster, not the data.
 _SUMMARIES_PER_CORE = 4
 
 
@@ -58,8 +62,8 @@ def lookup(
     if not hot:
         return facts.join(dimension, keys, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = f"if({key_hash} IN ({', '.join(map(str, hot))}), {partitions}, 1)"
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+    ways = f"if({key_hash} IN ({', '.join(map(str, hot))}), {salts}, 1)"
     dealt = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {ways})) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import revenue
 from tillhouse.functions.values import Kind, read_value
 from tillhouse.operators import cleaning, csv_records
+from tillhouse.operators.csv_records import FILE
 from tillhouse.operators.joins import stack
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources import csv_files, inputs
 from tillhouse.sources.csv_files import Upload
 from tillhouse.sources.folder import Folder
@@ -112,17 +113,32 @@ def append_rows(transaction: Transaction, spec: Spec, delivered: DataFrame) -> D
     return transaction.append(table, stack([new, table.empty(transaction.spark)]))
 
 
-def validate(lake: Lake, numbered_lines: DataFrame) -> DataFrame:
+def validate(lake: Lake, numbered_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Quarantine the records that a strict load would fail on, and return a verdict per file."""
     checked = csv_records.with_fault(numbered_lines)
-    lake.replace(FAULTY_RECORDS, checked.where("reason IS NOT NULL"))
-    return csv_records.file_verdicts(checked)
+    lake.replace(FAULTY_RECORDS, csv_records.only_faulty(checked))
+    return csv_records.file_verdicts(checked, files)
+
+
+def validate_uploads(lake: Lake, uploads: Sequence[Upload]) -> DataFrame:
+    """``validate`` the uploads of a sources folder before any of them is loaded."""
+    names = [(upload.drop_id, upload.file_name) for upload in uploads]
+    files = lake.spark.createDataFrame(names, "drop_id BIGINT, file_name STRING")
+    with csv_files.numbered_lines(lake.spark, uploads) as lines:
+        return materialize(validate(lake, lines, files))
+
+
+def accepted_uploads(lake: Lake, uploads: Sequence[Upload]) -> list[Upload]:
+    """The uploads that pass ``validate_uploads``."""
+    # At most one row per upload.
+    refused = {tuple(row) for row in validate_uploads(lake, uploads).where("NOT accepted").select(*FILE).collect()}
+    return [upload for upload in uploads if (upload.drop_id, upload.file_name) not in refused]
 
 
 def file_totals(snapshot: Snapshot) -> DataFrame:
     """Control totals of each loaded file, to check against what its sender says it holds."""
     rows = stack(map(snapshot.read, TABLES.values())).where("file_name IS NOT NULL")
-    return rows.groupBy(*csv_records.FILE).agg(
+    return rows.groupBy(*FILE).agg(
         F.expr("count(*) AS nb_records"),
         F.expr("count(corrupt_record) AS nb_malformed"),
         F.count_distinct(read_value("id_client", Kind.ID)).alias("nb_distinct_clients"),

@@ -20,16 +20,19 @@ from tillhouse.sources.lake import Lake, Transaction
 from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS
 
 
-def load_new_drops(lake: Lake, source_dir: str, delivered_on: date) -> list[Upload]:
-    """Take the uploads that the lake lacks through bronze, silver and gold, and return them."""
+def load_new_drops(lake: Lake, source_dir: str, delivered_on: date, *, hold_back: bool = False) -> list[Upload]:
+    """Take the uploads that the lake lacks through bronze, silver and gold, and return them.
+
+    With ``hold_back``, uploads that a strict load would fail on are left for a later load to take once
+    they are repaired, and their faulty records are quarantined.
+    """
     uploads = csv_files.find_uploads(lake.spark, source_dir)
     with lake.transaction() as transaction:
         new = [upload for spec in SPECS for upload in bronze.not_loaded(transaction, spec, uploads)]
+        if new and hold_back:
+            new = bronze.accepted_uploads(lake, new)
         if new:
-            loads = [
-                partial(bronze.append_new, transaction, spec, new, delivered_on)
-                for spec in (CUSTOMERS, PURCHASES)
-            ]
+            loads = [partial(bronze.append_new, transaction, spec, new, delivered_on) for spec in (CUSTOMERS, PURCHASES)]
             _carry_forward(transaction, *concurrently(lake.spark, loads))
     return new
 

@@ -60,3 +60,15 @@ def metadata(store: DocumentReader) -> DataFrame:
 def metadata_for_table(store: DocumentReader, table_name: str) -> DataFrame:
     """The table's metadata document, or no row."""
     return metadata(store).where(F.col("table") == table_name)
+
+
+def answer(store: DocumentReader, route: str) -> DataFrame:
+    """The documents behind an API route: a KPI name, ``ca_by_year_country/<pays>`` or ``metadata/<table>``."""
+    endpoint, separator, argument = route.partition("/")
+    if separator and endpoint == "ca_by_year_country":
+        return revenue_for_country(store, argument)
+    if separator and endpoint == METADATA.name:
+        return metadata_for_table(store, argument)
+    if route in KPI_COLLECTIONS:
+        return store.read(KPI_COLLECTIONS[route])
+    raise LookupError(f"unknown route {route!r}")

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import cleaning
+from tillhouse.operators import cleaning, csv_records
 from tillhouse.plans import bronze, silver
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources import csv_files, inputs
@@ -25,6 +25,11 @@ def delivered(spark: SparkSession, data_dir: str, spec: Spec) -> DataFrame:
     return inputs.read(spark, data_dir, inputs.DELIVERED[spec])
 
 
+def source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV files that wait to be loaded."""
+    return inputs.read(spark, data_dir, inputs.SOURCE_LINES)
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row per id and then per email, among the rows that have both."""
     return cleaning.clean(delivered(spark, data_dir, CUSTOMERS), CUSTOMERS)
@@ -74,6 +79,5 @@ def silver_lake(spark: SparkSession, data_dir: str, specs: Sequence[Spec] = SPEC
 def landed_sources(spark: SparkSession, data_dir: str) -> str:
     """A new sources folder holding the customer and purchase files that wait to be loaded."""
     source_dir = scratch_folder(spark, "sources")
-    lines = inputs.read(spark, data_dir, inputs.SOURCE_LINES)
-    csv_files.land(lines.where(F.col("file_name").isin([spec.file_name for spec in SPECS])), source_dir)
+    csv_files.land(source_lines(spark, data_dir).where(csv_records.is_declared()), source_dir)
     return source_dir

@@ -100,7 +100,11 @@ CSV_RECORDS = f"""
                    lambda f: if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)) END AS fields
         FROM numbered
     ),
-    headers AS (SELECT drop_id, file_name, coalesce(fields, []) AS header FROM split_lines WHERE record_no = 0),
+    headers AS (
+        SELECT drop_id, file_name, coalesce(fields, []) AS header
+        FROM (SELECT DISTINCT drop_id, file_name FROM source_lines)
+        LEFT JOIN (FROM split_lines WHERE record_no = 0) USING (drop_id, file_name)
+    ),
     records AS (
         SELECT *, fields IS NULL OR len(fields) > len(header) AS malformed
         FROM split_lines JOIN headers USING (drop_id, file_name) WHERE record_no > 0

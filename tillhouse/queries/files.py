@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.operators.joins import stack
 from tillhouse.plans import bronze, silver
-from tillhouse.queries.common import RUN_STAMP, delivered, landed_sources, new_lake
+from tillhouse.queries.common import RUN_STAMP, delivered, landed_sources, new_lake, source_lines
 from tillhouse.runtime import concurrently, scratch_folder
-from tillhouse.sources import csv_files, inputs
+from tillhouse.sources import csv_files
 from tillhouse.specs import SPECS, Spec
 
 
-def _numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_records.number_lines(inputs.read(spark, data_dir, inputs.SOURCE_LINES))
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the customer and purchase files, load them into bronze, and return both tables as stored."""
     lake = new_lake(spark)
@@ -29,17 +25,19 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and inferred types of every source file, to show drift between uploads."""
-    return csv_records.infer_schemas(_numbered_lines(spark, data_dir))
+    return csv_records.infer_schemas(csv_records.number_lines(source_lines(spark, data_dir)))
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a strict load would accept each customer and purchase file. Faults are quarantined."""
-    return bronze.validate(new_lake(spark), _numbered_lines(spark, data_dir))
+    lines = source_lines(spark, data_dir).where(csv_records.is_declared())
+    return bronze.validate(new_lake(spark), csv_records.number_lines(lines), files=lines)
 
 
 def silver_other_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the files that have no declared schema, less their empty and malformed records."""
-    return silver.store_other_files(new_lake(spark), _numbered_lines(spark, data_dir))
+    lines = source_lines(spark, data_dir).where(~csv_records.is_declared())
+    return silver.store_other_files(new_lake(spark), csv_records.number_lines(lines))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

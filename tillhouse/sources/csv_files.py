@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import join_fields, split_fields
-from tillhouse.operators.csv_records import FILE, index_blocks, without_blanks
+from tillhouse.operators.csv_records import FILE, index_blocks, infer_schemas, typed_records, without_blanks
 from tillhouse.runtime import materialize
 from tillhouse.specs import Spec
 
@@ -63,15 +63,20 @@ def find_uploads(spark: SparkSession, source_dir: str) -> list[Upload]:
 
 
 def land(lines: DataFrame, source_dir: str) -> None:
-    """Write a table of lines to a new sources folder, every file's text and order unchanged.
+    """Write a table of lines to a new sources folder, every file's lines unchanged and in order.
 
     Lines are split by range, so a large file is written by many tasks as pieces.
     """
     order = [*FILE, "line_id"]
+    # Spark drops a byte order mark that opens a piece. That is right for a header with its usual mark;
+    # any other line that could lose one goes after an empty line, which readers skip.
+    line = F.coalesce("line_text", F.lit(""))
+    opens_task = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    exposed = line.startswith("\ufeff") & (opens_task | line.rlike("^\ufeff(\ufeff| *$)"))
     (
         lines.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr(*FILE, "coalesce(line_text, '') AS line_text")
+        .select(*FILE, F.when(exposed, F.concat(F.lit("\n"), line)).otherwise(line))
         .write.partitionBy(*FILE)
         .text(str(source_dir))
     )
@@ -128,6 +133,18 @@ def _index_splits(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_inferred(spark: SparkSession, upload: Upload) -> DataFrame:
+    """Any CSV file as a typed table, with the types that ``infer_schemas`` finds for its columns.
+
+    Missing-value tokens read as null. Malformed and empty records are dropped, and of a repeated
+    column name the first counts.
+    """
+    with numbered_lines(spark, [upload]) as lines:
+        # One row per header field.
+        columns = infer_schemas(lines).select("column_no", "column_name", "inferred_type").collect()
+        return materialize(typed_records(lines, sorted(columns)))
+
+
 def export(rows: DataFrame, spec: Spec, export_dir: str) -> None:
     """Replace ``<export_dir>/<file name>`` with UTF-8 CSV parts in the declared column order.
 

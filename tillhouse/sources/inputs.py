@@ -47,6 +47,8 @@ API_RESPONSES = Table(
     },
 )
 
+TABLES = (*DELIVERED.values(), SOURCE_LINES, SERVED_DOCUMENTS, REFRESH_LOG, API_RESPONSES)
+
 
 def location(data_dir: str, table: Table) -> str:
     """Where the table lies in a data folder."""

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +101,16 @@ class Lake:
         if end != start:
             self._commit(start, end)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes, for the storage's own clean-up.
+
+        A write that is still running is listed too, so only folders older than any job may go.
+        """
+        tables = self._latest()["tables"]
+        in_use = {str(folder) for names in tables.values() for name in names for folder in _with_parents(name)}
+        written = [f"{table}/{name}" for table in tables if self.folder.exists(table) for name in self.folder.subfolders(table)]
+        return [self.folder.locate(name) for name in written if name not in in_use]
+
     @staticmethod
     def _commit_file(version: int) -> str:
         return f"_commits/{version:012d}.json"
@@ -134,6 +145,11 @@ class Lake:
                     return
 
 
+def _with_parents(name: str) -> list[PurePosixPath]:
+    path = PurePosixPath(name)
+    return [path, *path.parents]
+
+
 def _rebase(start: dict, end: dict, latest: dict) -> dict:
     """Apply the changes from ``start`` to ``end`` on top of what others have committed since."""
     changes = {name: value for name, value in end.items() if value != start.get(name)}
@@ -167,6 +183,12 @@ class Snapshot:
         if absent:
             raise LookupError(f"not built yet under {self.folder.location}: {', '.join(absent)}")
 
+    def locations(self, table_name: str) -> list[str]:
+        """The live files and folders of a table, for any other tool that reads Parquet."""
+        if table_name not in self.paths:
+            raise LookupError(f"no table {table_name!r}; the lake has: {', '.join(sorted(self.paths))}")
+        return [self.folder.locate(name) for name in self.paths[table_name]]
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
         return self._load(table, self.paths.get(table.name, []))

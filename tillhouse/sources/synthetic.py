@@ -57,6 +57,7 @@ def purchases(ids: DataFrame, today: date, average: int = 15, seed: int = 42) ->
     """From 1 to twice ``average`` purchases per ``id_client``, over the year before ``today``.
 
     Each buyer owns a range of purchase ids, so ids are unique without a global count but have gaps.
+    They wrap around at 18 digits, the longest readable id.
     """
     most = 2 * average
     count = Draws(seed, ("id_client",)).integer("purchases", 1, most)
@@ -64,7 +65,7 @@ def purchases(ids: DataFrame, today: date, average: int = 15, seed: int = 42) ->
     age = F.make_dt_interval(secs=draws.integer("time", 1, _PURCHASE_SECONDS))
     cents = draws.integer("amount", _LOWEST_CENTS, _HIGHEST_CENTS)
     return ids.select("id_client", F.explode(F.sequence(F.lit(1), count)).alias("position")).select(
-        F.expr(f"(id_client - 1) * {most} + position AS id_achat"),
+        F.expr(f"bigint(((id_client - 1BD) * {most} + position) % {10**18}) AS id_achat"),
         "id_client",
         (F.lit(today).cast("timestamp_ntz") - age).alias("date_achat"),
         (cents.cast("decimal(18,2)") / 100).cast("decimal(18,2)").alias("montant"),
