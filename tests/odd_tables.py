@@ -90,11 +90,12 @@ class OddRows:
 
     def _customers(self, count: int, texts: Sequence[str] = ()) -> list[tuple]:
         odd_emails = [" ", "  ", "NONE@example.test ", "É@example.test", "é@example.test"]
+        odd_emails += ["none@example.test"] * 8
         rows = [
             (
                 self._customer_id(),
                 self._mostly("Ana", [*MISSING, *ODD_TEXTS, *texts], 0.6),
-                self._mostly(f"u{self.random.randrange(900)}@example.test", [*MISSING, *odd_emails, *["none@example.test"] * 8], 0.3),
+                self._mostly(f"u{self.random.randrange(900)}@example.test", MISSING + odd_emails, 0.3),
                 self._mostly(str(self._day() - timedelta(self.random.choice([0, 0, 730]))), MISSING + ODD_DATES),
                 self._mostly(self.random.choice(COUNTRIES), MISSING),
             )
@@ -222,5 +223,6 @@ class OddRows:
             documents = [self._document(route, _id=f"d{place}") for place in range(self.random.randrange(4))]
             times = [self._mostly(self.random.randrange(3000), [None, -5]) for _ in range(2)]
             status = self._mostly(200, [None, 500, 404])
-            rows.append((number, self._time(), route, status, *times, self._mostly(self._json(documents), [None], 0.05)))
+            requested_at, body = self._time(), self._mostly(self._json(documents), [None], 0.05)
+            rows.append((number, requested_at, route, status, *times, body))
         return rows + self.random.choices(rows, k=60)

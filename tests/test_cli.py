@@ -25,13 +25,14 @@ def test_generated_files_go_through_all_layers_and_come_out_again(spark, tmp_pat
     assert "false" not in run("validate @in @lake")
     assert "distribution_global" in run("run @in @lake @store --stamp 2026-02-01T06:00:00")
     assert "2026-02-01 06:00:00" in run("metadata @store")
-    assert run("load @in @lake") == ""
+    assert len(run("lag @lake").splitlines()) == 7
+    assert run("load @in @lake") == run("compact @lake") == ""
 
     run("get @store clients_by_year_country --output @answer")
     assert rows_of(spark.read.parquet(str(tmp_path / "answer")).selectExpr("sum(nb_clients)")) == [(40,)]
 
-    run("export @lake @out")
-    run("bronze @out @second")
+    exported = run("export @lake")
+    run(f"bronze {exported} @second")
     run("silver @second")
     first, second = (Lake(spark, str(tmp_path / name)).read(silver.TABLES[PURCHASES]) for name in ("lake", "second"))
     assert_same_rows(first.select(*PURCHASES.columns), second.select(*PURCHASES.columns))

@@ -44,7 +44,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_every_layout_of_an_upload_is_found(spark, tmp_path):
-    for name in ("clients.csv", "7/achats.csv", "drop_id=8/file_name=achats.csv/part-0.txt", "9/clients.csv/part-1.csv"):
+    names = ["clients.csv", "7/achats.csv", "drop_id=8/file_name=achats.csv/part-0.txt", "9/clients.csv/part-1.csv"]
+    for name in names:
         write_file(tmp_path / "my files" / name, "a\n")
     found = {(upload.drop_id, upload.file_name) for upload in csv_files.find_uploads(spark, tmp_path / "my files")}
     assert found == {(None, "clients.csv"), (7, "achats.csv"), (8, "achats.csv"), (9, "clients.csv")}
@@ -92,7 +93,8 @@ def test_loading_again_replaces_bronze(lake, tmp_path):
     for _ in range(2):
         bronze.ingest(lake, tmp_path / "in", TODAY)
 
-    stored = lake.read(bronze.TABLES[PURCHASES]).select("record_no", "id_achat", "id_client", "montant", "corrupt_record")
+    columns = ["record_no", "id_achat", "id_client", "montant", "corrupt_record"]
+    stored = lake.read(bronze.TABLES[PURCHASES]).select(columns)
     assert_same_rows(stored, [(1, "1", "N/A", None, None), (2, None, None, None, '2,"open')])
     assert rows_of(lake.read(bronze.MALFORMED[PURCHASES])) == [(None, "achats.csv", 2, '2,"open')]
 
@@ -117,17 +119,18 @@ def test_a_file_without_a_spec_is_read_with_inferred_types(spark, tmp_path):
     assert_same_rows(table, [(1, 2.0, "a,b"), (2, None, None)])
 
 
-def test_exported_files_read_back_as_the_same_rows(spark, odd_data, tmp_path):
+def test_exported_files_read_back_as_the_same_rows(spark, lake, odd_data):
     customers = common.clean_customers(spark, odd_data).select(*CUSTOMERS.columns)
     for _ in range(2):
-        csv_files.export(customers.coalesce(1), CUSTOMERS, tmp_path)
+        folder = csv_files.export(lake, {CUSTOMERS: customers.coalesce(1)})
+    assert lake.snapshot().locations(csv_files.EXPORT.name) == [folder]
 
-    (part,) = Path(tmp_path, "clients.csv").glob("part-*")
+    (part,) = Path(folder.removeprefix("file:"), "clients.csv").glob("part-*")
     text = part.read_bytes().decode()
     header, *records = csv.reader(io.StringIO(text, newline=""), strict=True)
     assert header == list(CUSTOMERS.columns)
     again = frame(spark, [(n, TODAY, *record) for n, record in enumerate(records)], inputs.DELIVERED[CUSTOMERS].schema)
     assert_same_rows(cleaning.clean(again, CUSTOMERS).select(*CUSTOMERS.columns), customers)
 
-    stored = [record for (record,) in rows_of(csv_files.exported_records(spark, CUSTOMERS, tmp_path))]
+    stored = [record for (record,) in rows_of(csv_files.written_records(spark, CUSTOMERS, folder))]
     assert text == "".join(f"{line}\n" for line in [",".join(header), *stored])

@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import assert_matches_definition, rows_of, run_sql
+from tests.support import rows_of, run_sql
 from tillhouse.queries import estimates
 from tillhouse.queries.common_sql import CLEAN
 

@@ -52,7 +52,8 @@ Y2023, Y2024, Y2025, Y2026 = (date(year, 1, 1) for year in range(2023, 2027))
 def new_run(spark, folder) -> elt.Run:
     write_file(folder / "in/clients.csv", CLIENTS_CSV)
     write_file(folder / "in/achats.csv", ACHATS_CSV)
-    return elt.Run(str(folder / "in"), Lake(spark, str(folder / "lake")), JsonStore(spark, str(folder / "store")), STAMP)
+    lake, store = Lake(spark, str(folder / "lake")), JsonStore(spark, str(folder / "store"))
+    return elt.Run(str(folder / "in"), lake, store, STAMP)
 
 
 @pytest.fixture(scope="module")

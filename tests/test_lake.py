@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
+from tillhouse.plans import maintenance
 from tillhouse.sources.lake import ConcurrentChangeError, Lake, Table
 
 PRICES = Table("test/prices", {"id": "BIGINT", "price": "INT"}, split_by="id DIV 10")
@@ -92,3 +93,17 @@ def test_replaced_versions_are_listed_as_unused(lake, prices):
     assert lake.unused_folders() == []
     lake.replace(OTHER, prices((2, 6)))
     assert lake.unused_folders() == replaced
+
+
+def test_compaction_merges_small_appends_and_leaves_large_ones(spark, lake, prices):
+    large = lake.replace(OTHER, spark.range(100, 50_000).selectExpr("id", "hash(id) AS price"))
+    with lake.transaction() as transaction:
+        for number in range(4):
+            transaction.append(OTHER, prices((number, 5)))
+    before = lake.read(OTHER)
+
+    assert maintenance.compact(lake, small_bytes=50_000, at_least=3) == [OTHER.name]
+
+    assert_same_rows(lake.read(OTHER), before)
+    assert len(set(lake.read(OTHER).inputFiles()) - set(large.inputFiles())) == 1
+    assert maintenance.compact(lake, small_bytes=50_000, at_least=3) == []

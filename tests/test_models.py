@@ -136,7 +136,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_data):
     history, later = (purchases[(purchases.date_achat < "2025-10-01") == before] for before in (True, False))
     owned, bought = (rows.groupby("id_client").produit.agg(set).to_dict() for rows in (history, later))
     suggested = result.groupby("id_client").produit.agg(set).to_dict()
-    best_sellers = list(history.groupby("produit").id_client.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = history.groupby("produit").id_client.nunique()
+    best_sellers = list(buyers.sort_values(ascending=False, kind="stable").index)
 
     assert suggested.keys() == owned.keys()
     due = {customer: min(3, len(best_sellers) - len(products)) for customer, products in owned.items()}
@@ -154,7 +155,8 @@ def test_only_products_that_exist_and_are_new_are_suggested(spark):
     before = date(2025, 1, 1)
     baskets = {1: "abc", 2: "ab", 3: "a", 99: "z"}
     rows = [(customer, date(2024, 1, 1), product) for customer, basket in baskets.items() for product in basket]
-    purchases = frame(spark, [*rows, (3, before, "future"), (3, None, "undated"), (4, date(2024, 1, 1), None)], PURCHASE_SCHEMA)
+    ignored = [(3, before, "future"), (3, None, "undated"), (4, date(2024, 1, 1), None)]
+    purchases = frame(spark, rows + ignored, PURCHASE_SCHEMA)
     result = recommendations.recommend(purchases, spark.range(1, 5).toDF("id_client"), before)
     assert_same_rows(result.drop("score"), [(2, 1, "c"), (3, 1, "b"), (3, 2, "c")])
 

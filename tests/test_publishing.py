@@ -65,7 +65,8 @@ def test_a_restored_store_reads_like_its_dump(spark, store, odd_data):
 
 def test_merging_keeps_ids_and_can_be_repeated(spark, store):
     france = {"jour": "2024-05-01", "pays": "France", "chiffre_affaires": 1.0}
-    restore(spark, store, [("b", DAILY.name, france), ("a", DAILY.name, france), ("c", DAILY.name, {"jour": "2024-05-01"})])
+    nowhere = {"jour": "2024-05-01"}
+    restore(spark, store, [("b", DAILY.name, france), ("a", DAILY.name, france), ("c", DAILY.name, nowhere)])
     fresh = frame(spark, [(date(2024, 5, 1), "France", 2.0), (date(2024, 5, 1), "Spain", 3.0)], DAILY.table.schema)
 
     changes = publish.merge_kpi(store, DAILY.name, fresh, STAMP).select("before._id", "action")

@@ -90,9 +90,9 @@ def test_quantiles_are_those_of_the_sorted_values(spark):
 @pytest.mark.parametrize("rows_per_block", [1, 4, 10_000])
 def test_country_versions_are_the_runs_of_equal_countries(spark, rows_per_block):
     random = Random(5)
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(90)]
     rows = [
-        (random.choice([1, 1, 1, 2, seq]), seq, date(2024, 1, 1) + timedelta(random.randrange(90)), random.choice("AAAB"))
-        for seq in range(-150, 150)
+        (random.choice([1, 1, 1, 2, seq]), seq, random.choice(days), random.choice("AAAB")) for seq in range(-150, 150)
     ]
     expected = []
     for customer, own in groupby(sorted(rows), key=lambda row: row[0]):

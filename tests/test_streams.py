@@ -61,7 +61,8 @@ def test_side_tables_get_the_dropped_and_the_late_purchases(spark, lake, tmp_pat
     stream = runner.deliveries(spark, PURCHASES, inbox)
     runner.await_all(layers.clean_purchases(stream, lake), sales.close_days(stream, lake))
 
-    assert rows_of(lake.read(silver.REJECTED[PURCHASES]).select("id_achat", "montant", "reason")) == [("x", "3", "no_id")]
+    rejected = lake.read(silver.REJECTED[PURCHASES]).select("id_achat", "montant", "reason")
+    assert rows_of(rejected) == [("x", "3", "no_id")]
     assert rows_of(lake.read(sales.LATE_PURCHASES).select("id_achat")) == [(2,)]
 
 
@@ -100,4 +101,5 @@ def test_a_purchase_waits_until_the_customer_stream_has_passed_its_deadline(spar
 
     for _ in range(2):
         matching.settle_remaining(lake)
-    assert_same_rows(lake.read(matching.MATCHED).select("id_client", "pays", "status"), [*settled, (4, "France", "ready")])
+    matched = lake.read(matching.MATCHED).select("id_client", "pays", "status")
+    assert_same_rows(matched, [*settled, (4, "France", "ready")])

@@ -11,19 +11,20 @@ from tests.support import assert_matches_definition, assert_same_rows, delivered
 from tillhouse.operators import cleaning
 from tillhouse.plans import bronze, gold, incremental, silver
 from tillhouse.plans.current_state import CURRENT_PURCHASES
-from tillhouse.queries import common
 from tillhouse.specs import CUSTOMERS, PURCHASES
 
 TODAY = date(2026, 2, 1)
 DAILY = gold.KPIS["ca_by_day_country"]
 
 
-def build(lake, customers, purchases, names):
+def deliver(lake, spec, rows, first_seq=1):
     with lake.transaction() as transaction:
-        bronze.append_rows(transaction, CUSTOMERS, customers)
-        bronze.append_rows(transaction, PURCHASES, purchases)
+        bronze.append_rows(transaction, spec, delivered(lake.spark, spec, rows, first_seq))
+
+
+def build_daily_revenue(lake):
     silver.build(lake)
-    gold.build(lake, names)
+    gold.build(lake, [DAILY.name], by_period=True)
 
 
 def customer(number: int, email: str, country: str = "France") -> tuple:
@@ -43,24 +44,26 @@ def test_an_early_row_arriving_late_hands_an_email_on(spark, lake):
     assert_same_rows(lake.read(silver.TABLES[CUSTOMERS]).select("id_client", "email"), [(1, "b"), (2, "a")])
 
 
-def test_deliveries_applied_twice_leave_all_served_tables_as_a_rebuild_would(spark, lake, odd_data):
-    (old_customers, customers), (old_purchases, purchases) = (
-        common.split_deliveries(common.delivered(spark, odd_data, spec), date(2025, 10, 1))
-        for spec in (CUSTOMERS, PURCHASES)
-    )
-    build(lake, old_customers, old_purchases, gold.SERVED)
-    for _ in range(2):
-        incremental.apply_deliveries(lake, customers, purchases)
+def test_deliveries_applied_twice_leave_all_served_tables_as_a_rebuild_would(lake, odd_data):
+    bronze.adopt(lake, odd_data)
+    silver.build(lake, before=date(2025, 10, 1))
+    gold.build(lake)
+    for since in (date(2025, 10, 1), date(2025, 9, 1)):
+        incremental.catch_up(lake, since)
     for name in gold.SERVED:
         assert_matches_definition(lake.read(gold.KPIS[name].table), name, odd_data)
 
 
-def test_a_late_customer_restates_only_the_periods_of_their_purchases(spark, lake):
-    purchases = [("1", "1", "2023-05-01", "10", "Lamp"), ("2", "1", "2024-05-01", "20", "Lamp"), ("3", "2", "2024-05-01", "5", "Lamp")]
-    build(lake, delivered(spark, CUSTOMERS, [customer(1, "a")]), delivered(spark, PURCHASES, purchases), [DAILY.name])
+def test_a_late_customer_restates_only_the_periods_of_their_purchases(lake):
+    sales = [("1", "2023-05-01", "10"), ("1", "2024-05-01", "20"), ("2", "2024-05-01", "5")]
+    for _ in range(2):
+        deliver(lake, PURCHASES, [("1", *sale, "Lamp") for sale in sales])
+    deliver(lake, CUSTOMERS, [customer(1, "a")])
+    build_daily_revenue(lake)
     files_before = set(lake.read(DAILY.table).inputFiles())
 
-    incremental.apply_deliveries(lake, delivered(spark, CUSTOMERS, [customer(2, "b")], 2), delivered(spark, PURCHASES, []))
+    deliver(lake, CUSTOMERS, [customer(2, "b")], first_seq=2)
+    incremental.catch_up(lake, date(2025, 1, 1))
 
     after = lake.read(DAILY.table)
     assert_same_rows(after, [(date(2023, 5, 1), "France", 10.0), (date(2024, 5, 1), "France", 25.0)])
@@ -68,9 +71,10 @@ def test_a_late_customer_restates_only_the_periods_of_their_purchases(spark, lak
     assert "part=2023" in untouched
 
 
-def test_new_drops_are_loaded_exactly_once_even_after_a_stop(spark, lake, tmp_path, monkeypatch):
-    stored = delivered(spark, CUSTOMERS, [customer(1, "a")], first_seq=1000)
-    build(lake, stored, delivered(spark, PURCHASES, []), [DAILY.name])
+def test_new_drops_are_loaded_exactly_once_even_after_a_stop(lake, tmp_path, monkeypatch):
+    deliver(lake, CUSTOMERS, [customer(1, "a")], first_seq=1000)
+    deliver(lake, PURCHASES, [])
+    build_daily_revenue(lake)
     sources = tmp_path / "in"
     write_file(sources / "1/clients.csv", "email,id_client,pays\nb,1,Spain\nc,2,Italy\n")
     write_file(sources / "1/achats.csv", 'id_achat,id_client,date_achat,montant\n1,1,2024-05-01,10\n"2\n')

@@ -70,7 +70,8 @@ def test_figures_are_shown_as_python_formats_them(spark):
 
 
 def test_only_wholly_valid_arrays_are_parsed(spark):
-    expected = {" [1, {}] ": 2, "[]": 0, **dict.fromkeys(["[1", "[1] x", "[1]]", "[1],[2]", "['a']", "[NaN]", "{}", ""])}
+    invalid = ["[1", "[1] x", "[1]]", "[1],[2]", "['a']", "[NaN]", "{}", ""]
+    expected = {" [1, {}] ": 2, "[]": 0, **dict.fromkeys(invalid)}
     assert evaluate(spark, list(expected), F.array_size(json_text.parse_array("raw"))) == expected
 
 

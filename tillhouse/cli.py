@@ -9,13 +9,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import bronze, elt, gold, incremental, publish, serving, silver
+from tillhouse.plans import bronze, elt, gold, incremental, maintenance, publish, serving, silver
 from tillhouse.queries.catalogue import QUERIES
 from tillhouse.runtime import get_session
 from tillhouse.sources import csv_files, synthetic
-from tillhouse.sources.documents import JsonStore, open_store
+from tillhouse.sources.documents import STORE_FORMATS, JsonStore, open_store
 from tillhouse.sources.lake import Lake
-from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS
+from tillhouse.specs import CUSTOMERS, PURCHASES
 from tillhouse.streaming import layers, matching, runner, sales
 
 _ARGUMENTS = {
@@ -23,16 +23,17 @@ _ARGUMENTS = {
     "lake": {"help": "root folder of the lake"},
     "store": {"help": "folder or connection string of the document store"},
     "data_dir": {"help": "folder of exported Parquet tables"},
-    "export_dir": {"help": "folder to write one folder of CSV files per table into"},
+    "since": {"type": date.fromisoformat, "help": "first day of delivery to look at; an earlier one does no harm"},
     "purchases": {"help": "folder in which Parquet files of delivered purchases appear"},
     "customers": {"help": "folder in which Parquet files of delivered customers appear"},
     "table": {"help": "name of a table, such as gold/ca_by_year_country"},
     "route": {"help": "a KPI name, ca_by_year_country/<country> or metadata/<table>"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-    "--store-format": {"default": "json", "help": "json (default), or a Spark data source such as mongodb"},
+    "--store-format": {"choices": STORE_FORMATS, "default": "json", "help": "kind of store (default: json)"},
     "--stamp": {"type": datetime.fromisoformat, "help": "time of the run (default: now); repeat it to resume a run"},
     "--layer": {"action": "append", "choices": elt.LAYERS, "help": "run only this layer; may be repeated"},
     "--strict": {"action": "store_true", "help": "stop on an id or amount that cannot be typed"},
+    "--by-period": {"action": "store_true", "help": "keep periods in separate files, for later loads to restate"},
     "--hold-back": {"action": "store_true", "help": "leave out the files that a strict load would fail on"},
     "--interval": {"help": "run on, with a batch every such interval; by default, catch up and stop"},
     "--count": {"type": int, "default": 1500, "help": "number of customers (default: %(default)s)"},
@@ -58,10 +59,13 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 @_command("generate", "sources", "--count", "--average", "--seed", "--today")
 def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Write made-up customers and purchases as CSV files, replacing earlier ones."""
+    """Write made-up customers and purchases as CSV files into a folder that has none yet."""
     ids = synthetic.customer_ids(spark, args.count)
-    csv_files.export(synthetic.customers(ids, args.today, args.seed), CUSTOMERS, args.sources)
-    csv_files.export(synthetic.purchases(ids, args.today, args.average, args.seed), PURCHASES, args.sources)
+    tables = {
+        CUSTOMERS: synthetic.customers(ids, args.today, args.seed),
+        PURCHASES: synthetic.purchases(ids, args.today, args.average, args.seed),
+    }
+    csv_files.write(tables, args.sources)
 
 
 @_command("run", "sources", "lake", "store", "--store-format", "--stamp", "--layer", "--strict", *_RESULT)
@@ -90,10 +94,10 @@ def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
     return silver.account(lake.snapshot())
 
 
-@_command("gold", "lake")
+@_command("gold", "lake", "--by-period")
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Replace the seven served KPI tables."""
-    gold.build(Lake(spark, args.lake))
+    gold.build(Lake(spark, args.lake), by_period=args.by_period)
 
 
 @_command("publish", "lake", "store", "--store-format", "--stamp")
@@ -102,6 +106,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish.publish(Lake(spark, args.lake), open_store(spark, args.store, args.store_format), args.stamp)
 
 
+@_command("lag", "lake")
+def _lag(spark: SparkSession, args: Namespace) -> None:
+    """Tell how long each collection's last refresh took, from its gold table to the store."""
+    for name, lag in publish.publishing_lags(Lake(spark, args.lake)).items():
+        print(f"{name}: {lag.total_seconds():.3f} s")
+
+
 @_command("metadata", "store", *_RESULT)
 def _metadata(spark: SparkSession, args: Namespace) -> DataFrame:
     """Describe each KPI collection of a JSON store in its metadata collection."""
@@ -124,13 +135,19 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         print(upload.location)
 
 
-@_command("export", "lake", "export_dir")
+@_command("catch-up", "lake", "since")
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Bring silver and gold up to date with the bronze rows delivered since a day."""
+    incremental.catch_up(Lake(spark, args.lake), args.since)
+
+
+@_command("export", "lake")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write both silver tables as CSV files in the source layout."""
-    snapshot = Lake(spark, args.lake).snapshot()
+    """Export both silver tables as CSV files in the source layout, and print their folder."""
+    lake = Lake(spark, args.lake)
+    snapshot = lake.snapshot()
     snapshot.require(*silver.TABLES.values())
-    for spec in SPECS:
-        csv_files.export(snapshot.read(silver.TABLES[spec]), spec, args.export_dir)
+    print(csv_files.export(lake, {spec: snapshot.read(table) for spec, table in silver.TABLES.items()}))
 
 
 @_command("get", "store", "route", "--store-format", *_RESULT)
@@ -146,6 +163,13 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.parquet(*locations, recursiveFileLookup=True) if locations else None
 
 
+@_command("compact", "lake")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables that streams and loads have fragmented. Their writers must be stopped."""
+    for table_name in maintenance.compact(Lake(spark, args.lake)):
+        print(table_name)
+
+
 @_command("unused", "lake")
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a lake or JSON store that no table uses any more. Nothing is deleted."""

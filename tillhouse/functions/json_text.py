@@ -66,9 +66,11 @@ def _field_sql(document: str, name: str, json_type: JsonType) -> str:
     def read_as(sql_type: str) -> str:
         return f"try_variant_get({document}, '$.{name}', '{sql_type}')"
 
+    if json_type is JsonType.TEXT:
+        # Only a string casts to binary, which spares the most common fields a second lookup.
+        return f"string({read_as('binary')})"
     found_type = f"schema_of_variant({read_as('variant')})"
     accepted = {
-        JsonType.TEXT: f"{found_type} = 'STRING'",
         JsonType.INTEGER: f"{found_type} = 'BIGINT'",
         JsonType.NUMBER: f"substring_index({found_type}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
         JsonType.STAMP: rf"{read_as('string')} RLIKE r'\A{_STAMP_FORM}\z'",

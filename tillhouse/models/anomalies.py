@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.seasonality import ordinary_days, weekday_factors
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, unshuffled_if_tiny
 
 SURROUNDING_DAYS = 14
 
@@ -46,7 +46,7 @@ def _with_silent_days(daily: DataFrame) -> DataFrame:
 
 def score_days(daily: DataFrame) -> DataFrame:
     """Each country's days with the ``ca_attendu`` and a ``score`` in standard deviations."""
-    daily = materialize(daily)
+    daily = unshuffled_if_tiny(materialize(daily))
     country = Window.partitionBy("pays")
     surrounding = country.orderBy(F.unix_date("jour")).rangeBetween(-SURROUNDING_DAYS, SURROUNDING_DAYS)
     level = F.expr("percentile_approx(try_divide(chiffre_affaires, factor), 0.5)").over(surrounding)

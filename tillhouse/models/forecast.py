@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import euros
 from tillhouse.models.seasonality import ordinary_days, weekday_factors
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, unshuffled_if_tiny
 
 HALF_LIFE_DAYS = 21
 
@@ -69,7 +69,7 @@ def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 def backtest(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
     """The ``forecast`` beside the revenue that those days then had."""
-    daily = materialize(daily)
+    daily = unshuffled_if_tiny(materialize(daily))
     actual = daily.withColumnRenamed("date_achat", "jour")
     return (
         forecast(daily, start, days)

@@ -14,6 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cleaning import computed_once
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
@@ -38,10 +39,11 @@ def recommend(
     who have the product.
     """
     owned = materialize(
-        purchases.where((F.col("date_achat") < before) & F.col("produit").isNotNull())
+        computed_once(purchases, "id_client", "produit")
+        .where((F.col("date_achat") < before) & F.col("produit").isNotNull())
         .select("id_client", "produit")
         .distinct()
-        .join(customers, "id_client", "left_semi")
+        .join(customers.select("id_client"), "id_client")
     )
     members = materialize(_tastes(owned, tastes, seed))
     rankings = materialize(_rankings(owned, members))
@@ -81,7 +83,10 @@ def _rankings(owned: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("produit", "taste")
         .count()
         .groupBy("produit")
-        .agg(F.expr("sum(count) AS all_buyers"), F.expr("map_from_entries(collect_list(struct(taste, count))) AS buyers"))
+        .agg(
+            F.expr("sum(count) AS all_buyers"),
+            F.expr("map_from_entries(collect_list(struct(taste, count))) AS buyers"),
+        )
         .selectExpr("*", f"inline(array({every_taste}))")
         .selectExpr(
             "taste",

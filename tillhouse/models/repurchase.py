@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cleaning import computed_once
 from tillhouse.runtime import materialize
 
 _RECENT_DAYS = (30, 90, 180, 365)
@@ -32,7 +33,8 @@ def _histories(purchases: DataFrame, customers: DataFrame, origins: list[date],
     """Per customer and ``origin``: their purchases before it, and whether they ``bought`` within ``days``."""
     recent = [F.expr(f"count_if(age BETWEEN 1 AND {span}) AS nb_last_{span}") for span in _RECENT_DAYS]
     return (
-        purchases.select("id_client", "date_achat", F.explode(F.lit(origins)).alias("origin"))
+        computed_once(purchases, "id_client")
+        .select("id_client", "date_achat", F.explode(F.lit(origins)).alias("origin"))
         .withColumn("age", F.datediff("origin", "date_achat"))
         .groupBy("id_client", "origin")
         .agg(
@@ -43,7 +45,7 @@ def _histories(purchases: DataFrame, customers: DataFrame, origins: list[date],
             *recent,
         )
         .where("nb_achats > 0")
-        .join(customers, "id_client", "left_semi")
+        .join(customers.select("id_client"), "id_client")
     )
 
 
@@ -63,4 +65,5 @@ def predict(purchases: DataFrame, customers: DataFrame, cutoff: date, days: int
     if not training.agg(F.expr("min(label) < max(label)")).first()[0]:
         return current.selectExpr("id_client", "bought", f"{days} / ({days} + recency) AS probability")
     model = LogisticRegression(maxIter=30, regParam=0.001, tol=1e-4).fit(training)
-    return model.transform(current).select("id_client", "bought", vector_to_array("probability")[1].alias("probability"))
+    of_buying = vector_to_array("probability")[1]
+    return model.transform(current).select("id_client", "bought", of_buying.alias("probability"))

@@ -61,7 +61,9 @@ def response_times(responses: DataFrame) -> DataFrame:
 def refresh_lag(refresh_log: DataFrame, responses: DataFrame) -> DataFrame:
     """Per publishing attempt: the time from the gold build to publishing, and to the first good read."""
     reads = responses.where("status_code = 200").selectExpr("route AS kpi", "requested_at AS first_read_at")
-    attempts = nearest_time(refresh_log, reads, key="kpi", time="last_updated", event_time="first_read_at", forward=True)
+    attempts = nearest_time(
+        refresh_log, reads, key="kpi", time="last_updated", event_time="first_read_at", forward=True
+    )
     return attempts.select(
         "attempt_id",
         "kpi",

@@ -5,7 +5,7 @@ every later one is a record. A record is *malformed* if its quoting is broken or
 than the header. No field spans lines.
 
 *Numbered lines*, the input of most functions here, have ``drop_id``, ``file_name``, ``line_text``,
-``record_no`` (0 for the header), the file's ``header`` and the line's own ``fields``.
+``is_record`` (false for the header line), ``record_no``, the file's ``header`` and the line's own ``fields``.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import named_field, split_fields
 from tillhouse.functions.values import Kind, any_present, has_form, is_missing, is_unreadable, read_value
+from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import NUMERIC_KINDS
 from tillhouse.runtime import materialize
 from tillhouse.specs import SPECS, Spec
@@ -28,6 +29,9 @@ FILE = ["drop_id", "file_name"]
 # The number of consecutive line ids that one task numbers together.
 LINES_PER_BLOCK = 2**16
 
+# For a line joined to its row of ``index_blocks``.
+IS_RECORD = "lines_before > 0 OR line_id > first_id AS is_record"
+
 _WELL_FORMED = "coalesce(array_size(fields) <= size(header), false)"
 
 
@@ -61,7 +65,10 @@ def index_blocks(lines: DataFrame, block: Sequence[str], in_file: WindowSpec) ->
 
 
 def number_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Numbered lines from a table of ``drop_id``, ``file_name``, ``line_id`` and ``line_text``."""
+    """Numbered lines from a table of ``drop_id``, ``file_name``, ``line_id`` and ``line_text``.
+
+    Lines are shuffled, block by block, only if ``record_no`` is used.
+    """
     slot = [*FILE, "block"]
     blocked = without_blanks(lines).selectExpr("*", f"line_id DIV {lines_per_block} AS block")
     blocks = materialize(index_blocks(blocked, slot, Window.partitionBy(*FILE).orderBy("block")))
@@ -69,7 +76,7 @@ def number_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     return (
         blocked.withColumn("position", position)
         .join(blocks, slot)
-        .selectExpr(*FILE, "line_text", "header", "lines_before + position - 1 AS record_no")
+        .selectExpr(*FILE, "line_text", "header", IS_RECORD, "lines_before + position - 1 AS record_no")
         .withColumn("fields", split_fields("line_text"))
     )
 
@@ -97,17 +104,18 @@ def declared_records(numbered: DataFrame, spec: Spec) -> DataFrame:
     """
     corrupt = F.expr(f"if({_WELL_FORMED}, NULL, line_text)")
     return (
-        numbered.where(f"file_name = '{spec.file_name}' AND record_no > 0")
+        numbered.where(f"file_name = '{spec.file_name}' AND is_record")
         .withColumns({**_bound_values(list(spec.columns)), "corrupt_record": corrupt})
         .drop("line_text", "header", "fields")
     )
 
 
-def with_fault(numbered: DataFrame) -> DataFrame:
-    """The lines of declared files, each with the ``reason`` why a strict load fails on it, or null.
+def findings(numbered: DataFrame) -> DataFrame:
+    """What a strict load would find in the declared files, in one pass over their lines.
 
-    The reason is the first that applies of ``bad_quoting``, ``too_long`` and ``bad_values``. Short
-    records and bad dates are no fault.
+    A faulty record keeps its own row, with ``record_no``, ``line_text`` and the first ``reason`` that
+    applies: ``bad_quoting``, ``too_long`` or ``bad_values``. All others, short ones and those with bad
+    dates included, are only counted.
     """
 
     def has_bad_value(spec: Spec) -> Column:
@@ -117,51 +125,46 @@ def with_fault(numbered: DataFrame) -> DataFrame:
         return (F.col("file_name") == spec.file_name) & reduce(or_, checks)
 
     reason = (
-        F.when(F.expr("record_no = 0"), None)
+        F.when(F.expr("NOT is_record"), None)
         .when(F.expr("fields IS NULL"), "bad_quoting")
         .when(F.expr("size(fields) > size(header)"), "too_long")
         .when(reduce(or_, map(has_bad_value, SPECS)), "bad_values")
     )
+    if_faulty = [F.expr(f"if(reason IS NULL, NULL, {name}) AS {name}") for name in ("record_no", "line_text")]
     return (
         numbered.where(is_declared())
         .withColumns(_bound_values([name for spec in SPECS for name in spec.columns]))
-        .select(*numbered.columns, reason.alias("reason"))
+        .withColumn("reason", reason)
+        .groupBy(*FILE, "header", "reason", *if_faulty)
+        .agg(
+            F.expr("count_if(is_record) AS nb_records"),
+            F.expr("count_if(is_record AND array_size(fields) < size(header)) AS nb_too_short"),
+        )
     )
 
 
-def only_faulty(checked: DataFrame) -> DataFrame:
-    """The lines of ``with_fault`` that have a reason.
+def file_verdicts(found: DataFrame, files: DataFrame) -> DataFrame:
+    """For each of ``files``: its ``findings``, the declared columns it lacks, and whether it is accepted.
 
-    A filter would be pushed below the split, which would then run again for every field it looks at.
+    A file of only blank lines has no findings, and lacks every column.
     """
-    return checked.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))
 
+    def count_of(reason: str) -> Column:
+        return F.expr(f"coalesce(sum(nb_records) FILTER (WHERE reason = '{reason}'), 0) AS nb_{reason}")
 
-def file_verdicts(checked: DataFrame, files: DataFrame) -> DataFrame:
-    """For each of ``files``: its faults, the declared columns it lacks, and whether it is accepted.
-
-    ``checked`` comes from ``with_fault``. A file of blank lines has no row there, and lacks every column.
-    """
-    counts = checked.groupBy(*FILE, "header").agg(
-        F.expr("count_if(record_no > 0) AS nb_records"),
-        F.expr("count_if(reason = 'bad_quoting') AS nb_bad_quoting"),
-        F.expr("count_if(reason = 'too_long') AS nb_too_long"),
-        F.expr("count_if(record_no > 0 AND array_size(fields) < size(header)) AS nb_too_short"),
-        F.expr("count_if(reason = 'bad_values') AS nb_bad_values"),
-    )
-    lacking = F.array_except(_declared_columns(), F.coalesce("header", F.array()))
+    lacking = F.coalesce(F.max(F.array_except(_declared_columns(), "header")), _declared_columns())
     return (
-        files.where(is_declared())
-        .select(*FILE)
-        .distinct()
-        .withColumn("file", F.struct(*FILE))
-        .join(counts.withColumn("file", F.struct(*FILE)).drop(*FILE), "file", "left")
-        .fillna(0, [name for name in counts.columns if name.startswith("nb_")])
-        .withColumn("missing_columns", F.array_join(lacking, ","))
-        .selectExpr(
-            "* EXCEPT (file, header)",
-            "missing_columns = '' AND nb_bad_quoting + nb_too_long + nb_bad_values = 0 AS accepted",
+        stack([found, files.where(is_declared()).select(*FILE).distinct()])
+        .groupBy(*FILE)
+        .agg(
+            F.expr("coalesce(sum(nb_records), 0) AS nb_records"),
+            count_of("bad_quoting"),
+            count_of("too_long"),
+            F.expr("coalesce(sum(nb_too_short), 0) AS nb_too_short"),
+            count_of("bad_values"),
+            F.array_join(lacking, ",").alias("missing_columns"),
         )
+        .selectExpr("*", "missing_columns = '' AND nb_bad_quoting + nb_too_long + nb_bad_values = 0 AS accepted")
     )
 
 
@@ -194,7 +197,7 @@ def infer_schemas(numbered: DataFrame) -> DataFrame:
              ELSE 'string' END AS inferred_type
     """
     return (
-        _cells(numbered, f"record_no > 0 AND {_WELL_FORMED} AS counts")
+        _cells(numbered, f"is_record AND {_WELL_FORMED} AS counts")
         .groupBy(*FILE, "column_no", "column_name")
         .agg(
             F.expr("count_if(counts) AS nb_records"),
@@ -215,7 +218,7 @@ def infer_schemas(numbered: DataFrame) -> DataFrame:
 
 
 def _kept_records(numbered: DataFrame) -> DataFrame:
-    return numbered.where(f"record_no > 0 AND {_WELL_FORMED}").where(any_present("fields"))
+    return numbered.where(f"is_record AND {_WELL_FORMED}").where(any_present("fields"))
 
 
 def undeclared_cells(numbered: DataFrame) -> DataFrame:

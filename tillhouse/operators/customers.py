@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import euros, revenue
 from tillhouse.functions.periods import Grain, months_apart
 from tillhouse.operators import totals
+from tillhouse.operators.cleaning import computed_once
 from tillhouse.operators.quantiles import cumulate, quantile
 from tillhouse.runtime import materialize
 
 
 def profiles(purchases: DataFrame, customers: DataFrame, latest: int = 5) -> DataFrame:
     """Every customer with their purchase totals and the ids of their ``latest`` dated purchases."""
+    purchases = computed_once(purchases, "id_client", "date_achat")
     by_buyer = purchases.groupBy("id_client").agg(
         F.expr("count(*) AS nb_achats"),
         F.expr("sum(montant) AS montant"),
@@ -95,14 +97,15 @@ def cohort_retention(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 def activity(purchases: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Recency in days, number of purchases and revenue of each customer who bought before ``as_of``."""
     return (
-        purchases.where(F.col("date_achat") < as_of)
+        computed_once(purchases, "id_client", "date_achat")
+        .where(F.col("date_achat") < as_of)
         .groupBy("id_client")
         .agg(
             F.datediff(F.lit(as_of), F.max("date_achat")).alias("recence"),
             F.expr("count(*) AS nb_achats"),
             revenue().alias("chiffre_affaires"),
         )
-        .join(customers, "id_client", "left_semi")
+        .join(customers.select("id_client"), "id_client")
     )
 
 

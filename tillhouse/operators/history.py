@@ -12,6 +12,7 @@ from tillhouse.functions.money import revenue
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import totals
 from tillhouse.operators.joins import stack
+from tillhouse.runtime import materialize
 
 # The number of consecutive seq values of one customer that one task compares.
 ROWS_PER_BLOCK = 2**16
@@ -26,7 +27,7 @@ def country_versions(customer_rows: DataFrame, rows_per_block: int = ROWS_PER_BL
     """
     slot = ["id_client", "block"]
     in_block = Window.partitionBy(*slot).orderBy("seq")
-    starts = (
+    starts = materialize(
         customer_rows.where("pays IS NOT NULL")
         .selectExpr("id_client", f"seq DIV {rows_per_block} AS block", "seq", "pays", "delivered_on")
         .withColumn("previous", F.lag("pays").over(in_block))

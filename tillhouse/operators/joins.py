@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import size_in_bytes
+
 # Keys above this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_SHARE = 0.01
 
@@ -32,10 +34,9 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> list:
     return rows.select(column).coalesce(summaries).freqItems([column], share).first()[0]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark knows for these rows is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether the rows take no more than ``allowance`` times the session's broadcast limit."""
+    return size_in_bytes(rows) <= allowance * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -46,7 +47,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
 ) -> DataFrame:
-    """Join each fact to its one row in ``dimension``, by a left or an inner join.
+    """Join each fact to its one row in ``dimension``, by a left, inner or left semi join.
 
     A dimension within the broadcast limit is broadcast. Otherwise the facts of each hot key, null
     included, are dealt over all partitions by a hash of ``spread_by``, and only the dimension rows
@@ -109,7 +110,7 @@ def nearest_time(
 
     # The default frame of an ordered window includes ties, which makes the match inclusive.
     same_minute = Window.partitionBy(*slot).orderBy(direction("_at"))
-    nearby = marks.join(asked, slot, "left_semi").distinct()
+    nearby = marks.distinct().join(asked, slot, "left_semi")
     return (
         probes.unionByName(nearby, allowMissingColumns=True)
         .withColumn("_near", nearest(event_time).over(same_minute))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import growth_rate, revenue
 from tillhouse.functions.periods import Grain
+from tillhouse.operators.cleaning import computed_once
 
 
 def with_growth(
@@ -63,7 +64,8 @@ def signup_growth(signups: DataFrame, *, per_country: bool = False) -> DataFrame
 def revenue_by_period(sales: DataFrame, grain: Grain) -> DataFrame:
     """Revenue per period, whoever the buyer is. ``sales`` may also be single purchases."""
     return (
-        sales.where("date_achat IS NOT NULL")
+        computed_once(sales, "date_achat")
+        .where("date_achat IS NOT NULL")
         .groupBy(grain.start("date_achat").alias(grain.column))
         .agg(revenue().alias("chiffre_affaires"))
         .orderBy(grain.column)

@@ -123,7 +123,7 @@ def cleaning_impact(delivered_purchases: DataFrame, delivered_customers: DataFra
     buyer's yearly sum is multiplied by their number of rows in each country.
     """
     by_buyer = (
-        cleaning.typed(delivered_purchases, PURCHASES)
+        cleaning.computed_once(cleaning.typed(delivered_purchases, PURCHASES), "id_client", "date_achat")
         .where("date_achat IS NOT NULL")
         .groupBy("id_client", Grain.YEAR.start("date_achat").alias("annee"))
         .agg(F.expr("sum(montant) AS raw"), F.expr("sum(montant) FILTER (WHERE id_achat IS NOT NULL) AS clean"))
@@ -173,7 +173,7 @@ def distribution_by_country(purchases: DataFrame, customers: DataFrame) -> DataF
 
 def outliers(purchases: DataFrame, spreads: int = 3) -> DataFrame:
     """Purchases more than ``spreads`` interquartile ranges outside their product's quartiles."""
-    priced = purchases.where("montant IS NOT NULL AND produit IS NOT NULL")
+    priced = cleaning.computed_once(purchases, "montant", "produit").dropna(subset=["montant", "produit"])
     quartiles = (
         cumulate(priced.groupBy("produit", "montant").count(), ["produit"], "montant")
         .groupBy("produit")

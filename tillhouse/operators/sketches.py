@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import totals
+from tillhouse.operators.cleaning import computed_once
 from tillhouse.operators.joins import frequent_values
 
 # HyperLogLog with 2^14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
@@ -18,8 +19,10 @@ QUANTILE_ACCURACY = 1000
 
 def signups_preview(customer_rows: DataFrame) -> DataFrame:
     """Estimated distinct ids per sign-up year and country, on typed rows with their repeats."""
+    needed = ["id_client", "date_inscription", "pays"]
     return (
-        customer_rows.dropna(subset=["id_client", "date_inscription", "pays"])
+        computed_once(customer_rows, *needed)
+        .dropna(subset=needed)
         .groupBy(F.expr("year(date_inscription) AS annee_inscription"), "pays")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_client", HLL_PRECISION)).alias("nb_clients"))
     )
@@ -50,7 +53,7 @@ def buyers_by_period(daily_sketches: DataFrame) -> DataFrame:
 def amount_quantiles(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of amounts per month and buyer's country."""
     return (
-        totals.with_country(purchases, customers)
+        totals.with_country(computed_once(purchases, "date_achat", "montant"), customers)
         .dropna(subset=["date_achat", "pays", "montant"])
         .groupBy(Grain.MONTH.start("date_achat").alias("mois"), "pays")
         .agg(
@@ -67,7 +70,7 @@ def heavy_buyers(purchases: DataFrame, one_in: int = 1000) -> DataFrame:
     A frequent-items summary names the candidates, and a second scan counts only those. Neither scan
     shuffles a count per buyer, and the result is exact.
     """
-    buyers = purchases.select("id_client").where("id_client IS NOT NULL")
+    buyers = computed_once(purchases, "id_client").select("id_client").where("id_client IS NOT NULL")
     candidates = frequent_values(buyers, "id_client", 1 / (2 * one_in))
     candidate_id = f"if(id_client IN ({', '.join(['NULL', *map(str, candidates)])}), id_client, NULL)"
     return (

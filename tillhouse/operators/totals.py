@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import Grain
+from tillhouse.operators.cleaning import computed_once
 from tillhouse.operators.joins import lookup
 
 _EXTREMES = {"min_depense": "min", "max_depense": "max"}
@@ -38,7 +39,7 @@ def buyer_sales(purchases: DataFrame, grain: Grain, *keys: str) -> DataFrame:
     This comes before joins on the buyer: the busiest account then has one row per period.
     """
     period = grain.start("date_achat").alias("date_achat")
-    return purchases.groupBy("id_client", period, *keys).agg(
+    return computed_once(purchases, "id_client", "date_achat").groupBy("id_client", period, *keys).agg(
         F.expr("count(*) AS nb_achats"), F.expr("sum(montant) AS montant")
     )
 
@@ -65,5 +66,5 @@ def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_country(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every purchase once, with its buyer's ``pays``; null if the buyer is not a customer."""
     countries = customers.select("id_client", "pays")
-    joined = lookup(purchases, countries, ["id_client"], spread_by="seq")
+    joined = lookup(computed_once(purchases, "id_client"), countries, ["id_client"], spread_by="seq")
     return joined.selectExpr(*purchases.columns, "pays")

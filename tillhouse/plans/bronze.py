@@ -71,8 +71,9 @@ def append_new(transaction: Transaction, spec: Spec, uploads: Sequence[Upload],
         arrival = {"seq": F.col("line_no") + last_seq, "delivered_on": F.lit(delivered_on)}
         added = transaction.append(table, records.withColumns(arrival))
 
-    transaction.append(MALFORMED[spec], added.where("corrupt_record IS NOT NULL"))
-    transaction.marks[_last_seq_mark(spec)] = _last_seq(added, default=last_seq)
+    set_aside = partial(transaction.append, MALFORMED[spec], added.where("corrupt_record IS NOT NULL"))
+    _, last_seq = concurrently(transaction.spark, [set_aside, partial(_last_seq, added, default=last_seq)])
+    transaction.marks[_last_seq_mark(spec)] = last_seq
     transaction.marks[_loaded_mark(spec)] = [*loaded(transaction, spec), *map(_ledger_entry, new)]
     return added
 
@@ -115,9 +116,9 @@ def append_rows(transaction: Transaction, spec: Spec, delivered: DataFrame) -> D
 
 def validate(lake: Lake, numbered_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Quarantine the records that a strict load would fail on, and return a verdict per file."""
-    checked = csv_records.with_fault(numbered_lines)
-    lake.replace(FAULTY_RECORDS, csv_records.only_faulty(checked))
-    return csv_records.file_verdicts(checked, files)
+    found = materialize(csv_records.findings(numbered_lines))
+    lake.replace(FAULTY_RECORDS, found.where("reason IS NOT NULL"))
+    return csv_records.file_verdicts(found, files)
 
 
 def validate_uploads(lake: Lake, uploads: Sequence[Upload]) -> DataFrame:
@@ -125,7 +126,7 @@ def validate_uploads(lake: Lake, uploads: Sequence[Upload]) -> DataFrame:
     names = [(upload.drop_id, upload.file_name) for upload in uploads]
     files = lake.spark.createDataFrame(names, "drop_id BIGINT, file_name STRING")
     with csv_files.numbered_lines(lake.spark, uploads) as lines:
-        return materialize(validate(lake, lines, files))
+        return validate(lake, lines, files)
 
 
 def accepted_uploads(lake: Lake, uploads: Sequence[Upload]) -> list[Upload]:

@@ -7,15 +7,17 @@ and a later delivery is applied by adding its own totals.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import kpis, totals
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import silver
-from tillhouse.runtime import concurrently, materialize
+from tillhouse.runtime import concurrently, materialize, unshuffled_if_tiny
 from tillhouse.sources.documents import KPI_COLLECTIONS
 from tillhouse.sources.lake import Lake, Snapshot, Table, Transaction
 from tillhouse.specs import CUSTOMERS, PURCHASES
@@ -42,13 +44,25 @@ class SilverChange:
 
 @dataclass(frozen=True, eq=False)
 class DailyTotals:
-    """A table of additive totals, how to compute it, and how to compute a change to it."""
+    """A table of additive totals.
+
+    Attributes:
+        keys: The columns it is grouped by.
+        count: The column that counts a group's rows; a group whose count falls to 0 is gone.
+        compute: The whole table, from all purchases and all customers.
+        difference: What a change to silver adds to it.
+    """
 
     table: Table
     keys: tuple[str, ...]
+    count: str
     compute: Callable[[DataFrame, DataFrame], DataFrame]
     difference: Callable[[SilverChange], DataFrame]
 
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        snapshot.require(self.table)
+        return unshuffled_if_tiny(snapshot.read(self.table))
+
 
 def _signups_difference(change: SilverChange) -> DataFrame:
     return change.changed_customers.selectExpr("date_inscription", "pays", "sign AS nb_clients")
@@ -57,7 +71,8 @@ def _signups_difference(change: SilverChange) -> DataFrame:
 def _country_sales_difference(change: SilverChange) -> DataFrame:
     """New purchases of all customers, plus or minus the old purchases of changed customers."""
     changed = change.changed_customers.where("pays IS NOT NULL").select("id_client", "pays", "sign")
-    history = change.old_purchases.where("date_achat IS NOT NULL").join(changed, "id_client", "left_semi")
+    dated = change.old_purchases.where("date_achat IS NOT NULL")
+    history = lookup(dated, changed, ["id_client"], spread_by="seq", how="left_semi")
     moved = (
         totals.buyer_sales(history, Grain.DAY)
         .join(changed, "id_client")
@@ -69,6 +84,7 @@ def _country_sales_difference(change: SilverChange) -> DataFrame:
 SIGNUPS = DailyTotals(
     Table("state/daily_signups", {"date_inscription": "DATE", "pays": "STRING", "nb_clients": "BIGINT"}),
     keys=("date_inscription", "pays"),
+    count="nb_clients",
     compute=lambda purchases, customers: totals.signups(customers),
     difference=_signups_difference,
 )
@@ -85,6 +101,7 @@ SALES = DailyTotals(
         },
     ),
     keys=("date_achat",),
+    count="nb_achats",
     compute=lambda purchases, customers: totals.sales(purchases, "date_achat"),
     difference=lambda change: totals.sales(change.new_purchases, "date_achat"),
 )
@@ -95,6 +112,7 @@ COUNTRY_SALES = DailyTotals(
         {"date_achat": "DATE", "pays": "STRING", "nb_achats": "BIGINT", "montant": EXACT_TOTAL},
     ),
     keys=("date_achat", "pays"),
+    count="nb_achats",
     compute=totals.country_sales,
     difference=_country_sales_difference,
 )
@@ -118,9 +136,13 @@ class Kpi:
 
     @property
     def table(self) -> Table:
-        """Where the KPI is stored. Daily tables keep each year apart, to be restated on its own."""
-        split_by = f"year({self.period})" if self.grain is Grain.DAY else None
-        return Table(f"gold/{self.name}", self.columns, split_by=split_by)
+        return Table(f"gold/{self.name}", self.columns)
+
+    @property
+    def table_by_period(self) -> Table:
+        """The same table with each month of days, or year of longer periods, in files of its own."""
+        unit = "month" if self.grain is Grain.DAY else "year"
+        return replace(self.table, split_by=f"trunc({self.period}, '{unit}')" if self.grain else None)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The KPI's rows with each period's first day replaced by its label."""
@@ -155,13 +177,16 @@ KPIS = {kpi.name: kpi for kpi in _catalogue()}
 SERVED = tuple(KPI_COLLECTIONS)
 
 
-def build(lake: Lake, names: Iterable[str] = SERVED) -> None:
-    """Replace the named KPI tables, and the daily totals behind them, from the stored silver tables."""
+def build(lake: Lake, names: Iterable[str] = SERVED, *, by_period: bool = False) -> None:
+    """Replace the named KPI tables, and the daily totals behind them, from the stored silver tables.
+
+    Store them ``by_period`` if ``refresh`` will follow, so that it can leave unaffected files alone.
+    """
     chosen = [KPIS[name] for name in names]
     sources = dict.fromkeys(kpi.source for kpi in chosen)
     with lake.transaction() as transaction:
         concurrently(lake.spark, [partial(replace_totals, transaction, source) for source in sources])
-        concurrently(lake.spark, [partial(replace_table, transaction, kpi) for kpi in chosen])
+        concurrently(lake.spark, [partial(replace_table, transaction, kpi, by_period=by_period) for kpi in chosen])
 
 
 def replace_totals(transaction: Transaction, source: DailyTotals) -> None:
@@ -171,18 +196,24 @@ def replace_totals(transaction: Transaction, source: DailyTotals) -> None:
     transaction.replace(source.table, source.compute(purchases, customers))
 
 
-def replace_table(transaction: Transaction, kpi: Kpi) -> None:
+def replace_table(transaction: Transaction, kpi: Kpi, *, by_period: bool = False) -> None:
     """Replace one KPI table from its daily totals."""
-    transaction.require(kpi.source.table)
-    transaction.replace(kpi.table, kpi.compute(transaction.read(kpi.source.table)))
+    transaction.replace(kpi.table_by_period if by_period else kpi.table, kpi.compute(kpi.source.read(transaction)))
+    _note_build_time(transaction, kpi)
+
+
+def _note_build_time(transaction: Transaction, kpi: Kpi) -> None:
+    transaction.marks[f"built_at/{kpi.name}"] = datetime.now(UTC).isoformat()
+
+
+def built_at(snapshot: Snapshot, kpi: Kpi) -> str | None:
+    """When the KPI table was last built or refreshed, in ISO form."""
+    return snapshot.marks.get(f"built_at/{kpi.name}")
 
 
 def read(snapshot: Snapshot, kpi: Kpi) -> DataFrame:
     """A KPI table as stored or, if it is not among the stored ones, as its daily totals give it."""
-    if snapshot.has(kpi.table):
-        return snapshot.read(kpi.table)
-    snapshot.require(kpi.source.table)
-    return kpi.compute(snapshot.read(kpi.source.table))
+    return snapshot.read(kpi.table) if snapshot.has(kpi.table) else kpi.compute(kpi.source.read(snapshot))
 
 
 def refresh(transaction: Transaction, change: SilverChange) -> None:
@@ -194,8 +225,7 @@ def refresh(transaction: Transaction, change: SilverChange) -> None:
 def _refresh(transaction: Transaction, source: DailyTotals, change: SilverChange) -> None:
     difference = materialize(totals.combine(source.difference(change), source.keys))
     summed = totals.combine(transaction.read(source.table).unionByName(difference), source.keys)
-    row_count = "nb_clients" if source is SIGNUPS else "nb_achats"
-    current = transaction.replace(source.table, summed.where(f"{row_count} > 0"))
+    current = transaction.replace(source.table, summed.where(f"{source.count} > 0"))
 
     for kpi in KPIS.values():
         if kpi.source is not source or not transaction.has(kpi.table):
@@ -203,7 +233,8 @@ def _refresh(transaction: Transaction, source: DailyTotals, change: SilverChange
         if source is COUNTRY_SALES:
             periods = difference.select(kpi.grain.start("date_achat").alias(kpi.period))
             restated = kpi.compute(current).join(periods, kpi.period, "left_semi")
-            transaction.overwrite_keys(kpi.table, periods, restated)
+            transaction.overwrite_keys(kpi.table_by_period, periods, restated)
+            _note_build_time(transaction, kpi)
         else:
-            # Growth rates and the summary depend on other periods, so these are recomputed whole.
+            # These tables are short, and a growth rate also changes with the period before it.
             replace_table(transaction, kpi)

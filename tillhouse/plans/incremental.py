@@ -10,6 +10,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
 from tillhouse.plans import bronze, gold, silver
@@ -32,23 +33,24 @@ def load_new_drops(lake: Lake, source_dir: str, delivered_on: date, *, hold_back
         if new and hold_back:
             new = bronze.accepted_uploads(lake, new)
         if new:
-            loads = [partial(bronze.append_new, transaction, spec, new, delivered_on) for spec in (CUSTOMERS, PURCHASES)]
-            _carry_forward(transaction, *concurrently(lake.spark, loads))
+            load = partial(bronze.append_new, transaction, uploads=new, delivered_on=delivered_on)
+            customers, purchases = concurrently(lake.spark, [partial(load, CUSTOMERS), partial(load, PURCHASES)])
+            _carry_forward(transaction, customers, purchases)
     return new
 
 
-def apply_deliveries(lake: Lake, customers: DataFrame, purchases: DataFrame) -> None:
-    """Take delivered rows through bronze, silver and gold. Rows whose ``seq`` is stored are skipped."""
+def catch_up(lake: Lake, since: date) -> None:
+    """Carry the bronze rows delivered from ``since`` on into silver and gold, unless they are there."""
     with lake.transaction() as transaction:
-        loads = [
-            partial(bronze.append_rows, transaction, CUSTOMERS, customers),
-            partial(bronze.append_rows, transaction, PURCHASES, purchases),
-        ]
-        _carry_forward(transaction, *concurrently(lake.spark, loads))
+        customers, purchases = (
+            transaction.read(bronze.TABLES[spec]).where(F.col("delivered_on") >= since)
+            for spec in (CUSTOMERS, PURCHASES)
+        )
+        _carry_forward(transaction, customers, cleaning.unseen(purchases, transaction.read(silver.TABLES[PURCHASES])))
 
 
 def _carry_forward(transaction: Transaction, customers: DataFrame, purchases: DataFrame) -> None:
-    """Apply rows that were just added to bronze to the layers after it."""
+    """Apply bronze rows to the layers after it. The purchases must be new to silver."""
     transaction.require(*silver.TABLES.values())
     old_purchases = transaction.read(silver.TABLES[PURCHASES])
     merges = [

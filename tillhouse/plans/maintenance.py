@@ -1,0 +1,26 @@
+"""Housekeeping for a lake that streams and frequent loads append to."""
+
+from __future__ import annotations
+
+from tillhouse.sources.lake import Lake, Table
+
+
+def compact(lake: Lake, small_bytes: int = 64 * 2**20, at_least: int = 100) -> list[str]:
+    """Merge the small appends of every table that has ``at_least`` so many, and name those tables.
+
+    Large appends are not read, so the cost follows the fragments and not the table. A job that writes
+    to a table meanwhile makes one of the two fail harmlessly.
+    """
+    compacted = []
+    for table_name in lake.snapshot().paths:
+        with lake.transaction() as transaction:
+            names = transaction.paths[table_name]
+            appends = [name for name in names if name.rpartition("/")[0] == table_name]
+            small = {name for name in appends if lake.folder.size(name) < small_bytes}
+            if len(small) < at_least:
+                continue
+            rows = lake.spark.read.parquet(*map(lake.folder.locate, small), recursiveFileLookup=True)
+            transaction.paths[table_name] = [name for name in names if name not in small]
+            transaction.append(Table(table_name, dict(rows.dtypes)), rows.hint("rebalance"))
+            compacted.append(table_name)
+    return compacted

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,19 @@ def publish_table(lake: Lake, store: DocumentStore, stamp: datetime, name: str)
     kpi, snapshot = gold.KPIS[name], lake.snapshot()
     snapshot.require(kpi.table)
     _replace(store, KPI_COLLECTIONS[name], kpi.labelled(snapshot.read(kpi.table)), stamp)
+    with lake.transaction() as transaction:
+        transaction.marks[f"published/{name}"] = [gold.built_at(snapshot, kpi), datetime.now(UTC).isoformat()]
+
+
+def publishing_lags(lake: Lake) -> dict[str, timedelta]:
+    """For each published collection, the time by the clock from building its table to publishing it."""
+    marks = lake.snapshot().marks
+    times = {name: marks.get(f"published/{name}", [None, None]) for name in gold.SERVED}
+    return {
+        name: datetime.fromisoformat(published) - datetime.fromisoformat(built)
+        for name, (built, published) in times.items()
+        if built
+    }
 
 
 def publish_customers(purchases: DataFrame, customers: DataFrame, store: DocumentStore, stamp: datetime) -> None:
@@ -52,14 +65,16 @@ def merge(store: JsonStore, collection: Collection, fresh: DataFrame, *, complet
 
     A fresh row updates the matching document with the lowest id, which keeps its id and any declared
     field that ``fresh`` has no column for; further matches are deleted. If ``fresh`` is ``complete``,
-    so is every other document. Null keys match nothing.
+    so is every other document. Null keys match nothing. ``fresh`` is read more than once, so it should
+    come from a stored table.
 
     Returns one row per change: the key, the ``action`` (``inserted``, ``updated`` or ``deleted``),
     and the document as a struct ``before`` and ``after``.
     """
     key = list(collection.key)
-    stored = store.read(collection).selectExpr(*key, "struct(*) AS before")
-    matches = stored.groupBy(*key).agg(F.expr("min_by(before, before._id) AS before"))
+    stored = store.read(collection)
+    at_stake = materialize(stored if complete else stored.join(fresh, key, "left_semi"))
+    matches = at_stake.groupBy(*key).agg(F.expr("min_by(struct(*), _id) AS before"))
 
     kept = [F.col(f"before.{name}") for name in collection.fields if name not in fresh.columns]
     document_id = F.coalesce("before._id", collection.document_id()).alias("_id")
@@ -69,14 +84,11 @@ def merge(store: JsonStore, collection: Collection, fresh: DataFrame, *, complet
         "before",
         F.struct(document_id, *fresh.columns, *kept).alias("after"),
     )
-    written = materialize(written)
-
-    at_risk = stored if complete else stored.join(written, key, "left_semi")
-    updated = written.where("before IS NOT NULL").selectExpr("before._id AS updated_id")
-    deleted = at_risk.join(updated, F.expr("before._id = updated_id"), "left_anti")
+    store.update(collection, remove=at_stake.select("_id"), add=written.select("after.*"))
 
-    store.update(collection, remove=at_risk.select("before._id"), add=written.select("after.*"))
-    return stack([written, deleted.withColumn("action", F.lit("deleted"))])
+    updated = matches.join(fresh, key, "left_semi").select("before._id")
+    deleted = at_stake.join(updated, "_id", "left_anti").selectExpr(*key, "'deleted' AS action", "struct(*) AS before")
+    return stack([written, deleted])
 
 
 def merge_kpi(store: JsonStore, name: str, rows: DataFrame, stamp: datetime, *, complete: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,20 +48,23 @@ OTHER_FILES = Table(
 )
 
 
-def build(lake: Lake, specs: Sequence[Spec] = SPECS, *, strict: bool = False) -> None:
-    """Replace silver tables with the cleaned rows of their bronze tables."""
+def build(lake: Lake, specs: Sequence[Spec] = SPECS, *, strict: bool = False, before: date | None = None) -> None:
+    """Replace silver tables with the cleaned rows of their bronze tables; see ``replace_table``."""
     with lake.transaction() as transaction:
-        concurrently(lake.spark, [partial(replace_table, transaction, spec, strict=strict) for spec in specs])
+        jobs = [partial(replace_table, transaction, spec, strict=strict, before=before) for spec in specs]
+        concurrently(lake.spark, jobs)
 
 
-def replace_table(transaction: Transaction, spec: Spec, *, strict: bool = False) -> None:
-    """Replace one silver table.
+def replace_table(transaction: Transaction, spec: Spec, *, strict: bool = False, before: date | None = None) -> None:
+    """Replace one silver table, from all of bronze or from the rows delivered ``before`` a day.
 
     With ``strict``, an unreadable id or amount, or a purchase without a buyer, raises
     ``StrictTypingError`` instead of becoming null.
     """
     transaction.require(bronze.TABLES[spec])
     delivered = transaction.read(bronze.TABLES[spec])
+    if before:
+        delivered = delivered.where(F.col("delivered_on") < before)
     if strict:
         quality.require_none(quality.type_violations(delivered, spec, quality.NUMERIC_KINDS))
     rows = cleaning.usable(delivered, spec)
@@ -89,11 +93,12 @@ def merge_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
         return _replace_customers(transaction, rows).withColumn("sign", F.lit(1))
 
     offered = keep_first(rows, "id_client").selectExpr("id_client", "struct(*) AS offered")
-    held = transaction.read(FIRST_ROW_PER_ID).join(offered, "id_client", "left_semi")
-    takeovers = materialize(
-        offered.join(held.selectExpr("id_client", f"struct({', '.join(table.columns)}) AS held"), "id_client", "left")
-        .where("held IS NULL OR offered.seq < held.seq")
+    held = (
+        transaction.read(FIRST_ROW_PER_ID)
+        .join(offered, "id_client", "left_semi")
+        .selectExpr("id_client", "struct(seq, email) AS held")
     )
+    takeovers = materialize(offered.join(held, "id_client", "left").where("held IS NULL OR offered.seq < held.seq"))
     displaced = takeovers.where("held IS NOT NULL").select("id_client")
     transaction.overwrite_keys(FIRST_ROW_PER_ID, displaced, takeovers.select("offered.*"))
 

@@ -22,7 +22,20 @@ from tillhouse.queries import (
     updates,
 )
 
-_MODULES = (files, cleaning, kpis, refresh, updates, serving, revenue, customers, streams, estimates, predictions, stand_ins)
+_MODULES = (
+    files,
+    cleaning,
+    kpis,
+    refresh,
+    updates,
+    serving,
+    revenue,
+    customers,
+    streams,
+    estimates,
+    predictions,
+    stand_ins,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member

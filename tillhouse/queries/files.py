@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.operators.joins import stack
 from tillhouse.plans import bronze, silver
 from tillhouse.queries.common import RUN_STAMP, delivered, landed_sources, new_lake, source_lines
-from tillhouse.runtime import concurrently, scratch_folder
 from tillhouse.sources import csv_files
-from tillhouse.specs import SPECS, Spec
+from tillhouse.specs import SPECS
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +39,9 @@ def silver_other_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export clean customers and purchases in the source layout, and return the records written."""
-    export_dir = scratch_folder(spark, "export")
-
-    def export(spec: Spec) -> DataFrame:
-        csv_files.export(cleaning.clean(delivered(spark, data_dir, spec), spec), spec, export_dir)
-        records = csv_files.exported_records(spark, spec, export_dir)
-        return records.selectExpr(f"'{spec.name}' AS table_name", "record_text")
-
-    return stack(concurrently(spark, [partial(export, spec) for spec in SPECS]))
+    tables = {spec: cleaning.clean(delivered(spark, data_dir, spec), spec) for spec in SPECS}
+    folder = csv_files.export(new_lake(spark), tables)
+    return stack(
+        csv_files.written_records(spark, spec, folder).selectExpr(f"'{spec.name}' AS table_name", "record_text")
+        for spec in SPECS
+    )

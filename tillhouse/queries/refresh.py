@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import stack
 from tillhouse.plans import elt, gold, publish, serving
 from tillhouse.queries.common import RUN_STAMP, landed_sources, new_lake, new_store, restored_store, silver_lake
+from tillhouse.runtime import concurrently
 from tillhouse.sources.lake import Lake
 
 
@@ -25,7 +27,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_full_refresh(spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP) -> DataFrame:
     """Replace the seven served collections with fresh gold tables, and read the documents back."""
-    lake, store = silver_lake(spark, data_dir), restored_store(spark, data_dir)
+    preparations = [partial(silver_lake, spark, data_dir), partial(restored_store, spark, data_dir)]
+    lake, store = concurrently(spark, preparations)
     gold.build(lake)
     publish.publish(lake, store, stamp)
     return serving.all_kpis(store)

@@ -67,7 +67,7 @@ _DOCUMENTS = "documents AS (SELECT *, if(json_valid(body), body, NULL) AS docume
 
 _REQUESTS = """
     requests AS (
-        SELECT *, CASE WHEN status_code = 200 THEN json_extract(if(json_valid(body), body, NULL), '$[*]') END AS elements
+        SELECT *, json_extract(if(status_code = 200 AND json_valid(body), body, NULL), '$[*]') AS elements
         FROM (SELECT DISTINCT * FROM api_responses)
     ),
     fetched AS (

@@ -14,20 +14,21 @@ from tillhouse.queries import kpis
 from tillhouse.queries.common import RUN_STAMP, delivered, landed_sources, new_lake, restored_store, split_deliveries
 from tillhouse.runtime import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS, Spec
+from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS
 
 # By default, the deliveries from these days on are the ones applied to the stored state.
 LAST_QUARTER = date(2025, 10, 1)
 LAST_MONTH = date(2025, 12, 1)
 
 
-def _lake_with(spark: SparkSession, rows: dict[Spec, DataFrame], kpi: gold.Kpi) -> Lake:
-    """A new lake holding these delivered rows in bronze and silver, and one KPI table in gold."""
+def _stored_lake(spark: SparkSession, data_dir: str, kpi: gold.Kpi) -> Lake:
+    """A new lake with its own copy of the bronze tables, silver, and one KPI table in gold."""
     lake = new_lake(spark)
     with lake.transaction() as transaction:
-        concurrently(spark, [partial(bronze.append_rows, transaction, spec, rows[spec]) for spec in SPECS])
+        copies = [partial(bronze.append_rows, transaction, spec, delivered(spark, data_dir, spec)) for spec in SPECS]
+        concurrently(spark, copies)
     silver.build(lake)
-    gold.build(lake, [kpi.name])
+    gold.build(lake, [kpi.name], by_period=True)
     return lake
 
 
@@ -38,21 +39,21 @@ def _with_earlier_revenue(after: DataFrame, before: DataFrame, kpi: gold.Kpi) ->
 def elt_load_new_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the waiting files to a lake of the bronze tables; monthly revenue by country, after and before."""
     kpi = gold.KPIS["ca_by_month_country"]
-    lake = _lake_with(spark, {spec: delivered(spark, data_dir, spec) for spec in SPECS}, kpi)
+    preparations = [partial(_stored_lake, spark, data_dir, kpi), partial(landed_sources, spark, data_dir)]
+    lake, source_dir = concurrently(spark, preparations)
     before = lake.read(kpi.table)
-    incremental.load_new_drops(lake, landed_sources(spark, data_dir), RUN_STAMP.date())
+    incremental.load_new_drops(lake, source_dir, RUN_STAMP.date())
     return _with_earlier_revenue(lake.read(kpi.table), before, kpi)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, since: date = LAST_MONTH) -> DataFrame:
     """Update stored daily revenue by country with later deliveries, and tell which rows they restated."""
-    kpi = gold.KPIS["ca_by_day_country"]
-    earlier, later = {}, {}
-    for spec in SPECS:
-        earlier[spec], later[spec] = split_deliveries(delivered(spark, data_dir, spec), since)
-    lake = _lake_with(spark, earlier, kpi)
+    kpi, lake = gold.KPIS["ca_by_day_country"], new_lake(spark)
+    bronze.adopt(lake, data_dir)
+    silver.build(lake, before=since)
+    gold.build(lake, [kpi.name], by_period=True)
     before = lake.read(kpi.table)
-    incremental.apply_deliveries(lake, later[CUSTOMERS], later[PURCHASES])
+    incremental.catch_up(lake, since)
     status = """
         CASE WHEN ca_before IS NULL THEN 'new'
              WHEN ca_before = chiffre_affaires THEN 'unchanged'
@@ -90,8 +91,10 @@ def achats_upsert_latest(spark: SparkSession, data_dir: str, since: date = LAST_
 
 def publish_upsert(spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP) -> DataFrame:
     """Merge fresh daily revenue into its served collection by key, and list what was done."""
-    fresh = kpis.ca_by_day_country(spark, data_dir)
-    return publish.merge_kpi(restored_store(spark, data_dir), "ca_by_day_country", fresh, stamp).selectExpr(
+    kpi = gold.KPIS["ca_by_day_country"]
+    build_gold = partial(new_lake(spark).replace, kpi.table, kpis.ca_by_day_country(spark, data_dir))
+    fresh, store = concurrently(spark, [build_gold, partial(restored_store, spark, data_dir)])
+    return publish.merge_kpi(store, kpi.name, fresh, stamp).selectExpr(
         "jour",
         "pays",
         "before._id AS old_doc_id",

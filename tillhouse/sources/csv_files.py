@@ -9,23 +9,31 @@ single drop needs no folder of its own. The names may also be written ``drop_id=
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import join_fields, split_fields
-from tillhouse.operators.csv_records import FILE, index_blocks, infer_schemas, typed_records, without_blanks
-from tillhouse.runtime import materialize
+from tillhouse.operators.csv_records import FILE, IS_RECORD, index_blocks, infer_schemas, typed_records, without_blanks
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.runtime import concurrently, materialize
+from tillhouse.sources.lake import Lake, Table, new_folder_name
 from tillhouse.specs import Spec
 
+EXPORT = Table("export", columns={}, file_format="csv")
+
 # Groups: the upload's location, its drop number if any, and its file name.
 _UPLOAD = r"^(.*?/(?:(?:drop_id=)?(-?[0-9]+)/)?(?:file_name=)?([^/]+))(?:/part-[^/]*)?$"
 _PIECE = r"/part-([0-9]+)[^/]*\.txt$"
 
+# The index of splits may exceed the broadcast limit this many times, as the alternative shuffles every line.
+_INDEX_ALLOWANCE = 4
+
 # Doubled quotes and untrimmed values; Spark defaults to backslash escapes and trims on writing.
 _DIALECT = {
     "header": "true",
@@ -99,12 +107,16 @@ def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> Iterator[D
     )
     lines = without_blanks(lines).withColumn("line_id", F.monotonically_increasing_id()).persist()
     try:
+        splits = materialize(_index_splits(lines))
+        if fits_broadcast(splits, _INDEX_ALLOWANCE):
+            splits = F.broadcast(splits)
         yield (
-            lines.join(materialize(_index_splits(lines)), ["path", "split_start"])
+            lines.join(splits, ["path", "split_start"])
             .selectExpr(
                 *FILE,
                 "line_text",
                 "header",
+                IS_RECORD,
                 "lines_before + line_id - first_id AS record_no",
                 "all_lines_before + line_id - first_id + 1 AS line_no",
             )
@@ -145,17 +157,28 @@ def read_inferred(spark: SparkSession, upload: Upload) -> DataFrame:
         return materialize(typed_records(lines, sorted(columns)))
 
 
-def export(rows: DataFrame, spec: Spec, export_dir: str) -> None:
-    """Replace ``<export_dir>/<file name>`` with UTF-8 CSV parts in the declared column order.
+def write(tables: Mapping[Spec, DataFrame], source_dir: str) -> None:
+    """Write each table as a new upload: a folder of UTF-8 CSV parts in the declared column order."""
 
-    The export folder is itself a valid sources folder.
-    """
-    writer = rows.select(*spec.columns).write.mode("overwrite").options(**_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{export_dir}/{spec.file_name}")
+    def write_table(spec: Spec) -> None:
+        writer = tables[spec].select(*spec.columns).write.options(**_DIALECT)
+        writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{source_dir}/{spec.file_name}")
+
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, [partial(write_table, spec) for spec in tables])
+
+
+def export(lake: Lake, tables: Mapping[Spec, DataFrame]) -> str:
+    """Replace the lake's CSV export, and return its folder, which is itself a valid sources folder."""
+    name = new_folder_name(EXPORT.name)
+    with lake.transaction() as transaction:
+        write(tables, lake.folder.locate(name))
+        transaction.attach(EXPORT, name)
+    return lake.folder.locate(name)
 
 
-def exported_records(spark: SparkSession, spec: Spec, export_dir: str) -> DataFrame:
-    """The ``record_text`` of each exported record. A quoted line break stays inside its record."""
+def written_records(spark: SparkSession, spec: Spec, source_dir: str) -> DataFrame:
+    """The ``record_text`` of each record that ``write`` stored. A quoted line break stays in its record."""
     schema = ", ".join(f"{name} STRING" for name in spec.columns)
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true")
-    return reader.csv(f"{export_dir}/{spec.file_name}").select(join_fields(spec.columns).alias("record_text"))
+    records = spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(f"{source_dir}/{spec.file_name}")
+    return records.select(join_fields(spec.columns).alias("record_text"))

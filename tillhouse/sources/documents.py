@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -60,6 +61,11 @@ class Collection:
     def fields(self) -> tuple[str, ...]:
         return (*self.key, *self.figures, "last_updated")
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The SQL type of ``_id`` and of each field."""
+        return {name: field_type(name).value for name in ("_id", *self.fields)}
+
     def document_id(self) -> Column:
         """An id that depends only on the collection and the key, so that it outlasts refreshes."""
         return F.sha2(json_text.to_document(F.lit(self.name).alias("collection"), *self.key), 256)
@@ -67,7 +73,9 @@ class Collection:
     def parse(self, documents: DataFrame) -> DataFrame:
         """Typed rows from ``_id`` and JSON ``body``. Absent and wrongly typed fields are null."""
         fields = [json_text.field("parsed", name, field_type(name)).alias(name) for name in self.fields]
-        return documents.withColumn("parsed", json_text.parse("body")).select("_id", *fields)
+        # A generator keeps filters on the fields from each parsing the body again.
+        parsed = F.explode(F.array(json_text.parse("body")))
+        return documents.withColumn("parsed", parsed).select("_id", *fields)
 
 
 def _kpi(name: str, key: tuple[str, ...], *figures: str) -> Collection:
@@ -193,34 +201,54 @@ class JsonStore:
                 transaction.attach(self._table(collection_name), f"{name}/{subfolder}")
 
 
-class ConnectorStore:
-    """Collections in any Spark data source: Parquet, ORC, or MongoDB if its connector is installed.
+class ColumnarStore:
+    """One Parquet or ORC table per collection, for readers that prefer typed columns to JSON."""
+
+    def __init__(self, spark: SparkSession, location: str, file_format: str):
+        self._lake = Lake(spark, location)
+        self._file_format = file_format
+
+    def _table(self, collection: Collection) -> Table:
+        return Table(collection.name, collection.columns, file_format=self._file_format)
+
+    def read(self, collection: Collection) -> DataFrame:
+        return self._lake.read(self._table(collection))
+
+    def replace(self, collection: Collection, documents: DataFrame) -> None:
+        self._lake.replace(self._table(collection), documents)
+
+
+class MongoStore:
+    """Collections in the MongoDB database that a connection string names.
 
-    ``location`` is a folder, or for ``mongodb`` a connection string that names the database.
-    Replacing is only as atomic as the data source's overwrite.
+    Needs the MongoDB Spark connector on the class path. Its overwrite empties a collection before it
+    inserts, so unlike the other stores this one can be seen half-published.
     """
 
-    def __init__(self, spark: SparkSession, location: str, data_source: str):
+    def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
-        self._location = location
-        self._data_source = data_source
+        self._uri = uri
 
     def _options(self, collection: Collection) -> Mapping[str, str]:
-        if self._data_source == "mongodb":
-            return {"connection.uri": self._location, "collection": collection.name}
-        return {"path": f"{self._location}/{collection.name}"}
+        return {"connection.uri": self._uri, "collection": collection.name}
 
     def read(self, collection: Collection) -> DataFrame:
-        schema = ", ".join(f"`{name}` {field_type(name).value}" for name in ("_id", *collection.fields))
-        return self._spark.read.load(format=self._data_source, schema=schema, **self._options(collection))
+        schema = Table(collection.name, collection.columns).schema
+        return self._spark.read.load(format="mongodb", schema=schema, **self._options(collection))
 
     def replace(self, collection: Collection, documents: DataFrame) -> None:
-        writer = documents.select("_id", *collection.fields).write
-        writer.save(format=self._data_source, mode="overwrite", **self._options(collection))
+        writer = documents.select(*collection.columns).write
+        writer.save(format="mongodb", mode="overwrite", **self._options(collection))
+
+
+STORE_FORMATS = {
+    "json": JsonStore,
+    "parquet": partial(ColumnarStore, file_format="parquet"),
+    "orc": partial(ColumnarStore, file_format="orc"),
+    "mongodb": MongoStore,
+}
 
 
 def open_store(spark: SparkSession, location: str, store_format: str = "json") -> DocumentStore:
-    """The document store at ``location``: ``json``, or the name of a Spark data source."""
-    if store_format == "json":
-        return JsonStore(spark, location)
-    return ConnectorStore(spark, location, store_format)
+    """The document store of one of ``STORE_FORMATS`` at a folder or connection string."""
+    return STORE_FORMATS[store_format](spark, location)

@@ -33,14 +33,18 @@ class Folder:
         prefix = f"{self._root_path}/"
         return path.removeprefix(prefix) if path.startswith(prefix) else unquote(file_uri)
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
     def subfolders(self, name: str) -> list[str]:
-        """The names of the folders directly inside ``name``."""
-        entries = self._file_system.listStatus(self._child(name))
+        """The names of the folders directly inside ``name``; none if it does not exist."""
+        entries = self._file_system.listStatus(self._child(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         with closing(self._file_system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

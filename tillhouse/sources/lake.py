@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -107,8 +107,8 @@ class Lake:
         A write that is still running is listed too, so only folders older than any job may go.
         """
         tables = self._latest()["tables"]
-        in_use = {str(folder) for names in tables.values() for name in names for folder in _with_parents(name)}
-        written = [f"{table}/{name}" for table in tables if self.folder.exists(table) for name in self.folder.subfolders(table)]
+        in_use = _with_parents(name for names in tables.values() for name in names)
+        written = [f"{table}/{name}" for table in tables for name in self.folder.subfolders(table)]
         return [self.folder.locate(name) for name in written if name not in in_use]
 
     @staticmethod
@@ -145,9 +145,8 @@ class Lake:
                     return
 
 
-def _with_parents(name: str) -> list[PurePosixPath]:
-    path = PurePosixPath(name)
-    return [path, *path.parents]
+def _with_parents(names: Iterable[str]) -> set[str]:
+    return {str(path) for name in names for path in (name, *PurePosixPath(name).parents)}
 
 
 def _rebase(start: dict, end: dict, latest: dict) -> dict:
@@ -227,24 +226,27 @@ class Transaction(Snapshot):
         ``keys`` has some of the table's columns. ``change`` gets all rows of those files, so it has
         to pass on the ones it does not mean to alter. All other files stay as they are.
         """
-        files = {self.folder.name_of(uri) for uri in self.read(table).inputFiles()}
-        touched = files
-        if len(files) > 1:
-            located = self._load(table, self.paths[table.name], "_metadata.file_path AS _file")
-            hits = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-            # One name per file: no more than Spark itself holds to plan the scan.
-            touched = {self.folder.name_of(uri) for (uri,) in hits.collect()}
-        self._write(table, change(self._load(table, sorted(touched))), kept=sorted(files - touched))
+        names = self.paths.get(table.name, [])
+        if len(names) <= 1 and len(self.read(table).inputFiles()) <= 1:
+            self._write(table, change(self.read(table)), kept=[])
+            return
+
+        located = self._load(table, names, "_metadata.file_path AS _file")
+        hits = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        # One name per file: no more than Spark itself holds to plan the scan.
+        touched = {self.folder.name_of(uri) for (uri,) in hits.collect()}
+        opened = _with_parents(touched).intersection(names)
+        spared = {self.folder.name_of(uri) for uri in self._load(table, sorted(opened)).inputFiles()} - touched
+        kept = [name for name in names if name not in opened] + sorted(spared)
+        self._write(table, change(self._load(table, sorted(touched))), kept)
 
     def overwrite_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match any of ``keys``, and add ``rows``."""
-        self.rewrite(
-            table,
-            keys,
-            lambda stored: table.conform(stored.join(keys, keys.columns, "left_anti")).union(
-                table.conform(rows)
-            ),
-        )
+
+        def change(stored: DataFrame) -> DataFrame:
+            return table.conform(stored.join(keys, keys.columns, "left_anti")).union(table.conform(rows))
+
+        self.rewrite(table, keys, change)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         rows = table.conform(rows)

@@ -1,8 +1,9 @@
 """Give streaming purchases the country of streaming customers, who may come after their purchases.
 
 A purchase matches the row with the lowest ``seq`` among its buyer's usable rows that are delivered
-by its deadline, ``wait_days`` after its own delivery. It is settled once the customer stream has
-passed that deadline, so both streams must arrive in order of ``delivered_on``.
+by its deadline, ``wait_days`` after its own delivery. Until then a lower ``seq`` could still come, so
+even a purchase with a match is settled only once the customer stream has passed its deadline. Both
+streams must therefore arrive in order of ``delivered_on``.
 
 Spark's stream-to-stream join would keep all purchases of a busy account in one state partition and
 emit every candidate. Waiting purchases and known customers are therefore kept as lake tables.
@@ -10,6 +11,7 @@ emit every candidate. Waiting purchases and known customers are therefore kept a
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +34,9 @@ MATCHED = Table(
     {"seq": "BIGINT", "id_achat": "BIGINT", "id_client": "BIGINT", "pays": "STRING", "status": "STRING"},
 )
 
+# The latest day of delivery that the customer stream has shown.
+_CLOCK = "matching/customers_until"
+
 
 def match_purchases(
     delivered_purchases: DataFrame,
@@ -50,13 +55,13 @@ def match_purchases(
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         writes = [
             partial(transaction.append, WAITING, batch.where("id_achat IS NOT NULL")),
-            partial(transaction.append, CANDIDATES, batch.where("id_achat IS NULL")),
+            partial(transaction.append, CANDIDATES, _first_per_day(batch.where("id_achat IS NULL"))),
         ]
-        concurrently(lake.spark, writes)
-        # More rows may follow for the latest day, so only earlier deadlines have passed.
-        latest_day = transaction.read(CANDIDATES).agg(F.max("delivered_on")).first()[0]
-        if latest_day:
-            _settle(transaction, F.col("deadline") < latest_day)
+        _, new_candidates = concurrently(lake.spark, writes)
+        newest = new_candidates.agg(F.max("delivered_on")).first()[0] or date.min
+        transaction.marks[_CLOCK] = max(newest.isoformat(), transaction.marks.get(_CLOCK, ""))
+        # More customers may follow on the latest day, so only earlier deadlines have passed.
+        _settle(transaction, F.expr(f"deadline < DATE '{transaction.marks[_CLOCK]}'"))
 
     return runner.start(arrivals, lake, "matching", apply, interval=interval)
 
@@ -68,15 +73,22 @@ def settle_remaining(lake: Lake) -> None:
 
 
 def _settle(transaction: Transaction, is_due: Column) -> None:
-    waiting = transaction.read(WAITING)
-    matched = _match(waiting.where(is_due), transaction.read(CANDIDATES))
+    due = transaction.read(WAITING).where(is_due)
+    if due.isEmpty():
+        return
     writes = [
-        partial(transaction.append, MATCHED, matched),
-        partial(transaction.replace, WAITING, waiting.where(~is_due)),
+        partial(transaction.append, MATCHED, _match(due, transaction.read(CANDIDATES))),
+        partial(transaction.rewrite, WAITING, due.select("deadline").distinct(), lambda rows: rows.where(~is_due)),
     ]
     concurrently(transaction.spark, writes)
 
 
+def _first_per_day(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("id_client", "delivered_on").agg(
+        F.expr("min(seq) AS seq"), F.expr("min_by(pays, seq) AS pays")
+    )
+
+
 def _match(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
     """Match purchases whose deadline has passed.
 
@@ -85,9 +97,7 @@ def _match(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("id_client").orderBy("delivered_on")
     contenders = (
-        candidates.join(purchases.select("id_client").distinct(), "id_client", "left_semi")
-        .groupBy("id_client", "delivered_on")
-        .agg(F.expr("min(seq) AS seq"), F.expr("min_by(pays, seq) AS pays"))
+        _first_per_day(candidates.join(purchases.select("id_client").distinct(), "id_client", "left_semi"))
         .withColumn("lowest", F.min("seq").over(so_far))
         .where("seq = lowest")
         .groupBy("id_client")

@@ -18,6 +18,8 @@ from tillhouse.streaming import runner
 
 BATCHES = 3
 
+_FILES_PER_BATCH = 4
+
 
 def in_batches(spark: SparkSession, data_dir: str, spec: Spec, batches: int = BATCHES) -> DataFrame:
     """A table of delivered rows as a stream of about so many batches, in no particular order.
@@ -28,7 +30,7 @@ def in_batches(spark: SparkSession, data_dir: str, spec: Spec, batches: int = BA
     rows, inbox = inputs.read(spark, data_dir, table), inputs.location(data_dir, table)
     if len(rows.inputFiles()) < batches:
         inbox = scratch_folder(spark, "inbox")
-        rows.repartition(batches, "seq").write.parquet(inbox)
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / (batches * _FILES_PER_BATCH))).parquet(inbox)
         rows = spark.read.schema(table.schema).parquet(inbox)
     return runner.deliveries(spark, spec, inbox, ceil(len(rows.inputFiles()) / batches))
 

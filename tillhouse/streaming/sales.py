@@ -55,6 +55,10 @@ def _add(transaction: Transaction, table: Table, additions: DataFrame, keys: Seq
     )
 
 
+def _dated_purchases(delivered: DataFrame) -> DataFrame:
+    return cleaning.computed_once(cleaning.usable(delivered, PURCHASES), "date_achat").where("date_achat IS NOT NULL")
+
+
 def track_summary(delivered: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Replace ``SUMMARY`` after each batch with the summary of all purchases so far."""
     single_sales = cleaning.usable(delivered, PURCHASES).selectExpr(
@@ -64,7 +68,8 @@ def track_summary(delivered: DataFrame, lake: Lake, interval: str | None = None)
     def apply(transaction: Transaction, summary: DataFrame) -> None:
         transaction.replace(SUMMARY, summary)
 
-    return runner.start(kpis.sales_summary(single_sales), lake, "summary", apply, interval=interval, output_mode="complete")
+    so_far = kpis.sales_summary(single_sales)
+    return runner.start(so_far, lake, "summary", apply, interval=interval, output_mode="complete")
 
 
 def serve_daily_revenue(
@@ -95,11 +100,7 @@ def close_days(delivered: DataFrame, lake: Lake, grace_days: int = 7, interval:
     A day's on-time figures are therefore final once its grace has passed. Late purchases are also
     listed in ``LATE_PURCHASES``.
     """
-    purchases = (
-        cleaning.usable(delivered, PURCHASES)
-        .where("date_achat IS NOT NULL")
-        .withColumn("late", F.datediff("delivered_on", "date_achat") > grace_days)
-    )
+    purchases = _dated_purchases(delivered).withColumn("late", F.datediff("delivered_on", "date_achat") > grace_days)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         additions = batch.groupBy(F.col("date_achat").alias("jour")).agg(
@@ -137,8 +138,7 @@ def track_sliding_weeks(delivered: DataFrame, lake: Lake, interval: str | None =
     batch, and in its replay, ``current_timestamp`` is that batch's own constant.
     """
     first_seen = (
-        cleaning.usable(delivered, PURCHASES)
-        .where("date_achat IS NOT NULL")
+        _dated_purchases(delivered)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*PURCHASES.columns)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
