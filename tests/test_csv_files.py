@@ -63,6 +63,21 @@ def test_records_keep_their_order_across_splits_and_drops(spark, lake, tmp_path)
     assert rows_of(stored) == [(drop, number, str(number), "Lamp") for drop in (9, 10) for number in range(1, 601)]
 
 
+def test_record_numbers_survive_the_loss_of_persisted_partitions(spark, tmp_path):
+    write_file(tmp_path / "in/achats.csv", "id_achat\n" + "".join(f"{number}\n" for number in range(1, 3000)))
+    uploads = csv_files.find_uploads(spark, tmp_path / "in")
+    split_size = "spark.sql.files.maxPartitionBytes"
+
+    with session_settings(spark, {split_size: "1000"}), csv_files.numbered_lines(spark, uploads) as lines:
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+        for persisted in spark.sparkContext._jsc.getPersistentRDDs():
+            blocks.removeRdd(persisted, True)
+        spark.conf.set(split_size, "3000")
+        numbered = rows_of(lines.where("is_record").select("record_no", "line_text"))
+
+    assert_same_rows(numbered, [(number, str(number)) for number in range(1, 3000)])
+
+
 def test_a_large_file_is_landed_unaltered_in_several_pieces(spark, tmp_path):
     lines = [f' "line", {number} ' for number in range(2000)]
     table = frame(spark, [(n, 1, "achats.csv", line) for n, line in enumerate(lines)][::-1], inputs.SOURCE_LINES.schema)

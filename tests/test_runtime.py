@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillhouse.runtime import concurrently, materialize, session_settings, shared_folder
+from tillhouse.runtime import concurrently, materialize, session_settings, shared_folder, short_lived_tables
+from tillhouse.sources.folder import Folder
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -12,6 +13,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_only_the_tables_written_during_it(spark):
+    def exists(table) -> bool:
+        return Folder(spark, shared_folder(spark)).exists(table.inputFiles()[0])
+
+    earlier = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        (during,) = concurrently(spark, [lambda: materialize(earlier)])
+        assert exists(during)
+    assert exists(earlier)
+    assert not exists(during)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,11 +8,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folder import Folder
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -22,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Of a JSON field that occurs twice the last counts; by default the whole document is invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A full run or a micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +34,8 @@ SESSION_DEFAULTS = {
 _CONCURRENT_JOBS = 8
 _TINY_BYTES = 2**20
 
+_written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -84,9 +91,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
+    if (written := _written_in_block.get()) is not None:
+        written.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` itself wrote during it.
+
+    A stream would otherwise leave a few behind with every batch.
+    """
+    written: list[str] = []
+    token = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(token)
+        for path in written:
+            Folder(spark, path).remove()
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a stored table, otherwise an estimate."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -107,5 +132,5 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     All jobs end before the first failure is raised. They inherit the caller's job group and pool.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -57,3 +57,7 @@ class Folder:
             stream.write(text.encode())
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(self.locate(name))
+
+    def remove(self) -> None:
+        """Remove the folder. Only for scratch folders that this same run has created."""
+        self._file_system.delete(self._root, True)

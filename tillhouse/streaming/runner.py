@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.runtime import short_lived_tables
 from tillhouse.sources import inputs
 from tillhouse.sources.lake import Lake, Transaction
 from tillhouse.specs import Spec
@@ -41,7 +42,7 @@ def start(
     mark = f"last_batch/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with lake.transaction() as transaction:
+        with short_lived_tables(lake.spark), lake.transaction() as transaction:
             if batch_id > transaction.marks.get(mark, -1):
                 apply(transaction, batch)
                 transaction.marks[mark] = batch_id
