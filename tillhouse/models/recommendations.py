@@ -61,11 +61,13 @@ def recommend(
 
 def _tastes(owned: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Each customer's ``taste`` and ``nb_owned``. A basket holds at most one entry per dimension."""
-    baskets = owned.groupBy("id_client").agg(
-        F.expr("int(count(*)) AS nb_owned"),
-        F.expr(f"collect_set(pmod(hash(produit), {_DIMENSIONS})) AS basket"),
+    baskets = materialize(
+        owned.groupBy("id_client").agg(
+            F.expr("int(count(*)) AS nb_owned"),
+            F.expr(f"collect_set(pmod(hash(produit), {_DIMENSIONS})) AS basket"),
+        )
     )
-    if owned.isEmpty():
+    if baskets.isEmpty():
         return baskets.selectExpr("id_client", "nb_owned", "0 AS taste")
     points = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="basket", outputCol="features").transform(baskets)
     k_means = KMeans(k=tastes, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="taste")

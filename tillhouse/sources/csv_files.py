@@ -76,8 +76,8 @@ def land(lines: DataFrame, source_dir: str) -> None:
     Lines are split by range, so a large file is written by many tasks as pieces.
     """
     order = [*FILE, "line_id"]
-    # Spark drops a byte order mark that opens a piece. That is right for a header with its usual mark;
-    # any other line that could lose one goes after an empty line, which readers skip.
+    # Spark drops a byte order mark that opens a piece, which is right only for a header's usual mark.
+    # A line that might lose one wrongly goes after an empty line, which readers skip.
     line = F.coalesce("line_text", F.lit(""))
     opens_task = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     exposed = line.startswith("\ufeff") & (opens_task | line.rlike("^\ufeff(\ufeff| *$)"))

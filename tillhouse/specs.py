@@ -7,7 +7,7 @@ amount, *produit* product, *inscription* sign-up, *ca* or *chiffre d'affaires* r
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tillhouse.functions.values import Kind
 
@@ -39,6 +39,10 @@ class Spec:
         """The declared columns of the given kinds."""
         return [name for name, kind in self.columns.items() if kind in kinds]
 
+    def only(self, *names: str) -> Spec:
+        """The same rules for rows that carry just the required columns and the named ones."""
+        return replace(self, columns={name: self.columns[name] for name in (*self.required, *names)})
+
 
 CUSTOMERS = Spec(
     name="clients",

@@ -46,16 +46,20 @@ def match_purchases(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each purchase to ``MATCHED`` once, as ``ready``, ``waited`` or ``expired``."""
-    purchases = cleaning.usable(delivered_purchases, PURCHASES).withColumn(
-        "deadline", F.date_add("delivered_on", wait_days)
+    arrivals = stack(
+        [
+            delivered_purchases.selectExpr(*ARRIVAL, "id_achat", "id_client", "true AS is_purchase"),
+            delivered_customers.selectExpr(*ARRIVAL, "id_client", "email", "pays", "false AS is_purchase"),
+        ]
     )
-    customers = cleaning.usable(delivered_customers, CUSTOMERS)
-    arrivals = stack([WAITING.conform(purchases), CANDIDATES.conform(customers)])
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
+        purchases = cleaning.usable(batch.where("is_purchase"), PURCHASES.only("id_client"))
+        customers = cleaning.usable(batch.where("NOT is_purchase"), CUSTOMERS.only("pays"))
+        deadline = F.date_add("delivered_on", wait_days)
         writes = [
-            partial(transaction.append, WAITING, batch.where("id_achat IS NOT NULL")),
-            partial(transaction.append, CANDIDATES, _first_per_day(batch.where("id_achat IS NULL"))),
+            partial(transaction.append, WAITING, purchases.withColumn("deadline", deadline)),
+            partial(transaction.append, CANDIDATES, _first_per_day(customers)),
         ]
         _, new_candidates = concurrently(lake.spark, writes)
         newest = new_candidates.agg(F.max("delivered_on")).first()[0] or date.min

@@ -45,6 +45,7 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -100,10 +101,10 @@ def close_days(delivered: DataFrame, lake: Lake, grace_days: int = 7, interval:
     A day's on-time figures are therefore final once its grace has passed. Late purchases are also
     listed in ``LATE_PURCHASES``.
     """
-    purchases = _dated_purchases(delivered).withColumn("late", F.datediff("delivered_on", "date_achat") > grace_days)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        additions = batch.groupBy(F.col("date_achat").alias("jour")).agg(
+        purchases = _dated_purchases(batch).withColumn("late", F.datediff("delivered_on", "date_achat") > grace_days)
+        additions = purchases.groupBy(F.col("date_achat").alias("jour")).agg(
             F.expr("count_if(NOT late) AS nb_achats"),
             F.expr("sum(montant) FILTER (WHERE NOT late) AS montant"),
             F.expr("count_if(late) AS nb_late"),
@@ -111,11 +112,11 @@ def close_days(delivered: DataFrame, lake: Lake, grace_days: int = 7, interval:
         )
         writes = [
             partial(_add, transaction, DAYS, additions, ["jour"]),
-            partial(transaction.append, LATE_PURCHASES, batch.where("late")),
+            partial(transaction.append, LATE_PURCHASES, purchases.where("late")),
         ]
         concurrently(lake.spark, writes)
 
-    return runner.start(purchases, lake, "closed_days", apply, interval=interval)
+    return runner.start(delivered, lake, "closed_days", apply, interval=interval)
 
 
 def booked_days(lake: Lake) -> DataFrame:
