@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, delivered
 from tillhouse.operators import cleaning, quality
-from tillhouse.operators.quality import StrictTypingError
+from tillhouse.operators.quality import StrictLoadError
 from tillhouse.plans import bronze
 from tillhouse.queries import common
 from tillhouse.queries.cleaning import silver_clients, strict_type_violations
@@ -35,14 +35,14 @@ def test_the_strict_gate_stops_on_a_purchase_without_a_buyer(spark):
     harmless = [("1", "2", None, "NA", None), (None, "x", "x", "x", "x")]
     quality.require_none(quality.type_violations(delivered(spark, PURCHASES, harmless), PURCHASES))
     without_buyer = delivered(spark, PURCHASES, [("1", "N/A", "2024-01-01", "1", "Lamp")])
-    with pytest.raises(StrictTypingError, match="achats.id_client is missing at seq 1"):
+    with pytest.raises(StrictLoadError, match="achats.id_client is missing at seq 1"):
         quality.require_none(quality.type_violations(without_buyer, PURCHASES))
 
 
 def test_queries_offer_the_strict_gate(spark, odd_data):
-    with pytest.raises(StrictTypingError, match="clients.id_client is unreadable"):
+    with pytest.raises(StrictLoadError, match="clients.id_client is unreadable"):
         silver_clients(spark, odd_data, strict=True)
-    with pytest.raises(StrictTypingError):
+    with pytest.raises(StrictLoadError):
         strict_type_violations(spark, odd_data, gate=True)
 
 

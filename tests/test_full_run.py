@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, write_file
 from tillhouse.operators import kpis
-from tillhouse.operators.quality import StrictTypingError
+from tillhouse.operators.quality import StrictLoadError
 from tillhouse.plans import bronze, elt, gold, serving, silver
 from tillhouse.sources.documents import JsonStore
 from tillhouse.sources.lake import Lake
@@ -172,11 +172,27 @@ def test_a_bronze_load_is_tried_three_times(spark, tmp_path, monkeypatch, failur
     assert len(attempts) == 3
 
 
-def test_a_strict_run_passes_bad_dates_but_stops_on_a_bad_amount(spark, tmp_path):
-    run = replace(new_run(spark, tmp_path), strict=True)
+def test_strict_silver_passes_bad_dates_but_stops_on_a_bad_amount(spark, tmp_path):
+    run = new_run(spark, tmp_path)
     write_file(tmp_path / "in/achats.csv", ACHATS_CSV + "9,1,2024-01-01,12 €,Mouse\n")
-    with pytest.raises(StrictTypingError, match="achats.montant is unreadable"):
-        run.execute()
+    run.execute(["bronze"])
+    with pytest.raises(StrictLoadError, match="achats.montant is unreadable"):
+        replace(run, strict=True).execute()
     snapshot = run.lake.snapshot()
     assert snapshot.has(silver.TABLES[CUSTOMERS])
     assert not snapshot.has(silver.TABLES[PURCHASES])
+
+
+def test_a_strict_run_loads_nothing_while_a_file_is_absent_or_malformed(spark, tmp_path):
+    run = replace(new_run(spark, tmp_path), source_dir=str(tmp_path / "other"), strict=True)
+    write_file(tmp_path / "other/clients.csv", CLIENTS_CSV)
+    with pytest.raises(StrictLoadError, match="has no achats.csv"):
+        run.execute()
+
+    write_file(tmp_path / "other/achats.csv", ACHATS_CSV + "9,1,,,,surplus\n")
+    with pytest.raises(StrictLoadError, match="other/achats.csv$"):
+        run.execute()
+    assert not run.lake.snapshot().has(bronze.TABLES[CUSTOMERS])
+
+    write_file(tmp_path / "other/achats.csv", ACHATS_CSV)
+    assert run.execute(["bronze"]) == ["bronze/clients", "bronze/achats"]

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillhouse.models import anomalies, forecast, recommendations, repurchase, segments
 from tillhouse.queries import common, predictions
@@ -21,6 +22,15 @@ DAILY_SCHEMA = "date_achat DATE, pays STRING, nb_achats BIGINT, montant DECIMAL(
 PURCHASE_SCHEMA = "id_client BIGINT, date_achat DATE, produit STRING"
 WEEK = (1.0, 0.9, 1.1, 1.0, 1.3, 1.7, 0.5)
 
+# The last day, the number of monthly purchases up to it, and their usual amount.
+HABITS = (
+    (date(2025, 12, 5), 24, 900),
+    (date(2025, 12, 5), 8, 5),
+    (date(2024, 6, 1), 1, 5),
+    (date(2024, 6, 1), 1, 9000),
+    (date(2024, 6, 1), 16, 100),
+)
+
 
 def known_purchases(data_dir: str) -> pd.DataFrame:
     sql = f"""
@@ -50,6 +60,72 @@ def daily_frame(spark, revenue: dict[tuple[date, str], float]):
     return frame(spark, rows, DAILY_SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def planted_data(tmp_path_factory) -> str:
+    """A made-up shop whose customers have one of five habits and one of four tastes, plus odd rows."""
+    random = Random(8)
+    customers, purchases = [(None,) * 5, ("x", None, "x@example.test", None, None)], [(None,) * 5]
+    for number in range(200):
+        customers.append((str(number), None, f"c{number}@example.test", None, random.choice(["France", None])))
+        last_day, count, amount = HABITS[number % len(HABITS)]
+        for step in range(count):
+            day = last_day - timedelta(30 * step + random.randrange(5))
+            product = f"{number % 4}-{random.randrange(30)}"
+            purchases.append(("1", f"{number}.0", str(day), f"{amount * random.uniform(0.9, 1.1):.2f}", product))
+        purchases += [("1", str(number), "2025-02-30", "1", "undated"), ("x", str(number), "2025-01-01", "1", "no id")]
+    purchases.append(("1", "9999", "2025-01-01", "-5", "of an unknown buyer"))
+
+    tables = {"clients_bronze": customers, "achats_bronze": purchases}
+    rows = {name: [(seq, date(2026, 1, 1), *row) for seq, row in enumerate(table)] for name, table in tables.items()}
+    return write_tables(tmp_path_factory.mktemp("planted"), rows)
+
+
+def test_segments_are_the_planted_habits(spark, planted_data):
+    result = rows_of(predictions.customer_segments(spark, planted_data).select("id_client", "segment"))
+    pairings = {(customer % len(HABITS), segment) for customer, segment in result}
+    assert len(result) == 200
+    assert sorted(segment for _, segment in pairings) == [0, 1, 2, 3, 4]
+
+
+def test_the_customers_planted_to_stay_are_predicted_to_buy(spark, planted_data):
+    result = predictions.repeat_purchase_prediction(spark, planted_data).toPandas()
+    stays = [HABITS[customer % len(HABITS)][0] > date(2025, 10, 1) for customer in result.id_client]
+    assert len(result) == 200
+    assert list(result.bought) == list(result.probability > 0.5) == stays
+
+
+def test_suggestions_follow_the_planted_tastes(spark, planted_data):
+    result = rows_of(predictions.product_recommendations(spark, planted_data).select("id_client", "produit"))
+    assert len(result) == 3 * 200
+    # Chance would give a quarter. Small clusters lean on the whole shop, so a few best sellers get through.
+    assert np.mean([product.startswith(f"{customer % 4}-") for customer, product in result]) > 0.9
+
+
+def test_suggestions_are_those_of_scoring_every_product_for_every_customer(spark):
+    random = Random(9)
+    products = [f"p{number:02d}" for number in range(25)]
+    baskets = {customer: random.sample(products, random.choice([1, 3, 12, 23, 25])) for customer in range(60)}
+
+    def score(taste: int, product: str) -> float:
+        peers = [basket for customer, basket in baskets.items() if customer % 3 == taste]
+        prior = recommendations.PRIOR_CUSTOMERS * sum(product in basket for basket in baskets.values()) / len(baskets)
+        return (sum(product in basket for basket in peers) + prior) / (len(peers) + recommendations.PRIOR_CUSTOMERS)
+
+    expected = []
+    for customer, basket in baskets.items():
+        ranked = sorted((-score(customer % 3, product), product) for product in products if product not in basket)
+        expected += [(customer, rank, product, -value) for rank, (value, product) in enumerate(ranked[:3], 1)]
+
+    owned = [(customer, product) for customer, basket in baskets.items() for product in basket]
+    members = [(customer, len(basket), customer % 3) for customer, basket in baskets.items()]
+    result = recommendations.suggest(
+        frame(spark, owned, "id_client BIGINT, produit STRING"),
+        frame(spark, members, "id_client BIGINT, nb_owned INT, taste INT"),
+        suggestions=3,
+    )
+    assert_same_rows(result, expected)
+
+
 def test_the_forecast_beats_last_years_mean(spark, large_data):
     result = predictions.revenue_forecast(spark, large_data).toPandas()
     purchases, start = known_purchases(large_data).dropna(subset="pays"), pd.Timestamp("2025-12-04")

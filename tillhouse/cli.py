@@ -9,12 +9,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.quality import StrictLoadError
 from tillhouse.plans import bronze, elt, gold, incremental, maintenance, publish, serving, silver
 from tillhouse.queries.catalogue import QUERIES
 from tillhouse.runtime import get_session
 from tillhouse.sources import csv_files, synthetic
 from tillhouse.sources.documents import STORE_FORMATS, JsonStore, open_store
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, NotBuiltError
 from tillhouse.specs import CUSTOMERS, PURCHASES
 from tillhouse.streaming import layers, matching, runner, sales
 
@@ -32,7 +33,7 @@ _ARGUMENTS = {
     "--store-format": {"choices": STORE_FORMATS, "default": "json", "help": "kind of store (default: json)"},
     "--stamp": {"type": datetime.fromisoformat, "help": "time of the run (default: now); repeat it to resume a run"},
     "--layer": {"action": "append", "choices": elt.LAYERS, "help": "run only this layer; may be repeated"},
-    "--strict": {"action": "store_true", "help": "stop on an id or amount that cannot be typed"},
+    "--strict": {"action": "store_true", "help": "stop on faulty input instead of setting it aside"},
     "--by-period": {"action": "store_true", "help": "keep periods in separate files, for later loads to restate"},
     "--hold-back": {"action": "store_true", "help": "leave out the files that a strict load would fail on"},
     "--interval": {"help": "run on, with a batch every such interval; by default, catch up and stop"},
@@ -230,7 +231,10 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    result = args.function(SparkSession.getActiveSession() or get_session(), args)
+    try:
+        result = args.function(SparkSession.getActiveSession() or get_session(), args)
+    except (NotBuiltError, StrictLoadError) as error:
+        raise SystemExit(f"tillhouse: {error}") from error
     if result is None:
         return
     if args.output:

@@ -22,7 +22,7 @@ from tillhouse.runtime import materialize
 _DIMENSIONS = 2**12
 
 # Each cluster is padded with this many average customers, so that a small one follows the shop.
-_PRIOR_CUSTOMERS = 20
+PRIOR_CUSTOMERS = 20
 
 
 def recommend(
@@ -45,9 +45,12 @@ def recommend(
         .distinct()
         .join(customers.select("id_client"), "id_client")
     )
-    members = materialize(_tastes(owned, tastes, seed))
-    rankings = materialize(_rankings(owned, members))
+    return suggest(owned, materialize(_tastes(owned, tastes, seed)), suggestions)
+
 
+def suggest(owned: DataFrame, members: DataFrame, suggestions: int) -> DataFrame:
+    """The best new products per customer, given what each has ``owned`` and their taste in ``members``."""
+    rankings = materialize(_rankings(owned, members))
     slots = members.selectExpr("id_client", "taste", f"explode(sequence(1, nb_owned + {suggestions})) AS place")
     best_first = Window.partitionBy("id_client").orderBy("place")
     return (
@@ -79,7 +82,7 @@ def _rankings(owned: DataFrame, members: DataFrame) -> DataFrame:
     # One row per taste.
     sizes = dict(members.groupBy("taste").count().collect()) or {0: 1}
     every_taste = ", ".join(f"struct({taste} AS taste, {size}L AS size)" for taste, size in sizes.items())
-    prior = f"{_PRIOR_CUSTOMERS} * all_buyers / {sum(sizes.values())}"
+    prior = f"{PRIOR_CUSTOMERS} * all_buyers / {sum(sizes.values())}"
     return (
         owned.join(members, "id_client")
         .groupBy("produit", "taste")
@@ -93,7 +96,7 @@ def _rankings(owned: DataFrame, members: DataFrame) -> DataFrame:
         .selectExpr(
             "taste",
             "produit",
-            f"(coalesce(try_element_at(buyers, taste), 0) + {prior}) / (size + {_PRIOR_CUSTOMERS}) AS score",
+            f"(coalesce(try_element_at(buyers, taste), 0) + {prior}) / (size + {PRIOR_CUSTOMERS}) AS score",
         )
         .withColumn("place", F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "produit")))
     )

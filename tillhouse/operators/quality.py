@@ -17,8 +17,8 @@ TYPED_KINDS = (Kind.ID, Kind.AMOUNT, Kind.DATE)
 NUMERIC_KINDS = (Kind.ID, Kind.AMOUNT)
 
 
-class StrictTypingError(ValueError):
-    """A strict run met a value that it cannot type."""
+class StrictLoadError(ValueError):
+    """A strict run met input that a lenient one would set aside or read as null."""
 
 
 def unusable_reason(spec: Spec) -> Column:
@@ -97,7 +97,7 @@ def require_none(violations: DataFrame) -> None:
     found = violations.first()
     if found:
         value = "" if found.raw_value is None else f" ({found.raw_value!r})"
-        raise StrictTypingError(
+        raise StrictLoadError(
             f"{found.table_name}.{found.column_name} is {found.problem}{value} at seq {found.seq}"
         )
 

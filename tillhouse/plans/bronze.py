@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -14,6 +15,7 @@ from tillhouse.functions.values import Kind, read_value
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.operators.csv_records import FILE
 from tillhouse.operators.joins import stack
+from tillhouse.operators.quality import StrictLoadError
 from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources import csv_files, inputs
 from tillhouse.sources.csv_files import Upload
@@ -39,6 +41,8 @@ MALFORMED = {
 
 FAULTY_RECORDS = Table("quarantine/faulty_records", {**LINEAGE, "reason": "STRING", "line_text": "STRING"})
 
+logger = logging.getLogger(__name__)
+
 
 def ingest(lake: Lake, source_dir: str, delivered_on: date) -> None:
     """Replace both bronze tables with the records of all uploads in a sources folder."""
@@ -50,6 +54,8 @@ def ingest(lake: Lake, source_dir: str, delivered_on: date) -> None:
 
 def replace_table(transaction: Transaction, spec: Spec, uploads: Sequence[Upload], delivered_on: date) -> None:
     """Replace one bronze table with the records of the uploads that bear its file name."""
+    if not any(upload.file_name == spec.file_name for upload in uploads):
+        logger.warning("no upload is called %s, so %s will be empty", spec.file_name, TABLES[spec].name)
     _start_afresh(transaction, spec)
     append_new(transaction, spec, uploads, delivered_on)
 
@@ -136,6 +142,17 @@ def accepted_uploads(lake: Lake, uploads: Sequence[Upload]) -> list[Upload]:
     return [upload for upload in uploads if (upload.drop_id, upload.file_name) not in refused]
 
 
+def require_faultless(lake: Lake, uploads: Sequence[Upload]) -> None:
+    """Raise ``StrictLoadError`` unless each spec has an upload and all uploads pass validation."""
+    absent = {spec.file_name for spec in SPECS} - {upload.file_name for upload in uploads}
+    if absent:
+        raise StrictLoadError(f"the sources folder has no {' and no '.join(sorted(absent))}")
+    refused = set(uploads) - set(accepted_uploads(lake, uploads))
+    if refused:
+        locations = ", ".join(sorted(upload.location for upload in refused))
+        raise StrictLoadError(f"columns are lacking, or records are in {FAULTY_RECORDS.name}, for {locations}")
+
+
 def file_totals(snapshot: Snapshot) -> DataFrame:
     """Control totals of each loaded file, to check against what its sender says it holds."""
     rows = stack(map(snapshot.read, TABLES.values())).where("file_name IS NOT NULL")

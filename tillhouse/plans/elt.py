@@ -50,6 +50,9 @@ class Run:
 
     Each table is committed together with a note that this run has finished it. Executing the same
     run again therefore resumes where it stopped, and a run with a new stamp rebuilds everything.
+
+    A ``strict`` run stops, before it loads anything, on a file that is absent or that validation
+    refuses. Any other run sets malformed records aside and reads bad values as null.
     """
 
     source_dir: str
@@ -76,6 +79,8 @@ class Run:
 
         marks = self.lake.snapshot().marks
         to_do = [name for name in names if marks.get(f"finished/{name}") != self.stamp.isoformat()]
+        if self.strict and any(name.startswith("bronze/") for name in to_do):
+            bronze.require_faultless(self.lake, csv_files.find_uploads(self.lake.spark, self.source_dir))
         for stage in stages:
             concurrently(self.lake.spark, [partial(self._finish, step) for step in stage if step.name in to_do])
         return to_do

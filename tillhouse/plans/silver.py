@@ -59,7 +59,7 @@ def replace_table(transaction: Transaction, spec: Spec, *, strict: bool = False,
     """Replace one silver table, from all of bronze or from the rows delivered ``before`` a day.
 
     With ``strict``, an unreadable id or amount, or a purchase without a buyer, raises
-    ``StrictTypingError`` instead of becoming null.
+    ``StrictLoadError`` instead of becoming null.
     """
     transaction.require(bronze.TABLES[spec])
     delivered = transaction.read(bronze.TABLES[spec])

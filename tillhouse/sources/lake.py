@@ -64,6 +64,10 @@ def new_folder_name(parent: str) -> str:
     return f"{parent}/{uuid.uuid4().hex}"
 
 
+class NotBuiltError(LookupError):
+    """A job needs a table that no earlier job has written."""
+
+
 class ConcurrentChangeError(RuntimeError):
     """Another job changed a table during this transaction. Running the job again is safe."""
 
@@ -180,12 +184,12 @@ class Snapshot:
         """Fail if one of the tables has never been written."""
         absent = [table.name for table in tables if not self.has(table)]
         if absent:
-            raise LookupError(f"not built yet under {self.folder.location}: {', '.join(absent)}")
+            raise NotBuiltError(f"not built yet under {self.folder.location}: {', '.join(absent)}")
 
     def locations(self, table_name: str) -> list[str]:
         """The live files and folders of a table, for any other tool that reads Parquet."""
         if table_name not in self.paths:
-            raise LookupError(f"no table {table_name!r}; the lake has: {', '.join(sorted(self.paths))}")
+            raise NotBuiltError(f"no table {table_name!r}; the lake has: {', '.join(sorted(self.paths))}")
         return [self.folder.locate(name) for name in self.paths[table_name]]
 
     def read(self, table: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -43,8 +44,10 @@ def deliver_in_order(tables: Mapping[str, DataFrame], batches: int = BATCHES) ->
     """
     days = stack(rows.selectExpr("unix_date(delivered_on) AS day") for rows in tables.values())
     cuts = days.approxQuantile("day", [part / batches for part in range(1, batches)], 0.01)
-    day = F.unix_date("delivered_on")
-    for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        writers = {inbox: rows.where((day > after) & (day <= until)).write for inbox, rows in tables.items()}
-        concurrently(days.sparkSession, [partial(writer.parquet, inbox, "append") for inbox, writer in writers.items()])
+    last_days = sorted({date(1970, 1, 1) + timedelta(cut) for cut in cuts})
+    delivered_by = [F.lit(False), *(F.col("delivered_on") <= day for day in last_days), F.lit(True)]
+    for already, by_now in pairwise(delivered_by):
+        span = by_now & ~already
+        writes = [partial(rows.where(span).write.parquet, inbox, "append") for inbox, rows in tables.items()]
+        concurrently(days.sparkSession, writes)
         yield
