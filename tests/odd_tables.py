@@ -15,8 +15,8 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.sources import inputs
-from tillhouse.sources.documents import KPI_COLLECTIONS
 from tillhouse.specs import CUSTOMERS, PURCHASES
 
 _ARROW_TYPES = {
@@ -46,7 +46,7 @@ ODD_DATES = [
 ]
 COUNTRIES = ["Portugal"] * 4 + ["portugal", "Portugal ", "Suède", "Sue\u0300de", "\uff21", "\U0001f30d", 'a,"b"', " "]
 ODD_TEXTS = ["a,b", '"', 'say "hi"', " padded ", "back\\slash\\", "tab\there", "#note", "\U0001f600", "x" * 5000]
-LINE_BREAKS = ["two\nlines", "carriage\rreturn", "both\r\nkinds"]
+CONTROL_TEXTS = ["two\nlines", "carriage\rreturn", "both\r\nkinds", '"\0']
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
@@ -66,8 +66,8 @@ class OddRows:
 
     def tables(self) -> dict[str, list[tuple]]:
         return {
-            "clients_bronze": self._delivered(self._customers(400, LINE_BREAKS) + self._chain(25)),
-            "achats_bronze": self._delivered(self._purchases(1500, LINE_BREAKS)),
+            "clients_bronze": self._delivered(self._customers(400, CONTROL_TEXTS) + self._chain(25)),
+            "achats_bronze": self._delivered(self._purchases(1500, CONTROL_TEXTS)),
             "source_lines": self._source_lines(),
             "served_documents": self._served_documents(),
             "refresh_log": self._refresh_log(),

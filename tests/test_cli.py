@@ -1,3 +1,5 @@
+"""The commands, run as a user would chain them. The customers are made up for the tests."""
+
 from __future__ import annotations
 
 import pytest

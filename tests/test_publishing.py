@@ -8,9 +8,10 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
+from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.plans import gold, publish, serving
 from tillhouse.sources import inputs
-from tillhouse.sources.documents import KPI_COLLECTIONS, DumpReader, open_store
+from tillhouse.sources.documents import DumpReader, open_store
 
 STAMP = datetime(2026, 2, 1, 6)
 STAMP_TEXT = "2026-02-01T06:00:00.000000"

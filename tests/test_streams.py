@@ -1,4 +1,7 @@
-"""Each stream ends in the same state when it is stopped in the middle of a batch and started again."""
+"""Each stream ends in the same state when it is stopped in the middle of a batch and started again.
+
+The rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import computed_once
+from tillhouse.operators.frames import computed_once
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 

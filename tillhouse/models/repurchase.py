@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import computed_once
+from tillhouse.operators.frames import computed_once
 from tillhouse.runtime import materialize
 
 _RECENT_DAYS = (30, 90, 180, 365)

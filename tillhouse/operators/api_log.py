@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions import json_text
 from tillhouse.functions.json_text import JsonType
 from tillhouse.operators.joins import nearest_time
 from tillhouse.operators.quantiles import cumulate, quantile
 from tillhouse.runtime import materialize
-from tillhouse.sources.documents import KPI_COLLECTIONS
 
 _METADATA_ROUTE = "metadata/"
 

@@ -30,17 +30,6 @@ def usable(delivered: DataFrame, spec: Spec) -> DataFrame:
     return typed(with_required_values(delivered, spec), spec)
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """The same rows, such that later filters on ``columns`` do not compute them a second time.
-
-    Spark pushes a filter, even the null check that a join implies, below a projection by copying the
-    projected expressions into it. For parsed text that doubles the work and skips no file. Filters do
-    not pass a generator, so the columns go through one that yields each row once.
-    """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
-
-
 def keep_first(rows: DataFrame, key: str) -> DataFrame:
     """The row with the lowest ``seq`` for each value of ``key``.
 

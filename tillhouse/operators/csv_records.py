@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import named_field, split_fields
 from tillhouse.functions.values import Kind, any_present, has_form, is_missing, is_unreadable, read_value
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.operators.quality import NUMERIC_KINDS
 from tillhouse.runtime import materialize
 from tillhouse.specs import SPECS, Spec

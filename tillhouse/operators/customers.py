@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import euros, revenue
 from tillhouse.functions.periods import Grain, months_apart
 from tillhouse.operators import totals
-from tillhouse.operators.cleaning import computed_once
+from tillhouse.operators.frames import computed_once
 from tillhouse.operators.quantiles import cumulate, quantile
 from tillhouse.runtime import materialize
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.document_specs import KPI_COLLECTIONS, field_type
 from tillhouse.functions import json_text
 from tillhouse.functions.money import count_text, euro_text, revenue
 from tillhouse.functions.periods import Grain
 from tillhouse.operators.api_log import once
-from tillhouse.sources.documents import KPI_COLLECTIONS, field_type
 
 # The dashboard's period choices, as it labels them.
 PERIOD_CHOICES = {"Année": Grain.YEAR, "Mois": Grain.MONTH, "Jour": Grain.DAY}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import revenue
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import totals
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.runtime import materialize
 
 # The number of consecutive seq values of one customer that one task compares.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import growth_rate, revenue
 from tillhouse.functions.periods import Grain
-from tillhouse.operators.cleaning import computed_once
+from tillhouse.operators.frames import computed_once
 
 
 def with_growth(

@@ -9,7 +9,8 @@ from tillhouse.functions.money import euros, growth_rate, revenue
 from tillhouse.functions.periods import Grain
 from tillhouse.functions.values import Kind, has_value
 from tillhouse.operators import cleaning, totals
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.frames import computed_once, stack
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import cumulate, quantile
 from tillhouse.runtime import materialize
 from tillhouse.specs import CUSTOMERS, PURCHASES
@@ -45,27 +46,26 @@ def cube(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
     Null always means "all": a purchase counts in a subset only if it has each value of that subset.
     A buyer has one country, so distinct buyers add up across countries. Only the four subsets of year
-    and product are therefore formed per buyer, and the country is rolled up on the small result.
+    and product are therefore formed per buyer, and the country is rolled up on the small result. Unlike
+    ``DataFrame.cube``, exploding keeps the partitioning by buyer that the join leaves.
     """
-    by_buyer = totals.buyer_sales(purchases, Grain.YEAR, "produit").withColumnRenamed("date_achat", "annee")
-    buyer = ["id_client", "pays"]
-    subsets = [buyer, [*buyer, "annee"], [*buyer, "produit"], [*buyer, "annee", "produit"]]
-    sums = [F.expr("sum(nb_achats) AS nb_achats"), F.expr("sum(montant) AS montant")]
 
-    def known_or_all(name: str) -> str:
-        return f"({name} IS NOT NULL OR grouping({name}) = 1)"
+    def itself_and_all(name: str) -> Column:
+        return F.expr(f"explode(if({name} IS NULL, array({name}), array({name}, NULL)))")
 
-    by_country = (
-        by_buyer.join(customers.select(*buyer), "id_client", "left")
-        .groupingSets(subsets, *buyer, "annee", "produit")
-        .agg(*sums, F.expr(f"{known_or_all('annee')} AND {known_or_all('produit')} AS counts"))
-        .where("counts")
-        .groupBy("annee", "pays", "produit")
-        .agg(*sums, F.expr("count(id_client) AS nb_acheteurs"))
-    )
+    cell = ["annee", "pays", "produit"]
+    sums = [F.expr("sum(nb_achats) AS nb_achats"), F.expr("sum(montant) AS montant")]
     return (
-        by_country.withColumn("pays", F.expr("explode(array_distinct(array(pays, NULL)))"))
-        .groupBy("annee", "pays", "produit")
+        totals.buyer_sales(purchases, Grain.YEAR, "produit")
+        .join(customers.select("id_client", "pays"), "id_client", "left")
+        .withColumn("annee", itself_and_all("date_achat"))
+        .withColumn("produit", itself_and_all("produit"))
+        .groupBy("id_client", *cell)
+        .agg(*sums)
+        .groupBy(*cell)
+        .agg(*sums, F.expr("count(id_client) AS nb_acheteurs"))
+        .withColumn("pays", itself_and_all("pays"))
+        .groupBy(*cell)
         .agg(
             F.expr("sum(nb_achats) AS nb_achats"),
             F.expr("sum(nb_acheteurs) AS nb_acheteurs"),
@@ -123,7 +123,7 @@ def cleaning_impact(delivered_purchases: DataFrame, delivered_customers: DataFra
     buyer's yearly sum is multiplied by their number of rows in each country.
     """
     by_buyer = (
-        cleaning.computed_once(cleaning.typed(delivered_purchases, PURCHASES), "id_client", "date_achat")
+        computed_once(cleaning.typed(delivered_purchases, PURCHASES), "id_client", "date_achat")
         .where("date_achat IS NOT NULL")
         .groupBy("id_client", Grain.YEAR.start("date_achat").alias("annee"))
         .agg(F.expr("sum(montant) AS raw"), F.expr("sum(montant) FILTER (WHERE id_achat IS NOT NULL) AS clean"))
@@ -173,7 +173,7 @@ def distribution_by_country(purchases: DataFrame, customers: DataFrame) -> DataF
 
 def outliers(purchases: DataFrame, spreads: int = 3) -> DataFrame:
     """Purchases more than ``spreads`` interquartile ranges outside their product's quartiles."""
-    priced = cleaning.computed_once(purchases, "montant", "produit").dropna(subset=["montant", "produit"])
+    priced = computed_once(purchases, "montant", "produit").dropna(subset=["montant", "produit"])
     quartiles = (
         cumulate(priced.groupBy("produit", "montant").count(), ["produit"], "montant")
         .groupBy("produit")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import totals
-from tillhouse.operators.cleaning import computed_once
+from tillhouse.operators.frames import computed_once
 from tillhouse.operators.joins import frequent_values
 
 # HyperLogLog with 2^14 registers: at most 16 kB per sketch, with a standard error of 0.8%.

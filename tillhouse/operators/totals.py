@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import Grain
-from tillhouse.operators.cleaning import computed_once
+from tillhouse.operators.frames import computed_once
 from tillhouse.operators.joins import lookup
 
 _EXTREMES = {"min_depense": "min", "max_depense": "max"}

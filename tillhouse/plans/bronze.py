@@ -14,7 +14,7 @@ from tillhouse.functions.money import revenue
 from tillhouse.functions.values import Kind, read_value
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.operators.csv_records import FILE
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.operators.quality import StrictLoadError
 from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources import csv_files, inputs

@@ -13,12 +13,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions.money import revenue
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.plans import bronze, gold, publish, silver
 from tillhouse.runtime import concurrently
 from tillhouse.sources import csv_files
-from tillhouse.sources.documents import KPI_COLLECTIONS, DocumentReader, DocumentStore
+from tillhouse.sources.documents import DocumentReader, DocumentStore
 from tillhouse.sources.lake import Lake, Transaction
 from tillhouse.specs import SPECS, Spec
 

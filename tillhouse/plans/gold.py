@@ -13,12 +13,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import kpis, totals
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import silver
 from tillhouse.runtime import concurrently, materialize, unshuffled_if_tiny
-from tillhouse.sources.documents import KPI_COLLECTIONS
 from tillhouse.sources.lake import Lake, Snapshot, Table, Transaction
 from tillhouse.specs import CUSTOMERS, PURCHASES
 

@@ -9,19 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.document_specs import CUSTOMER_PROFILES, KPI_COLLECTIONS, METADATA, Collection, stamp_column
 from tillhouse.operators import customers as customer_reports
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.plans import gold
 from tillhouse.runtime import concurrently, materialize
-from tillhouse.sources.documents import (
-    CUSTOMER_PROFILES,
-    KPI_COLLECTIONS,
-    METADATA,
-    Collection,
-    DocumentStore,
-    JsonStore,
-    stamp_column,
-)
+from tillhouse.sources.documents import DocumentStore, JsonStore
 from tillhouse.sources.lake import Lake
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
-from tillhouse.sources.documents import KPI_COLLECTIONS, METADATA, DocumentReader, field_type
+from tillhouse.document_specs import KPI_COLLECTIONS, METADATA, field_type
+from tillhouse.operators.frames import stack
+from tillhouse.sources.documents import DocumentReader
 
 # Every field that some KPI table has besides its period.
 KPI_FIELDS = (

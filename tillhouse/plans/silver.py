@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import Kind
 from tillhouse.operators import cleaning, csv_records, history, quality
 from tillhouse.operators.cleaning import keep_first
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.totals import combine
 from tillhouse.plans import bronze
 from tillhouse.runtime import concurrently, materialize

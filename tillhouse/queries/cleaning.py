@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import quality
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.plans import bronze, silver
 from tillhouse.queries.common import delivered, new_lake, silver_lake
 from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS, Spec

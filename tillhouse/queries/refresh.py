@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.plans import elt, gold, publish, serving
 from tillhouse.queries.common import RUN_STAMP, landed_sources, new_lake, new_store, restored_store, silver_lake
 from tillhouse.runtime import concurrently

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.document_specs import CUSTOMER_PROFILES, KPI_COLLECTIONS, METADATA
 from tillhouse.operators import api_log, dashboard, totals
 from tillhouse.plans import gold, publish, serving
 from tillhouse.queries import kpis
 from tillhouse.queries.common import RUN_STAMP, clean_tables, new_lake, new_store, restored_store
 from tillhouse.sources import inputs
-from tillhouse.sources.documents import CUSTOMER_PROFILES, KPI_COLLECTIONS, METADATA, DumpReader
+from tillhouse.sources.documents import DumpReader
 
 
 def _served(spark: SparkSession, data_dir: str) -> DumpReader:

@@ -6,11 +6,11 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.plans import bronze, silver
 from tillhouse.queries.common import delivered, landed_sources, new_lake, new_store, silver_lake
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources import csv_files
-from tillhouse.sources.documents import KPI_COLLECTIONS
 from tillhouse.specs import CUSTOMERS, PURCHASES
 from tillhouse.streaming import layers, matching, replay, runner, sales
 

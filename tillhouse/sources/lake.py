@@ -255,8 +255,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         rows = table.conform(rows)
         if table.split_by:
-            parts = rows.withColumn("part", F.expr(table.split_by)).hint("rebalance", "part")
-            writer = parts.write.partitionBy("part")
+            writer = rows.withColumn("part", F.expr(table.split_by)).write.partitionBy("part")
         elif table.cluster_by:
             writer = rows.repartitionByRange(table.cluster_by).write
         else:

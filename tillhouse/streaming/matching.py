@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import cleaning
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime import concurrently
 from tillhouse.sources.lake import Lake, Table, Transaction
 from tillhouse.specs import ARRIVAL, CUSTOMERS, PURCHASES

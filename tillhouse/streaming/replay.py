@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.frames import stack
 from tillhouse.runtime import concurrently, scratch_folder
 from tillhouse.sources import inputs
 from tillhouse.specs import Spec

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import euros
 from tillhouse.operators import cleaning, kpis, totals
+from tillhouse.operators.frames import computed_once
 from tillhouse.plans import gold, publish, silver
 from tillhouse.plans.gold import EXACT_TOTAL
 from tillhouse.runtime import concurrently, materialize, session_settings
@@ -57,7 +58,7 @@ def _add(transaction: Transaction, table: Table, additions: DataFrame, keys: Seq
 
 
 def _dated_purchases(delivered: DataFrame) -> DataFrame:
-    return cleaning.computed_once(cleaning.usable(delivered, PURCHASES), "date_achat").where("date_achat IS NOT NULL")
+    return computed_once(cleaning.usable(delivered, PURCHASES), "date_achat").where("date_achat IS NOT NULL")
 
 
 def track_summary(delivered: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
