@@ -39,7 +39,8 @@ def test_generated_files_go_through_all_layers_and_come_out_again(spark, tmp_pat
     first, second = (Lake(spark, str(tmp_path / name)).read(silver.TABLES[PURCHASES]) for name in ("lake", "second"))
     assert_same_rows(first.select(*PURCHASES.columns), second.select(*PURCHASES.columns))
 
-    run("gold @second")
+    run("gold @second --by-period")
+    assert "semaine" in run("kpi @second ca_growth_by_week")
     run("publish @second @tables --store-format parquet")
     assert "total_ventes" in run("get @tables distribution_global --store-format parquet")
     assert run("unused @second") == ""

@@ -46,7 +46,7 @@ def test_the_nearest_time_is_what_a_search_of_all_events_finds(spark, forward):
     random = Random(3)
 
     def draw(count):
-        times = [None, *(datetime(2025, 1, 1) + timedelta(seconds=20 * step) for step in range(400))]
+        times = [None, *(datetime(2025, 1, 1) + timedelta(minutes=20 * step) for step in range(400))]
         return [(random.choice("aaab"), random.choice(times)) for _ in range(count)]
 
     rows, events = [*draw(300), ("c", datetime(2025, 1, 1))], draw(120)

@@ -29,6 +29,7 @@ _ARGUMENTS = {
     "customers": {"help": "folder in which Parquet files of delivered customers appear"},
     "table": {"help": "name of a table, such as gold/ca_by_year_country"},
     "route": {"help": "a KPI name, ca_by_year_country/<country> or metadata/<table>"},
+    "kpi": {"choices": gold.KPIS, "metavar": "kpi", "help": "one of: %(choices)s"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--store-format": {"choices": STORE_FORMATS, "default": "json", "help": "kind of store (default: json)"},
     "--stamp": {"type": datetime.fromisoformat, "help": "time of the run (default: now); repeat it to resume a run"},
@@ -157,6 +158,13 @@ def _get(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.answer(open_store(spark, args.store, args.store_format), args.route)
 
 
+@_command("kpi", "lake", "kpi", *_RESULT)
+def _kpi(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read any of the nineteen KPI tables of a lake, stored or not, in its order."""
+    kpi = gold.KPIS[args.kpi]
+    return kpi.compute(kpi.source.read(Lake(spark, args.lake).snapshot()))
+
+
 @_command("show", "lake", "table", *_RESULT)
 def _show(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Read a table of the lake."""

@@ -77,37 +77,35 @@ def nearest_time(
 
     With ``forward``, add the earliest one at or after it. Null if there is none or ``time`` is null.
 
-    No row is paired with an event. Both are sorted together within each minute of a key, and a
-    summary of one row per minute carries the answer across minutes, so a busy key is spread out.
-    Events in minutes without rows reach only that summary.
+    No row is paired with an event. Both are sorted together within each hour of a key, and a
+    summary of one row per hour carries the answer across hours, so a busy key is spread out.
+    Events in hours without rows reach only that summary.
     """
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
-    slot = [key, "_minute"]
+    slot = [key, "_hour"]
 
     def on_timeline(frame: DataFrame, column: str, *payload: str) -> DataFrame:
-        minute = f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '1' MINUTE"
-        return frame.selectExpr(key, f"coalesce({minute}, 0) AS _minute", f"{column} AS _at", *payload)
+        hour = f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '1' HOUR"
+        return frame.selectExpr(key, f"coalesce({hour}, 0) AS _hour", f"{column} AS _at", *payload)
 
     probes = on_timeline(rows, time, "struct(*) AS _row")
     marks = on_timeline(events.dropna(subset=[key, event_time]), event_time, event_time)
 
     asked = probes.select(*slot).distinct()
-    other_minutes = (
-        Window.partitionBy(key).orderBy(direction("_minute")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    other_hours = Window.partitionBy(key).orderBy(direction("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         marks.unionByName(asked, allowMissingColumns=True)
         .groupBy(*slot)
         .agg(nearest(event_time).alias(event_time))
-        .select(*slot, nearest(event_time).over(other_minutes).alias("_carried"))
+        .select(*slot, nearest(event_time).over(other_hours).alias("_carried"))
     )
 
     # The default frame of an ordered window includes ties, which makes the match inclusive.
-    same_minute = Window.partitionBy(*slot).orderBy(direction("_at"))
+    same_hour = Window.partitionBy(*slot).orderBy(direction("_at"))
     nearby = marks.distinct().join(asked, slot, "left_semi")
     return (
         probes.unionByName(nearby, allowMissingColumns=True)
-        .withColumn("_near", nearest(event_time).over(same_minute))
+        .withColumn("_near", nearest(event_time).over(same_hour))
         .where("_row IS NOT NULL")
         .join(carried, slot, "left")
         .selectExpr("_row.*", f"if(_at IS NULL, NULL, coalesce(_near, _carried)) AS {event_time}")

@@ -89,10 +89,14 @@ def merge_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
 
     Returns the changes to silver: added rows with ``sign`` 1 and removed rows with ``sign`` -1.
     """
-    table = TABLES[CUSTOMERS]
-    if not transaction.has(table):
+    if not transaction.has(TABLES[CUSTOMERS]):
         return _replace_customers(transaction, rows).withColumn("sign", F.lit(1))
+    contested_emails = _merge_first_rows(transaction, rows)
+    return _award_emails(transaction, contested_emails)
+
 
+def _merge_first_rows(transaction: Transaction, rows: DataFrame) -> DataFrame:
+    """Store the rows that are now first for their id; return their emails and those of the rows they oust."""
     offered = keep_first(rows, "id_client").selectExpr("id_client", "struct(*) AS offered")
     held = (
         transaction.read(FIRST_ROW_PER_ID)
@@ -100,16 +104,19 @@ def merge_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
         .selectExpr("id_client", "struct(seq, email) AS held")
     )
     takeovers = materialize(offered.join(held, "id_client", "left").where("held IS NULL OR offered.seq < held.seq"))
-    displaced = takeovers.where("held IS NOT NULL").select("id_client")
-    transaction.overwrite_keys(FIRST_ROW_PER_ID, displaced, takeovers.select("offered.*"))
+    ousted = takeovers.where("held IS NOT NULL").select("id_client")
+    transaction.overwrite_keys(FIRST_ROW_PER_ID, ousted, takeovers.select("offered.*"))
+    return takeovers.selectExpr("explode(array(offered.email, held.email)) AS email").distinct()
 
-    emails = takeovers.selectExpr("explode(array(offered.email, held.email)) AS email").distinct()
+
+def _award_emails(transaction: Transaction, emails: DataFrame) -> DataFrame:
+    """Give each of these emails to the earliest first row that has it; return the signed changes."""
+    table = TABLES[CUSTOMERS]
     before = transaction.read(table).join(emails, "email", "left_semi")
-    contenders = lookup(transaction.read(FIRST_ROW_PER_ID), emails, ["email"], spread_by="seq", how="inner")
+    contenders = lookup(transaction.read(FIRST_ROW_PER_ID), emails, ["email"], spread_by="seq", how="left_semi")
     after = keep_first(contenders, "email")
     changes = materialize(
-        after.withColumn("sign", F.lit(1))
-        .unionByName(before.withColumn("sign", F.lit(-1)))
+        stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
         .groupBy(*table.columns)
         .agg(F.expr("int(sum(sign)) AS sign"))
         .where("sign != 0")

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folder import Folder
@@ -224,11 +224,11 @@ class Transaction(Snapshot):
         """Add rows to the table, and return just those as stored."""
         return self._write(table, rows, kept=self.paths.get(table.name, []))
 
-    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of ``keys`` by ``change`` of their rows.
+    def rewrite(self, table: Table, targets: DataFrame | Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the files that hold any of the ``targets`` by ``change`` of their rows.
 
-        ``keys`` has some of the table's columns. ``change`` gets all rows of those files, so it has
-        to pass on the ones it does not mean to alter. All other files stay as they are.
+        ``targets`` is a condition, or keys in some of the table's columns. ``change`` gets all rows of
+        those files, so it has to pass on the ones it does not mean to alter. Other files stay as they are.
         """
         names = self.paths.get(table.name, [])
         if len(names) <= 1 and len(self.read(table).inputFiles()) <= 1:
@@ -236,9 +236,9 @@ class Transaction(Snapshot):
             return
 
         located = self._load(table, names, "_metadata.file_path AS _file")
-        hits = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        hits = located.where(targets) if isinstance(targets, Column) else located.join(targets, targets.columns, "semi")
         # One name per file: no more than Spark itself holds to plan the scan.
-        touched = {self.folder.name_of(uri) for (uri,) in hits.collect()}
+        touched = {self.folder.name_of(uri) for (uri,) in hits.select("_file").distinct().collect()}
         opened = _with_parents(touched).intersection(names)
         spared = {self.folder.name_of(uri) for uri in self._load(table, sorted(opened)).inputFiles()} - touched
         kept = [name for name in names if name not in opened] + sorted(spared)

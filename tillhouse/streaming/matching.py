@@ -83,7 +83,7 @@ def _settle(transaction: Transaction, is_due: Column) -> None:
         return
     writes = [
         partial(transaction.append, MATCHED, _match(due, transaction.read(CANDIDATES))),
-        partial(transaction.rewrite, WAITING, due.select("deadline").distinct(), lambda rows: rows.where(~is_due)),
+        partial(transaction.rewrite, WAITING, is_due, lambda rows: rows.where(~is_due)),
     ]
     concurrently(transaction.spark, writes)
 
