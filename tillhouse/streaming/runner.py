@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import short_lived_tables
+from tillhouse.runtime import session_settings, short_lived_tables
 from tillhouse.sources import inputs
 from tillhouse.sources.lake import Lake, Transaction
 from tillhouse.specs import Spec
@@ -21,6 +22,22 @@ def deliveries(spark: SparkSession, spec: Spec, inbox: str, files_per_batch: int
     return reader.parquet(str(inbox))
 
 
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which to start a stream whose state grows with its rows.
+
+    The state lives on disk rather than on the executors' heaps. Its partitions are fixed at the first
+    start and never coalesced, so a session that leaves their number open gets one per core.
+    """
+    state_store, partitions = "spark.sql.streaming.stateStore", "spark.sql.shuffle.partitions"
+    settings = {
+        f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
+        partitions: spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism),
+    }
+    return session_settings(spark, settings)
+
+
 def start(
     stream: DataFrame,
     lake: Lake,

@@ -19,7 +19,7 @@ from tillhouse.operators import cleaning, kpis, totals
 from tillhouse.operators.frames import computed_once
 from tillhouse.plans import gold, publish, silver
 from tillhouse.plans.gold import EXACT_TOTAL
-from tillhouse.runtime import concurrently, materialize, session_settings
+from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.documents import JsonStore
 from tillhouse.sources.lake import Lake, Table, Transaction
 from tillhouse.specs import CUSTOMERS, PURCHASES
@@ -40,15 +40,6 @@ SPANS = Table("live/sliding_weeks", {"debut": "DATE", "nb_achats": "BIGINT", "mo
 
 SPAN_DAYS = 7
 
-# State that grows with the purchases has to live on disk rather than on the executors' heaps.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def _add(transaction: Transaction, table: Table, additions: DataFrame, keys: Sequence[str]) -> None:
     """Upsert by adding: sum the additions into the stored totals that have the same keys."""
@@ -154,7 +145,7 @@ def track_sliding_weeks(delivered: DataFrame, lake: Lake, interval: str | None =
         )
         _add(transaction, SPANS, additions, ["debut"])
 
-    with session_settings(lake.spark, _DISK_STATE):
+    with runner.large_state(lake.spark):
         return runner.start(first_seen, lake, "sliding_weeks", apply, interval=interval, output_mode="update")
 
 
