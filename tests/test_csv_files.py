@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.support import NO_BROADCAST, assert_same_rows, frame, rows_of, write_file
 from tillhouse.functions.csv_text import split_fields
 from tillhouse.operators import cleaning, csv_records
-from tillhouse.plans import bronze
+from tillhouse.plans import bronze, validation
 from tillhouse.queries import common
 from tillhouse.runtime import session_settings
 from tillhouse.sources import csv_files, inputs
@@ -119,13 +119,18 @@ def test_faulty_records_are_quarantined_and_their_files_held_back(spark, lake, t
     write_file(tmp_path / "in/2/achats.csv", f'{PURCHASE_HEADER}\n"1\n1,2,,,,\n1,\n1,2,,x\n')
     write_file(tmp_path / "in/3/achats.csv", "\n \n")
 
-    accepted = bronze.accepted_uploads(lake, csv_files.find_uploads(spark, tmp_path / "in"))
+    accepted = validation.accepted_uploads(lake, csv_files.find_uploads(spark, tmp_path / "in"))
 
     assert [upload.drop_id for upload in accepted] == [1]
-    faults = lake.read(bronze.FAULTY_RECORDS).select("drop_id", "record_no", "reason")
+    faults = lake.read(validation.FAULTY_RECORDS).select("drop_id", "record_no", "reason")
     assert_same_rows(faults, [(2, 1, "bad_quoting"), (2, 2, "too_long"), (2, 3, "bad_values"), (2, 4, "bad_values")])
 
 
+def test_a_folder_without_declared_files_has_no_verdicts(spark, lake, tmp_path):
+    write_file(tmp_path / "in/retours.csv", '"broken\n')
+    assert validation.validate_uploads(lake, csv_files.find_uploads(spark, tmp_path / "in")).isEmpty()
+
+
 def test_a_file_without_a_spec_is_read_with_inferred_types(spark, tmp_path):
     write_file(tmp_path / "in/retours.csv", 'id,frais,le motif\n1,2,"a,b"\n 2 ,N/A,None\n3,1,x,surplus\n')
     (upload,) = csv_files.find_uploads(spark, tmp_path / "in")

@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.quality import StrictLoadError
-from tillhouse.plans import bronze, elt, gold, incremental, maintenance, publish, serving, silver
+from tillhouse.plans import bronze, elt, gold, incremental, maintenance, publish, serving, silver, validation
 from tillhouse.queries.catalogue import QUERIES
 from tillhouse.runtime import get_session
 from tillhouse.sources import csv_files, synthetic
@@ -126,7 +126,7 @@ def _metadata(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("validate", "sources", "lake", *_RESULT)
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tell which source files a strict load would accept, and quarantine the faulty records."""
-    return bronze.validate_uploads(Lake(spark, args.lake), csv_files.find_uploads(spark, args.sources))
+    return validation.validate_uploads(Lake(spark, args.lake), csv_files.find_uploads(spark, args.sources))
 
 
 @_command("load", "sources", "lake", "--stamp", "--hold-back")

@@ -22,7 +22,7 @@ from tillhouse.functions.values import Kind, any_present, has_form, is_missing,
 from tillhouse.operators.frames import stack
 from tillhouse.operators.quality import NUMERIC_KINDS
 from tillhouse.runtime import materialize
-from tillhouse.specs import SPECS, Spec
+from tillhouse.specs import FILE_NAMES, SPECS, Spec
 
 FILE = ["drop_id", "file_name"]
 
@@ -88,7 +88,7 @@ def _bound_values(names: Sequence[str]) -> dict[str, Column]:
 
 def is_declared() -> Column:
     """Whether some spec declares the columns of the row's file name."""
-    return F.col("file_name").isin([spec.file_name for spec in SPECS])
+    return F.col("file_name").isin(*FILE_NAMES)
 
 
 def _declared_columns() -> Column:

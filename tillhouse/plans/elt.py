@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions.money import revenue
 from tillhouse.operators.frames import stack
-from tillhouse.plans import bronze, gold, publish, silver
+from tillhouse.plans import bronze, gold, publish, silver, validation
 from tillhouse.runtime import concurrently
 from tillhouse.sources import csv_files
 from tillhouse.sources.documents import DocumentReader, DocumentStore
@@ -81,7 +81,7 @@ class Run:
         marks = self.lake.snapshot().marks
         to_do = [name for name in names if marks.get(f"finished/{name}") != self.stamp.isoformat()]
         if self.strict and any(name.startswith("bronze/") for name in to_do):
-            bronze.require_faultless(self.lake, csv_files.find_uploads(self.lake.spark, self.source_dir))
+            validation.require_faultless(self.lake, csv_files.find_uploads(self.lake.spark, self.source_dir))
         for stage in stages:
             concurrently(self.lake.spark, [partial(self._finish, step) for step in stage if step.name in to_do])
         return to_do

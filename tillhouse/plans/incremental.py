@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
-from tillhouse.plans import bronze, gold, silver
+from tillhouse.plans import bronze, gold, silver, validation
 from tillhouse.runtime import concurrently
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import Upload
@@ -32,7 +32,7 @@ def load_new_drops(lake: Lake, source_dir: str, delivered_on: date, *, hold_back
         transaction.require(*silver.TABLES.values())
         new = [upload for spec in SPECS for upload in bronze.not_loaded(transaction, spec, uploads)]
         if new and hold_back:
-            new = bronze.accepted_uploads(lake, new)
+            new = validation.accepted_uploads(lake, new)
         if new:
             load = partial(bronze.append_new, transaction, uploads=new, delivered_on=delivered_on)
             customers, purchases = concurrently(lake.spark, [partial(load, CUSTOMERS), partial(load, PURCHASES)])

@@ -65,6 +65,8 @@ def merge(store: JsonStore, collection: Collection, fresh: DataFrame, *, complet
     and the document as a struct ``before`` and ``after``.
     """
     key = list(collection.key)
+    if not key:
+        raise ValueError(f"{collection.name} has no key to merge on; replace it instead")
     stored = store.read(collection)
     at_stake = materialize(stored if complete else stored.join(fresh, key, "left_semi"))
     matches = at_stake.groupBy(*key).agg(F.expr("min_by(struct(*), _id) AS before"))
@@ -116,4 +118,4 @@ def refresh_metadata(store: JsonStore) -> None:
             F.expr("count(DISTINCT last_updated) AS nb_stamps"),
         )
     )
-    merge(store, METADATA, descriptions, complete=False)
+    merge(store, METADATA, materialize(descriptions), complete=False)

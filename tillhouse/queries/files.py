@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.operators.frames import stack
-from tillhouse.plans import bronze, silver
+from tillhouse.plans import bronze, silver, validation
 from tillhouse.queries.common import RUN_STAMP, delivered, landed_sources, new_lake, source_lines
 from tillhouse.sources import csv_files
 from tillhouse.specs import SPECS
@@ -28,7 +28,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a strict load would accept each customer and purchase file. Faults are quarantined."""
     lines = source_lines(spark, data_dir).where(csv_records.is_declared())
-    return bronze.validate(new_lake(spark), csv_records.number_lines(lines), files=lines)
+    return validation.validate(new_lake(spark), csv_records.number_lines(lines), files=lines)
 
 
 def silver_other_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ PURCHASES = Spec(
 )
 
 SPECS = (CUSTOMERS, PURCHASES)
+FILE_NAMES = tuple(spec.file_name for spec in SPECS)
 
 # Every delivered row also has its place in arrival order (unique, lower is earlier) and its day.
 ARRIVAL = {"seq": "BIGINT", "delivered_on": "DATE"}

@@ -70,8 +70,9 @@ def serve_daily_revenue(
 ) -> StreamingQuery:
     """Upsert the ``ca_by_day_country`` documents that each batch changes.
 
-    A purchase takes its buyer's country from silver as it is then. The documents are written before
-    the batch commits; they hold totals rather than additions, so writing them twice does no harm.
+    The totals are those of the stream, so it has to begin with any history that should count. A purchase
+    takes its buyer's country from silver as it is then. The documents are written before the batch
+    commits; they hold totals rather than additions, so writing them twice does no harm.
     """
     keys = gold.COUNTRY_SALES.keys
 
