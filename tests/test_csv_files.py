@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from datetime import date
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import NO_BROADCAST, assert_same_rows, frame, rows_of, write_file
+from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of, write_file
 from tillhouse.functions.csv_text import split_fields
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.plans import bronze, validation
@@ -63,19 +65,18 @@ def test_records_keep_their_order_across_splits_and_drops(spark, lake, tmp_path)
     assert rows_of(stored) == [(drop, number, str(number), "Lamp") for drop in (9, 10) for number in range(1, 601)]
 
 
-def test_record_numbers_survive_the_loss_of_persisted_partitions(spark, tmp_path):
+@pytest.mark.parametrize("setting", ["spark.sql.files.maxPartitionBytes", "spark.sql.leafNodeDefaultParallelism"])
+def test_record_numbers_hold_if_the_cluster_changes_after_counting(spark, tmp_path, setting):
     write_file(tmp_path / "in/achats.csv", "id_achat\n" + "".join(f"{number}\n" for number in range(1, 3000)))
     uploads = csv_files.find_uploads(spark, tmp_path / "in")
-    split_size = "spark.sql.files.maxPartitionBytes"
 
-    with session_settings(spark, {split_size: "1000"}), csv_files.numbered_lines(spark, uploads) as lines:
-        blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
-        for persisted in spark.sparkContext._jsc.getPersistentRDDs():
-            blocks.removeRdd(persisted, True)
-        spark.conf.set(split_size, "3000")
-        numbered = rows_of(lines.where("is_record").select("record_no", "line_text"))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "500", setting: "1000"}):
+        lines = csv_files.numbered_lines(spark, uploads)
+        spark.conf.set(setting, "3000" if setting.endswith("Bytes") else "2")
+        numbered = lines.where("is_record").select("record_no", "line_text")
 
-    assert_same_rows(numbered, [(number, str(number)) for number in range(1, 3000)])
+        assert_same_rows(numbered, [(number, str(number)) for number in range(1, 3000)])
+        assert not re.search("InMemory|hashpartitioning", executed_plan(numbered))
 
 
 def test_a_large_file_is_landed_unaltered_in_several_pieces(spark, tmp_path):

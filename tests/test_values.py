@@ -20,6 +20,8 @@ READINGS = {
         **dict.fromkeys(["3", "003", "3.0", "3.", " +3 "], 3),
         "-9007199254740993": -9007199254740993,
         **dict.fromkeys(["3.5", "1e2", "3\n", "\t3", "٣", " ", "1" * 19]),
+        **dict.fromkeys(["abc", "12f", "1D", "0x1", "0" * 19, "1 2", "+", "3\x00"]),
+        "9" * 18: 10**18 - 1,
     },
     Kind.AMOUNT: {
         "12.": Decimal("12.00"),

@@ -45,12 +45,14 @@ class Collection:
         key: The fields that say what a document is about.
         figures: Its other fields.
         period: The key field that names the period, if any.
+        trusted: Only this library writes it, so reading need not check each value's type, which is slow.
     """
 
     name: str
     key: tuple[str, ...]
     figures: tuple[str, ...]
     period: str | None = None
+    trusted: bool = False
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -67,6 +69,9 @@ class Collection:
 
     def parse(self, documents: DataFrame) -> DataFrame:
         """Typed rows from ``_id`` and JSON ``body``. Absent and wrongly typed fields are null."""
+        if self.trusted:
+            schema = ", ".join(f"{name} {field_type(name).value}" for name in self.fields)
+            return documents.select("_id", F.inline(F.array(F.from_json("body", schema))))
         fields = [json_text.field("parsed", name, field_type(name)).alias(name) for name in self.fields]
         # A generator keeps filters on the fields from each parsing the body again.
         parsed = F.explode(F.array(json_text.parse("body")))
@@ -108,6 +113,7 @@ CUSTOMER_PROFILES = Collection(
         "dernier_achat",
         "derniers_achats",
     ),
+    trusted=True,
 )
 
 

@@ -84,18 +84,35 @@ def read_value(column: str, kind: Kind) -> Column:
     """
     if kind is Kind.TEXT:
         return F.expr(f"CASE WHEN {column} NOT IN ({_TOKEN_LIST}) THEN {column} END")
+    if kind is Kind.ID:
+        return _read_id(column)
     readable = _matches(column, _FORMS[kind])
     if kind is Kind.DATE:
         readable += f" AND ltrim({column}) >= '{FIRST_YEAR}' AND ltrim({column}) < '{LAST_YEAR + 1}'"
-    text = f"substring_index({column}, '.', 1)" if kind is Kind.ID else column
-    return F.expr(f"CASE WHEN {readable} THEN try_cast({text} AS {kind.value}) END")
+    return F.expr(f"CASE WHEN {readable} THEN try_cast({column} AS {kind.value}) END")
+
+
+def _read_id(column: str) -> Column:
+    """Nearly all ids are plain digits; those skip the regular expression, which is most of the cost.
+
+    ``unhex`` is a cheap check that text has no sign, point or white space. The few letters that it
+    lets through fail the cast.
+    """
+    return F.expr(
+        f"""
+        CASE
+          WHEN octet_length({column}) BETWEEN 1 AND 18 AND unhex({column}) IS NOT NULL
+            THEN try_cast({column} AS BIGINT)
+          WHEN {_matches(column, _FORMS[Kind.ID])} THEN try_cast(substring_index({column}, '.', 1) AS BIGINT)
+        END
+        """
+    )
 
 
 def has_value(column: str, kind: Kind) -> Column:
     """Whether the value reads as something other than null. Never null itself."""
-    if kind in (Kind.ID, Kind.AMOUNT):
-        return F.expr(f"{column} IS NOT NULL AND {_matches(column, _FORMS[kind])}")
-    return read_value(column, kind).isNotNull()
+    readable = has_form(column, _FORMS[kind]) if kind is Kind.AMOUNT else read_value(column, kind).isNotNull()
+    return F.expr(f"{column} IS NOT NULL") & readable
 
 
 def is_unreadable(column: str, kind: Kind) -> Column:

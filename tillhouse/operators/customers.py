@@ -52,8 +52,11 @@ def profiles(purchases: DataFrame, customers: DataFrame, latest: int = 5) -> Dat
 def top_by_country(purchases: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` customers of each year and country by revenue, ties to the lower id, with their share."""
     group = ["annee", "pays"]
-    by_buyer = totals.buyer_sales_with_country(purchases, customers, Grain.YEAR).selectExpr(
-        "date_achat AS annee", "pays", "id_client", "coalesce(montant, 0) AS montant"
+    by_buyer = (
+        totals.buyer_sales(purchases, Grain.YEAR)
+        .where("date_achat IS NOT NULL")
+        .join(totals.countries(customers), "id_client")
+        .selectExpr("date_achat AS annee", "pays", "id_client", "coalesce(montant, 0) AS montant")
     )
     # Spark applies a rank limit in each task before the shuffle, so no task sorts a whole country.
     best_first = Window.partitionBy(*group).orderBy(F.desc("montant"), "id_client")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
 from tillhouse.functions.periods import Grain
-from tillhouse.operators import totals
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import computed_once, stack
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
 # The number of consecutive seq values of one customer that one task compares.
@@ -68,26 +68,30 @@ def country_versions(customer_rows: DataFrame, rows_per_block: int = ROWS_PER_BL
 def revenue_by_country_at_purchase(purchases: DataFrame, customer_rows: DataFrame) -> DataFrame:
     """Monthly revenue by the country of the buyer's latest row delivered by the day of purchase.
 
-    A purchase made before any of its buyer's rows came takes the first row's country. Both sides are
-    reduced to one row per buyer and day and then sorted together, so nothing is ever paired and the
-    calendar bounds what one task holds of a buyer.
+    A purchase made before any of its buyer's rows came takes the first row's country. Most buyers have
+    only ever had one country, their ``home``, and their purchases are summed by it at once. For those
+    who moved, purchases and deliveries are reduced to one row per buyer and day and sorted together,
+    so nothing is ever paired and the calendar bounds what one task holds of a buyer.
     """
+    rows = customer_rows.where("pays IS NOT NULL")
+    homes = materialize(rows.groupBy("id_client").agg(F.expr("if(min(pays) = max(pays), min(pays), NULL) AS home")))
+    sales = (
+        lookup(computed_once(purchases, "id_client", "date_achat"), homes, ["id_client"], spread_by="seq", how="inner")
+        .where("date_achat IS NOT NULL")
+        .groupBy("home", F.expr("if(home IS NULL, id_client, NULL) AS mover"), F.col("date_achat").alias("day"))
+        .agg(F.expr("count(*) AS nb_achats"), F.expr("sum(montant) AS montant"))
+    )
     deliveries = (
-        customer_rows.where("pays IS NOT NULL")
-        .groupBy("id_client", F.col("delivered_on").alias("day"))
+        rows.groupBy(F.col("id_client").alias("mover"), F.col("delivered_on").alias("day"))
         .agg(F.expr("max(struct(seq, pays)) AS latest"), F.expr("min(struct(seq, pays)) AS earliest"))
+        .join(homes.where("home IS NULL").selectExpr("id_client AS mover"), "mover", "left_semi")
     )
-    sales = (
-        totals.buyer_sales(purchases, Grain.DAY)
-        .where("id_client IS NOT NULL AND date_achat IS NOT NULL")
-        .withColumnRenamed("date_achat", "day")
-    )
-    buyer = Window.partitionBy("id_client")
+    buyer = Window.partitionBy("mover", "home")
     row_in_force = F.coalesce(F.max("latest").over(buyer.orderBy("day")), F.min("earliest").over(buyer))
     return (
         stack([deliveries, sales])
-        .withColumn("pays", row_in_force["pays"])
-        .where("nb_achats IS NOT NULL AND pays IS NOT NULL")
+        .withColumn("pays", F.coalesce("home", row_in_force["pays"]))
+        .where("nb_achats IS NOT NULL")
         .groupBy(Grain.MONTH.start("day").alias("mois"), "pays")
         .agg(F.expr("sum(nb_achats) AS nb_achats"), revenue().alias("chiffre_affaires"))
     )

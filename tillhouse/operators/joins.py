@@ -45,8 +45,8 @@ def lookup(
 
     A dimension within the broadcast limit is broadcast. Otherwise the facts of each hot key, null
     included, are dealt over all partitions by a hash of ``spread_by``, and only the dimension rows
-    of those keys are copied to meet them. Where the result is aggregated anyway, aggregate the facts
-    first and use a plain join.
+    of those keys are copied to meet them. Where the result is grouped by the key anyway, aggregate the
+    facts first and use a plain join.
     """
     keys = list(keys)
     if fits_broadcast(dimension):

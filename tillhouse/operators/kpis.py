@@ -73,7 +73,7 @@ def revenue_by_period(sales: DataFrame, grain: Grain) -> DataFrame:
 
 
 def revenue_by_period_and_country(country_sales: DataFrame, grain: Grain) -> DataFrame:
-    """Revenue per period and country, each period's countries by falling revenue."""
+    """Revenue per period and country, by falling revenue. The sales may also be single located purchases."""
     return (
         country_sales.groupBy(grain.start("date_achat").alias(grain.column), "pays")
         .agg(revenue().alias("chiffre_affaires"))

@@ -36,7 +36,7 @@ def sales(purchases: DataFrame, *keys: str) -> DataFrame:
 def buyer_sales(purchases: DataFrame, grain: Grain, *keys: str) -> DataFrame:
     """``nb_achats`` and ``montant`` per buyer and period; ``date_achat`` is the period's first day.
 
-    This comes before joins on the buyer: the busiest account then has one row per period.
+    Reports on buyers do this before they join: the busiest account then has one row per period.
     """
     period = grain.start("date_achat").alias("date_achat")
     return computed_once(purchases, "id_client", "date_achat").groupBy("id_client", period, *keys).agg(
@@ -44,16 +44,30 @@ def buyer_sales(purchases: DataFrame, grain: Grain, *keys: str) -> DataFrame:
     )
 
 
-def buyer_sales_with_country(purchases: DataFrame, customers: DataFrame, grain: Grain) -> DataFrame:
-    """``buyer_sales`` with the buyer's ``pays``, leaving out sales without a date or a country."""
-    countries = customers.select("id_client", "pays").where("pays IS NOT NULL")
-    return buyer_sales(purchases, grain).where("date_achat IS NOT NULL").join(countries, "id_client")
+def countries(customers: DataFrame) -> DataFrame:
+    """``id_client`` and ``pays`` of the customers who have a country."""
+    return customers.select("id_client", "pays").where("pays IS NOT NULL")
+
+
+def located(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The purchases that have a date and whose buyer has a ``pays``, with that country.
+
+    Few buyers buy twice in a day, so summing per buyer first would only shuffle all purchases a second
+    time. They are joined as they are: without a shuffle if customers are few, otherwise with one in
+    which busy accounts are spread out.
+    """
+    parsed = computed_once(purchases, "id_client", "date_achat")
+    joined = lookup(parsed, countries(customers), ["id_client"], spread_by="seq", how="inner")
+    return joined.where("date_achat IS NOT NULL")
 
 
 def country_sales(purchases: DataFrame, customers: DataFrame, grain: Grain = Grain.DAY) -> DataFrame:
     """``nb_achats`` and ``montant`` per period and buyer's country, where both are known."""
-    by_buyer = buyer_sales_with_country(purchases, customers, grain)
-    return combine(by_buyer.drop("id_client"), ["date_achat", "pays"])
+    return (
+        located(purchases, customers)
+        .groupBy(grain.start("date_achat").alias("date_achat"), "pays")
+        .agg(F.expr("count(*) AS nb_achats"), F.expr("sum(montant) AS montant"))
+    )
 
 
 def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,6 +79,5 @@ def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_country(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every purchase once, with its buyer's ``pays``; null if the buyer is not a customer."""
-    countries = customers.select("id_client", "pays")
-    joined = lookup(computed_once(purchases, "id_client"), countries, ["id_client"], spread_by="seq")
+    joined = lookup(computed_once(purchases, "id_client"), countries(customers), ["id_client"], spread_by="seq")
     return joined.selectExpr(*purchases.columns, "pays")

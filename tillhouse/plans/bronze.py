@@ -69,10 +69,9 @@ def append_new(transaction: Transaction, spec: Spec, uploads: Sequence[Upload],
     last_seq = transaction.marks.get(_last_seq_mark(spec))
     if last_seq is None:
         last_seq = _last_seq(transaction.read(table), default=0)
-    with csv_files.numbered_lines(transaction.spark, new) as lines:
-        records = csv_records.declared_records(lines, spec)
-        arrival = {"seq": F.col("line_no") + last_seq, "delivered_on": F.lit(delivered_on)}
-        added = transaction.append(table, records.withColumns(arrival))
+    records = csv_records.declared_records(csv_files.numbered_lines(transaction.spark, new), spec)
+    arrival = {"seq": F.col("line_no") + last_seq, "delivered_on": F.lit(delivered_on)}
+    added = transaction.append(table, records.withColumns(arrival))
 
     set_aside = partial(transaction.append, MALFORMED[spec], added.where("corrupt_record IS NOT NULL"))
     _, last_seq = concurrently(transaction.spark, [set_aside, partial(_last_seq, added, default=last_seq)])

@@ -31,8 +31,7 @@ def validate_uploads(lake: Lake, uploads: Sequence[Upload]) -> DataFrame:
     declared = [upload for upload in uploads if upload.file_name in FILE_NAMES]
     names = [(upload.drop_id, upload.file_name) for upload in declared]
     files = lake.spark.createDataFrame(names, "drop_id BIGINT, file_name STRING")
-    with csv_files.numbered_lines(lake.spark, declared) as lines:
-        return validate(lake, lines, files)
+    return validate(lake, csv_files.numbered_lines(lake.spark, declared), files)
 
 
 def accepted_uploads(lake: Lake, uploads: Sequence[Upload]) -> list[Upload]:

@@ -61,6 +61,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that always cuts the same files into the same tasks.
+
+    Spark otherwise sizes splits by the cores that the cluster has at the moment of each scan.
+    """
+    copy = spark.newSession()
+    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for name, value in settings.items():
+        if name.startswith("fs.") or spark.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -82,13 +95,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, and read that table.
 
     The result survives the loss of any executor, has no lineage, and has a measured size, so later
-    joins choose between broadcast and shuffle on fact rather than on an estimate.
+    joins choose between broadcast and shuffle on fact rather than on an estimate. It belongs to the
+    ``reader`` session, by default that of the rows.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     if (written := _written_in_block.get()) is not None:

@@ -9,8 +9,7 @@ single drop needs no folder of its own. The names may also be written ``drop_id=
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_text import join_fields, split_fields
 from tillhouse.operators.csv_records import FILE, IS_RECORD, index_blocks, infer_schemas, typed_records, without_blanks
 from tillhouse.operators.joins import fits_broadcast
-from tillhouse.runtime import concurrently, materialize
+from tillhouse.runtime import concurrently, materialize, with_fixed_splits
 from tillhouse.sources.lake import Lake, Table, new_folder_name
 from tillhouse.specs import Spec
 
@@ -91,40 +90,39 @@ def land(lines: DataFrame, source_dir: str) -> None:
     )
 
 
-@contextmanager
-def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> Iterator[DataFrame]:
-    """The numbered lines of the uploads (see ``operators.csv_records``), valid inside the block.
+def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
+    """The numbered lines of the uploads (see ``operators.csv_records``).
 
     ``line_no`` also counts the lines of all uploads together, in drop order. Files are split like any
-    text and numbered without sorting a line: a line's place is its offset in its split plus the
-    lengths of the splits before. The scan is persisted so that counting and reading see the same
-    splits, also when lost partitions are read again on a cluster that has changed size.
+    text and numbered without sorting, shuffling or caching a line: a first scan counts each split, and
+    a line's place is its offset in its split plus the lengths of the splits before.
+
+    Both scans must see the same splits, so the result belongs to a session of its own. Store what you
+    derive from it before handing that to a query of another session.
     """
-    text = spark.read.text([upload.location for upload in uploads], lineSep="\n", recursiveFileLookup=True)
+    locations = [upload.location for upload in uploads]
+    text = with_fixed_splits(spark).read.text(locations, lineSep="\n", recursiveFileLookup=True)
     lines = text.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
-    lines = without_blanks(lines).withColumn("line_id", F.monotonically_increasing_id()).persist()
-    try:
-        splits = materialize(_index_splits(lines))
-        if fits_broadcast(splits, _INDEX_ALLOWANCE):
-            splits = F.broadcast(splits)
-        yield (
-            lines.join(splits, ["path", "split_start"])
-            .selectExpr(
-                *FILE,
-                "line_text",
-                "header",
-                IS_RECORD,
-                "lines_before + line_id - first_id AS record_no",
-                "all_lines_before + line_id - first_id + 1 AS line_no",
-            )
-            .withColumn("fields", split_fields("line_text"))
+    lines = without_blanks(lines).withColumn("line_id", F.monotonically_increasing_id())
+    splits = materialize(_index_splits(lines))
+    if fits_broadcast(splits, _INDEX_ALLOWANCE):
+        splits = F.broadcast(splits)
+    return (
+        lines.join(splits, ["path", "split_start"])
+        .selectExpr(
+            *FILE,
+            "line_text",
+            "header",
+            IS_RECORD,
+            "lines_before + line_id - first_id AS record_no",
+            "all_lines_before + line_id - first_id + 1 AS line_no",
         )
-    finally:
-        lines.unpersist()
+        .withColumn("fields", split_fields("line_text"))
+    )
 
 
 def _index_splits(lines: DataFrame) -> DataFrame:
@@ -152,10 +150,10 @@ def read_inferred(spark: SparkSession, upload: Upload) -> DataFrame:
     Missing-value tokens read as null. Malformed and empty records are dropped, and of a repeated
     column name the first counts.
     """
-    with numbered_lines(spark, [upload]) as lines:
-        # One row per header field.
-        columns = infer_schemas(lines).select("column_no", "column_name", "inferred_type").collect()
-        return materialize(typed_records(lines, sorted(columns)))
+    lines = numbered_lines(spark, [upload])
+    # One row per header field.
+    columns = infer_schemas(lines).select("column_no", "column_name", "inferred_type").collect()
+    return materialize(typed_records(lines, sorted(columns)), reader=spark)
 
 
 def write(tables: Mapping[Spec, DataFrame], source_dir: str) -> None:

@@ -84,7 +84,7 @@ def serve_daily_revenue(
         rows = gold.KPIS["ca_by_day_country"].compute(changed)
         publish.merge_kpi(store, "ca_by_day_country", rows, datetime.now(UTC), complete=False)
 
-    purchases = cleaning.usable(delivered, PURCHASES).select("id_client", "date_achat", "montant")
+    purchases = cleaning.usable(delivered, PURCHASES).select("seq", "id_client", "date_achat", "montant")
     return runner.start(purchases, lake, "daily_revenue", apply, interval=interval)
 
 
