@@ -76,7 +76,7 @@ def test_record_numbers_hold_if_the_cluster_changes_after_counting(spark, tmp_pa
         numbered = lines.where("is_record").select("record_no", "line_text")
 
         assert_same_rows(numbered, [(number, str(number)) for number in range(1, 3000)])
-        assert not re.search("InMemory|hashpartitioning", executed_plan(numbered))
+        assert not re.search("InMemoryTableScan|hashpartitioning", executed_plan(numbered))
 
 
 def test_a_large_file_is_landed_unaltered_in_several_pieces(spark, tmp_path):

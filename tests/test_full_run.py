@@ -7,12 +7,13 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, write_file
+from tests.support import assert_same_rows, frame, rows_of, write_file
+from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.operators import kpis
 from tillhouse.operators.quality import StrictLoadError
-from tillhouse.plans import bronze, elt, gold, serving, silver
+from tillhouse.plans import audit, bronze, elt, gold, serving, silver
 from tillhouse.sources.documents import JsonStore
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, Table
 from tillhouse.specs import CUSTOMERS, PURCHASES
 
 CLIENTS_CSV = """id_client,nom,email,date_inscription,pays
@@ -117,6 +118,29 @@ def test_documents_carry_labels_and_the_stamp(finished):
         serving.answer(finished.store, "ca_by_week")
 
 
+def test_the_audit_finds_nothing_after_a_run_and_each_fault_of_a_damaged_store(finished, store):
+    snapshot = finished.lake.snapshot()
+    assert rows_of(audit.served_drift(snapshot, finished.store)) == []
+
+    yearly = KPI_COLLECTIONS["ca_by_year_country"]
+    damaged = [
+        ("a", "2023", "France", 100.0, STAMP),
+        ("b", "2023", "France", 100.0, STAMP),
+        ("c", "2024", "France", None, STAMP),
+        ("d", "2024", "Spain", 99.0, STAMP),
+        ("e", "2019", "Spain", 1.0, STAMP),
+    ]
+    store.replace(yearly, frame(snapshot.spark, damaged, Table(yearly.name, yearly.columns).schema))
+    found = audit.served_drift(snapshot, store).where(f"kpi = '{yearly.name}'").select("periode", "pays", "problem")
+    expected = [
+        ("2023", "France", "repeated"),
+        ("2024", "France", "different"),
+        ("2025", "Spain", "unpublished"),
+        ("2019", "Spain", "obsolete"),
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_collections_can_be_queried_by_name(spark, finished):
     serving.register_views(finished.store)
     assert rows_of(spark.sql("SELECT total_ventes FROM distribution_global")) == [(9,)]

@@ -9,14 +9,28 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators import csv_records
 from tillhouse.operators.quality import StrictLoadError
-from tillhouse.plans import bronze, elt, gold, incremental, maintenance, publish, serving, silver, validation
+from tillhouse.plans import (
+    audit,
+    bronze,
+    current_state,
+    elt,
+    gold,
+    incremental,
+    maintenance,
+    publish,
+    reports,
+    serving,
+    silver,
+    validation,
+)
 from tillhouse.queries.catalogue import QUERIES
 from tillhouse.runtime import get_session
 from tillhouse.sources import csv_files, synthetic
 from tillhouse.sources.documents import STORE_FORMATS, JsonStore, open_store
 from tillhouse.sources.lake import Lake, NotBuiltError
-from tillhouse.specs import CUSTOMERS, PURCHASES
+from tillhouse.specs import CUSTOMERS, FILE_NAMES, PURCHASES
 from tillhouse.streaming import layers, matching, runner, sales
 
 _ARGUMENTS = {
@@ -30,6 +44,7 @@ _ARGUMENTS = {
     "table": {"help": "name of a table, such as gold/ca_by_year_country"},
     "route": {"help": "a KPI name, ca_by_year_country/<country> or metadata/<table>"},
     "kpi": {"choices": gold.KPIS, "metavar": "kpi", "help": "one of: %(choices)s"},
+    "report": {"choices": reports.REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--store-format": {"choices": STORE_FORMATS, "default": "json", "help": "kind of store (default: json)"},
     "--stamp": {"type": datetime.fromisoformat, "help": "time of the run (default: now); repeat it to resume a run"},
@@ -41,7 +56,7 @@ _ARGUMENTS = {
     "--count": {"type": int, "default": 1500, "help": "number of customers (default: %(default)s)"},
     "--average": {"type": int, "default": 15, "help": "purchases per customer (default: %(default)s)"},
     "--seed": {"type": int, "default": 42, "help": "the same seed gives the same rows"},
-    "--today": {"type": date.fromisoformat, "help": "day on which the made-up history ends (default: today)"},
+    "--today": {"type": date.fromisoformat, "help": "day on which the history ends (default: today)"},
     "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "number of rows to show (default: %(default)s)"},
 }
@@ -108,6 +123,21 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish.publish(Lake(spark, args.lake), open_store(spark, args.store, args.store_format), args.stamp)
 
 
+@_command("publish-customers", "lake", "store", "--store-format", "--stamp")
+def _publish_customers(spark: SparkSession, args: Namespace) -> None:
+    """Replace the customer collection: one document each, with totals and latest purchases."""
+    snapshot = Lake(spark, args.lake).snapshot()
+    snapshot.require(*silver.TABLES.values())
+    purchases, customers = (snapshot.read(silver.TABLES[spec]) for spec in (PURCHASES, CUSTOMERS))
+    publish.publish_customers(purchases, customers, open_store(spark, args.store, args.store_format), args.stamp)
+
+
+@_command("audit", "lake", "store", "--store-format", *_RESULT)
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the periods and countries on which the published documents disagree with gold."""
+    return audit.served_drift(Lake(spark, args.lake).snapshot(), open_store(spark, args.store, args.store_format))
+
+
 @_command("lag", "lake")
 def _lag(spark: SparkSession, args: Namespace) -> None:
     """Tell how long each collection's last refresh took, from its gold table to the store."""
@@ -129,6 +159,20 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return validation.validate_uploads(Lake(spark, args.lake), csv_files.find_uploads(spark, args.sources))
 
 
+@_command("schemas", "sources", *_RESULT)
+def _schemas(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Infer the columns and types of every source file, to show drift between uploads."""
+    lines = csv_files.numbered_lines(spark, csv_files.find_uploads(spark, args.sources))
+    return csv_records.infer_schemas(lines).orderBy("file_name", "drop_id", "column_no")
+
+
+@_command("other-files", "sources", "lake", *_RESULT)
+def _other_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the silver table of the source files that have no declared schema."""
+    others = [upload for upload in csv_files.find_uploads(spark, args.sources) if upload.file_name not in FILE_NAMES]
+    return silver.store_other_files(Lake(spark, args.lake), csv_files.numbered_lines(spark, others))
+
+
 @_command("load", "sources", "lake", "--stamp", "--hold-back")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add the drops that the lake lacks to bronze, silver and gold, and list them."""
@@ -143,6 +187,29 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     incremental.catch_up(Lake(spark, args.lake), args.since)
 
 
+@_command("current", "lake", "since")
+def _current(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the bronze rows delivered since a day into the tables of each id's latest row."""
+    lake = Lake(spark, args.lake)
+    snapshot = lake.snapshot()
+    snapshot.require(*bronze.TABLES.values())
+    for state in (current_state.CURRENT_CUSTOMERS, current_state.CURRENT_PURCHASES):
+        delivered = snapshot.read(bronze.TABLES[state.spec])
+        state.upsert(lake, delivered.where(delivered["delivered_on"] >= args.since))
+
+
+@_command("history", "lake", *_RESULT)
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the history of each customer's country, from their repeated bronze rows."""
+    return silver.store_country_history(Lake(spark, args.lake))
+
+
+@_command("report", "lake", "report", "--today", *_RESULT)
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute a report or a model's predictions from silver, and store it in the lake under reports/."""
+    return reports.build(Lake(spark, args.lake), args.report, args.today)
+
+
 @_command("export", "lake")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export both silver tables as CSV files in the source layout, and print their folder."""

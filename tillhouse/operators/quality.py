@@ -8,9 +8,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.periods import Grain
 from tillhouse.functions.values import Kind, has_value, is_missing, is_unreadable, read_value
-from tillhouse.operators.cleaning import keep_first, with_required_values
+from tillhouse.operators.cleaning import keep_first, usable, with_required_values
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.quantiles import cumulate, quantile
 from tillhouse.specs import Spec
 
 TYPED_KINDS = (Kind.ID, Kind.AMOUNT, Kind.DATE)
@@ -140,3 +142,29 @@ def column_profile(delivered: DataFrame, spec: Spec) -> DataFrame:
             "-top.rarity AS top_count",
         )
     )
+
+
+def delivery_delays(delivered: DataFrame, spec: Spec, grace_days: int = 7) -> DataFrame:
+    """Per month of delivery, how many days after their own date the usable rows arrived.
+
+    A row is late if that is more than ``grace_days``, and early if it is dated after its delivery.
+    """
+    (date_column,) = spec.columns_of(Kind.DATE)
+    histogram = (
+        usable(delivered, spec)
+        .groupBy(Grain.MONTH.start("delivered_on").alias("mois"), F.datediff("delivered_on", date_column).alias("days"))
+        .count()
+    )
+    return (
+        cumulate(histogram, ["mois"], "days")
+        .groupBy(F.lit(spec.name).alias("table_name"), "mois")
+        .agg(
+            F.expr("sum(count) AS nb_rows"),
+            F.expr("sum(if(days IS NULL, count, 0)) AS nb_undated"),
+            F.expr("sum(if(days < 0, count, 0)) AS nb_early"),
+            F.expr(f"sum(if(days > {grace_days}, count, 0)) AS nb_late"),
+            quantile("days", 50).alias("p50_days"),
+            quantile("days", 95).alias("p95_days"),
+            quantile("days", 99).alias("p99_days"),
+        )
+    )

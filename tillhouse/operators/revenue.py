@@ -184,3 +184,75 @@ def outliers(purchases: DataFrame, spreads: int = 3) -> DataFrame:
         .where(f"montant < q1 - {spreads} * (q3 - q1) OR montant > q3 + {spreads} * (q3 - q1)")
         .select("seq", "id_achat", "produit", "montant", "q1", "q3")
     )
+
+
+def resend_impact(purchases: DataFrame) -> DataFrame:
+    """Monthly purchases and revenue as published, where every copy counts, and with each purchase once.
+
+    A purchase's current row is the one with the highest ``seq``, so a correction can also move it to
+    another month or leave it without a date.
+    """
+    current = purchases.groupBy("id_achat").agg(
+        F.expr("max_by(date_achat, seq) AS date_achat"), F.expr("max_by(montant, seq) AS montant")
+    )
+    days = stack(
+        [
+            totals.sales(purchases, "date_achat"),
+            totals.sales(current, "date_achat").selectExpr("date_achat", "nb_achats AS nb_current", "montant AS once"),
+        ]
+    )
+    return (
+        computed_once(days, "date_achat")
+        .where("date_achat IS NOT NULL")
+        .groupBy(Grain.MONTH.start("date_achat").alias("mois"))
+        .agg(
+            F.expr("sum(nb_achats) AS nb_achats"),
+            revenue().alias("chiffre_affaires"),
+            F.expr("coalesce(sum(nb_current), 0) AS nb_current"),
+            revenue("once").alias("ca_current"),
+            revenue(F.expr("coalesce(montant, -once)")).alias("difference"),
+        )
+    )
+
+
+def growth_bridge(purchases: DataFrame) -> DataFrame:
+    """Each year's change in revenue over the calendar year before, split by whose change it is.
+
+    Buyers are ``new``, ``returned`` after a year or more without a purchase, ``retained`` from the year
+    before, or ``lost`` since then. Purchases without a buyer's id are ``anonymous``. The five parts and
+    the previous year's revenue add up to the year's.
+    """
+    # Each buyer's year is one side of its own change and the other side of the next year's.
+    sides = F.expr(
+        """
+        inline(array(
+          struct(date_achat AS annee, false AS is_before,
+                 CASE WHEN earlier IS NULL THEN 'new'
+                      WHEN year(earlier) = year(date_achat) - 1 THEN 'retained' ELSE 'returned' END AS kind),
+          struct(add_months(date_achat, 12) AS annee, true AS is_before,
+                 if(year(later) = year(date_achat) + 1, 'retained', 'lost') AS kind)))
+        """
+    )
+    parts = [
+        revenue(F.expr(f"if(kind = '{kind}', if(is_before, -montant, montant), NULL)")).alias(f"ca_{kind}")
+        for kind in ("new", "returned", "retained", "lost", "anonymous")
+    ]
+    years_of_buyer = Window.partitionBy("id_client").orderBy("date_achat")
+    return (
+        totals.buyer_sales(purchases, Grain.YEAR)
+        .where("date_achat IS NOT NULL")
+        .withColumn("earlier", F.lag("date_achat").over(years_of_buyer))
+        .withColumn("later", F.lead("date_achat").over(years_of_buyer))
+        .select("id_client", "montant", sides)
+        .withColumn("kind", F.expr("if(id_client IS NULL, 'anonymous', kind)"))
+        .groupBy("annee")
+        .agg(
+            F.expr("bool_or(NOT is_before) AS has_sales"),
+            revenue(F.expr("if(is_before, montant, NULL)")).alias("ca_annee_precedente"),
+            *parts,
+            revenue(F.expr("if(is_before, NULL, montant)")).alias("chiffre_affaires"),
+        )
+        .where("has_sales")
+        .drop("has_sales")
+        .orderBy("annee")
+    )

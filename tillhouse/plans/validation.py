@@ -21,7 +21,7 @@ FAULTY_RECORDS = Table("quarantine/faulty_records", {**LINEAGE, "reason": "STRIN
 
 def validate(lake: Lake, numbered_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Quarantine the records that a strict load would fail on, and return a verdict per file."""
-    found = materialize(csv_records.findings(numbered_lines))
+    found = materialize(csv_records.findings(numbered_lines), reader=lake.spark)
     lake.replace(FAULTY_RECORDS, found.where("reason IS NOT NULL"))
     return csv_records.file_verdicts(found, files)
 

@@ -52,3 +52,8 @@ def strict_type_violations(spark: SparkSession, data_dir: str, gate: bool = Fals
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable, distinct, longest and commonest values of every raw column."""
     return stack(quality.column_profile(delivered(spark, data_dir, spec), spec) for spec in SPECS)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str, grace_days: int = 7) -> DataFrame:
+    """How late rows arrive, month by month, to choose how long streams and daily closes should wait."""
+    return stack(quality.delivery_delays(delivered(spark, data_dir, spec), spec, grace_days) for spec in SPECS)

@@ -103,3 +103,19 @@ BRONZE_COLUMN_PROFILE = " UNION ALL ".join(
     for table, names in _COLUMNS.items()
     for name in names
 )
+
+DELIVERY_DELAYS = f"""
+    WITH {CLEAN},
+    delays AS (
+        SELECT 'clients' AS table_name, delivered_on, (delivered_on - date_inscription)::INT AS delay
+        FROM usable_customers
+        UNION ALL SELECT 'achats', delivered_on, (delivered_on - date_achat)::INT FROM purchases
+    )
+    SELECT table_name, date_trunc('month', delivered_on)::DATE AS mois, count(*) AS nb_rows,
+           count(*) - count(delay) AS nb_undated, count(*) FILTER (delay < 0) AS nb_early,
+           count(*) FILTER (delay > 7) AS nb_late,
+           list(delay ORDER BY delay NULLS LAST)[(count(delay) * 50 + 99) // 100] AS p50_days,
+           list(delay ORDER BY delay NULLS LAST)[(count(delay) * 95 + 99) // 100] AS p95_days,
+           list(delay ORDER BY delay NULLS LAST)[(count(delay) * 99 + 99) // 100] AS p99_days
+    FROM delays GROUP BY 1, 2
+"""

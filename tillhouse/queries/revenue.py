@@ -52,3 +52,13 @@ def distribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose amount is aberrant for their product, which cleaning lets through."""
     return revenue.outliers(clean_purchases(spark, data_dir))
+
+
+def ca_resend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much resent and corrected purchases, which the KPIs count again, inflate monthly revenue."""
+    return revenue.resend_impact(clean_purchases(spark, data_dir))
+
+
+def ca_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new, returned, retained and lost buyers each add to a year's growth in revenue."""
+    return revenue.growth_bridge(clean_purchases(spark, data_dir))

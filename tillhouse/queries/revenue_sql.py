@@ -83,3 +83,31 @@ AMOUNT_OUTLIERS = f"""
     SELECT seq, id_achat, produit, montant, q1, q3 FROM purchases JOIN quartiles USING (produit)
     WHERE montant NOT BETWEEN q1 - 3 * (q3 - q1) AND q3 + 3 * (q3 - q1)
 """
+
+CA_RESEND_IMPACT = f"""
+    WITH {CLEAN},
+    marked AS (SELECT *, seq = max(seq) OVER (PARTITION BY id_achat) AS is_current FROM purchases)
+    SELECT date_trunc('month', date_achat)::DATE AS mois, count(*) AS nb_achats, {REVENUE},
+           count(*) FILTER (is_current) AS nb_current, {total("is_current")} AS ca_current,
+           {total("NOT is_current")} AS difference
+    FROM marked WHERE date_achat IS NOT NULL GROUP BY 1
+"""
+
+CA_GROWTH_BRIDGE = f"""
+    WITH {CLEAN},
+    years AS (SELECT DISTINCT year(date_achat) AS y FROM purchases),
+    buyers AS (
+        SELECT y, id_client IS NOT NULL AS known, min(year(date_achat)) = y AS is_new,
+               bool_or(year(date_achat) = y) AS buys, bool_or(year(date_achat) = y - 1) AS bought,
+               coalesce(sum(montant) FILTER (year(date_achat) = y), 0) AS spends,
+               coalesce(sum(montant) FILTER (year(date_achat) = y - 1), 0) AS spent
+        FROM purchases JOIN years ON year(date_achat) <= y GROUP BY y, id_client
+    )
+    SELECT make_date(y, 1, 1) AS annee, {total(column="spent")} AS ca_annee_precedente,
+           {total("known AND is_new", "spends")} AS ca_new,
+           {total("known AND buys AND NOT bought AND NOT is_new", "spends")} AS ca_returned,
+           {total("known AND buys AND bought", "spends - spent")} AS ca_retained,
+           {total("known AND bought AND NOT buys", "-spent")} AS ca_lost,
+           {total("NOT known", "spends - spent")} AS ca_anonymous, {total(column="spends")} AS chiffre_affaires
+    FROM buyers GROUP BY y
+"""

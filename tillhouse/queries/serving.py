@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.document_specs import CUSTOMER_PROFILES, KPI_COLLECTIONS, METADATA
 from tillhouse.operators import api_log, dashboard, totals
-from tillhouse.plans import gold, publish, serving
+from tillhouse.plans import audit, gold, publish, serving
 from tillhouse.queries import kpis
-from tillhouse.queries.common import RUN_STAMP, clean_tables, new_lake, new_store, restored_store
+from tillhouse.queries.common import RUN_STAMP, clean_tables, new_lake, new_store, restored_store, silver_lake
 from tillhouse.sources import inputs
 from tillhouse.sources.documents import DumpReader
 
@@ -93,6 +93,13 @@ def served_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_log.staleness(_responses(spark, data_dir), _refresh_log(spark, data_dir))
 
 
+def served_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the served collections lack, repeat or contradict the rows of freshly built gold tables."""
+    lake = silver_lake(spark, data_dir)
+    gold.build(lake)
+    return audit.served_drift(lake.snapshot(), _served(spark, data_dir))
+
+
 def api_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests, failures, and API and display times per endpoint."""
     return api_log.response_times(_responses(spark, data_dir))

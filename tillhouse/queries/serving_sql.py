@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillhouse.queries import kpis_sql
+from tillhouse.queries import kpis_sql, refresh_sql
 from tillhouse.queries.common_sql import CLEAN, REVENUE
 
 # For each KPI collection, its period field and its other fields.
@@ -177,3 +177,24 @@ API_RESPONSE_TIMES = """
            times[(len(times) * 95 + 99) // 100] AS api_p95_ms, total_mean_ms
     FROM timed
 """
+
+_FIGURES = """
+    [nb_clients, chiffre_affaires, taux_croissance, total_ventes, total_chiffre_affaires, min_depense, max_depense]
+"""
+
+SERVED_DRIFT = f"""
+    WITH built AS (
+        SELECT kpi, periode, pays, {_FIGURES} AS figures FROM ({refresh_sql.PUBLISH_FULL_REFRESH})
+    ),
+    served AS (
+        SELECT kpi, periode, pays, any_value({_FIGURES}) AS figures, count(*) AS n, max(last_updated) AS last_updated
+        FROM ({SERVE_KPI_COLLECTIONS}) GROUP BY 1, 2, 3
+    )
+    SELECT coalesce(b.kpi, s.kpi) AS kpi, coalesce(b.periode, s.periode) AS periode, coalesce(b.pays, s.pays) AS pays,
+           CASE WHEN s.kpi IS NULL THEN 'unpublished' WHEN b.kpi IS NULL THEN 'obsolete' WHEN n > 1 THEN 'repeated'
+                WHEN b.figures IS DISTINCT FROM s.figures THEN 'different' END AS problem,
+           coalesce(n, 0) AS nb_documents, last_updated
+    FROM built b FULL JOIN served s
+      ON b.kpi = s.kpi AND b.periode IS NOT DISTINCT FROM s.periode AND b.pays IS NOT DISTINCT FROM s.pays
+    WHERE problem IS NOT NULL
+"""

@@ -7,11 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folder import Folder
@@ -68,8 +69,9 @@ def with_fixed_splits(spark: SparkSession) -> SparkSession:
     """
     copy = spark.newSession()
     settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
-    for name, value in settings.items():
-        if name.startswith("fs.") or spark.conf.isModifiable(name):
+    for name, value in settings.items() - copy.conf.getAll.items():
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
             copy.conf.set(name, value)
     return copy
 

@@ -95,10 +95,8 @@ def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
 
     ``line_no`` also counts the lines of all uploads together, in drop order. Files are split like any
     text and numbered without sorting, shuffling or caching a line: a first scan counts each split, and
-    a line's place is its offset in its split plus the lengths of the splits before.
-
-    Both scans must see the same splits, so the result belongs to a session of its own. Store what you
-    derive from it before handing that to a query of another session.
+    a line's place is its offset in its split plus the lengths of the splits before. Every scan must
+    therefore see the same splits, also when lost tasks run again on a cluster that has changed size.
     """
     locations = [upload.location for upload in uploads]
     text = with_fixed_splits(spark).read.text(locations, lineSep="\n", recursiveFileLookup=True)
@@ -108,7 +106,7 @@ def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
     lines = without_blanks(lines).withColumn("line_id", F.monotonically_increasing_id())
-    splits = materialize(_index_splits(lines))
+    splits = materialize(_index_splits(lines), reader=spark)
     if fits_broadcast(splits, _INDEX_ALLOWANCE):
         splits = F.broadcast(splits)
     return (
