@@ -33,27 +33,20 @@ def test_revenue_reads_only_its_columns_and_parses_dates_once(plan_of):
     assert plan.count("try_cast(date_achat") == 1
 
 
-def test_purchases_are_summed_before_any_shuffle_in_a_report_on_buyers(plan_of):
-    plan = plan_of("ca_cube_country_product")
+def test_purchases_are_summed_before_any_shuffle(plan_of):
+    plan = plan_of("ca_by_year_country")
     purchases_branch = plan[: plan.index("FileScan parquet [id_achat")]
     assert set(shuffled_from(purchases_branch)) == {"HashAggregate"}
     assert {"seq", "id_client", "email", "pays"} in scanned_columns(plan)
 
 
-def test_country_revenue_shuffles_no_purchase_if_customers_are_few(spark, small_data):
+def test_no_purchase_is_shuffled_by_buyer_if_customers_are_few(spark, small_data):
     plan = executed_plan(QUERIES["ca_by_day_country"](spark, small_data))
-    purchases_branch = plan[: plan.index("FileScan parquet")]
+    purchases_branch = plan[: plan.index("FileScan parquet [id_achat")]
     assert set(shuffled_from(purchases_branch)) == {"HashAggregate"}
     assert "hashpartitioning(id_client" not in purchases_branch
 
 
-def test_country_revenue_shuffles_purchases_once_and_salted_if_customers_are_many(plan_of):
-    plan = plan_of("ca_by_year_country")
-    (by_buyer,) = re.findall(r"Exchange hashpartitioning\(id_client.*", plan[: plan.index("FileScan parquet")])
-    assert "_salt" in by_buyer
-    assert {"seq", "id_client", "email", "pays"} in scanned_columns(plan)
-
-
 def test_a_ranking_is_cut_before_its_shuffle_and_scans_each_table_once(plan_of):
     plan = plan_of("top_customers_by_country")
     assert "WindowGroupLimit" in shuffled_from(plan)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
 from tillhouse.functions.periods import Grain
-from tillhouse.operators.frames import computed_once, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators import totals
+from tillhouse.operators.frames import stack
 from tillhouse.runtime import materialize
 
 # The number of consecutive seq values of one customer that one task compares.
@@ -76,10 +76,10 @@ def revenue_by_country_at_purchase(purchases: DataFrame, customer_rows: DataFram
     rows = customer_rows.where("pays IS NOT NULL")
     homes = materialize(rows.groupBy("id_client").agg(F.expr("if(min(pays) = max(pays), min(pays), NULL) AS home")))
     sales = (
-        lookup(computed_once(purchases, "id_client", "date_achat"), homes, ["id_client"], spread_by="seq", how="inner")
+        totals.sales_with(purchases, homes, Grain.DAY)
         .where("date_achat IS NOT NULL")
         .groupBy("home", F.expr("if(home IS NULL, id_client, NULL) AS mover"), F.col("date_achat").alias("day"))
-        .agg(F.expr("count(*) AS nb_achats"), F.expr("sum(montant) AS montant"))
+        .agg(F.expr("sum(nb_achats) AS nb_achats"), F.expr("sum(montant) AS montant"))
     )
     deliveries = (
         rows.groupBy(F.col("id_client").alias("mover"), F.col("delivered_on").alias("day"))

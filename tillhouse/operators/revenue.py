@@ -77,9 +77,8 @@ def cube(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 def reconciliation(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Each month's revenue, undated purchases included, split by what is known of the buyer."""
     known = customers.selectExpr("id_client", "pays IS NOT NULL AS has_country")
-    joined = lookup(purchases, known, ["id_client"], spread_by="seq")
     return (
-        totals.sales(joined, "date_achat", "has_country")
+        totals.sales_with(purchases, known, Grain.MONTH, "left")
         .groupBy(F.coalesce(Grain.MONTH.label("date_achat"), F.lit("undated")).alias("mois"))
         .agg(
             F.expr("sum(nb_achats) AS nb_achats"),

@@ -31,9 +31,9 @@ def signups_preview(customer_rows: DataFrame) -> DataFrame:
 def daily_buyer_sketches(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day and country, the number of purchases and a sketch of the distinct ``buyers``."""
     return (
-        totals.located(purchases, customers)
+        totals.located(purchases, customers, Grain.DAY)
         .groupBy(F.col("date_achat").alias("jour"), "pays")
-        .agg(F.expr("count(*) AS nb_achats"), F.hll_sketch_agg("id_client", HLL_PRECISION).alias("buyers"))
+        .agg(F.expr("sum(nb_achats) AS nb_achats"), F.hll_sketch_agg("id_client", HLL_PRECISION).alias("buyers"))
     )
 
 
@@ -53,13 +53,13 @@ def buyers_by_period(daily_sketches: DataFrame) -> DataFrame:
 def amount_quantiles(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of amounts per month and buyer's country."""
     return (
-        totals.located(purchases, customers)
+        totals.with_country(computed_once(purchases, "date_achat", "montant"), customers)
+        .dropna(subset=["date_achat", "pays", "montant"])
         .groupBy(Grain.MONTH.start("date_achat").alias("mois"), "pays")
         .agg(
-            F.expr("count(montant) AS nb_montants"),
+            F.expr("count(*) AS nb_montants"),
             F.expr(f"percentile_approx(double(montant), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS p"),
         )
-        .where("nb_montants > 0")
         .selectExpr("mois", "pays", "nb_montants", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import Grain
 from tillhouse.operators.frames import computed_once
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 
 _EXTREMES = {"min_depense": "min", "max_depense": "max"}
 
@@ -36,7 +36,7 @@ def sales(purchases: DataFrame, *keys: str) -> DataFrame:
 def buyer_sales(purchases: DataFrame, grain: Grain, *keys: str) -> DataFrame:
     """``nb_achats`` and ``montant`` per buyer and period; ``date_achat`` is the period's first day.
 
-    Reports on buyers do this before they join: the busiest account then has one row per period.
+    This comes before shuffled joins on the buyer: the busiest account then has one row per period.
     """
     period = grain.start("date_achat").alias("date_achat")
     return computed_once(purchases, "id_client", "date_achat").groupBy("id_client", period, *keys).agg(
@@ -49,25 +49,28 @@ def countries(customers: DataFrame) -> DataFrame:
     return customers.select("id_client", "pays").where("pays IS NOT NULL")
 
 
-def located(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """The purchases that have a date and whose buyer has a ``pays``, with that country.
+def sales_with(purchases: DataFrame, buyers: DataFrame, grain: Grain, how: str = "inner") -> DataFrame:
+    """Sales in the columns of ``buyer_sales``, still to be summed, each with its one row of ``buyers``.
 
-    Few buyers buy twice in a day, so summing per buyer first would only shuffle all purchases a second
-    time. They are joined as they are: without a shuffle if customers are few, otherwise with one in
-    which busy accounts are spread out.
+    Buyers within the broadcast limit go to the single purchases, which are then never shuffled. Beyond
+    it, purchases are summed per buyer and period first, so that a busy account cannot skew the join.
     """
-    parsed = computed_once(purchases, "id_client", "date_achat")
-    joined = lookup(parsed, countries(customers), ["id_client"], spread_by="seq", how="inner")
-    return joined.where("date_achat IS NOT NULL")
+    if not fits_broadcast(buyers):
+        return buyer_sales(purchases, grain).join(buyers, "id_client", how)
+    single = computed_once(purchases, "id_client", "date_achat").select(
+        "id_client", grain.start("date_achat").alias("date_achat"), F.expr("1L AS nb_achats"), "montant"
+    )
+    return single.join(F.broadcast(buyers), "id_client", how)
+
+
+def located(purchases: DataFrame, customers: DataFrame, grain: Grain) -> DataFrame:
+    """``sales_with`` the buyer's ``pays``, leaving out sales without a date or a country."""
+    return sales_with(purchases, countries(customers), grain).where("date_achat IS NOT NULL")
 
 
 def country_sales(purchases: DataFrame, customers: DataFrame, grain: Grain = Grain.DAY) -> DataFrame:
     """``nb_achats`` and ``montant`` per period and buyer's country, where both are known."""
-    return (
-        located(purchases, customers)
-        .groupBy(grain.start("date_achat").alias("date_achat"), "pays")
-        .agg(F.expr("count(*) AS nb_achats"), F.expr("sum(montant) AS montant"))
-    )
+    return combine(located(purchases, customers, grain).drop("id_client"), ["date_achat", "pays"])
 
 
 def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

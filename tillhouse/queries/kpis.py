@@ -14,7 +14,7 @@ def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revenue_by_country(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
-    return kpis.revenue_by_period_and_country(totals.located(*clean_tables(spark, data_dir)), grain)
+    return kpis.revenue_by_period_and_country(totals.located(*clean_tables(spark, data_dir), grain), grain)
 
 
 def clients_by_year_country(spark: SparkSession, data_dir: str) -> DataFrame:
