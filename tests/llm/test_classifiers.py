@@ -24,7 +24,7 @@ SENTENCES = [
 MATCHES = {
     "you are an idiot": 1,
     "you 1d10t, you $tup1d l0ser!!!": 3,
-    "іdіоt ｍｏｒｏｎ stu​pid ÍDIOTS": 4,
+    "іdіоt ｍｏｒｏｎ stu\u200bpid I\u0336DIOTS": 4,
     "just shut\nup": 1,
     "you piece of shit": 2,
     "the trash can is next to the circus clowns": 0,

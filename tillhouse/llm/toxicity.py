@@ -9,7 +9,7 @@ into a score. Terms and curve can be learned from labelled documents, in any lan
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -49,7 +49,7 @@ _HOMOGLYPHS = {
 }
 _SUBSTITUTIONS = str.maketrans("01345789@$!", "oieastbgasi")
 _SYMBOLS = "@$!"
-_INVISIBLE = "​"
+_INVISIBLE = "\u200b"
 
 # A text counts as this many words longer than it is, so that one word does not decide a very short text alone.
 _PRIOR_WORDS = 20
@@ -61,9 +61,10 @@ _NEWTON_STEPS = 100
 
 
 def _plain_character(character: str) -> str:
-    if unicodedata.category(character) in ("Cf", "Mn", "Me"):
+    """Accented letters stay, since they tell words apart; an accent that forms no letter is decoration."""
+    if unicodedata.category(character) == "Cf" or "\u0300" <= character <= "\u036f":
         return _INVISIBLE
-    base = unicodedata.normalize("NFKD", character)[0].lower()[0]
+    base = unicodedata.normalize("NFKC", character)[0].lower()[0]
     return _HOMOGLYPHS.get(base, base) if unicodedata.category(base)[0] in "LMN" or base in _SYMBOLS else " "
 
 
@@ -74,10 +75,11 @@ def _unmasked(word: str) -> str:
 
 
 def fold(texts: list[str]) -> list[str]:
-    """Each text as lower-case words without accents, disguises or punctuation, one space apart."""
+    """Each text as lower-case words without disguises or punctuation, one space apart."""
+    composed = [unicodedata.normalize("NFC", text) for text in texts]
     return [
         " ".join([word if word.isalpha() else _unmasked(word) for word in text.replace(_INVISIBLE, "").split()])
-        for text in Characters.of(texts, _plain_character).strings()
+        for text in Characters.of(composed, _plain_character).strings()
     ]
 
 
@@ -140,8 +142,8 @@ def train(
     labelled: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     *,
-    min_lift: float = 30.0,
-    min_evidence: float = 13.0,
+    min_lift: float = 12.0,
+    min_evidence: float = 11.0,
     max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Extend a model's lexicon and fit its curve, from all rows with a ``text`` and a ``toxic`` of 0 or 1.
@@ -155,8 +157,16 @@ def train(
     if examples.select("toxic").distinct().count() < 2:
         return start
     attested = _term_evidence(examples).where((F.col("lift") >= min_lift) & (F.col("evidence") >= min_evidence))
-    learned = attested.orderBy(F.desc("evidence"), "term").select("term", "weight").take(max_terms)
-    return _calibrated(replace(start, terms={**start.terms, **dict(learned)}), examples)
+    learned = attested.orderBy(F.desc("evidence"), "term").select("term", "weight", "toxic").take(max_terms)
+    return _calibrated(replace(start, terms={**start.terms, **_without_idle_stems(learned)}), examples)
+
+
+def _without_idle_stems(learned: Sequence[tuple[str, float, float]]) -> dict[str, float]:
+    """The weights by term, less each stem that owes most of its uses to one word, as "path*" would to "pathetic"."""
+    uses_of = {term: uses for term, _, uses in learned}
+    stems = ((f"{term[:letters]}*", uses) for term, uses in uses_of.items() if term[-1] != "*" for letters in _STEM_LETTERS)
+    idle = {stem for stem, uses in stems if 2 * uses > uses_of.get(stem, 0)}
+    return {term: weight for term, weight, _ in learned if term not in idle}
 
 
 def _count_uses(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -208,6 +218,7 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
     share = toxic / (toxic + clean)
     return terms.where("toxic > 0").select(
         "term",
+        "toxic",
         (toxic / toxic_words / ((clean + 0.5) / clean_words)).alias("lift"),
         (toxic * F.log(share / base) + F.coalesce(clean * F.log((1 - share) / (1 - base)), F.lit(0))).alias("evidence"),
         (toxic / (toxic + clean + 1)).alias("weight"),
