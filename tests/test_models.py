@@ -161,6 +161,48 @@ def test_exactly_the_planted_anomalies_are_flagged(spark):
     ]
 
 
+@pytest.mark.parametrize("countries", [["Small"], ["Big", "Small"]])
+def test_every_day_of_long_outages_and_a_missing_newest_day_are_flagged(spark, countries):
+    revenue = steady_days(noise=0.05)
+    newest = max(day for day, _ in revenue)
+    outages = {date(2025, 2, 10): 20, date(2025, 4, 15): 40, newest: 1}
+    silent = [(first + timedelta(n), country) for first, days in outages.items() for n in range(days) for country in countries]
+    daily = daily_frame(spark, {key: amount for key, amount in revenue.items() if key not in silent})
+
+    flagged = anomalies.unusual_days(daily, newest).collect()
+    assert [(row.jour, row.pays, row.anomaly) for row in flagged] == [(*key, "no_sales") for key in silent]
+    assert [row.ca_attendu for row in flagged] == pytest.approx([revenue[key] for key in silent], rel=0.1)
+
+
+def test_a_country_that_sells_now_and_then_raises_no_alarm(spark):
+    random = Random(3)
+    rare = {(date(2025, 1, 1) + timedelta(n), "Tiny"): random.uniform(10, 190) for n in random.sample(range(200), 20)}
+    assert anomalies.unusual_days(daily_frame(spark, steady_days(noise=0.05) | rare)).isEmpty()
+
+
+def test_a_strong_season_is_forecast_at_nearly_its_full_size(spark):
+    start = date(2025, 12, 1)
+    season_start = start - forecast.YEAR
+    days = [season_start + timedelta(offset) for offset in range(-120, 364)]
+    revenue = {(day, "Big"): 1800 if 0 <= (day - season_start).days < 35 else 1000 for day in days}
+    predicted = [amount for _, _, amount in rows_of(forecast.forecast(daily_frame(spark, revenue), start))]
+    assert predicted == pytest.approx([1800] * 28, rel=0.1)
+
+
+def test_an_earlier_cut_off_is_judged_through_the_same_last_day(spark, small_data):
+    result = predictions.repeat_purchase_prediction(spark, small_data, cutoff=date(2025, 7, 1))
+    purchases = known_purchases(small_data)
+    buyers = set(purchases[purchases.date_achat.between("2025-07-01", "2025-12-31")].id_client)
+    earlier = set(purchases[purchases.date_achat < "2025-07-01"].id_client)
+    assert dict(rows_of(result.drop("probability"))) == {customer: customer in buyers for customer in earlier}
+
+
+def test_predicting_without_a_model_is_announced(spark, caplog):
+    purchases = frame(spark, [(1, date(2025, 9, 1), "Lamp")], PURCHASE_SCHEMA)
+    repurchase.predict(purchases, purchases, date(2025, 10, 1), predictions.LAST_DAY)
+    assert "recency alone" in caplog.text
+
+
 def test_segments_are_compact(spark, large_data):
     result = predictions.customer_segments(spark, large_data)
     assert_same_rows(result.drop("segment"), [row[:4] for row in run_sql(large_data, CUSTOMER_RFM_SCORES).fetchall()])
@@ -200,7 +242,7 @@ def test_later_purchases_do_not_change_a_probability(spark, small_data):
     purchases, customers = common.clean_tables(spark, small_data)
     cutoff = date(2025, 10, 1)
     with_future, without = (
-        dict(rows_of(repurchase.predict(rows, customers, cutoff).drop("bought")))
+        dict(rows_of(repurchase.predict(rows, customers, cutoff, predictions.LAST_DAY).drop("bought")))
         for rows in (purchases, purchases.where(F.col("date_achat") < cutoff))
     )
     assert with_future == pytest.approx(without, abs=1e-9)

@@ -1,17 +1,23 @@
 """Find the days on which a country's revenue is far from normal: failed exports and promotions.
 
-Normal is the median of the surrounding four weeks times the country's weekday factor. Distances are
-taken between square roots, where the noise of a sum of purchases no longer grows with its size, and
-are scaled by the country's own median distance. Medians keep the anomalies out of the model.
+A day with sales is compared with the median of the selling days around it, times the country's weekday
+factor. Distances are taken between square roots, where the noise of a sum of purchases no longer grows
+with its size, and are scaled by the country's own median distance. Medians keep the anomalies out of the
+model.
+
+A failed export leaves no row at all, so every day without sales is judged too: against the selling days
+before the silence, however long it lasts. Silent days never enter a baseline.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.models.seasonality import ordinary_days, weekday_factors
-from tillhouse.runtime import materialize, unshuffled_if_tiny
+from tillhouse.runtime import materialize
 
 SURROUNDING_DAYS = 14
 
@@ -19,52 +25,103 @@ SURROUNDING_DAYS = 14
 _MAD_TO_SIGMA = 1.4826
 
 
-def _with_silent_days(daily: DataFrame) -> DataFrame:
-    """Add the days without sales that closely follow a day with some, while the shop still trades.
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("pays").orderBy("jour")
+
+
+def _trading_days(daily: DataFrame, last_day: date | None) -> tuple[DataFrame, date | None]:
+    """The rows from the shop's opening to the last day, and that day.
 
-    A failed export leaves no row at all. Longer gaps are not filled, so that one purchase dated
-    decades off does not add decades of rows.
+    Mistyped dates lie years from all others. The shop therefore opens with its busiest stretch of days
+    that no silent year interrupts, and without a ``last_day`` it is followed to the end of that stretch.
     """
-    next_sale = F.lead("date_achat").over(Window.partitionBy("pays").orderBy("date_achat"))
-    last_silent = F.least(F.date_sub(next_sale, 1), F.date_add("date_achat", SURROUNDING_DAYS))
-    trading = daily.select("date_achat").distinct().selectExpr(
-        f"explode(sequence(date_sub(date_achat, {SURROUNDING_DAYS}), date_achat)) AS jour"
-    )
-    return (
-        daily.withColumn("last_silent", last_silent)
-        .withColumn("jour", F.explode(F.sequence("date_achat", "last_silent")))
-        .join(trading, "jour", "left_semi")
-        .selectExpr(
-            "jour",
-            "pays",
-            "weekday(jour) AS weekday",
-            "if(jour = date_achat, nb_achats, 0) AS nb_achats",
-            "if(jour = date_achat, coalesce(double(montant), 0), 0) AS chiffre_affaires",
-        )
+    # One row per day, so the calendar bounds this window.
+    in_order = Window.orderBy("date_achat")
+    after_silence = F.datediff("date_achat", F.lag("date_achat").over(in_order)) > 365
+    stretches = (
+        daily.groupBy("date_achat")
+        .agg(F.sum("nb_achats").alias("nb_achats"))
+        .withColumn("opens", after_silence)
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("stretch")
+        .agg(F.expr("struct(sum(nb_achats), min(date_achat) AS opening, max(date_achat) AS closing) AS days"))
     )
+    opening, closing = stretches.selectExpr("max(days).opening", "max(days).closing").first()
+    return daily.where(F.col("date_achat").between(opening, last_day or closing)), last_day or closing
 
 
-def score_days(daily: DataFrame) -> DataFrame:
-    """Each country's days with the ``ca_attendu`` and a ``score`` in standard deviations."""
-    daily = unshuffled_if_tiny(materialize(daily))
-    country = Window.partitionBy("pays")
-    surrounding = country.orderBy(F.unix_date("jour")).rangeBetween(-SURROUNDING_DAYS, SURROUNDING_DAYS)
-    level = F.expr("percentile_approx(try_divide(chiffre_affaires, factor), 0.5)").over(surrounding)
+def _median(value: str, first: int, last: int) -> Column:
+    """The median over a country's selling days, from ``first`` to ``last`` counted from the row's own."""
+    return F.expr(f"percentile_approx({value}, 0.5)").over(_by_day().rowsBetween(first, last))
+
 
+def _score_sales(selling: DataFrame) -> DataFrame:
+    country = Window.partitionBy("pays")
+    level = _median("try_divide(chiffre_affaires, factor)", -SURROUNDING_DAYS, SURROUNDING_DAYS)
     # Chance alone moves the root of a sum by half the root of a typical amount; noise is no less.
     chance = F.sqrt(F.sum(F.abs("chiffre_affaires")).over(country) / F.sum("nb_achats").over(country)) / 2
-    typical = F.expr("percentile_approx(if(ca_attendu > 0, abs(distance), NULL), 0.5)").over(country)
+    typical = F.expr("percentile_approx(abs(distance), 0.5)").over(country)
     return (
-        _with_silent_days(daily)
-        .join(weekday_factors(daily, ordinary_days(daily)), ["pays", "weekday"])
-        .withColumn("ca_attendu", F.round(F.greatest(level * F.col("factor"), F.lit(0.0)), 2))
+        selling.withColumn("ca_attendu", F.greatest(level * F.col("factor"), F.lit(0.0)))
         .withColumn("distance", F.expr("sign(chiffre_affaires) * sqrt(abs(chiffre_affaires)) - sqrt(ca_attendu)"))
         .withColumn("score", F.try_divide("distance", F.greatest(typical * _MAD_TO_SIGMA, chance)))
-        .select("jour", "pays", "nb_achats", "chiffre_affaires", "ca_attendu", F.round("score", 3).alias("score"))
     )
 
 
-def unusual_days(daily: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """The days of ``score_days`` beyond the threshold, each an ``anomaly`` of one of three kinds."""
+def _score_silences(selling: DataFrame, factors: DataFrame, last_day: date | None) -> DataFrame:
+    """No purchase where n are expected has a chance of exp(-n), that of about sqrt(2n) standard deviations.
+
+    A day's n is that of a week of its silence at most: a small country's outage adds up to an alarm, while
+    the pauses of one that sells once a month do not.
+    """
+    resumes = F.coalesce(F.lead("jour").over(_by_day()), F.date_add(F.lit(last_day).cast("date"), 1))
+
+    def per_day(value: str) -> Column:
+        return _median(f"try_divide({value}, factor)", -2 * SURROUNDING_DAYS, 0) / _median("pause", -2 * SURROUNDING_DAYS, 0)
+
+    return (
+        selling.withColumns({"pause": F.datediff("jour", F.lag("jour").over(_by_day())), "resumes": resumes})
+        .select(
+            "pays",
+            F.col("jour").alias("last_sale"),
+            F.expr("datediff(resumes, jour) - 1 AS silent_days"),
+            per_day("chiffre_affaires").alias("usual_revenue"),
+            per_day("nb_achats").alias("usual_purchases"),
+        )
+        .where("silent_days > 0")
+        .withColumn("jour", F.expr("explode(sequence(date_add(last_sale, 1), date_add(last_sale, silent_days)))"))
+        .withColumn("weekday", F.weekday("jour"))
+        .join(factors, ["pays", "weekday"])
+        .selectExpr(
+            "jour",
+            "pays",
+            "0L AS nb_achats",
+            "0D AS chiffre_affaires",
+            "greatest(usual_revenue * factor, 0) AS ca_attendu",
+            "-sqrt(2 * usual_purchases * if(silent_days < 7, silent_days * factor, 7)) AS score",
+        )
+    )
+
+
+def score_days(daily: DataFrame, last_day: date | None = None) -> DataFrame:
+    """Each country's days from its first sale to ``last_day``, with ``ca_attendu`` and a ``score`` in deviations."""
+    daily, last_day = _trading_days(materialize(daily), last_day)
+    factors = materialize(weekday_factors(daily, ordinary_days(daily)))
+    selling = daily.selectExpr(
+        "date_achat AS jour",
+        "pays",
+        "weekday(date_achat) AS weekday",
+        "nb_achats",
+        "coalesce(double(montant), 0) AS chiffre_affaires",
+    ).join(factors, ["pays", "weekday"])
+    columns = ["jour", "pays", "nb_achats", "chiffre_affaires", "round(ca_attendu, 2) AS ca_attendu", "round(score, 3) AS score"]
+    return _score_sales(selling).selectExpr(*columns).union(_score_silences(selling, factors, last_day).selectExpr(*columns))
+
+
+def unusual_days(daily: DataFrame, last_day: date | None = None, threshold: float = 4.0) -> DataFrame:
+    """The days of ``score_days`` beyond the threshold, each an ``anomaly`` of one of three kinds.
+
+    Pass the newest day that should have sales as ``last_day``, or a failed export of it cannot be seen.
+    """
     kind = "CASE WHEN score > 0 THEN 'spike' WHEN nb_achats = 0 THEN 'no_sales' ELSE 'drop' END AS anomaly"
-    return score_days(daily).where(F.abs("score") > threshold).selectExpr("*", kind).orderBy("jour", "pays")
+    return score_days(daily, last_day).where(F.abs("score") > threshold).selectExpr("*", kind).orderBy("jour", "pays")

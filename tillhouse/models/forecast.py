@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import euros
 from tillhouse.models.seasonality import ordinary_days, weekday_factors
-from tillhouse.runtime import materialize, unshuffled_if_tiny
+from tillhouse.runtime import materialize
 
 HALF_LIFE_DAYS = 21
 
 # Fifty-two weeks, so that a year earlier falls on the same weekdays.
 YEAR = timedelta(weeks=52)
 
-# One year is thin evidence, so the season moves a forecast by no more than this factor.
-LARGEST_SEASON = 1.25
+# A season seen on this many ordinary days counts for half; more days bring it closer to its full size.
+SEASON_PRIOR_DAYS = 3
 
 
 def _fading(origin: date) -> Column:
@@ -36,8 +36,13 @@ def _season(ordinary: DataFrame, start: date, days: int) -> float:
     weight = _fading(then)
     level = F.try_divide(F.sum(weight * F.col("shop_revenue")), F.sum(weight))
     in_horizon = F.datediff("date_achat", F.lit(then)).between(0, days - 1)
-    ratio = ordinary.agg(F.try_divide(F.avg(F.when(in_horizon, F.col("shop_revenue"))), level)).first()[0]
-    return min(max(ratio or 1.0, 1 / LARGEST_SEASON), LARGEST_SEASON)
+    ratio, days_in_horizon, days_in_level = ordinary.agg(
+        F.try_divide(F.avg(F.when(in_horizon, F.col("shop_revenue"))), level), F.count_if(in_horizon), F.sum(weight)
+    ).first()
+    if not ratio:
+        return 1.0
+    evidence = min(days_in_horizon, days_in_level)
+    return ratio ** (evidence / (evidence + SEASON_PRIOR_DAYS))
 
 
 def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -69,7 +74,7 @@ def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 def backtest(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
     """The ``forecast`` beside the revenue that those days then had."""
-    daily = unshuffled_if_tiny(materialize(daily))
+    daily = materialize(daily)
     actual = daily.withColumnRenamed("date_achat", "jour")
     return (
         forecast(daily, start, days)

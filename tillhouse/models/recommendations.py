@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +18,6 @@ from tillhouse.operators.frames import computed_once
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
-# Products are hashed into this many dimensions, which bounds the model whatever the catalogue.
-_DIMENSIONS = 2**12
-
 # Each cluster is padded with this many average customers, so that a small one follows the shop.
 PRIOR_CUSTOMERS = 20
 
@@ -63,16 +60,15 @@ def suggest(owned: DataFrame, members: DataFrame, suggestions: int) -> DataFrame
 
 
 def _tastes(owned: DataFrame, tastes: int, seed: int) -> DataFrame:
-    """Each customer's ``taste`` and ``nb_owned``. A basket holds at most one entry per dimension."""
+    """Each customer's ``taste`` and ``nb_owned``. Every product of the catalogue is a dimension of its own."""
     baskets = materialize(
-        owned.groupBy("id_client").agg(
-            F.expr("int(count(*)) AS nb_owned"),
-            F.expr(f"collect_set(pmod(hash(produit), {_DIMENSIONS})) AS basket"),
-        )
+        owned.groupBy("id_client").agg(F.expr("int(count(*)) AS nb_owned"), F.expr("collect_list(produit) AS basket"))
     )
-    if baskets.isEmpty():
+    products = owned.select("produit").distinct().count()
+    if not products:
         return baskets.selectExpr("id_client", "nb_owned", "0 AS taste")
-    points = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="basket", outputCol="features").transform(baskets)
+    vectorizer = CountVectorizer(vocabSize=products, binary=True, inputCol="basket", outputCol="features")
+    points = vectorizer.fit(baskets).transform(baskets)
     k_means = KMeans(k=tastes, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="taste")
     return k_means.fit(points).transform(points).select("id_client", "nb_owned", "taste")
 

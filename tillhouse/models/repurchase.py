@@ -6,6 +6,7 @@ had bought by the cut-off? No purchase from the cut-off on reaches a feature or
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,6 +29,8 @@ _FEATURES = (
     *(f"log1p(nb_last_{days})" for days in _RECENT_DAYS),
 )
 
+logger = logging.getLogger(__name__)
+
 
 def _histories(purchases: DataFrame, customers: DataFrame, origins: list[date], days: int) -> DataFrame:
     """Per customer and ``origin``: their purchases before it, and whether they ``bought`` within ``days``."""
@@ -49,13 +52,16 @@ def _histories(purchases: DataFrame, customers: DataFrame, origins: list[date],
     )
 
 
-def predict(purchases: DataFrame, customers: DataFrame, cutoff: date, days: int = 92) -> DataFrame:
-    """For each customer who bought before ``cutoff``, the ``probability`` of buying within ``days``.
+def predict(purchases: DataFrame, customers: DataFrame, cutoff: date, last_day: date) -> DataFrame:
+    """For each customer who bought before ``cutoff``, the ``probability`` of buying from then to ``last_day``.
 
     ``bought`` tells what the given purchases show for those days, to measure the model against. With
     too short a history to learn from, the probability simply fades with the time since the last
-    purchase.
+    purchase, and a warning says so.
     """
+    days = (last_day - cutoff).days + 1
+    if days < 1:
+        raise ValueError(f"the last day, {last_day}, is before the cut-off, {cutoff}")
     earlier = cutoff - timedelta(days)
     histories = materialize(_histories(purchases, customers, [earlier, cutoff], days)).withColumns(
         {"features": array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")), "label": F.expr("double(bought)")}
@@ -63,6 +69,7 @@ def predict(purchases: DataFrame, customers: DataFrame, cutoff: date, days: int
     training, current = (histories.where(F.col("origin") == origin) for origin in (earlier, cutoff))
 
     if not training.agg(F.expr("min(label) < max(label)")).first()[0]:
+        logger.warning("the history before %s lacks returning or lapsed buyers; predicting from recency alone", cutoff)
         return current.selectExpr("id_client", "bought", f"{days} / ({days} + recency) AS probability")
     model = LogisticRegression(maxIter=30, regParam=0.001, tol=1e-4).fit(training)
     of_buying = vector_to_array("probability")[1]

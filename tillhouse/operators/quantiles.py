@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values are ranked in bands of this many units: 1,000 euros hold 100,000 distinct amounts.
-BAND_WIDTH = 1000
+# Bands widen with the size of their values, by about 3% each, so any usual spread of values fills dozens.
+BANDS_PER_E_FOLD = 32
 
 
 def cumulate(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -28,7 +28,7 @@ def cumulate(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     slot = [*keys, "_band"]
     banded = histogram.selectExpr(
         "*",
-        f"coalesce(floor(double({value}) / {BAND_WIDTH}), 0) AS _band",
+        f"coalesce(floor(asinh(double({value})) * {BANDS_PER_E_FOLD}), 0) AS _band",
         f"if({value} IS NULL, 0, count) AS _weight",
     ).withColumn("_slot", F.struct(*slot))
 

@@ -11,15 +11,18 @@ from tillhouse.operators import customers, totals
 from tillhouse.queries.common import clean_tables
 from tillhouse.queries.customers import AS_OF
 
+# By default, the newest day for which all sales should have been delivered.
+LAST_DAY = date(2025, 12, 31)
+
 
 def revenue_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 12, 4)) -> DataFrame:
     """Four weeks of each country's daily revenue, forecast from ``start``, beside what then happened."""
     return forecast.backtest(totals.country_sales(*clean_tables(spark, data_dir)), start)
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_anomalies(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """The days on which a country's revenue is far from normal, to look into before publishing."""
-    return anomalies.unusual_days(totals.country_sales(*clean_tables(spark, data_dir)))
+    return anomalies.unusual_days(totals.country_sales(*clean_tables(spark, data_dir)), last_day)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -27,9 +30,11 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return segments.segment(customers.activity(*clean_tables(spark, data_dir), as_of))
 
 
-def repeat_purchase_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)) -> DataFrame:
-    """Each buyer's probability of buying again in the quarter from ``cutoff``, and whether they did."""
-    return repurchase.predict(*clean_tables(spark, data_dir), cutoff)
+def repeat_purchase_prediction(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1), last_day: date = LAST_DAY
+) -> DataFrame:
+    """Each buyer's probability of buying again from ``cutoff`` through ``last_day``, and whether they did."""
+    return repurchase.predict(*clean_tables(spark, data_dir), cutoff, last_day)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, before: date = date(2025, 10, 1)) -> DataFrame:
