@@ -95,6 +95,13 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_same_rows(result, expected.fetchall())
 
 
+def rows_scanned(filtered_table: DataFrame) -> int:
+    """How many rows the scan under a filter could not skip."""
+    filtered_table.collect()
+    scan = filtered_table._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ends up with."""
     result.collect()

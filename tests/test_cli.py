@@ -27,23 +27,24 @@ def test_generated_files_go_through_all_layers_and_come_out_again(spark, tmp_pat
     assert "false" not in run("validate @in @lake")
     assert "distribution_global" in run("run @in @lake @store --stamp 2026-02-01T06:00:00")
     assert "2026-02-01 06:00:00" in run("metadata @store")
-    assert len(run("lag @lake").splitlines()) == 7
-    assert run("load @in @lake") == run("compact @lake") == ""
+    assert "ca_by_day_country" in run("lag @lake")
+    assert "decimal(18,2)" in run("columns @lake")
+    assert run("load @in @lake") == run("refresh @in @lake @store") == run("retry @lake @store") == ""
 
     run("get @store clients_by_year_country --output @answer")
     assert rows_of(spark.read.parquet(str(tmp_path / "answer")).selectExpr("sum(nb_clients)")) == [(40,)]
 
-    exported = run("export @lake")
-    run(f"bronze {exported} @second")
+    run("export @lake @exported")
+    assert "bigint" in run("typed-tables @exported @typed")
+    run("bronze @exported @second")
     run("silver @second")
     first, second = (Lake(spark, str(tmp_path / name)).read(silver.TABLES[PURCHASES]) for name in ("lake", "second"))
     assert_same_rows(first.select(*PURCHASES.columns), second.select(*PURCHASES.columns))
 
-    run("gold @second --by-period")
+    run("gold @second")
     assert "semaine" in run("kpi @second ca_growth_by_week")
     run("publish @second @tables --store-format parquet")
     assert "total_ventes" in run("get @tables distribution_global --store-format parquet")
-    assert run("unused @second") == ""
 
 
 def test_streams_share_a_lake(spark, tmp_path, run):

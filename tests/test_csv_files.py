@@ -6,7 +6,6 @@ import csv
 import io
 import re
 from datetime import date
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +14,7 @@ from hypothesis import strategies as st
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of, write_file
 from tillhouse.functions.csv_text import split_fields
 from tillhouse.operators import cleaning, csv_records
-from tillhouse.plans import bronze, validation
+from tillhouse.plans import bronze, typed_tables, validation
 from tillhouse.queries import common
 from tillhouse.runtime import session_settings
 from tillhouse.sources import csv_files, inputs
@@ -112,7 +111,7 @@ def test_loading_again_replaces_bronze(lake, tmp_path):
     columns = ["record_no", "id_achat", "id_client", "montant", "corrupt_record"]
     stored = lake.read(bronze.TABLES[PURCHASES]).select(columns)
     assert_same_rows(stored, [(1, "1", "N/A", None, None), (2, None, None, None, '2,"open')])
-    assert rows_of(lake.read(bronze.MALFORMED[PURCHASES])) == [(None, "achats.csv", 2, '2,"open')]
+    assert rows_of(lake.read(bronze.MALFORMED[PURCHASES])) == [(None, "achats.csv", 2, '2,"open', "achats.csv")]
 
 
 def test_faulty_records_are_quarantined_and_their_files_held_back(spark, lake, tmp_path):
@@ -132,21 +131,26 @@ def test_a_folder_without_declared_files_has_no_verdicts(spark, lake, tmp_path):
     assert validation.validate_uploads(lake, csv_files.find_uploads(spark, tmp_path / "in")).isEmpty()
 
 
-def test_a_file_without_a_spec_is_read_with_inferred_types(spark, tmp_path):
-    write_file(tmp_path / "in/retours.csv", 'id,frais,le motif\n1,2,"a,b"\n 2 ,N/A,None\n3,1,x,surplus\n')
-    (upload,) = csv_files.find_uploads(spark, tmp_path / "in")
-    table = csv_files.read_inferred(spark, upload)
-    assert table.dtypes == [("id", "bigint"), ("frais", "double"), ("le motif", "string")]
-    assert_same_rows(table, [(1, 2.0, "a,b"), (2, None, None)])
+def test_a_file_without_a_spec_is_stored_with_inferred_types(spark, lake, tmp_path):
+    write_file(tmp_path / "earlier/stock.csv", "produit\nLamp\n")
+    write_file(tmp_path / "in/retours.csv", 'id,frais,le motif,ID,\n1,2,"a,b",7\n 2 ,N/A,None,8\n3,1,x,,,surplus\n')
+    typed_tables.store(tmp_path / "earlier", lake)
+    columns = typed_tables.store(tmp_path / "in/retours.csv", lake).orderBy("column_no").collect()
 
+    assert [column.column_name for column in columns] == ["id", "frais", "le motif", "ID", ""]
+    (folder,) = (tmp_path / "the lake/typed").iterdir()
+    table = spark.read.parquet(str(folder)).select([column.stored_name for column in columns])
+    assert [sql_type for _, sql_type in table.dtypes] == ["bigint", "double", "string", "bigint", "double"]
+    assert_same_rows(table, [(1, 2.0, "a,b", 7, None), (2, None, None, 8, None)])
 
-def test_exported_files_read_back_as_the_same_rows(spark, lake, odd_data):
-    customers = common.clean_customers(spark, odd_data).select(*CUSTOMERS.columns)
+
+def test_exported_files_read_back_as_the_same_rows(spark, tmp_path, odd_data):
+    customers, folder = common.clean_customers(spark, odd_data).select(*CUSTOMERS.columns), tmp_path / "export"
     for _ in range(2):
-        folder = csv_files.export(lake, {CUSTOMERS: customers.coalesce(1)})
-    assert lake.snapshot().locations(csv_files.EXPORT.name) == [folder]
+        csv_files.write({CUSTOMERS: customers.coalesce(1)}, folder)
 
-    (part,) = Path(folder.removeprefix("file:"), "clients.csv").glob("part-*")
+    (part,) = folder.rglob("part-*")
+    assert part.parent == folder / "clients.csv"
     text = part.read_bytes().decode()
     header, *records = csv.reader(io.StringIO(text, newline=""), strict=True)
     assert header == list(CUSTOMERS.columns)

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.support import assert_same_rows, frame
-from tillhouse.operators.dashboard import revenue_table
+from tillhouse.operators.dashboard import fetched_tables, revenue_table
+from tillhouse.sources import inputs
 
 
 @pytest.fixture
@@ -21,6 +22,15 @@ def test_one_period_choice_ranks_ties_by_country(daily_sales):
     assert_same_rows(revenue_table(daily_sales, ["Mois"]), [("Mois", "2024-12", *row) for row in ranked])
 
 
+def test_a_repeated_key_spoils_no_document_in_a_session_with_default_settings(spark):
+    body = r"""[{"annee": "2024", "x": 1, "x": 2, "chiffre_affaires": 1.5}, {"annee": "2025"}, "{\"annee\":\"1\"}"]"""
+    response = (1, datetime(2025, 1, 1), "ca_by_year_country", 200, 1, 1, body)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    fetched = fetched_tables(frame(spark, [response] * 2, inputs.API_RESPONSES.schema))
+    expected = [(1, "2024", 1.5), (2, "2025", None), (3, None, None)]
+    assert_same_rows(fetched.select("doc_no", "periode", "chiffre_affaires"), expected)
+
+
 def test_an_unknown_period_choice_is_an_error(daily_sales):
     with pytest.raises(ValueError, match="Semaine"):
         revenue_table(daily_sales, ["Semaine"])

@@ -68,7 +68,7 @@ def test_cleaning_steps_apply_in_order(finished):
     names = finished.lake.read(silver.TABLES[CUSTOMERS]).orderBy("id_client").select("nom")
     assert [name for (name,) in rows_of(names)] == ["Ana", "Ben", "Cam", "Eli", "Fay", "Hal", "Ida", "Jo"]
     accounts = [("clients", 13, 1, 1, 1, 1, 1, 8, 1), ("achats", 11, 1, 1, 0, 0, 0, 9, 1)]
-    assert_same_rows(silver.account(finished.lake.snapshot()), accounts)
+    assert_same_rows(silver.account(finished.lake), accounts)
 
 
 def test_the_quarantine_keeps_raw_values(finished):
@@ -102,7 +102,7 @@ def test_the_quarantine_keeps_raw_values(finished):
 def test_kpis_have_the_hand_worked_values_in_order(finished, name, expected):
     kpi = gold.KPIS[name]
     assert rows_of(kpi.compute(finished.lake.read(kpi.source.table))) == expected
-    assert_same_rows(gold.read(finished.lake.snapshot(), kpi), expected)
+    assert_same_rows(gold.read(finished.lake, kpi), expected)
 
 
 def test_growth_within_a_country(finished):
@@ -119,8 +119,8 @@ def test_documents_carry_labels_and_the_stamp(finished):
 
 
 def test_the_audit_finds_nothing_after_a_run_and_each_fault_of_a_damaged_store(finished, store):
-    snapshot = finished.lake.snapshot()
-    assert rows_of(audit.served_drift(snapshot, finished.store)) == []
+    lake = finished.lake
+    assert rows_of(audit.served_drift(lake, finished.store)) == []
 
     yearly = KPI_COLLECTIONS["ca_by_year_country"]
     damaged = [
@@ -130,8 +130,8 @@ def test_the_audit_finds_nothing_after_a_run_and_each_fault_of_a_damaged_store(f
         ("d", "2024", "Spain", 99.0, STAMP),
         ("e", "2019", "Spain", 1.0, STAMP),
     ]
-    store.replace(yearly, frame(snapshot.spark, damaged, Table(yearly.name, yearly.columns).schema))
-    found = audit.served_drift(snapshot, store).where(f"kpi = '{yearly.name}'").select("periode", "pays", "problem")
+    store.replace(yearly, frame(lake.spark, damaged, Table(yearly.name, yearly.columns).schema))
+    found = audit.served_drift(lake, store).where(f"kpi = '{yearly.name}'").select("periode", "pays", "problem")
     expected = [
         ("2023", "France", "repeated"),
         ("2024", "France", "different"),
@@ -147,7 +147,7 @@ def test_collections_can_be_queried_by_name(spark, finished):
 
 
 def test_a_finished_run_has_nothing_left_and_a_new_one_redoes_the_chosen_layer(finished):
-    assert finished.execute() == []
+    assert finished.execute(["bronze", "silver", "gold"]) == []
     assert replace(finished, stamp=datetime(2026, 4, 2)).execute(["silver"]) == ["silver/clients", "silver/achats"]
 
 
@@ -164,12 +164,13 @@ def test_a_run_that_crashes_during_gold_resumes_with_the_same_result(spark, fini
         if kpi.name == "ca_by_month_country":
             raise InterruptedError
 
+    run = new_run(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(gold, "replace_table", crash_after_writing)
-        new_run(spark, tmp_path).execute()
+        run.execute()
 
-    resumed = new_run(spark, tmp_path)
-    assert not resumed.lake.snapshot().has(gold.KPIS["ca_by_month_country"].table)
+    resumed = replace(run, lake=Lake(spark, run.lake.folder.location))
+    assert not resumed.lake.has(gold.KPIS["ca_by_month_country"].table)
     assert resumed.execute() == ["gold/ca_by_month_country", *(f"serving/{name}" for name in gold.SERVED)]
     assert_same_rows(serving.all_kpis(resumed.store), serving.all_kpis(finished.store))
 
@@ -201,10 +202,10 @@ def test_strict_silver_passes_bad_dates_but_stops_on_a_bad_amount(spark, tmp_pat
     write_file(tmp_path / "in/achats.csv", ACHATS_CSV + "9,1,2024-01-01,12 €,Mouse\n")
     run.execute(["bronze"])
     with pytest.raises(StrictLoadError, match="achats.montant is unreadable"):
-        replace(run, strict=True).execute()
-    snapshot = run.lake.snapshot()
-    assert snapshot.has(silver.TABLES[CUSTOMERS])
-    assert not snapshot.has(silver.TABLES[PURCHASES])
+        replace(run, strict=True).execute(["silver"])
+    lake = run.lake
+    assert lake.has(silver.TABLES[CUSTOMERS])
+    assert not lake.has(silver.TABLES[PURCHASES])
 
 
 def test_a_strict_run_loads_nothing_while_a_file_is_absent_or_malformed(spark, tmp_path):
@@ -216,7 +217,7 @@ def test_a_strict_run_loads_nothing_while_a_file_is_absent_or_malformed(spark, t
     write_file(tmp_path / "other/achats.csv", ACHATS_CSV + "9,1,,,,surplus\n")
     with pytest.raises(StrictLoadError, match="other/achats.csv$"):
         run.execute()
-    assert not run.lake.snapshot().has(bronze.TABLES[CUSTOMERS])
+    assert not run.lake.has(bronze.TABLES[CUSTOMERS])
 
     write_file(tmp_path / "other/achats.csv", ACHATS_CSV)
     assert run.execute(["bronze"]) == ["bronze/clients", "bronze/achats"]

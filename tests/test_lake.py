@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
+import duckdb
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of
-from tillhouse.plans import maintenance
-from tillhouse.sources.lake import ConcurrentChangeError, Lake, Table
+from tests.support import assert_same_rows, frame, rows_of, write_file
+from tillhouse.sources import lake as lake_module
+from tillhouse.sources.folder import Folder
+from tillhouse.sources.lake import Lake, Table
 
 PRICES = Table("test/prices", {"id": "BIGINT", "price": "INT"}, split_by="id DIV 10")
 OTHER = Table("test/other", PRICES.columns)
@@ -17,18 +20,47 @@ def prices(spark):
     return lambda *rows: frame(spark, rows, PRICES.schema)
 
 
+def root_of(lake: Lake) -> Path:
+    return Path(lake.folder.location.removeprefix("file:"))
+
+
+def rows_under(folder: Path) -> list[tuple]:
+    """Every row of every Parquet file at any depth, as a tool that knows nothing of the lake reads them."""
+    return duckdb.read_parquet([str(file) for file in folder.rglob("*.parquet")]).fetchall()
+
+
 def test_a_table_never_written_is_empty_but_not_built(lake):
     assert lake.read(PRICES).dtypes == [("id", "bigint"), ("price", "int")]
     assert lake.read(PRICES).isEmpty()
     with pytest.raises(LookupError, match="test/prices"):
-        lake.snapshot().require(PRICES)
+        lake.require(PRICES)
+
 
+@pytest.mark.parametrize("table", [PRICES, OTHER], ids=["split", "whole"])
+@pytest.mark.parametrize("latest", [[(2, 6), (12, 6)], []])
+def test_a_replaced_table_keeps_its_path_and_leaves_no_copy(spark, lake, prices, table, latest):
+    lake.replace(table, prices((1, 5), (21, 5)))
+    lake.replace(table, prices(*latest))
 
-def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, lake, prices):
-    before = lake.replace(PRICES, prices((1, 5)))
-    lake.replace(PRICES, prices((2, 6)))
-    assert rows_of(before) == [(1, 5)]
-    assert rows_of(Lake(spark, lake.folder.location).read(PRICES)) == [(2, 6)]
+    plain = spark.read.parquet(str(root_of(lake) / table.name))
+    assert plain.columns == ["id", "price"]
+    assert_same_rows(plain, latest)
+    assert_same_rows(rows_under(root_of(lake)), latest)
+
+
+def test_what_an_earlier_application_wrote_is_set_aside_and_not_deleted(lake, prices, monkeypatch):
+    lake.replace(OTHER, prices((1, 5)))
+    monkeypatch.setattr(lake_module, "_own_files", set())
+    lake.replace(OTHER, prices((2, 6)))
+    assert rows_under(root_of(lake) / OTHER.name) == [(2, 6)]
+    assert rows_under(root_of(lake) / "_retired") == [(1, 5)]
+
+
+def test_a_folder_with_other_files_is_not_replaced(lake, prices):
+    write_file(root_of(lake) / OTHER.name / "notes.txt", "mine")
+    with pytest.raises(FileExistsError, match="test/other"):
+        lake.replace(OTHER, prices((1, 5)))
+    assert [file.name for file in root_of(lake).rglob("*") if file.is_file()] == ["notes.txt"]
 
 
 def test_a_failed_transaction_changes_no_table(lake, prices):
@@ -36,17 +68,42 @@ def test_a_failed_transaction_changes_no_table(lake, prices):
     with pytest.raises(InterruptedError), lake.transaction() as transaction:
         transaction.append(PRICES, prices((2, 6)))
         transaction.replace(OTHER, prices((3, 7)))
-        transaction.marks["progress"] = 1
+        transaction.set_mark("progress", 1)
         raise InterruptedError
 
-    snapshot = lake.snapshot()
-    assert rows_of(snapshot.read(PRICES)) == [(1, 5)]
-    assert not snapshot.has(OTHER)
-    assert snapshot.marks == {}
+    assert rows_under(root_of(lake)) == [(1, 5)]
+    assert not lake.has(OTHER)
+    assert lake.mark("progress") is None
+
+
+@pytest.mark.parametrize("renames_done", range(9))
+def test_a_commit_that_stops_at_any_rename_counts_wholly_or_not_at_all(spark, lake, prices, monkeypatch, renames_done):
+    def commit(price: int) -> None:
+        with lake.transaction() as transaction:
+            transaction.overwrite_keys(PRICES, prices((1, 0)).select("id"), prices((1, price)))
+            transaction.replace(OTHER, prices((2, price)))
+            transaction.set_mark("price", price)
+
+    commit(5)
+    rename, allowed = Folder.rename, iter(range(renames_done))
+
+    def rename_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", rename_until_stopped)
+        commit(6)
+
+    # The first rename gathers the split table's file, and the second puts the note of the others in place.
+    reopened, price = Lake(spark, lake.folder.location), 6 if renames_done >= 2 else 5
+    assert reopened.mark("price") == price
+    assert_same_rows(rows_under(root_of(lake) / "test"), [(1, price), (2, price)])
 
 
 def test_only_files_that_hold_a_key_are_rewritten(lake, prices):
-    before = set(lake.replace(PRICES, prices((1, 5), (2, 5), (11, 5), (21, 5))).inputFiles())
+    before = set(lake.replace(PRICES, prices((1, 5), (2, 5), (11, 5), (21, 5)).coalesce(1)).inputFiles())
     changes = prices((1, 9), (31, 9))
     with lake.transaction() as transaction:
         transaction.overwrite_keys(PRICES, changes.select("id"), changes)
@@ -55,24 +112,21 @@ def test_only_files_that_hold_a_key_are_rewritten(lake, prices):
     assert len(before - set(lake.read(PRICES).inputFiles())) == 1
 
 
-def test_writers_may_overlap_only_on_different_tables(spark, lake, prices):
-    elsewhere = Lake(spark, lake.folder.location)
+def test_a_transaction_can_rewrite_its_own_rows_and_knows_the_version_they_will_have(lake, prices):
     with lake.transaction() as transaction:
-        transaction.replace(PRICES, prices((1, 5)))
-        elsewhere.replace(OTHER, prices((2, 6)))
-    assert rows_of(lake.read(OTHER)) == [(2, 6)]
-
-    with pytest.raises(ConcurrentChangeError), lake.transaction() as transaction:
-        transaction.append(PRICES, prices((3, 7)))
-        elsewhere.replace(PRICES, prices((4, 8)))
-    assert rows_of(lake.read(PRICES)) == [(4, 8)]
+        transaction.replace(PRICES, prices((1, 5), (11, 5)))
+        first_version = transaction.version(PRICES)
+        transaction.overwrite_keys(PRICES, prices((1, 9)).select("id"), prices((1, 9)))
+        version = transaction.version(PRICES)
+    assert_same_rows(rows_under(root_of(lake)), [(1, 9), (11, 5)])
+    assert lake.version(PRICES) == version != first_version
 
 
-def test_the_latest_of_many_commits_is_found(spark, lake):
-    for number in range(37):
-        with lake.transaction() as transaction:
-            transaction.marks["number"] = number
-        assert Lake(spark, lake.folder.location).snapshot().marks == {"number": number}
+def test_writers_may_overlap_on_different_tables(spark, lake, prices):
+    with lake.transaction() as transaction:
+        transaction.replace(PRICES, prices((1, 5)))
+        Lake(spark, lake.folder.location).replace(OTHER, prices((2, 6)))
+    assert (rows_of(lake.read(PRICES)), rows_of(lake.read(OTHER))) == ([(1, 5)], [(2, 6)])
 
 
 def test_a_copied_lake_reads_its_own_files(spark, tmp_path, prices):
@@ -85,25 +139,3 @@ def test_a_copied_lake_reads_its_own_files(spark, tmp_path, prices):
     copied = Lake(spark, str(tmp_path / "second")).read(PRICES)
     assert_same_rows(copied, [(1, 9), (11, 5)])
     assert all("/second/" in file for file in copied.inputFiles())
-
-
-def test_replaced_versions_are_listed_as_unused(lake, prices):
-    lake.replace(OTHER, prices((1, 5)))
-    replaced = lake.snapshot().locations(OTHER.name)
-    assert lake.unused_folders() == []
-    lake.replace(OTHER, prices((2, 6)))
-    assert lake.unused_folders() == replaced
-
-
-def test_compaction_merges_small_appends_and_leaves_large_ones(spark, lake, prices):
-    large = lake.replace(OTHER, spark.range(100, 50_000).selectExpr("id", "hash(id) AS price"))
-    with lake.transaction() as transaction:
-        for number in range(4):
-            transaction.append(OTHER, prices((number, 5)))
-    before = lake.read(OTHER)
-
-    assert maintenance.compact(lake, small_bytes=50_000, at_least=3) == [OTHER.name]
-
-    assert_same_rows(lake.read(OTHER), before)
-    assert len(set(lake.read(OTHER).inputFiles()) - set(large.inputFiles())) == 1
-    assert maintenance.compact(lake, small_bytes=50_000, at_least=3) == []

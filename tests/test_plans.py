@@ -7,7 +7,9 @@ import re
 import pytest
 
 from tests.support import NO_BROADCAST, executed_plan
+from tillhouse.plans import gold
 from tillhouse.queries.catalogue import QUERIES
+from tillhouse.queries.common import clean_tables
 from tillhouse.runtime import session_settings
 
 
@@ -57,6 +59,20 @@ def test_response_bodies_are_not_read_where_they_play_no_role(plan_of):
     assert not any("body" in columns for columns in scanned_columns(plan_of("refresh_lag")))
 
 
+def test_only_repeated_responses_are_shuffled_with_their_bodies(spark, large_data):
+    plan = executed_plan(QUERIES["dashboard_tables"](spark, large_data).where("doc_no = 1"))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_gold_scans_the_purchases_once(spark, small_data, settings):
+    with session_settings(spark, settings):
+        sources = {kpi.source for kpi in gold.KPIS.values()}
+        plans = [executed_plan(source.compute(*clean_tables(spark, small_data))) for source in sources]
+    assert "".join(plans).count("FileScan parquet [id_achat") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["ca_by_country_at_purchase", "ca_cleaning_impact", "dashboard_tables", "revenue_forecast"]
 )

@@ -6,12 +6,14 @@ import json
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.support import assert_same_rows, frame, rows_of
 from tillhouse.document_specs import KPI_COLLECTIONS
-from tillhouse.plans import gold, publish, serving
+from tillhouse.plans import gold, publish, refreshes, serving
 from tillhouse.sources import inputs
 from tillhouse.sources.documents import DumpReader, open_store
+from tillhouse.sources.lake import Table
 
 STAMP = datetime(2026, 2, 1, 6)
 STAMP_TEXT = "2026-02-01T06:00:00.000000"
@@ -30,7 +32,7 @@ def bodies(store, name) -> dict[str, dict]:
     return by_id
 
 
-def test_publishing_replaces_one_collection_and_keeps_null_fields(spark, lake, store):
+def test_publishing_replaces_one_collection_and_keeps_null_fields(spark, lake, store, tmp_path):
     restore(spark, store, [("a", GROWTH.name, {"annee": "1999"}), ("b", "obsolete", {"kept": 1})])
     lake.replace(GROWTH.table, frame(spark, [(date(2024, 1, 1), 1.5, None)], GROWTH.table.schema))
     for _ in range(2):
@@ -38,6 +40,7 @@ def test_publishing_replaces_one_collection_and_keeps_null_fields(spark, lake, s
 
     expected = {"annee": "2024", "chiffre_affaires": 1.5, "taux_croissance": None, "last_updated": STAMP_TEXT}
     assert list(bodies(store, GROWTH.name).values()) == [expected]
+    assert spark.read.json(str(tmp_path / "the store" / GROWTH.name), recursiveFileLookup=True).count() == 1
     assert bodies(store, "obsolete") == {"b": {"kept": 1}}
 
     lake.replace(GROWTH.table, GROWTH.table.empty(spark))
@@ -54,8 +57,39 @@ def test_a_table_that_was_never_built_does_not_empty_its_collection(lake, store)
 def test_every_store_format_reads_back_what_was_published(spark, lake, tmp_path, store_format):
     store = open_store(spark, str(tmp_path / "store"), store_format)
     lake.replace(GROWTH.table, frame(spark, [(date(2024, 1, 1), 123456789.01, 1 / 3)], GROWTH.table.schema))
-    publish.publish(lake, store, datetime(2026, 2, 1, 7, tzinfo=timezone(timedelta(hours=1))), [GROWTH.name])
+    refreshes.refresh(lake, store, datetime(2026, 2, 1, 7, tzinfo=timezone(timedelta(hours=1))), [GROWTH.name])
     assert rows_of(serving.answer(store, GROWTH.name).drop("_id")) == [("2024", 123456789.01, 1 / 3, STAMP)]
+    assert rows_of(serving.answer(store, f"metadata/{GROWTH.name}").select("nb_documents", "last_updated")) == [(1, STAMP)]
+
+
+def test_the_mongodb_store_passes_the_connectors_options(spark, monkeypatch):
+    collection, calls = KPI_COLLECTIONS[GROWTH.name], []
+    schema = Table(collection.name, collection.columns).schema
+    stored = frame(spark, [(name, "2024", 1.0, None, STAMP) for name in "ab"], schema)
+    monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: calls.append(options) or stored)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append({**options, "rows": writer._df.count()}))
+    # The address is made up for the test; nothing connects to it.
+    uri = "mongodb://db.example.test/shop"
+    store, first = open_store(spark, uri, "mongodb"), stored.where("_id = 'a'")
+
+    store.replace(collection, stored)
+    store.update(collection, remove=first.select("_id"), add=first)
+    store.update(collection, remove=stored.select("_id"), add=first)
+
+    target = {"format": "mongodb", "connection.uri": uri, "collection": GROWTH.name}
+    assert calls == [
+        {**target, "mode": "overwrite", "rows": 2},
+        {**target, "mode": "append", "operationType": "replace", "rows": 1},
+        {**target, "schema": schema},
+        {**target, "mode": "overwrite", "rows": 1},
+    ]
+
+
+def test_a_body_with_its_own_id_and_a_repeated_key_keeps_its_fields(spark, store):
+    body = '{"_id": "stale", "x": 1, "annee": "2024", "x": {"y": 1, "y": 2}, "chiffre_affaires": 1.5} '
+    store.restore(frame(spark, [("a", GROWTH.name, body)], inputs.SERVED_DOCUMENTS.schema))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert rows_of(serving.answer(store, GROWTH.name)) == [("a", "2024", 1.5, None, None)]
 
 
 def test_a_restored_store_reads_like_its_dump(spark, store, odd_data):
@@ -76,10 +110,8 @@ def test_merging_keeps_ids_and_can_be_repeated(spark, store):
     assert len(merged) == 2
     assert merged["a"] == {**france, "chiffre_affaires": 2.0, "last_updated": STAMP_TEXT}
 
-    reader = store.read(KPI_COLLECTIONS[DAILY.name])
     publish.merge_kpi(store, DAILY.name, fresh, STAMP)
     assert bodies(store, DAILY.name) == merged
-    assert reader.count() == 2
 
 
 def test_metadata_keeps_titles_and_other_tables(spark, store):

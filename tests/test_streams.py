@@ -83,6 +83,17 @@ def test_a_running_stream_picks_up_a_file_that_arrives_later(lake, tmp_path):
     assert rows_of(stored) == [(1, "1", None), (2, "2", "a")]
 
 
+def test_a_late_part_is_loaded_once_and_a_changed_file_stops_the_stream(lake, tmp_path):
+    for part in range(2):
+        write_file(tmp_path / f"in/1/achats.csv/part-{part}.csv", f"id_achat\n{part}\n")
+        layers.ingest_uploads(lake, tmp_path / "in").awaitTermination()
+    assert_same_rows(lake.read(bronze.TABLES[PURCHASES]).select("id_achat"), [("0",), ("1",)])
+
+    write_file(tmp_path / "in/1/achats.csv/part-0.csv", "id_achat\n7\n")
+    with pytest.raises(layers.ChangedUploadError, match="1/achats.csv/part-0.csv"):
+        layers.ingest_uploads(lake, tmp_path / "in")
+
+
 def test_a_purchase_waits_until_the_customer_stream_has_passed_its_deadline(spark, lake, tmp_path):
     def arrive(purchases, customers):
         streams = []
@@ -106,3 +117,6 @@ def test_a_purchase_waits_until_the_customer_stream_has_passed_its_deadline(spar
         matching.settle_remaining(lake)
     matched = lake.read(matching.MATCHED).select("id_client", "pays", "status")
     assert_same_rows(matched, [*settled, (4, "France", "ready")])
+
+    arrive([], [(99, *customer(1, 10)[1:])])
+    assert_same_rows(lake.read(matching.CANDIDATES).select("seq"), [(1,), (2,), (3,), (4,)])

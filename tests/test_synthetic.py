@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import date, datetime
 
 from tests.support import assert_same_rows, rows_of
-from tillhouse.queries import common, stand_ins
 from tillhouse.sources import synthetic
 
 TODAY = date(2026, 2, 1)
@@ -33,9 +32,3 @@ def test_rows_depend_on_the_seed_and_not_on_partitioning(spark):
     ids = synthetic.customer_ids(spark, 50)
     assert_same_rows(synthetic.purchases(ids.coalesce(1), TODAY), synthetic.purchases(ids.repartition(7), TODAY))
     assert not set(rows_of(synthetic.purchases(ids, TODAY))) & set(rows_of(synthetic.purchases(ids, TODAY, seed=1)))
-
-
-def test_stand_ins_cover_exactly_the_clean_customers(spark, odd_data):
-    ids = common.clean_customers(spark, odd_data).select("id_client")
-    assert_same_rows([row[:1] for row in rows_of(stand_ins.synthetic_clients(spark, odd_data))], ids)
-    assert_same_rows({row[1:2] for row in rows_of(stand_ins.synthetic_achats(spark, odd_data))}, ids)

@@ -7,10 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_matches_definition, assert_same_rows, delivered, rows_of, write_file
+from tests.support import assert_matches_definition, assert_same_rows, delivered, rows_of, rows_scanned, write_file
 from tillhouse.operators import cleaning
+from tillhouse.operators.joins import may_hold
 from tillhouse.plans import bronze, gold, incremental, silver
 from tillhouse.plans.current_state import CURRENT_PURCHASES
+from tillhouse.runtime import session_settings
 from tillhouse.specs import CUSTOMERS, PURCHASES
 
 TODAY = date(2026, 2, 1)
@@ -24,7 +26,7 @@ def deliver(lake, spec, rows, first_seq=1):
 
 def build_daily_revenue(lake):
     silver.build(lake)
-    gold.build(lake, [DAILY.name], by_period=True)
+    gold.build(lake, [DAILY.name])
 
 
 def customer(number: int, email: str, country: str = "France") -> tuple:
@@ -35,7 +37,7 @@ def test_an_early_row_arriving_late_hands_an_email_on(spark, lake):
     def merge(rows, first_seq):
         with lake.transaction() as transaction:
             usable = cleaning.usable(delivered(spark, CUSTOMERS, rows, first_seq), CUSTOMERS)
-            return silver.merge_customers(transaction, usable).select("id_client", "email", "sign")
+            return rows_of(silver.merge_customers(transaction, usable).select("id_client", "email", "sign"))
 
     assert_same_rows(merge([customer(1, "a"), customer(2, "a")], 10), [(1, "a", 1)])
     assert_same_rows(merge([customer(2, "new")], 20), [])
@@ -68,7 +70,7 @@ def test_a_late_customer_restates_only_the_periods_of_their_purchases(lake):
     after = lake.read(DAILY.table)
     assert_same_rows(after, [(date(2023, 5, 1), "France", 10.0), (date(2024, 5, 1), "France", 25.0)])
     (untouched,) = files_before & set(after.inputFiles())
-    assert "part=2023" in untouched
+    assert "part-2023" in untouched
 
 
 def test_new_drops_are_loaded_exactly_once_even_after_a_stop(lake, tmp_path, monkeypatch):
@@ -87,19 +89,46 @@ def test_new_drops_are_loaded_exactly_once_even_after_a_stop(lake, tmp_path, mon
         incremental.load_new_drops(lake, sources, TODAY)
     assert len(incremental.load_new_drops(lake, sources, TODAY)) == 2
 
-    loaded = lake.snapshot().paths
+    loaded = sorted((tmp_path / "the lake").rglob("*"))
     assert incremental.load_new_drops(lake, sources, TODAY) == []
-    assert lake.snapshot().paths == loaded
+    assert sorted((tmp_path / "the lake").rglob("*")) == loaded
 
     write_file(sources / "2/achats.csv", "id_achat,id_client,date_achat,montant,produit\n1,2,2024-05-01,7\n")
     write_file(sources / "3/achats.csv", "id_achat,id_client,date_achat,montant,produit\n1,2,2024-05-01,seven\n")
     assert [upload.drop_id for upload in incremental.load_new_drops(lake, sources, TODAY, hold_back=True)] == [2]
 
     assert_same_rows(lake.read(DAILY.table), [(date(2024, 5, 1), "France", 10.0), (date(2024, 5, 1), "Italy", 7.0)])
-    assert rows_of(lake.read(bronze.MALFORMED[PURCHASES])) == [(1, "achats.csv", 2, '"2')]
+    assert rows_of(lake.read(bronze.MALFORMED[PURCHASES])) == [(1, "achats.csv", 2, '"2', "1/achats.csv")]
     assert lake.read(bronze.TABLES[PURCHASES]).select("seq").distinct().count() == 3
 
 
+def test_files_are_known_by_their_whole_path(lake, tmp_path):
+    deliver(lake, CUSTOMERS, [customer(1, "a")])
+    deliver(lake, PURCHASES, [])
+    build_daily_revenue(lake)
+    for path in ("2024/01/achats.csv", "2025/01/achats.csv"):
+        write_file(tmp_path / "in" / path, "id_achat,id_client,date_achat,montant\n1,1,2024-05-01,10\n")
+        assert [upload.path for upload in incremental.load_new_drops(lake, tmp_path / "in", TODAY)] == [path]
+    assert rows_of(lake.read(DAILY.table)) == [(date(2024, 5, 1), "France", 20.0)]
+
+
+def test_a_small_merge_reads_a_small_part_of_the_stored_customers(spark, lake):
+    def customers(first: int, end: int):
+        values = ["id AS seq", "id AS id_client", "md5(string(id)) AS email", "'Ana' AS nom", "'France' AS pays"]
+        return spark.range(first, end).selectExpr(*values, "current_date AS delivered_on", "date(NULL) AS date_inscription")
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with lake.transaction() as transaction:
+            silver.merge_customers(transaction, customers(0, 80_000))
+    for column in ("id_client", "email"):
+        assert 0 < rows_scanned(lake.read(silver.FIRST_ROW_PER_ID).where(may_hold(customers(5, 25), column))) < 20_000
+
+    files = set(lake.read(silver.TABLES[CUSTOMERS]).inputFiles())
+    with lake.transaction() as transaction:
+        assert silver.merge_customers(transaction, customers(79_990, 80_010)).count() == 10
+    assert files < set(lake.read(silver.TABLES[CUSTOMERS]).inputFiles())
+
+
 def test_replayed_and_overlapping_upserts_change_no_count(spark, lake):
     rows = [("1", "7", "2024-01-01", amount, "Lamp") for amount in ("10", "10", "12")]
     CURRENT_PURCHASES.upsert(lake, delivered(spark, PURCHASES, rows[1:], first_seq=2))

@@ -73,8 +73,8 @@ def test_figures_are_shown_as_python_formats_them(spark):
 
 def test_only_wholly_valid_arrays_are_parsed(spark):
     invalid = ["[1", "[1] x", "[1]]", "[1],[2]", "['a']", "[NaN]", "{}", ""]
-    expected = {" [1, {}] ": 2, "[]": 0, **dict.fromkeys(invalid)}
-    assert evaluate(spark, list(expected), F.array_size(json_text.parse_array("raw"))) == expected
+    expected = {" [1, {}] ": 2, '[{"a":1,"a":2}, 3]': 2, "[]": 0, **dict.fromkeys(invalid)}
+    assert evaluate(spark, list(expected), F.array_size(json_text.parse_array("raw", ["a"]))) == expected
 
 
 @pytest.mark.parametrize(
@@ -86,7 +86,9 @@ def test_only_wholly_valid_arrays_are_parsed(spark):
         (JsonType.INTEGERS, {"[]": [], "[1,2]": [1, 2], '[1,"2"]': None}),
     ],
 )
-def test_a_field_of_another_type_reads_as_null(spark, json_type, expected):
-    documents = frame(spark, [(f'{{"a":{value}}}',) for value in expected], "raw STRING")
-    fields = documents.withColumn("parsed", json_text.parse("raw")).select(json_text.field("parsed", "a", json_type))
+@pytest.mark.parametrize("before", ["", '"x":1,"x":2,', '"a":false,'])
+def test_a_field_of_another_type_reads_as_null(spark, json_type, expected, before):
+    documents = frame(spark, [(f'{{{before}"a":{value}}}',) for value in expected], "raw STRING")
+    parsed = documents.withColumn("parsed", json_text.parse("raw", ["a"]))
+    fields = parsed.select(json_text.field("parsed", "a", json_type))
     assert [value for (value,) in rows_of(fields)] == list(expected.values())

@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import csv_records
+from tillhouse.operators import api_log, csv_records
 from tillhouse.operators.quality import StrictLoadError
 from tillhouse.plans import (
     audit,
@@ -18,16 +18,17 @@ from tillhouse.plans import (
     elt,
     gold,
     incremental,
-    maintenance,
     publish,
+    refreshes,
     reports,
     serving,
     silver,
+    typed_tables,
     validation,
 )
 from tillhouse.queries.catalogue import QUERIES
 from tillhouse.runtime import get_session
-from tillhouse.sources import csv_files, synthetic
+from tillhouse.sources import csv_files, inputs, synthetic
 from tillhouse.sources.documents import STORE_FORMATS, JsonStore, open_store
 from tillhouse.sources.lake import Lake, NotBuiltError
 from tillhouse.specs import CUSTOMERS, FILE_NAMES, PURCHASES
@@ -37,6 +38,8 @@ _ARGUMENTS = {
     "sources": {"help": "folder of uploaded CSV files"},
     "lake": {"help": "root folder of the lake"},
     "store": {"help": "folder or connection string of the document store"},
+    "source": {"help": "a CSV file, or a folder of them"},
+    "destination": {"help": "folder to write to; a rerun replaces what the same command wrote there"},
     "data_dir": {"help": "folder of exported Parquet tables"},
     "since": {"type": date.fromisoformat, "help": "first day of delivery to look at; an earlier one does no harm"},
     "purchases": {"help": "folder in which Parquet files of delivered purchases appear"},
@@ -47,16 +50,16 @@ _ARGUMENTS = {
     "report": {"choices": reports.REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--store-format": {"choices": STORE_FORMATS, "default": "json", "help": "kind of store (default: json)"},
-    "--stamp": {"type": datetime.fromisoformat, "help": "time of the run (default: now); repeat it to resume a run"},
+    "--stamp": {"type": datetime.fromisoformat, "help": "time to put on the documents (default: the clock's)"},
     "--layer": {"action": "append", "choices": elt.LAYERS, "help": "run only this layer; may be repeated"},
     "--strict": {"action": "store_true", "help": "stop on faulty input instead of setting it aside"},
-    "--by-period": {"action": "store_true", "help": "keep periods in separate files, for later loads to restate"},
+    "--responses": {"help": "Parquet log of the API's responses, to tell when each refresh was first read"},
     "--hold-back": {"action": "store_true", "help": "leave out the files that a strict load would fail on"},
     "--interval": {"help": "run on, with a batch every such interval; by default, catch up and stop"},
     "--count": {"type": int, "default": 1500, "help": "number of customers (default: %(default)s)"},
     "--average": {"type": int, "default": 15, "help": "purchases per customer (default: %(default)s)"},
     "--seed": {"type": int, "default": 42, "help": "the same seed gives the same rows"},
-    "--today": {"type": date.fromisoformat, "help": "day on which the history ends (default: today)"},
+    "--today": {"type": date.fromisoformat, "help": "the day to take for today"},
     "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "number of rows to show (default: %(default)s)"},
 }
@@ -76,7 +79,7 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 @_command("generate", "sources", "--count", "--average", "--seed", "--today")
 def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Write made-up customers and purchases as CSV files into a folder that has none yet."""
+    """Write made-up customers and purchases as CSV files, ready to be loaded."""
     ids = synthetic.customer_ids(spark, args.count)
     tables = {
         CUSTOMERS: synthetic.customers(ids, args.today, args.seed),
@@ -89,17 +92,16 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Take the source files through all layers to published documents, resuming a stopped run."""
     lake, store = Lake(spark, args.lake), open_store(spark, args.store, args.store_format)
-    print(f"To resume this run, pass --stamp {args.stamp.isoformat()}")
     elt.Run(args.sources, lake, store, args.stamp, args.strict).execute(args.layer or elt.LAYERS)
     return None if args.layer else elt.inventory(lake, store)
 
 
-@_command("bronze", "sources", "lake", "--stamp", *_RESULT)
+@_command("bronze", "sources", "lake", "--today", *_RESULT)
 def _bronze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace both bronze tables with the source files, and show each file's control totals."""
     lake = Lake(spark, args.lake)
-    bronze.ingest(lake, args.sources, args.stamp.date())
-    return bronze.file_totals(lake.snapshot())
+    bronze.ingest(lake, args.sources, args.today)
+    return bronze.file_totals(lake)
 
 
 @_command("silver", "lake", "--strict", *_RESULT)
@@ -108,41 +110,51 @@ def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
     lake = Lake(spark, args.lake)
     silver.build(lake, strict=args.strict)
     silver.quarantine(lake)
-    return silver.account(lake.snapshot())
+    return silver.account(lake)
 
 
-@_command("gold", "lake", "--by-period")
+@_command("gold", "lake")
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Replace the seven served KPI tables."""
-    gold.build(Lake(spark, args.lake), by_period=args.by_period)
+    gold.build(Lake(spark, args.lake))
 
 
 @_command("publish", "lake", "store", "--store-format", "--stamp")
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Replace the seven KPI collections with the gold tables."""
-    publish.publish(Lake(spark, args.lake), open_store(spark, args.store, args.store_format), args.stamp)
+    """Replace the seven KPI collections with the gold tables, log each attempt and refresh the metadata."""
+    refreshes.refresh(Lake(spark, args.lake), open_store(spark, args.store, args.store_format), args.stamp)
+
+
+@_command("retry", "lake", "store", "--store-format", "--stamp")
+def _retry(spark: SparkSession, args: Namespace) -> None:
+    """Publish the tables whose last logged attempt failed, and list them."""
+    for name in refreshes.retry(Lake(spark, args.lake), open_store(spark, args.store, args.store_format), args.stamp):
+        print(name)
 
 
 @_command("publish-customers", "lake", "store", "--store-format", "--stamp")
 def _publish_customers(spark: SparkSession, args: Namespace) -> None:
     """Replace the customer collection: one document each, with totals and latest purchases."""
-    snapshot = Lake(spark, args.lake).snapshot()
-    snapshot.require(*silver.TABLES.values())
-    purchases, customers = (snapshot.read(silver.TABLES[spec]) for spec in (PURCHASES, CUSTOMERS))
-    publish.publish_customers(purchases, customers, open_store(spark, args.store, args.store_format), args.stamp)
+    lake = Lake(spark, args.lake)
+    lake.require(*silver.TABLES.values())
+    purchases, customers = (lake.read(silver.TABLES[spec]) for spec in (PURCHASES, CUSTOMERS))
+    store = open_store(spark, args.store, args.store_format)
+    publish.publish_customers(purchases, customers, store, args.stamp or datetime.now(UTC))
 
 
 @_command("audit", "lake", "store", "--store-format", *_RESULT)
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the periods and countries on which the published documents disagree with gold."""
-    return audit.served_drift(Lake(spark, args.lake).snapshot(), open_store(spark, args.store, args.store_format))
+    return audit.served_drift(Lake(spark, args.lake), open_store(spark, args.store, args.store_format))
 
 
-@_command("lag", "lake")
-def _lag(spark: SparkSession, args: Namespace) -> None:
-    """Tell how long each collection's last refresh took, from its gold table to the store."""
-    for name, lag in publish.publishing_lags(Lake(spark, args.lake)).items():
-        print(f"{name}: {lag.total_seconds():.3f} s")
+@_command("lag", "lake", "--responses", *_RESULT)
+def _lag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell how long each logged refresh took from its gold table to the store, and to its first read."""
+    lake, responses = Lake(spark, args.lake), inputs.API_RESPONSES
+    lake.require(refreshes.LOG)
+    reads = spark.read.schema(responses.schema).parquet(args.responses) if args.responses else responses.empty(spark)
+    return api_log.refresh_lag(lake.read(refreshes.LOG), reads).orderBy("attempt_id", ascending=False)
 
 
 @_command("metadata", "store", *_RESULT)
@@ -173,14 +185,28 @@ def _other_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return silver.store_other_files(Lake(spark, args.lake), csv_files.numbered_lines(spark, others))
 
 
-@_command("load", "sources", "lake", "--stamp", "--hold-back")
+@_command("load", "sources", "lake", "--today", "--hold-back")
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Add the drops that the lake lacks to bronze, silver and gold, and list them."""
+    """Take new and corrected files through bronze, silver and gold, and list them."""
     lake = Lake(spark, args.lake)
-    for upload in incremental.load_new_drops(lake, args.sources, args.stamp.date(), hold_back=args.hold_back):
+    for upload in incremental.load_new_drops(lake, args.sources, args.today, hold_back=args.hold_back):
         print(upload.location)
 
 
+@_command("refresh", "sources", "lake", "store", "--store-format", "--stamp")
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Load new and corrected files, list them, and publish the tables that changed."""
+    lake, store = Lake(spark, args.lake), open_store(spark, args.store, args.store_format)
+    for upload in incremental.refresh(args.sources, lake, store, args.stamp):
+        print(upload.location)
+
+
+@_command("typed-tables", "source", "destination", *_RESULT)
+def _typed_tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store any CSV files as Parquet tables with inferred types, and list their columns."""
+    return typed_tables.store(args.source, Lake(spark, args.destination)).orderBy("table_name", "column_no")
+
+
 @_command("catch-up", "lake", "since")
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Bring silver and gold up to date with the bronze rows delivered since a day."""
@@ -191,10 +217,9 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 def _current(spark: SparkSession, args: Namespace) -> None:
     """Upsert the bronze rows delivered since a day into the tables of each id's latest row."""
     lake = Lake(spark, args.lake)
-    snapshot = lake.snapshot()
-    snapshot.require(*bronze.TABLES.values())
+    lake.require(*bronze.TABLES.values())
     for state in (current_state.CURRENT_CUSTOMERS, current_state.CURRENT_PURCHASES):
-        delivered = snapshot.read(bronze.TABLES[state.spec])
+        delivered = lake.read(bronze.TABLES[state.spec])
         state.upsert(lake, delivered.where(delivered["delivered_on"] >= args.since))
 
 
@@ -210,13 +235,12 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.build(Lake(spark, args.lake), args.report, args.today)
 
 
-@_command("export", "lake")
+@_command("export", "lake", "destination")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export both silver tables as CSV files in the source layout, and print their folder."""
+    """Export both silver tables as CSV files in the source layout, one folder each."""
     lake = Lake(spark, args.lake)
-    snapshot = lake.snapshot()
-    snapshot.require(*silver.TABLES.values())
-    print(csv_files.export(lake, {spec: snapshot.read(table) for spec, table in silver.TABLES.items()}))
+    lake.require(*silver.TABLES.values())
+    csv_files.write({spec: lake.read(table) for spec, table in silver.TABLES.items()}, args.destination)
 
 
 @_command("get", "store", "route", "--store-format", *_RESULT)
@@ -229,28 +253,19 @@ def _get(spark: SparkSession, args: Namespace) -> DataFrame:
 def _kpi(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read any of the nineteen KPI tables of a lake, stored or not, in its order."""
     kpi = gold.KPIS[args.kpi]
-    return kpi.compute(kpi.source.read(Lake(spark, args.lake).snapshot()))
+    return kpi.compute(kpi.source.read(Lake(spark, args.lake)))
 
 
 @_command("show", "lake", "table", *_RESULT)
-def _show(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a table of the lake."""
-    locations = Lake(spark, args.lake).snapshot().locations(args.table)
-    return spark.read.parquet(*locations, recursiveFileLookup=True) if locations else None
-
-
-@_command("compact", "lake")
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the tables that streams and loads have fragmented. Their writers must be stopped."""
-    for table_name in maintenance.compact(Lake(spark, args.lake)):
-        print(table_name)
+    return spark.read.parquet(Lake(spark, args.lake).folder.locate(args.table))
 
 
-@_command("unused", "lake")
-def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a lake or JSON store that no table uses any more. Nothing is deleted."""
-    for location in Lake(spark, args.lake).unused_folders():
-        print(location)
+@_command("columns", "lake", *_RESULT)
+def _columns(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile every column of silver and gold as an outside tool finds it."""
+    return audit.open_tables(spark, args.lake).orderBy("layer", "table_name", "column_name")
 
 
 @_command("query", "name", "data_dir", *_RESULT)
@@ -293,13 +308,12 @@ def _stream_sales(spark: SparkSession, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="Customer and purchase analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    now = datetime.now(UTC)
     for name, (function, arguments) in _COMMANDS.items():
         summary = inspect.getdoc(function)
         command = commands.add_parser(name, help=summary, description=summary)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(function=function, stamp=now, today=now.date())
+        command.set_defaults(function=function, today=datetime.now(UTC).date())
     return parser
 
 
@@ -308,7 +322,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         result = args.function(SparkSession.getActiveSession() or get_session(), args)
-    except (NotBuiltError, StrictLoadError) as error:
+    except (NotBuiltError, StrictLoadError, layers.ChangedUploadError, refreshes.RefusedError) as error:
         raise SystemExit(f"tillhouse: {error}") from error
     if result is None:
         return

@@ -74,7 +74,7 @@ class Collection:
             return documents.select("_id", F.inline(F.array(F.from_json("body", schema))))
         fields = [json_text.field("parsed", name, field_type(name)).alias(name) for name in self.fields]
         # A generator keeps filters on the fields from each parsing the body again.
-        parsed = F.explode(F.array(json_text.parse("body")))
+        parsed = F.explode(F.array(json_text.parse("body", self.fields)))
         return documents.withColumn("parsed", parsed).select("_id", *fields)
 
 
@@ -117,7 +117,11 @@ CUSTOMER_PROFILES = Collection(
 )
 
 
+def in_utc(time: datetime) -> datetime:
+    """A time as documents and logs hold it: UTC without a zone. A naive time is taken to be UTC."""
+    return time.replace(tzinfo=None) - time.utcoffset() if time.tzinfo else time
+
+
 def stamp_column(stamp: datetime) -> Column:
-    """A run's time as ``last_updated``: UTC without a zone. A naive time is taken to be UTC."""
-    utc = stamp.replace(tzinfo=None) - stamp.utcoffset() if stamp.tzinfo else stamp
-    return F.expr(f"TIMESTAMP_NTZ '{utc.isoformat()}'")
+    """A run's time as ``last_updated``."""
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(stamp).isoformat()}'")

@@ -6,8 +6,6 @@ report both, so records are split with string functions instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,17 +34,3 @@ def split_fields(line: str) -> Column:
 def named_field(fields: str, header: str, name: str) -> Column:
     """The field under the first header entry called ``name``; null if it is empty or absent."""
     return F.expr(f"nullif(get({fields}, int(array_position({header}, '{name}')) - 1), '')")
-
-
-def join_fields(columns: Iterable[str]) -> Column:
-    """The record that holds these text columns, quoting a field only where it has to."""
-    fields = (
-        rf"""
-        CASE
-          WHEN {column} RLIKE r'[,"\r\n]' THEN '"' || replace({column}, '"', '""') || '"'
-          ELSE coalesce({column}, '')
-        END
-        """
-        for column in columns
-    )
-    return F.expr(f"concat_ws(',', {', '.join(fields)})")

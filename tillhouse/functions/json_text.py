@@ -2,11 +2,13 @@
 
 ``from_json`` turns a number into text where text is expected, and gives up on an array when one
 element is no object. Parsing to ``VARIANT`` keeps each value's own type, so a field of the wrong
-type reads as null and spoils nothing else.
+type reads as null and spoils nothing else. Of a field that occurs twice the last counts, whatever the
+session's settings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from enum import Enum
 
 from pyspark.sql import Column
@@ -17,6 +19,7 @@ STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _DAY_FORM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _STAMP_FORM = _DAY_FORM + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _END_OF_TEXT = "tillhouse:end-of-text"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 class JsonType(Enum):
@@ -30,26 +33,46 @@ class JsonType(Enum):
     INTEGERS = "ARRAY<BIGINT>"
 
 
-def parse(text: str) -> Column:
-    """The JSON value in a text column as a variant, or null unless all of the text is valid.
+def parse(text: str, names: Iterable[str]) -> Column:
+    """The JSON document in a text column as a variant with at least the named fields; null if it is not valid."""
+    return F.expr(f"coalesce({_whole_sql(text)}, {_named_fields_sql(_checked_sql(text), names)})")
 
-    Spark stops reading after the first complete value and would accept ``[1] oops``. The text is
-    therefore parsed as the first item of a pair, and counts only if the second item is reached.
-    """
+
+def parse_array(text: str, names: Iterable[str]) -> Column:
+    """The elements of a JSON array as ``parse`` gives them, or null if the text is anything else."""
+    elements = f"from_json({_checked_sql(text)}, 'array<string>', {_STRICT})"
+    # A string element arrives without its quotes, and must not pass for the object that it may spell.
+    quoted = "regexp_extract(to_json(array(element)), '(?s)^.(.*).$')"
+    of_object = f"""if(contains({text}, '"{{') AND contains({text}, {quoted}), NULL, element)"""
+    rebuilt = f"transform({elements}, element -> {_named_fields_sql(of_object, names)})"
     return F.expr(
-        f"""
-        transform(
-          array(try_parse_json('[' || {text} || ',"{_END_OF_TEXT}"]')),
-          pair -> CASE WHEN try_variant_get(pair, '$[1]', 'string') = '{_END_OF_TEXT}'
-                       THEN variant_get(pair, '$[0]') END
-        )[0]
-        """
+        f"transform(array({_whole_sql(text)}), "
+        f"whole -> if(whole IS NULL, {rebuilt}, try_variant_get(whole, '$', 'array<variant>')))[0]"
     )
 
 
-def parse_array(text: str) -> Column:
-    """The elements of a JSON array as variants, or null if the text is anything else."""
-    return F.try_variant_get(parse(text), "$", "array<variant>")
+def _paired(text: str) -> str:
+    """Spark stops reading after the first complete value and would accept ``[1] oops``.
+
+    A text is therefore parsed as the first item of a pair, and counts only if the second item is reached.
+    """
+    return f"""'[' || {text} || ',"{_END_OF_TEXT}"]'"""
+
+
+def _whole_sql(text: str) -> str:
+    """The fast way, which by Spark's default gives null for valid JSON that repeats a key anywhere."""
+    first = f"CASE WHEN try_variant_get(pair, '$[1]', 'string') = '{_END_OF_TEXT}' THEN variant_get(pair, '$[0]') END"
+    return f"transform(array(try_parse_json({_paired(text)})), pair -> {first})[0]"
+
+
+def _checked_sql(text: str) -> str:
+    """The text if it is valid JSON, repeated keys or not."""
+    return f"if(get(from_json({_paired(text)}, 'array<string>', {_STRICT}), 1) = '{_END_OF_TEXT}', {text}, NULL)"
+
+
+def _named_fields_sql(document: str, names: Iterable[str]) -> str:
+    schema = ", ".join(f"`{name}` VARIANT" for name in names)
+    return f"to_variant_object(from_json({document}, '{schema}', {_STRICT}))"
 
 
 def field(document: str, name: str, json_type: JsonType) -> Column:

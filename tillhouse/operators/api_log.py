@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions import json_text
 from tillhouse.functions.json_text import JsonType
-from tillhouse.operators.joins import nearest_time
+from tillhouse.operators.joins import fits_broadcast, nearest_time
 from tillhouse.operators.quantiles import cumulate, quantile
 from tillhouse.runtime import materialize
 
@@ -20,6 +20,18 @@ def once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["request_id"])
 
 
+def once_with_bodies(responses: DataFrame) -> DataFrame:
+    """``once`` for wide rows: copies are found from the ids alone, and only they are shuffled.
+
+    If even the repeated ids are too many to broadcast, every row is shuffled instead.
+    """
+    repeated = materialize(responses.groupBy("request_id").count().where("count > 1").select("request_id"))
+    if not fits_broadcast(repeated):
+        return once(responses)
+    single, copied = (responses.join(F.broadcast(repeated), "request_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(once(copied))
+
+
 def _milliseconds(start: str, end: str) -> Column:
     """Whole milliseconds between two zoneless times, cut toward zero, in any session time zone."""
     return F.expr(f"({end} - {start}) DIV INTERVAL '0.001' SECOND")
@@ -58,6 +70,11 @@ def response_times(responses: DataFrame) -> DataFrame:
     )
 
 
+def publish_lag() -> Column:
+    """``publish_lag_ms`` of a row of the refresh log: from building its table to stamping its documents."""
+    return _milliseconds("built_at", "last_updated").alias("publish_lag_ms")
+
+
 def refresh_lag(refresh_log: DataFrame, responses: DataFrame) -> DataFrame:
     """Per publishing attempt: the time from the gold build to publishing, and to the first good read."""
     reads = responses.where("status_code = 200").selectExpr("route AS kpi", "requested_at AS first_read_at")
@@ -67,7 +84,7 @@ def refresh_lag(refresh_log: DataFrame, responses: DataFrame) -> DataFrame:
     return attempts.select(
         "attempt_id",
         "kpi",
-        _milliseconds("built_at", "last_updated").alias("publish_lag_ms"),
+        publish_lag(),
         "first_read_at",
         _milliseconds("built_at", "first_read_at").alias("read_lag_ms"),
     )
@@ -81,7 +98,7 @@ def staleness(responses: DataFrame, refresh_log: DataFrame) -> DataFrame:
     stamps = json_text.field_of_each("documents", "last_updated", JsonType.STAMP)
     answers = (
         responses.where(F.expr("status_code = 200") & F.col("route").isin(*KPI_COLLECTIONS))
-        .withColumn("documents", json_text.parse_array("body"))
+        .withColumn("documents", json_text.parse_array("body", ["last_updated"]))
         .select("request_id", "route", "requested_at", F.array_max(stamps).alias("served_stamp"))
     )
     stamped = materialize(once(answers)).where("served_stamp IS NOT NULL")

@@ -10,7 +10,7 @@ than the header. No field spans lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -180,12 +180,12 @@ def _cells(numbered: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def infer_schemas(numbered: DataFrame) -> DataFrame:
+def infer_schemas(numbered: DataFrame, *file_keys: str) -> DataFrame:
     """Per file and header field: the narrowest type that holds its values, as pandas would choose.
 
     A whole-number column with a gap is a ``double``, and so is one with nothing but gaps. Malformed
     records are ignored. The header line stays in as a row that counts for nothing, so that a file
-    without records still lists its columns.
+    without records still lists its columns. ``file_keys`` are further columns that tell files apart.
     """
     counts = F.col("counts")
     whole = has_form("field_value", r"[+-]?[0-9]{1,18}")
@@ -197,8 +197,8 @@ def infer_schemas(numbered: DataFrame) -> DataFrame:
              ELSE 'string' END AS inferred_type
     """
     return (
-        _cells(numbered, f"is_record AND {_WELL_FORMED} AS counts")
-        .groupBy(*FILE, "column_no", "column_name")
+        _cells(numbered, *file_keys, f"is_record AND {_WELL_FORMED} AS counts")
+        .groupBy(*FILE, *file_keys, "column_no", "column_name")
         .agg(
             F.expr("count_if(counts) AS nb_records"),
             F.expr("count_if(counts AND field_value IS NULL) AS nb_missing"),
@@ -207,6 +207,7 @@ def infer_schemas(numbered: DataFrame) -> DataFrame:
         )
         .select(
             *FILE,
+            *file_keys,
             "column_no",
             "column_name",
             F.expr(inferred_type),
@@ -229,9 +230,10 @@ def undeclared_cells(numbered: DataFrame) -> DataFrame:
     return _cells(_kept_records(numbered.where(~is_declared())), "record_no")
 
 
-def typed_records(numbered: DataFrame, columns: Sequence[tuple[int, str, str]]) -> DataFrame:
-    """One file's well-formed, non-empty records, given each column's number, name and SQL type."""
-    values: dict[str, Column] = {}
-    for number, name, sql_type in columns:
-        values.setdefault(name, read_value(f"get(fields, {number - 1})", Kind.TEXT).try_cast(sql_type).alias(name))
-    return _kept_records(numbered).select(*values.values())
+def typed_records(numbered: DataFrame, columns: Mapping[str, str], *keep: str) -> DataFrame:
+    """The well-formed, non-empty records of files, given a name and a SQL type for each header field in turn."""
+    values = [
+        read_value(f"get(fields, {number})", Kind.TEXT).try_cast(sql_type).alias(name)
+        for number, (name, sql_type) in enumerate(columns.items())
+    ]
+    return _kept_records(numbered).select(*keep, *values)

@@ -11,7 +11,7 @@ from tillhouse.document_specs import KPI_COLLECTIONS, field_type
 from tillhouse.functions import json_text
 from tillhouse.functions.money import count_text, euro_text, revenue
 from tillhouse.functions.periods import Grain
-from tillhouse.operators.api_log import once
+from tillhouse.operators.api_log import once, once_with_bodies
 
 # The dashboard's period choices, as it labels them.
 PERIOD_CHOICES = {"Année": Grain.YEAR, "Mois": Grain.MONTH, "Jour": Grain.DAY}
@@ -50,8 +50,9 @@ def fetched_tables(responses: DataFrame) -> DataFrame:
         routes = [collection.name for collection in collections if name in collection.fields]
         return F.when(F.col("route").isin(routes), _field(name))
 
-    answers = once(responses.where(F.expr("status_code = 200") & F.col("route").isin(*TABLE_ROUTES)))
-    documents = F.posexplode(json_text.parse_array("body")).alias("position", "document")
+    answers = once_with_bodies(responses.where(F.expr("status_code = 200") & F.col("route").isin(*TABLE_ROUTES)))
+    names = dict.fromkeys(name for collection in collections for name in collection.columns)
+    documents = F.posexplode(json_text.parse_array("body", names)).alias("position", "document")
     return answers.select("request_id", "route", documents).select(
         "request_id",
         F.expr("position + 1 AS doc_no"),
@@ -64,7 +65,8 @@ def fetched_tables(responses: DataFrame) -> DataFrame:
 
 def summary_tiles(responses: DataFrame) -> DataFrame:
     """The four formatted figures for each fetch of the sales summary; null if it was not available."""
-    documents = F.when(F.expr("status_code = 200"), json_text.parse_array("body"))
+    names = KPI_COLLECTIONS["distribution_global"].fields
+    documents = F.when(F.expr("status_code = 200"), json_text.parse_array("body", names))
     return (
         once(responses.where("route = 'distribution_global'"))
         .select("request_id", documents.alias("documents"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -13,6 +15,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """A list that a job already holds, such as one of files, as a DataFrame that needs no Python worker."""
+    records = F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(records))
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, such that later filters on ``columns`` do not compute them a second time.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import size_in_bytes
@@ -18,13 +18,19 @@ _SALTS_PER_PARTITION = 8
 # Frequent-item summaries are merged in one task, so their number must follow the cluster, not the data.
 _SUMMARIES_PER_CORE = 4
 
+# Up to this many keys are handed to a scan one by one; more are handed over as their range.
+_LISTED_KEYS = 1000
+
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> list:
     """Every value held by more than ``share`` of the rows, and perhaps some rarer ones.
 
     One pass without a shuffle of the rows; the list never exceeds ``1 / share`` values.
     """
-    summaries = rows.sparkSession.sparkContext.defaultParallelism * _SUMMARIES_PER_CORE
+    spark = rows.sparkSession
+    # A cluster that grows on demand has hardly any cores at first; its shuffle partitions show what to expect.
+    expected = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    summaries = max(spark.sparkContext.defaultParallelism * _SUMMARIES_PER_CORE, expected)
     return rows.select(column).coalesce(summaries).freqItems([column], share).first()[0]
 
 
@@ -64,6 +70,14 @@ def lookup(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def may_hold(keys: DataFrame, column: str) -> Column:
+    """A condition that every row with one of the keys meets, by which a scan can skip files and row groups."""
+    listed = [key for (key,) in keys.select(column).take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+
+
 def nearest_time(
     rows: DataFrame,
     events: DataFrame,

@@ -73,6 +73,19 @@ def country_sales(purchases: DataFrame, customers: DataFrame, grain: Grain = Gra
     return combine(located(purchases, customers, grain).drop("id_client"), ["date_achat", "pays"])
 
 
+def daily_sales(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """``sales`` per day and buyer's country, null ones included, in one pass over the purchases.
+
+    As in ``sales_with``, purchases are summed per buyer first unless the buyers can be broadcast.
+    """
+    buyers, parsed = countries(customers), computed_once(purchases, "id_client", "date_achat")
+    if fits_broadcast(buyers):
+        return sales(parsed.join(F.broadcast(buyers), "id_client", "left"), "date_achat", "pays")
+    per_buyer = sales(parsed, "id_client", "date_achat")
+    # Purchases without a buyer have one row per day by now, so their null key skews nothing.
+    return combine(per_buyer.join(buyers, "id_client", "left").drop("id_client"), ["date_achat", "pays"])
+
+
 def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge totals that share ``keys``. Extremes stay extremes and every other column is summed."""
     measures = [name for name in totals.columns if name not in keys]

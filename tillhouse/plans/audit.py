@@ -1,27 +1,32 @@
-"""Check that the document store serves what gold holds."""
+"""Check what others see: the documents that the store serves, and the tables that any tool can open."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.plans import gold, serving
+from tillhouse.plans import gold, serving, silver
+from tillhouse.runtime import concurrently
 from tillhouse.sources.documents import DocumentReader
-from tillhouse.sources.lake import Snapshot
+from tillhouse.sources.lake import Lake
+from tillhouse.specs import ARRIVAL
 
 _KEY = ("kpi", "periode", "pays")
+_COLUMN = ("layer", "table_name", "column_name", "data_type")
 
 
-def served_drift(snapshot: Snapshot, store: DocumentReader) -> DataFrame:
+def served_drift(lake: Lake, store: DocumentReader) -> DataFrame:
     """One row per KPI, period and country on which the store and gold disagree; none after a good publish.
 
     The ``problem`` is the first that applies: a gold row is ``unpublished``, documents without a gold
     row are ``obsolete``, a row has ``repeated`` documents, or its one document has ``different`` figures.
     """
     tables = [gold.KPIS[name] for name in gold.SERVED]
-    snapshot.require(*(kpi.table for kpi in tables))
-    built = stack(serving.common_layout(kpi.labelled(snapshot.read(kpi.table)), kpi.name, kpi.period) for kpi in tables)
+    lake.require(*(kpi.table for kpi in tables))
+    built = stack(serving.common_layout(kpi.labelled(lake.read(kpi.table)), kpi.name, kpi.period) for kpi in tables)
     figures = F.struct(*(name for name in serving.KPI_FIELDS if name not in _KEY))
     problem = """
         CASE WHEN nb_documents = 0 THEN 'unpublished'
@@ -41,3 +46,35 @@ def served_drift(snapshot: Snapshot, store: DocumentReader) -> DataFrame:
         .selectExpr(*_KEY, problem, "nb_documents", "last_updated")
         .where("problem IS NOT NULL")
     )
+
+
+def open_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Each data column of silver and served gold, as a reader finds it who knows only the table's path.
+
+    Per ``layer``, ``table_name`` and ``column_name``: ``data_type``, ``row_count``, ``nb_null`` and the
+    exact ``nb_distinct``. Values are counted per task before they are shuffled.
+    """
+
+    def cells(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{root}/{name}").drop(*ARRIVAL)
+
+        def of_each_column(value: str) -> str:
+            layer, table = name.split("/")
+            listed = (f"'{layer}', '{table}', '{column}', '{kind}', {value.format(column)}" for column, kind in rows.dtypes)
+            return f"stack({len(rows.columns)}, {', '.join(listed)}) AS ({', '.join(_COLUMN)}, value, weight)"
+
+        # A row of no weight keeps the columns of an empty table in the result.
+        return rows.selectExpr(of_each_column("string({}), 1")).union(spark.sql(f"SELECT {of_each_column('string(NULL), 0')}"))
+
+    tables = [*silver.TABLES.values(), *(gold.KPIS[name].table for name in gold.SERVED)]
+    return (
+        stack(concurrently(spark, [partial(cells, table.name) for table in tables]))
+        .groupBy(*_COLUMN, "value")
+        .agg(F.expr("sum(weight) AS weight"))
+        .groupBy(*_COLUMN)
+        .agg(
+            F.expr("sum(weight) AS row_count"),
+            F.expr("sum(weight) FILTER (WHERE value IS NULL) AS nb_null"),
+            F.expr("count(value) AS nb_distinct"),
+        )
+    )

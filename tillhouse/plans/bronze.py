@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
 from tillhouse.functions.values import Kind, read_value
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.operators.csv_records import FILE
-from tillhouse.operators.frames import stack
-from tillhouse.runtime import concurrently
+from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources import csv_files, inputs
 from tillhouse.sources.csv_files import Upload
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.lake import Lake, Snapshot, Table, Transaction
+from tillhouse.sources.lake import Lake, Table, Transaction
 from tillhouse.specs import ARRIVAL, SPECS, Spec
 
 LINEAGE = {"drop_id": "BIGINT", "file_name": "STRING", "record_no": "BIGINT"}
@@ -27,17 +28,20 @@ LINEAGE = {"drop_id": "BIGINT", "file_name": "STRING", "record_no": "BIGINT"}
 TABLES = {
     spec: Table(
         f"bronze/{spec.name}",
-        {**ARRIVAL, **LINEAGE, **dict.fromkeys(spec.columns, "STRING"), "corrupt_record": "STRING"},
+        {**ARRIVAL, **LINEAGE, **dict.fromkeys([*spec.columns, "corrupt_record", "source_path"], "STRING")},
     )
     for spec in SPECS
 }
 
 # Malformed records stay in bronze, marked; these copies spare whoever repairs them a full scan.
 MALFORMED = {
-    spec: Table(f"quarantine/malformed_{spec.name}", {**LINEAGE, "corrupt_record": "STRING"})
+    spec: Table(f"quarantine/malformed_{spec.name}", {**LINEAGE, "corrupt_record": "STRING", "source_path": "STRING"})
     for spec in SPECS
 }
 
+# One row per loaded upload: its path under the sources folder, and its stamp when it was last compared.
+LEDGERS = {spec: Table(f"state/loaded_{spec.name}", {"source_path": "STRING", "stamp": "BIGINT"}) for spec in SPECS}
+
 logger = logging.getLogger(__name__)
 
 
@@ -51,48 +55,84 @@ def ingest(lake: Lake, source_dir: str, delivered_on: date) -> None:
 
 def replace_table(transaction: Transaction, spec: Spec, uploads: Sequence[Upload], delivered_on: date) -> None:
     """Replace one bronze table with the records of the uploads that bear its file name."""
-    if not any(upload.file_name == spec.file_name for upload in uploads):
+    if not of_spec(uploads, spec):
         logger.warning("no upload is called %s, so %s will be empty", spec.file_name, TABLES[spec].name)
     _start_afresh(transaction, spec)
-    append_new(transaction, spec, uploads, delivered_on)
+    append(transaction, spec, of_spec(uploads, spec), delivered_on)
 
 
-def append_new(transaction: Transaction, spec: Spec, uploads: Sequence[Upload], delivered_on: date) -> DataFrame:
-    """Append the uploads of this spec that are not loaded yet, and return the added rows.
+def of_spec(uploads: Sequence[Upload], spec: Spec) -> list[Upload]:
+    """The uploads that bear the spec's file name."""
+    return [upload for upload in uploads if upload.file_name == spec.file_name]
 
-    They get a ``seq`` after every stored one, in the order of their drop and record number.
-    """
-    table, new = TABLES[spec], not_loaded(transaction, spec, uploads)
-    if not new:
-        return table.empty(transaction.spark)
 
-    last_seq = transaction.marks.get(_last_seq_mark(spec))
+def append(transaction: Transaction, spec: Spec, uploads: Sequence[Upload], delivered_on: date) -> DataFrame:
+    """Append the records of uploads that bronze lacks, note them as loaded, and return the added rows.
+
+    They get a ``seq`` after every one used so far, in the order of their drop and record number.
+    """
+    table, spark = TABLES[spec], transaction.spark
+    last_seq = transaction.mark(_last_seq_mark(spec))
     if last_seq is None:
         last_seq = _last_seq(transaction.read(table), default=0)
-    records = csv_records.declared_records(csv_files.numbered_lines(transaction.spark, new), spec)
-    arrival = {"seq": F.col("line_no") + last_seq, "delivered_on": F.lit(delivered_on)}
-    added = transaction.append(table, records.withColumns(arrival))
 
+    def load() -> DataFrame:
+        arrival = {"seq": F.col("line_no") + last_seq, "delivered_on": F.lit(delivered_on)}
+        return transaction.append(table, _records(spark, spec, uploads).withColumns(arrival))
+
+    added, _ = concurrently(spark, [load, partial(transaction.append, LEDGERS[spec], _listed(spark, uploads))])
     set_aside = partial(transaction.append, MALFORMED[spec], added.where("corrupt_record IS NOT NULL"))
-    _, last_seq = concurrently(transaction.spark, [set_aside, partial(_last_seq, added, default=last_seq)])
-    transaction.marks[_last_seq_mark(spec)] = last_seq
-    transaction.marks[_loaded_mark(spec)] = [*loaded(transaction, spec), *map(_ledger_entry, new)]
+    _, new_last_seq = concurrently(spark, [set_aside, partial(_last_seq, added, default=last_seq)])
+    transaction.set_mark(_last_seq_mark(spec), new_last_seq)
     return added
 
 
-def loaded(snapshot: Snapshot, spec: Spec) -> list[int | str]:
-    """The drops whose file of this spec is in bronze; locations for uploads outside a drop."""
-    return snapshot.marks.get(_loaded_mark(spec), [])
+def compare(transaction: Transaction, spec: Spec, uploads: Sequence[Upload]) -> tuple[list[Upload], list[Upload]]:
+    """The uploads of this spec that are new to bronze, and those whose records differ from the loaded ones.
+
+    An upload with the stamp that the ledger has is not read. One that was sent again unchanged gets its
+    new stamp there, so that it is compared only once.
+    """
+    spark, ledger, offered = transaction.spark, LEDGERS[spec], {upload.path: upload for upload in of_spec(uploads, spec)}
+    known = transaction.read(ledger).withColumnRenamed("stamp", "known_stamp")
+    unsure = _listed(spark, offered.values()).join(known, "source_path", "left").where("NOT stamp <=> known_stamp")
+    is_new = dict(sorted(unsure.selectExpr("source_path", "known_stamp IS NULL").collect()))
+    new, resent = ([offered[path] for path in is_new if is_new[path] is wanted] for wanted in (True, False))
+    changed = _changed(transaction, spec, resent) if resent else []
+    if unchanged := set(resent) - set(changed):
+        listed = _listed(spark, unchanged)
+        transaction.overwrite_keys(ledger, listed.select("source_path"), listed)
+    return new, changed
+
+
+def withdraw(transaction: Transaction, spec: Spec, uploads: Sequence[Upload]) -> DataFrame:
+    """Take the records of loaded uploads out of bronze and the quarantine, and return the ``seq`` they had."""
+    paths = _listed(transaction.spark, uploads).select("source_path")
+    withdrawn = _stored_records(transaction, spec, uploads).select("seq")
+    tables = (TABLES[spec], MALFORMED[spec], LEDGERS[spec])
+    removals = [partial(transaction.overwrite_keys, table, paths, table.empty(transaction.spark)) for table in tables]
+    concurrently(transaction.spark, removals)
+    return withdrawn
+
+
+def restore_order(transaction: Transaction, spec: Spec) -> None:
+    """Number the records of all uploads as one load would have: by drop, path and record number.
+
+    Rows that came without a file keep their ``seq``, and the files follow them.
+    """
+    table = TABLES[spec]
+    files = transaction.read(table).groupBy("drop_id", "source_path").agg(
+        F.expr("if(source_path IS NULL, max(seq), max(record_no) + 1) AS nb_lines")
+    )
+    lines_before = F.sum("nb_lines").over(Window.orderBy("drop_id", "source_path")) - F.col("nb_lines")
+    starts = materialize(files.select("source_path", lines_before.alias("lines_before")))
 
+    def renumber(rows: DataFrame) -> DataFrame:
+        placed = lookup(rows, starts, ["source_path"], spread_by="seq")
+        return placed.withColumn("seq", F.expr("coalesce(lines_before + record_no + 1, seq)"))
 
-def not_loaded(snapshot: Snapshot, spec: Spec, uploads: Sequence[Upload]) -> list[Upload]:
-    """The uploads of this spec that bronze lacks. A drop is known by its number, wherever it lies."""
-    known = set(loaded(snapshot, spec))
-    return [
-        upload
-        for upload in uploads
-        if upload.file_name == spec.file_name and _ledger_entry(upload) not in known
-    ]
+    transaction.rewrite(table, F.col("source_path").isNotNull(), renumber)
+    transaction.set_mark(_last_seq_mark(spec), None)
 
 
 def adopt(lake: Lake, data_dir: str, specs: Sequence[Spec] = SPECS) -> None:
@@ -102,7 +142,7 @@ def adopt(lake: Lake, data_dir: str, specs: Sequence[Spec] = SPECS) -> None:
             location = Folder(lake.spark, inputs.location(data_dir, inputs.DELIVERED[spec])).location
             inputs.check_columns(lake.spark, location, inputs.DELIVERED[spec])
             _start_afresh(transaction, spec)
-            transaction.attach(TABLES[spec], location)
+            transaction.link(TABLES[spec], location)
 
 
 def append_rows(transaction: Transaction, spec: Spec, delivered: DataFrame) -> DataFrame:
@@ -112,13 +152,13 @@ def append_rows(transaction: Transaction, spec: Spec, delivered: DataFrame) -> D
     """
     table = TABLES[spec]
     new = cleaning.unseen(inputs.DELIVERED[spec].conform(delivered), transaction.read(table))
-    transaction.marks[_last_seq_mark(spec)] = None
+    transaction.set_mark(_last_seq_mark(spec), None)
     return transaction.append(table, stack([new, table.empty(transaction.spark)]))
 
 
-def file_totals(snapshot: Snapshot) -> DataFrame:
+def file_totals(lake: Lake) -> DataFrame:
     """Control totals of each loaded file, to check against what its sender says it holds."""
-    rows = stack(map(snapshot.read, TABLES.values())).where("file_name IS NOT NULL")
+    rows = stack(map(lake.read, TABLES.values())).where("file_name IS NOT NULL")
     return rows.groupBy(*FILE).agg(
         F.expr("count(*) AS nb_records"),
         F.expr("count(corrupt_record) AS nb_malformed"),
@@ -127,24 +167,41 @@ def file_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _start_afresh(transaction: Transaction, spec: Spec) -> None:
-    transaction.clear(TABLES[spec])
-    transaction.clear(MALFORMED[spec])
-    transaction.marks[_loaded_mark(spec)] = []
-    transaction.marks[_last_seq_mark(spec)] = None
+def _records(spark: SparkSession, spec: Spec, uploads: Sequence[Upload]) -> DataFrame:
+    return csv_records.declared_records(csv_files.numbered_lines(spark, uploads), spec)
 
 
-def _last_seq(rows: DataFrame, default: int) -> int:
-    return rows.agg(F.expr(f"coalesce(max(seq), {default})")).first()[0]
+def _listed(spark: SparkSession, uploads: Iterable[Upload]) -> DataFrame:
+    rows = [{"source_path": upload.path, "stamp": upload.stamp} for upload in uploads]
+    return literal_rows(spark, rows, "source_path STRING, stamp BIGINT")
+
+
+def _stored_records(lake: Lake, spec: Spec, uploads: Sequence[Upload]) -> DataFrame:
+    return lake.read(TABLES[spec]).where(F.col("source_path").isin([upload.path for upload in uploads]))
+
 
+def _changed(lake: Lake, spec: Spec, uploads: Sequence[Upload]) -> list[Upload]:
+    """The loaded uploads whose files now give other records than bronze holds."""
 
-def _ledger_entry(upload: Upload) -> int | str:
-    return upload.location if upload.drop_id is None else upload.drop_id
+    def digests(records: DataFrame) -> dict[str, int]:
+        record = F.to_json(F.struct("record_no", *spec.columns, "corrupt_record"))
+        return dict(records.groupBy("source_path").agg(F.bit_xor(F.xxhash64(record))).collect())
 
+    sides = [_records(lake.spark, spec, uploads), _stored_records(lake, spec, uploads)]
+    offered, stored = concurrently(lake.spark, [partial(digests, records) for records in sides])
+    return [upload for upload in uploads if offered.get(upload.path) != stored.get(upload.path)]
 
-def _loaded_mark(spec: Spec) -> str:
-    return f"loaded/{spec.file_name}"
+
+def _start_afresh(transaction: Transaction, spec: Spec) -> None:
+    for table in (TABLES[spec], MALFORMED[spec], LEDGERS[spec]):
+        transaction.drop(table)
+    if transaction.mark(_last_seq_mark(spec)) is not None:
+        transaction.set_mark(_last_seq_mark(spec), None)
+
+
+def _last_seq(rows: DataFrame, default: int) -> int:
+    return rows.agg(F.expr(f"coalesce(max(seq), {default})")).first()[0] if rows.inputFiles() else default
 
 
 def _last_seq_mark(spec: Spec) -> str:
-    return f"last_seq/{spec.name}"
+    return f"last_seq.{spec.name}"

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
+from posixpath import basename
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions.money import revenue
 from tillhouse.operators.frames import stack
-from tillhouse.plans import bronze, gold, publish, silver, validation
+from tillhouse.plans import bronze, gold, refreshes, silver, validation
 from tillhouse.runtime import concurrently
 from tillhouse.sources import csv_files
+from tillhouse.sources.csv_files import Upload
 from tillhouse.sources.documents import DocumentReader, DocumentStore
-from tillhouse.sources.lake import Lake, Transaction
+from tillhouse.sources.lake import Lake, Table, Transaction
 from tillhouse.specs import SPECS, Spec
 
 LAYERS = ("bronze", "silver", "gold", "serving")
@@ -35,22 +36,30 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Step:
+    """The writing of one table from its ``inputs``, which are tables or a digest of uploads."""
+
     layer: str
-    table: str
+    table: Table
     write: Callable[[Transaction], None]
+    inputs: Sequence[Table | str]
     attempts: int = 1
 
     @property
     def name(self) -> str:
-        return f"{self.layer}/{self.table}"
+        return f"{self.layer}/{basename(self.table.name)}"
+
+    @property
+    def mark(self) -> str:
+        return f"finished.{self.layer}.{basename(self.table.name)}"
 
 
 @dataclass(frozen=True)
 class Run:
-    """One refresh, identified by its ``stamp``.
+    """One refresh. Its documents get the ``stamp``, or without one the time at which they are published.
 
-    Each table is committed together with a note that this run has finished it. Executing the same
-    run again therefore resumes where it stopped, and a run with a new stamp rebuilds everything.
+    Each table is committed with a note of the run and of the state of its inputs, and is written again
+    whenever either differs. Executing a run again therefore resumes where it stopped, no order of single
+    layers can leave a table behind its input, and a run with a new stamp rebuilds everything.
 
     A ``strict`` run stops, before it loads anything, on a file that is absent or that validation
     refuses. Any other run sets malformed records aside and reads bad values as null.
@@ -59,63 +68,77 @@ class Run:
     source_dir: str
     lake: Lake
     store: DocumentStore
-    stamp: datetime
+    stamp: datetime | None = None
     strict: bool = False
 
     def execute(self, layers: Collection[str] = LAYERS, *, stop_after: str | None = None) -> list[str]:
-        """Write the unfinished tables of the chosen layers, and return their names.
+        """Write the unfinished tables of the chosen layers, publish, and return the names of what was written.
 
         Each layer reads the stored one before it. ``stop_after`` names the last table to write, such
-        as ``gold/ca_by_year_country``.
+        as ``gold/ca_by_year_country``. Publishing is logged and refreshes the metadata.
         """
         unknown = set(layers) - set(LAYERS)
         if unknown:
             raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
-        stages = [stage for stage in self._stages() if stage[0].layer in layers]
+        uploads = csv_files.find_uploads(self.lake.spark, self.source_dir) if "bronze" in layers else []
+        stages = [stage for stage in self._stages(uploads) if stage[0].layer in layers]
         names = [step.name for stage in stages for step in stage]
+        names += [f"serving/{name}" for name in gold.SERVED if "serving" in layers]
         if stop_after is not None:
             if stop_after not in names:
                 raise ValueError(f"cannot stop after {stop_after!r}; choose from {names}")
             names = names[: names.index(stop_after) + 1]
 
-        marks = self.lake.snapshot().marks
-        to_do = [name for name in names if marks.get(f"finished/{name}") != self.stamp.isoformat()]
-        if self.strict and any(name.startswith("bronze/") for name in to_do):
-            validation.require_faultless(self.lake, csv_files.find_uploads(self.lake.spark, self.source_dir))
+        written = []
         for stage in stages:
-            concurrently(self.lake.spark, [partial(self._finish, step) for step in stage if step.name in to_do])
-        return to_do
-
-    def _stages(self) -> Iterator[list[_Step]]:
+            to_do = [step for step in stage if step.name in names and not self._is_finished(step)]
+            if to_do and self.strict and to_do[0].layer == "bronze":
+                validation.require_faultless(self.lake, uploads)
+            concurrently(self.lake.spark, [partial(self._finish, step) for step in to_do])
+            written += [step.name for step in to_do]
+        served = [name for name in gold.SERVED if f"serving/{name}" in names]
+        refreshes.refresh(self.lake, self.store, self.stamp, served)
+        return written + [f"serving/{name}" for name in served]
+
+    def _stages(self, uploads: Sequence[Upload]) -> Iterator[list[_Step]]:
         """Groups of steps in order. The steps of a group do not depend on each other."""
         served = [gold.KPIS[name] for name in gold.SERVED]
-        yield [_Step("bronze", spec.name, partial(self._load, spec=spec), BRONZE_ATTEMPTS) for spec in SPECS]
+        yield [self._load_step(spec, bronze.of_spec(uploads, spec)) for spec in SPECS]
         yield [
-            _Step("silver", spec.name, partial(silver.replace_table, spec=spec, strict=self.strict))
-            for spec in SPECS
+            _Step("silver", table, partial(silver.replace_table, spec=spec, strict=self.strict), [bronze.TABLES[spec]])
+            for spec, table in silver.TABLES.items()
         ]
         yield [
-            _Step("gold", source.table.name, partial(gold.replace_totals, source=source))
+            _Step("gold", source.table, partial(gold.replace_totals, source=source), list(silver.TABLES.values()))
             for source in dict.fromkeys(kpi.source for kpi in served)
         ]
-        yield [_Step("gold", kpi.name, partial(gold.replace_table, kpi=kpi)) for kpi in served]
-        yield [_Step("serving", kpi.name, partial(self._publish, name=kpi.name)) for kpi in served]
+        yield [_Step("gold", kpi.table, partial(gold.replace_table, kpi=kpi), [kpi.source.table]) for kpi in served]
+
+    def _load_step(self, spec: Spec, uploads: Sequence[Upload]) -> _Step:
+        today = (self.stamp or datetime.now(UTC)).date()
+        digest = hashlib.sha256(repr([(upload.path, upload.stamp) for upload in uploads]).encode()).hexdigest()
+
+        def load(transaction: Transaction) -> None:
+            bronze.replace_table(transaction, spec, uploads, today)
+
+        return _Step("bronze", bronze.TABLES[spec], load, [digest], BRONZE_ATTEMPTS)
 
-    def _load(self, transaction: Transaction, spec: Spec) -> None:
-        uploads = csv_files.find_uploads(self.lake.spark, self.source_dir)
-        bronze.replace_table(transaction, spec, uploads, self.stamp.date())
+    def _note(self, lake: Lake, step: _Step) -> dict:
+        versions = [each if isinstance(each, str) else lake.version(each) for each in (*step.inputs, step.table)]
+        return {"stamp": self.stamp and self.stamp.isoformat(), "strict": self.strict, "versions": versions}
 
-    def _publish(self, _: Transaction, name: str) -> None:
-        publish.publish_table(self.lake, self.store, self.stamp, name)
+    def _is_finished(self, step: _Step) -> bool:
+        noted = self.lake.mark(step.mark)
+        return noted is not None and noted == self._note(self.lake, step)
 
     def _finish(self, step: _Step) -> None:
         for attempt in range(1, step.attempts + 1):
             try:
                 with self.lake.transaction() as transaction:
                     step.write(transaction)
-                    transaction.marks[f"finished/{step.name}"] = self.stamp.isoformat()
+                    transaction.set_mark(step.mark, self._note(transaction, step))
                 return
-            except (OSError, Py4JJavaError, PySparkException) as error:
+            except refreshes.STORAGE_ERRORS as error:
                 if attempt == step.attempts:
                     raise
                 logger.warning("attempt %d at %s failed, trying again: %s", attempt, step.name, error)
@@ -123,9 +146,8 @@ class Run:
 
 def inventory(lake: Lake, store: DocumentReader) -> DataFrame:
     """The ``row_count`` of every table in the four layers, and the ``total`` of its main figure."""
-    snapshot = lake.snapshot()
     tables = [*bronze.TABLES.values(), *silver.TABLES.values(), *(kpi.table for kpi in gold.KPIS.values())]
-    contents = {table.name: snapshot.read(table) for table in tables if snapshot.has(table)}
+    contents = {table.name: lake.read(table) for table in tables if lake.has(table)}
     contents |= {f"serving/{name}": store.read(collection) for name, collection in KPI_COLLECTIONS.items()}
 
     def measure(name: str, rows: DataFrame) -> DataFrame:

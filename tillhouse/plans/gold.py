@@ -1,25 +1,27 @@
 """The gold layer: nineteen KPI tables, of which the seven served ones are stored.
 
-Silver is read only to fill three tables of daily totals. Every KPI is a small query on one of them,
+Each silver table is read once, to fill a table of daily totals. Every KPI is a small query on one of them,
 and a later delivery is applied by adding its own totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 
 from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import kpis, totals
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import silver
-from tillhouse.runtime import concurrently, materialize, unshuffled_if_tiny
-from tillhouse.sources.lake import Lake, Snapshot, Table, Transaction
+from tillhouse.runtime import concurrently, materialize
+from tillhouse.sources.lake import Lake, NotBuiltError, Table, Transaction
 from tillhouse.specs import CUSTOMERS, PURCHASES
 
 EXACT_TOTAL = "DECIMAL(38,2)"
@@ -48,73 +50,64 @@ class DailyTotals:
 
     Attributes:
         keys: The columns it is grouped by.
-        count: The column that counts a group's rows; a group whose count falls to 0 is gone.
+        in_use: The SQL condition under which a group is still needed after a change.
         compute: The whole table, from all purchases and all customers.
         difference: What a change to silver adds to it.
     """
 
     table: Table
     keys: tuple[str, ...]
-    count: str
+    in_use: str
     compute: Callable[[DataFrame, DataFrame], DataFrame]
     difference: Callable[[SilverChange], DataFrame]
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        snapshot.require(self.table)
-        return unshuffled_if_tiny(snapshot.read(self.table))
+    def read(self, lake: Lake) -> DataFrame:
+        lake.require(self.table)
+        return lake.read(self.table)
 
 
 def _signups_difference(change: SilverChange) -> DataFrame:
     return change.changed_customers.selectExpr("date_inscription", "pays", "sign AS nb_clients")
 
 
-def _country_sales_difference(change: SilverChange) -> DataFrame:
-    """New purchases of all customers, plus or minus the old purchases of changed customers."""
+def _sales_difference(change: SilverChange) -> DataFrame:
+    """The new purchases, and the old ones of changed customers moved between their country and none."""
     changed = change.changed_customers.where("pays IS NOT NULL").select("id_client", "pays", "sign")
-    dated = change.old_purchases.where("date_achat IS NOT NULL")
-    history = lookup(dated, changed, ["id_client"], spread_by="seq", how="left_semi")
+    history = lookup(change.old_purchases, changed, ["id_client"], spread_by="seq", how="left_semi")
     moved = (
         totals.buyer_sales(history, Grain.DAY)
         .join(changed, "id_client")
+        .selectExpr("date_achat", "nb_achats", "montant", "stack(2, pays, sign, NULL, -sign) AS (pays, sign)")
         .selectExpr("date_achat", "pays", "nb_achats * sign AS nb_achats", "montant * sign AS montant")
     )
-    return totals.country_sales(change.new_purchases, change.customers).unionByName(moved)
+    return stack([totals.daily_sales(change.new_purchases, change.customers), moved])
 
 
 SIGNUPS = DailyTotals(
     Table("state/daily_signups", {"date_inscription": "DATE", "pays": "STRING", "nb_clients": "BIGINT"}),
     keys=("date_inscription", "pays"),
-    count="nb_clients",
+    in_use="nb_clients > 0",
     compute=lambda purchases, customers: totals.signups(customers),
     difference=_signups_difference,
 )
 
+# Extremes stay where they were first booked when purchases change country, so they hold only per whole day.
 SALES = DailyTotals(
     Table(
         "state/daily_sales",
         {
             "date_achat": "DATE",
+            "pays": "STRING",
             "nb_achats": "BIGINT",
             "montant": EXACT_TOTAL,
             "min_depense": "DECIMAL(18,2)",
             "max_depense": "DECIMAL(18,2)",
         },
     ),
-    keys=("date_achat",),
-    count="nb_achats",
-    compute=lambda purchases, customers: totals.sales(purchases, "date_achat"),
-    difference=lambda change: totals.sales(change.new_purchases, "date_achat"),
-)
-
-COUNTRY_SALES = DailyTotals(
-    Table(
-        "state/daily_country_sales",
-        {"date_achat": "DATE", "pays": "STRING", "nb_achats": "BIGINT", "montant": EXACT_TOTAL},
-    ),
     keys=("date_achat", "pays"),
-    count="nb_achats",
-    compute=totals.country_sales,
-    difference=_country_sales_difference,
+    in_use="nb_achats > 0 OR min_depense IS NOT NULL",
+    compute=totals.daily_sales,
+    difference=_sales_difference,
 )
 
 # Distinct buyers do not add up across days, but these sketches of them can be merged.
@@ -136,19 +129,26 @@ class Kpi:
 
     @property
     def table(self) -> Table:
-        return Table(f"gold/{self.name}", self.columns)
+        return Table(f"gold/{self.name}", self.columns, split_by=f"year({self.period})" if self.by_period else None)
 
     @property
-    def table_by_period(self) -> Table:
-        """The same table with each month of days, or year of longer periods, in files of its own."""
-        unit = "month" if self.grain is Grain.DAY else "year"
-        return replace(self.table, split_by=f"trunc({self.period}, '{unit}')" if self.grain else None)
+    def by_period(self) -> bool:
+        """Whether each year lies in files of its own, so that a delivery can restate just its periods.
+
+        The other tables are short, and a growth rate also changes with the period before it.
+        """
+        return self.source is SALES and "pays" in self.columns
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The KPI's rows with each period's first day replaced by its label."""
         return rows.withColumn(self.period, self.grain.label(self.period)) if self.grain else rows
 
 
+def _revenue_by_country(sales: DataFrame, grain: Grain) -> DataFrame:
+    located = sales.where("date_achat IS NOT NULL AND pays IS NOT NULL AND nb_achats > 0")
+    return kpis.revenue_by_period_and_country(located, grain)
+
+
 def _catalogue() -> Iterator[Kpi]:
     country, growth = {"pays": "STRING"}, {"taux_croissance": "DOUBLE"}
     count, revenue = {"nb_clients": "BIGINT"}, {"chiffre_affaires": "DOUBLE"}
@@ -162,7 +162,7 @@ def _catalogue() -> Iterator[Kpi]:
         families = (
             ("clients_by_{}", SIGNUPS, kpis.signups_by_period, "date_inscription", count),
             ("ca_by_{}", SALES, kpis.revenue_by_period, grain.column, revenue),
-            ("ca_by_{}_country", COUNTRY_SALES, kpis.revenue_by_period_and_country, grain.column, country | revenue),
+            ("ca_by_{}_country", SALES, _revenue_by_country, grain.column, country | revenue),
             ("ca_growth_by_{}", SALES, kpis.revenue_growth, grain.column, revenue | growth),
         )
         for name, source, compute, period, columns in families:
@@ -177,16 +177,25 @@ KPIS = {kpi.name: kpi for kpi in _catalogue()}
 SERVED = tuple(KPI_COLLECTIONS)
 
 
-def build(lake: Lake, names: Iterable[str] = SERVED, *, by_period: bool = False) -> None:
+def build(lake: Lake, names: Iterable[str] = SERVED, *, at: datetime | None = None) -> None:
     """Replace the named KPI tables, and the daily totals behind them, from the stored silver tables.
 
-    Store them ``by_period`` if ``refresh`` will follow, so that it can leave unaffected files alone.
+    They are noted as built ``at`` that time, by default the clock's.
     """
-    chosen = [KPIS[name] for name in names]
-    sources = dict.fromkeys(kpi.source for kpi in chosen)
     with lake.transaction() as transaction:
-        concurrently(lake.spark, [partial(replace_totals, transaction, source) for source in sources])
-        concurrently(lake.spark, [partial(replace_table, transaction, kpi, by_period=by_period) for kpi in chosen])
+        rebuild(transaction, [KPIS[name] for name in names], at)
+
+
+def rebuild(transaction: Transaction, chosen: Sequence[Kpi], at: datetime | None = None) -> None:
+    """``build`` as part of a larger transaction."""
+    sources = dict.fromkeys(kpi.source for kpi in chosen)
+    concurrently(transaction.spark, [partial(replace_totals, transaction, source) for source in sources])
+    concurrently(transaction.spark, [partial(replace_table, transaction, kpi, at) for kpi in chosen])
+
+
+def stored(lake: Lake) -> list[Kpi]:
+    """The KPIs that have a table in the lake."""
+    return [kpi for kpi in KPIS.values() if lake.has(kpi.table)]
 
 
 def replace_totals(transaction: Transaction, source: DailyTotals) -> None:
@@ -194,47 +203,70 @@ def replace_totals(transaction: Transaction, source: DailyTotals) -> None:
     transaction.require(*silver.TABLES.values())
     purchases, customers = (transaction.read(silver.TABLES[spec]) for spec in (PURCHASES, CUSTOMERS))
     transaction.replace(source.table, source.compute(purchases, customers))
+    transaction.set_mark(_origin_mark(source.table), {"silver": _silver_version(transaction)})
 
 
-def replace_table(transaction: Transaction, kpi: Kpi, *, by_period: bool = False) -> None:
+def replace_table(transaction: Transaction, kpi: Kpi, at: datetime | None = None) -> None:
     """Replace one KPI table from its daily totals."""
-    transaction.replace(kpi.table_by_period if by_period else kpi.table, kpi.compute(kpi.source.read(transaction)))
-    _note_build_time(transaction, kpi)
+    transaction.replace(kpi.table, kpi.compute(kpi.source.read(transaction)))
+    _note_build(transaction, kpi, at)
+
+
+def _origin_mark(table: Table) -> str:
+    return f"origin.{basename(table.name)}"
+
+
+def _silver_version(lake: Lake) -> list[str]:
+    return [lake.version(table) for table in silver.TABLES.values()]
 
 
-def _note_build_time(transaction: Transaction, kpi: Kpi) -> None:
-    transaction.marks[f"built_at/{kpi.name}"] = datetime.now(UTC).isoformat()
+def _note_build(transaction: Transaction, kpi: Kpi, at: datetime | None = None) -> None:
+    origin = transaction.mark(_origin_mark(kpi.source.table))
+    transaction.set_mark(_origin_mark(kpi.table), {**origin, "built_at": (at or datetime.now(UTC)).isoformat()})
 
 
-def built_at(snapshot: Snapshot, kpi: Kpi) -> str | None:
-    """When the KPI table was last built or refreshed, in ISO form."""
-    return snapshot.marks.get(f"built_at/{kpi.name}")
+def built_at(lake: Lake, kpi: Kpi) -> datetime | None:
+    """When the KPI table was last built or refreshed, if that was noted."""
+    origin = lake.mark(_origin_mark(kpi.table))
+    return origin and datetime.fromisoformat(origin["built_at"])
 
 
-def read(snapshot: Snapshot, kpi: Kpi) -> DataFrame:
+def outdated(lake: Lake, chosen: Iterable[Kpi]) -> list[Kpi]:
+    """The KPIs whose table stems from another silver than the stored one."""
+    current = {"silver": _silver_version(lake)}
+    return [kpi for kpi in chosen if lake.mark(_origin_mark(kpi.table), current)["silver"] != current["silver"]]
+
+
+def require_current(lake: Lake, chosen: Sequence[Kpi]) -> None:
+    """Fail unless the KPI tables are stored and stem from the stored silver."""
+    lake.require(*(kpi.table for kpi in chosen))
+    if stale := outdated(lake, chosen):
+        raise NotBuiltError(f"older than silver, build gold again: {', '.join(kpi.table.name for kpi in stale)}")
+
+
+def read(lake: Lake, kpi: Kpi) -> DataFrame:
     """A KPI table as stored or, if it is not among the stored ones, as its daily totals give it."""
-    return snapshot.read(kpi.table) if snapshot.has(kpi.table) else kpi.compute(kpi.source.read(snapshot))
+    return lake.read(kpi.table) if lake.has(kpi.table) else kpi.compute(kpi.source.read(lake))
 
 
 def refresh(transaction: Transaction, change: SilverChange) -> None:
     """Bring every stored KPI table up to date with a change to silver, without a full rebuild."""
-    sources = [source for source in (SIGNUPS, SALES, COUNTRY_SALES) if transaction.has(source.table)]
+    sources = [source for source in (SIGNUPS, SALES) if transaction.has(source.table)]
     concurrently(transaction.spark, [partial(_refresh, transaction, source, change) for source in sources])
 
 
 def _refresh(transaction: Transaction, source: DailyTotals, change: SilverChange) -> None:
     difference = materialize(totals.combine(source.difference(change), source.keys))
     summed = totals.combine(transaction.read(source.table).unionByName(difference), source.keys)
-    current = transaction.replace(source.table, summed.where(f"{source.count} > 0"))
+    current = transaction.replace(source.table, summed.where(source.in_use))
+    transaction.set_mark(_origin_mark(source.table), {"silver": _silver_version(transaction)})
 
-    for kpi in KPIS.values():
-        if kpi.source is not source or not transaction.has(kpi.table):
-            continue
-        if source is COUNTRY_SALES:
+    def restate(kpi: Kpi) -> None:
+        if kpi.by_period:
             periods = difference.select(kpi.grain.start("date_achat").alias(kpi.period))
-            restated = kpi.compute(current).join(periods, kpi.period, "left_semi")
-            transaction.overwrite_keys(kpi.table_by_period, periods, restated)
-            _note_build_time(transaction, kpi)
+            transaction.overwrite_keys(kpi.table, periods, kpi.compute(current).join(periods, kpi.period, "left_semi"))
+            _note_build(transaction, kpi)
         else:
-            # These tables are short, and a growth rate also changes with the period before it.
             replace_table(transaction, kpi)
+
+    concurrently(transaction.spark, [partial(restate, kpi) for kpi in stored(transaction) if kpi.source is source])

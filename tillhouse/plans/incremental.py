@@ -1,4 +1,4 @@
-"""Add new deliveries to an existing lake, leaving silver and gold as a full rebuild would.
+"""Apply new and corrected deliveries to an existing lake, leaving silver and gold as a full rebuild would.
 
 Each job is one transaction. One that stops has changed nothing, and one that is repeated finds
 nothing new.
@@ -6,23 +6,29 @@ nothing new.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
-from tillhouse.plans import bronze, gold, silver, validation
+from tillhouse.plans import bronze, gold, refreshes, silver, validation
 from tillhouse.runtime import concurrently
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import Upload
+from tillhouse.sources.documents import DocumentStore
 from tillhouse.sources.lake import Lake, Transaction
-from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS
+from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS, Spec
 
 
 def load_new_drops(lake: Lake, source_dir: str, delivered_on: date, *, hold_back: bool = False) -> list[Upload]:
-    """Take the uploads that the lake lacks through bronze, silver and gold, and return them.
+    """Take new and corrected uploads through bronze, silver and gold, and return them.
+
+    New files are appended and merged, and gold restates only the periods they affect. A file that differs
+    from the one loaded under its path replaces it, and the customers that it had displaced return. Other
+    files are not read, and the records of one that has left the sources folder stay.
 
     With ``hold_back``, uploads that a strict load would fail on are left for a later load to take once
     they are repaired, and their faulty records are quarantined.
@@ -30,14 +36,26 @@ def load_new_drops(lake: Lake, source_dir: str, delivered_on: date, *, hold_back
     uploads = csv_files.find_uploads(lake.spark, source_dir)
     with lake.transaction() as transaction:
         transaction.require(*silver.TABLES.values())
-        new = [upload for spec in SPECS for upload in bronze.not_loaded(transaction, spec, uploads)]
-        if new and hold_back:
-            new = validation.accepted_uploads(lake, new)
-        if new:
-            load = partial(bronze.append_new, transaction, uploads=new, delivered_on=delivered_on)
-            customers, purchases = concurrently(lake.spark, [partial(load, CUSTOMERS), partial(load, PURCHASES)])
-            _carry_forward(transaction, customers, purchases)
-    return new
+        compared = concurrently(lake.spark, [partial(bronze.compare, transaction, spec, uploads) for spec in SPECS])
+        due = [upload for new, changed in compared for upload in (*new, *changed)]
+        if due and hold_back:
+            due = validation.accepted_uploads(lake, due)
+        corrected = [upload for _, changed in compared for upload in changed if upload in due]
+        if corrected or _precede_loaded_customers(transaction, due):
+            _restate(transaction, due, corrected, delivered_on)
+        elif due:
+            _carry_forward(transaction, *_append(transaction, due, delivered_on))
+    return due
+
+
+def refresh(source_dir: str, lake: Lake, store: DocumentStore, stamp: datetime | None = None) -> list[Upload]:
+    """``load_new_drops``, and then publish every served table that the store does not have yet."""
+    loaded = load_new_drops(lake, source_dir, (stamp or datetime.now(UTC)).date())
+    served = [gold.KPIS[name] for name in gold.SERVED]
+    if gold.outdated(lake, served) or not all(lake.has(kpi.table) for kpi in served):
+        gold.build(lake)
+    refreshes.refresh(lake, store, stamp, refreshes.unpublished(lake))
+    return loaded
 
 
 def catch_up(lake: Lake, since: date) -> None:
@@ -51,8 +69,46 @@ def catch_up(lake: Lake, since: date) -> None:
         _carry_forward(transaction, customers, cleaning.unseen(purchases, transaction.read(silver.TABLES[PURCHASES])))
 
 
+def _append(transaction: Transaction, uploads: Sequence[Upload], delivered_on: date) -> list[DataFrame]:
+    """Load uploads into bronze, and return the added customer and purchase rows."""
+
+    def load(spec: Spec) -> DataFrame:
+        own = bronze.of_spec(uploads, spec)
+        return bronze.append(transaction, spec, own, delivered_on) if own else bronze.TABLES[spec].empty(transaction.spark)
+
+    return concurrently(transaction.spark, [partial(load, CUSTOMERS), partial(load, PURCHASES)])
+
+
+def _precede_loaded_customers(lake: Lake, uploads: Sequence[Upload]) -> bool:
+    """Whether a customer file belongs before one that is loaded, so that its rows must win over those."""
+    drops = [upload.drop_id for upload in bronze.of_spec(uploads, CUSTOMERS) if upload.drop_id is not None]
+    return bool(drops) and not lake.read(bronze.TABLES[CUSTOMERS]).where(F.col("drop_id") > min(drops)).isEmpty()
+
+
+def _restate(transaction: Transaction, due: Sequence[Upload], corrected: Sequence[Upload], delivered_on: date) -> None:
+    """Load uploads that change the past.
+
+    Only the silver files with withdrawn purchases are rewritten. Customers are cleaned again from bronze,
+    since one withdrawn row can pass an id and an email on, and gold is rebuilt, since an extreme cannot
+    be taken back.
+    """
+    withdrawals = [partial(bronze.withdraw, transaction, spec, bronze.of_spec(corrected, spec)) for spec in SPECS]
+    withdrawn = dict(zip(SPECS, concurrently(transaction.spark, withdrawals)))
+    _, purchases = _append(transaction, due, delivered_on)
+
+    def restate_customers() -> None:
+        bronze.restore_order(transaction, CUSTOMERS)
+        silver.replace_table(transaction, CUSTOMERS)
+
+    usable = cleaning.usable(purchases, PURCHASES)
+    jobs = [partial(transaction.overwrite_keys, silver.TABLES[PURCHASES], withdrawn[PURCHASES], usable)]
+    concurrently(transaction.spark, [*jobs, restate_customers] if bronze.of_spec(due, CUSTOMERS) else jobs)
+    gold.rebuild(transaction, gold.stored(transaction))
+
+
 def _carry_forward(transaction: Transaction, customers: DataFrame, purchases: DataFrame) -> None:
     """Apply bronze rows to the layers after it. The purchases must be new to silver."""
+    was_current = not gold.outdated(transaction, gold.stored(transaction))
     old_purchases = transaction.read(silver.TABLES[PURCHASES])
     merges = [
         partial(silver.merge_customers, transaction, cleaning.usable(customers, CUSTOMERS)),
@@ -60,4 +116,7 @@ def _carry_forward(transaction: Transaction, customers: DataFrame, purchases: Da
     ]
     changed_customers, new_purchases = concurrently(transaction.spark, merges)
     all_customers = transaction.read(silver.TABLES[CUSTOMERS])
-    gold.refresh(transaction, gold.SilverChange(all_customers, changed_customers, old_purchases, new_purchases))
+    if was_current:
+        gold.refresh(transaction, gold.SilverChange(all_customers, changed_customers, old_purchases, new_purchases))
+    else:
+        gold.rebuild(transaction, gold.stored(transaction))

@@ -1,9 +1,12 @@
-"""Publish stored tables as documents, by full replacement or by merging on their key."""
+"""Publish stored tables as documents, by full replacement or by merging on their key.
+
+``plans.refreshes`` adds the log of attempts and the metadata that a scheduled refresh keeps.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,36 +14,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.document_specs import CUSTOMER_PROFILES, KPI_COLLECTIONS, METADATA, Collection, stamp_column
 from tillhouse.operators import customers as customer_reports
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.plans import gold
 from tillhouse.runtime import concurrently, materialize
-from tillhouse.sources.documents import DocumentStore, JsonStore
+from tillhouse.sources.documents import DocumentStore
 from tillhouse.sources.lake import Lake
 
 
 def publish(lake: Lake, store: DocumentStore, stamp: datetime, names: Iterable[str] = gold.SERVED) -> None:
     """Replace the collections of the named gold tables. Other collections are left alone."""
-    concurrently(lake.spark, [partial(publish_table, lake, store, stamp, name) for name in names])
+    chosen = [gold.KPIS[name] for name in names]
+    gold.require_current(lake, chosen)
+    concurrently(lake.spark, [partial(publish_table, lake, store, stamp, kpi) for kpi in chosen])
 
 
-def publish_table(lake: Lake, store: DocumentStore, stamp: datetime, name: str) -> None:
+def publish_table(lake: Lake, store: DocumentStore, stamp: datetime, kpi: gold.Kpi) -> None:
     """Replace one collection with a stamped document per row of its stored gold table."""
-    kpi, snapshot = gold.KPIS[name], lake.snapshot()
-    snapshot.require(kpi.table)
-    _replace(store, KPI_COLLECTIONS[name], kpi.labelled(snapshot.read(kpi.table)), stamp)
-    with lake.transaction() as transaction:
-        transaction.marks[f"published/{name}"] = [gold.built_at(snapshot, kpi), datetime.now(UTC).isoformat()]
-
-
-def publishing_lags(lake: Lake) -> dict[str, timedelta]:
-    """For each published collection, the time by the clock from building its table to publishing it."""
-    marks = lake.snapshot().marks
-    times = {name: marks.get(f"published/{name}", [None, None]) for name in gold.SERVED}
-    return {
-        name: datetime.fromisoformat(published) - datetime.fromisoformat(built)
-        for name, (built, published) in times.items()
-        if built
-    }
+    _replace(store, KPI_COLLECTIONS[kpi.name], kpi.labelled(lake.read(kpi.table)), stamp)
 
 
 def publish_customers(purchases: DataFrame, customers: DataFrame, store: DocumentStore, stamp: datetime) -> None:
@@ -53,7 +43,7 @@ def _replace(store: DocumentStore, collection: Collection, rows: DataFrame, stam
     store.replace(collection, rows.withColumns(added))
 
 
-def merge(store: JsonStore, collection: Collection, fresh: DataFrame, *, complete: bool) -> DataFrame:
+def merge(store: DocumentStore, collection: Collection, fresh: DataFrame, *, complete: bool) -> DataFrame:
     """Merge rows into a live collection by its key, in one step that never leaves it empty.
 
     A fresh row updates the matching document with the lowest id, which keeps its id and any declared
@@ -86,18 +76,20 @@ def merge(store: JsonStore, collection: Collection, fresh: DataFrame, *, complet
     return stack([written, deleted])
 
 
-def merge_kpi(store: JsonStore, name: str, rows: DataFrame, stamp: datetime, *, complete: bool = True) -> DataFrame:
+def merge_kpi(store: DocumentStore, name: str, rows: DataFrame, stamp: datetime, *, complete: bool = True) -> DataFrame:
     """``merge`` rows of the named KPI table into its collection, stamped with the run's time."""
     fresh = gold.KPIS[name].labelled(rows).withColumn("last_updated", stamp_column(stamp))
     return merge(store, KPI_COLLECTIONS[name], fresh, complete=complete)
 
 
-def refresh_metadata(store: JsonStore) -> None:
+def refresh_metadata(store: DocumentStore, published: Mapping[str, str] | None = None) -> None:
     """Leave one metadata document per KPI collection: its size, period range and latest refresh.
 
     More than one distinct stamp shows leftovers of an older refresh. Titles are kept, and so are the
-    documents of other tables.
+    documents of other tables. ``published`` narrows this to the collections just published and gives their
+    stamps in ISO form, which an empty collection could not tell.
     """
+    published = published or dict.fromkeys(KPI_COLLECTIONS)
 
     def describe(collection: Collection) -> DataFrame:
         period = f"string({collection.period or 'NULL'})"
@@ -105,8 +97,9 @@ def refresh_metadata(store: JsonStore) -> None:
             f"'{collection.name}' AS table", "_id", f"{period} AS period", "last_updated"
         )
 
-    documents = stack(map(describe, KPI_COLLECTIONS.values()))
-    every_table = documents.sparkSession.range(1).select(F.explode(F.lit(list(KPI_COLLECTIONS))).alias("table"))
+    documents = stack(describe(KPI_COLLECTIONS[name]) for name in published)
+    stamps = [{"table": name, "stamp": stamp} for name, stamp in published.items()]
+    every_table = literal_rows(documents.sparkSession, stamps, "table STRING, stamp TIMESTAMP_NTZ")
     descriptions = (
         stack([documents, every_table])
         .groupBy("table")
@@ -114,7 +107,7 @@ def refresh_metadata(store: JsonStore) -> None:
             F.expr("count(_id) AS nb_documents"),
             F.expr("min(period) AS first_period"),
             F.expr("max(period) AS last_period"),
-            F.expr("max(last_updated) AS last_updated"),
+            F.expr("coalesce(max(last_updated), max(stamp)) AS last_updated"),
             F.expr("count(DISTINCT last_updated) AS nb_stamps"),
         )
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,10 @@ class Shop:
     def activity(self) -> DataFrame:
         return customers.activity(self.purchases, self.customers, self.today)
 
+    def repurchase_next_quarter(self) -> DataFrame:
+        last_day = self.today + timedelta(weeks=13)
+        return repurchase.predict(self.purchases, self.customers, self.today, last_day).drop("bought")
+
 
 REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
     "reconciliation": lambda shop: revenue.reconciliation(shop.purchases, shop.customers),
@@ -45,17 +49,15 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
     "cohorts": lambda shop: customers.cohort_retention(shop.purchases, shop.customers),
     "rfm_scores": lambda shop: customers.rfm_scores(shop.activity()),
     "segments": lambda shop: segments.segment(shop.activity()),
-    "anomalies": lambda shop: anomalies.unusual_days(shop.daily_sales()),
+    "anomalies": lambda shop: anomalies.unusual_days(shop.daily_sales(), shop.today - timedelta(1)),
     "forecast": lambda shop: forecast.forecast(materialize(shop.daily_sales()), shop.today),
-    "repurchase": lambda shop: repurchase.predict(shop.purchases, shop.customers, shop.today).drop("bought"),
+    "repurchase": Shop.repurchase_next_quarter,
     "recommendations": lambda shop: recommendations.recommend(shop.purchases, shop.customers, shop.today),
 }
 
 
 def build(lake: Lake, name: str, today: date) -> DataFrame:
     """Replace the table ``reports/<name>`` from the stored silver tables, and return it as stored."""
-    with lake.transaction() as transaction:
-        transaction.require(*silver.TABLES.values())
-        shop = Shop(transaction.read(silver.TABLES[PURCHASES]), transaction.read(silver.TABLES[CUSTOMERS]), today)
-        rows = REPORTS[name](shop)
-        return transaction.replace(Table(f"reports/{name}", dict(rows.dtypes)), rows)
+    lake.require(*silver.TABLES.values())
+    rows = REPORTS[name](Shop(lake.read(silver.TABLES[PURCHASES]), lake.read(silver.TABLES[CUSTOMERS]), today))
+    return lake.replace(Table(f"reports/{name}", dict(rows.dtypes)), rows)

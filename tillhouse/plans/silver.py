@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,11 +14,11 @@ from tillhouse.functions.values import Kind
 from tillhouse.operators import cleaning, csv_records, history, quality
 from tillhouse.operators.cleaning import keep_first
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, may_hold
 from tillhouse.operators.totals import combine
 from tillhouse.plans import bronze
 from tillhouse.runtime import concurrently, materialize
-from tillhouse.sources.lake import Lake, Snapshot, Table, Transaction
+from tillhouse.sources.lake import Lake, Table, Transaction
 from tillhouse.specs import ARRIVAL, CUSTOMERS, PURCHASES, SPECS, Spec
 
 TABLES = {
@@ -26,8 +27,14 @@ TABLES = {
 }
 
 # The first row of every customer id, including rows that then lost on their email. A later merge
-# needs those too, since they keep their id out of silver.
-FIRST_ROW_PER_ID = Table("state/first_row_per_id", TABLES[CUSTOMERS].columns)
+# needs those too, since they keep their id out of silver. It looks rows up by the range of ids in each
+# file, and by a Bloom filter of the emails.
+FIRST_ROW_PER_ID = Table(
+    "state/first_row_per_id",
+    TABLES[CUSTOMERS].columns,
+    write_options={"parquet.bloom.filter.enabled#email": "true", "parquet.bloom.filter.adaptive.enabled": "true"},
+)
+_FIRST_ROWS_BY_RANGE = replace(FIRST_ROW_PER_ID, cluster_by="id_client")
 
 REJECTED = {
     spec: Table(
@@ -70,13 +77,13 @@ def replace_table(transaction: Transaction, spec: Spec, *, strict: bool = False,
         quality.require_none(quality.type_violations(delivered, spec, quality.NUMERIC_KINDS))
     rows = cleaning.usable(delivered, spec)
     if spec is CUSTOMERS:
-        _replace_customers(transaction, rows)
+        _replace_customers(transaction, rows, FIRST_ROW_PER_ID)
     else:
         transaction.replace(TABLES[spec], rows)
 
 
-def _replace_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
-    first_rows = transaction.replace(FIRST_ROW_PER_ID, keep_first(rows, "id_client"))
+def _replace_customers(transaction: Transaction, rows: DataFrame, layout: Table) -> DataFrame:
+    first_rows = transaction.replace(layout, keep_first(rows, "id_client"))
     return transaction.replace(TABLES[CUSTOMERS], keep_first(first_rows, "email"))
 
 
@@ -85,63 +92,74 @@ def merge_customers(transaction: Transaction, rows: DataFrame) -> DataFrame:
 
     Rows may come in any order and any number of times. An earlier row that arrives late displaces the
     stored one, which can hand that row's email on to another customer. Only stored rows that share an
-    id or an email with the new ones are compared, and only files that lose a row are rewritten.
+    id or an email with the new ones are compared: one scan finds the ids and one the emails, each skipping
+    the files that cannot hold any. Only files that lose a row are rewritten.
 
     Returns the changes to silver: added rows with ``sign`` 1 and removed rows with ``sign`` -1.
     """
     if not transaction.has(TABLES[CUSTOMERS]):
-        return _replace_customers(transaction, rows).withColumn("sign", F.lit(1))
-    contested_emails = _merge_first_rows(transaction, rows)
-    return _award_emails(transaction, contested_emails)
-
-
-def _merge_first_rows(transaction: Transaction, rows: DataFrame) -> DataFrame:
-    """Store the rows that are now first for their id; return their emails and those of the rows they oust."""
-    offered = keep_first(rows, "id_client").selectExpr("id_client", "struct(*) AS offered")
-    held = (
-        transaction.read(FIRST_ROW_PER_ID)
-        .join(offered, "id_client", "left_semi")
-        .selectExpr("id_client", "struct(seq, email) AS held")
-    )
-    takeovers = materialize(offered.join(held, "id_client", "left").where("held IS NULL OR offered.seq < held.seq"))
-    ousted = takeovers.where("held IS NOT NULL").select("id_client")
-    transaction.overwrite_keys(FIRST_ROW_PER_ID, ousted, takeovers.select("offered.*"))
-    return takeovers.selectExpr("explode(array(offered.email, held.email)) AS email").distinct()
-
-
-def _award_emails(transaction: Transaction, emails: DataFrame) -> DataFrame:
-    """Give each of these emails to the earliest first row that has it; return the signed changes."""
-    table = TABLES[CUSTOMERS]
-    before = transaction.read(table).join(emails, "email", "left_semi")
-    contenders = lookup(transaction.read(FIRST_ROW_PER_ID), emails, ["email"], spread_by="seq", how="left_semi")
-    after = keep_first(contenders, "email")
-    changes = materialize(
-        stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
-        .groupBy(*table.columns)
-        .agg(F.expr("int(sum(sign)) AS sign"))
-        .where("sign != 0")
+        return _replace_customers(transaction, rows, _FIRST_ROWS_BY_RANGE).withColumn("sign", F.lit(1))
+    stored = transaction.read(FIRST_ROW_PER_ID)
+    takeovers = _takeovers(stored, materialize(keep_first(rows, "id_client")))
+    changes, _ = concurrently(
+        transaction.spark,
+        [partial(_email_awards, stored, takeovers), partial(_apply, transaction, _FIRST_ROWS_BY_RANGE, takeovers)],
     )
-    transaction.overwrite_keys(table, changes.where("sign < 0").select("seq"), changes.where("sign > 0"))
+    _apply(transaction, TABLES[CUSTOMERS], changes)
     return changes
 
 
-def account(snapshot: Snapshot) -> DataFrame:
+def _takeovers(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered rows that are now first for their id, with ``sign`` 1, and the rows they oust, with -1."""
+    held = stored.where(may_hold(offered, "id_client")).join(offered, "id_client", "left_semi")
+    columns = ", ".join(TABLES[CUSTOMERS].columns)
+    return materialize(
+        offered.selectExpr("id_client", f"struct({columns}, 1 AS sign) AS offered")
+        .join(held.selectExpr("id_client", f"struct({columns}, -1 AS sign) AS held"), "id_client", "left")
+        .where("held IS NULL OR offered.seq < held.seq")
+        .selectExpr("inline(array_compact(array(offered, held)))")
+    )
+
+
+def _email_awards(stored: DataFrame, takeovers: DataFrame) -> DataFrame:
+    """The signed changes to silver: each email of a takeover goes to the earliest first row that has it."""
+    emails = takeovers.select("email")
+    held = materialize(lookup(stored.where(may_hold(emails, "email")), emails, ["email"], spread_by="seq", how="left_semi"))
+    staying = held.join(takeovers.where("sign < 0"), "seq", "left_anti")
+    contenders = staying.unionByName(takeovers.where("sign > 0").drop("sign"))
+    return materialize(_differences(keep_first(contenders, "email"), keep_first(held, "email")))
+
+
+def _differences(after: DataFrame, before: DataFrame) -> DataFrame:
+    signed = stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
+    return signed.groupBy(*TABLES[CUSTOMERS].columns).agg(F.expr("int(sum(sign)) AS sign")).where("sign != 0")
+
+
+def _apply(transaction: Transaction, table: Table, changes: DataFrame) -> None:
+    """Store signed changes to a table that has one row per customer id."""
+    removed, added = changes.where("sign < 0").select("id_client"), table.conform(changes.where("sign > 0"))
+    transaction.rewrite(
+        table, may_hold(removed, "id_client"), lambda rows: rows.join(removed, "id_client", "left_anti").unionByName(added)
+    )
+
+
+def account(lake: Lake) -> DataFrame:
     """Per table: bronze rows read, rows dropped under each reason, and silver rows stored.
 
     The figures are counted on the stored tables, so they hold whatever was retried during the build.
     """
-    snapshot.require(*bronze.TABLES.values(), *TABLES.values())
+    lake.require(*bronze.TABLES.values(), *TABLES.values())
 
     def counts(spec: Spec) -> list[DataFrame]:
         name = f"'{spec.name}' AS table_name"
         (date_column,) = spec.columns_of(Kind.DATE)
-        reasons = snapshot.read(bronze.TABLES[spec]).select(quality.unusable_reason(spec).alias("reason"))
+        reasons = lake.read(bronze.TABLES[spec]).select(quality.unusable_reason(spec).alias("reason"))
         dropped = [f"count_if(reason = '{why}') AS dropped_{why}" for why in ("empty", "no_id", "no_email")]
-        first_rows = snapshot.read(TABLES[spec] if spec is PURCHASES else FIRST_ROW_PER_ID)
+        first_rows = lake.read(TABLES[spec] if spec is PURCHASES else FIRST_ROW_PER_ID)
         return [
             reasons.selectExpr(name, "count(*) AS rows_read", "count_if(reason IS NULL) AS usable", *dropped),
             first_rows.selectExpr(name, "count(*) AS first_rows"),
-            snapshot.read(TABLES[spec]).selectExpr(
+            lake.read(TABLES[spec]).selectExpr(
                 name, "count(*) AS rows_written", f"count_if({date_column} IS NULL) AS rows_undated"
             ),
         ]
@@ -174,12 +192,11 @@ def quarantine(lake: Lake) -> None:
 
 def store_country_history(lake: Lake) -> DataFrame:
     """Replace the history of each customer's country, from all their bronze rows."""
-    with lake.transaction() as transaction:
-        transaction.require(bronze.TABLES[CUSTOMERS])
-        rows = cleaning.usable(transaction.read(bronze.TABLES[CUSTOMERS]), CUSTOMERS)
-        return transaction.replace(COUNTRY_HISTORY, history.country_versions(rows))
+    lake.require(bronze.TABLES[CUSTOMERS])
+    rows = cleaning.usable(lake.read(bronze.TABLES[CUSTOMERS]), CUSTOMERS)
+    return lake.replace(COUNTRY_HISTORY, history.country_versions(rows))
 
 
 def store_other_files(lake: Lake, numbered_lines: DataFrame) -> DataFrame:
-    """Replace the stored records of the files that have no spec, in one folder per file name."""
+    """Replace the stored records of the files that have no spec, in separate files for each file name."""
     return lake.replace(OTHER_FILES, csv_records.undeclared_cells(numbered_lines))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import csv_records
 from tillhouse.operators.csv_records import FILE
+from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.quality import StrictLoadError
 from tillhouse.plans.bronze import LINEAGE
 from tillhouse.runtime import materialize
@@ -29,13 +31,12 @@ def validate(lake: Lake, numbered_lines: DataFrame, files: DataFrame) -> DataFra
 def validate_uploads(lake: Lake, uploads: Sequence[Upload]) -> DataFrame:
     """``validate`` the uploads of a sources folder before any of them is loaded."""
     declared = [upload for upload in uploads if upload.file_name in FILE_NAMES]
-    names = [(upload.drop_id, upload.file_name) for upload in declared]
-    files = lake.spark.createDataFrame(names, "drop_id BIGINT, file_name STRING")
+    files = literal_rows(lake.spark, [asdict(upload) for upload in declared], "drop_id BIGINT, file_name STRING")
     return validate(lake, csv_files.numbered_lines(lake.spark, declared), files)
 
 
 def accepted_uploads(lake: Lake, uploads: Sequence[Upload]) -> list[Upload]:
-    """The uploads that pass ``validate_uploads``."""
+    """The uploads that pass ``validate_uploads``. Those of one drop number and name pass or fail together."""
     # At most one row per upload.
     refused = {tuple(row) for row in validate_uploads(lake, uploads).where("NOT accepted").select(*FILE).collect()}
     return [upload for upload in uploads if (upload.drop_id, upload.file_name) not in refused]

@@ -17,7 +17,6 @@ from tillhouse.queries import (
     refresh,
     revenue,
     serving,
-    stand_ins,
     streams,
     updates,
 )
@@ -34,7 +33,6 @@ _MODULES = (
     streams,
     estimates,
     predictions,
-    stand_ins,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -27,7 +27,7 @@ def silver_achats(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both silver tables and account for every bronze row."""
-    return silver.account(silver_lake(spark, data_dir).snapshot())
+    return silver.account(silver_lake(spark, data_dir))
 
 
 def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, csv_records
 from tillhouse.operators.frames import stack
-from tillhouse.plans import bronze, silver, validation
+from tillhouse.plans import bronze, silver, typed_tables, validation
 from tillhouse.queries.common import RUN_STAMP, delivered, landed_sources, new_lake, source_lines
+from tillhouse.runtime import scratch_folder
 from tillhouse.sources import csv_files
 from tillhouse.specs import SPECS
 
@@ -37,10 +38,19 @@ def silver_other_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.store_other_files(new_lake(spark), csv_records.number_lines(lines))
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every file, store each as a table with inferred types, and read all their values back."""
+    source_dir, destination = scratch_folder(spark, "sources"), new_lake(spark)
+    csv_files.land(source_lines(spark, data_dir), source_dir)
+    typed_tables.store(source_dir, destination)
+    return typed_tables.cells(destination)
+
+
+def csv_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export clean customers and purchases in the source layout, and return the records written."""
     tables = {spec: cleaning.clean(delivered(spark, data_dir, spec), spec) for spec in SPECS}
-    folder = csv_files.export(new_lake(spark), tables)
+    folder = destination or scratch_folder(spark, "export")
+    csv_files.write(tables, folder)
     return stack(
         csv_files.written_records(spark, spec, folder).selectExpr(f"'{spec.name}' AS table_name", "record_text")
         for spec in SPECS

@@ -45,6 +45,20 @@ CSV_SCHEMA_INFERENCE = rf"""
     FROM cells GROUP BY 1, 2, 3, 4
 """
 
+CSV_TYPED_TABLES = f"""
+    WITH {CSV_RECORDS},
+    cells AS (
+        SELECT drop_id, file_name, record_no, column_no, column_name, inferred_type AS stored_type,
+               {text("fields[column_no]")} AS cell
+        FROM records JOIN ({CSV_SCHEMA_INFERENCE}) USING (drop_id, file_name) WHERE NOT malformed
+    )
+    SELECT * EXCLUDE (cell),
+           if(stored_type = 'bigint', trim(cell, ' '), NULL)::BIGINT AS value_bigint,
+           if(stored_type = 'double', trim(cell, ' '), NULL)::DOUBLE AS value_double,
+           if(stored_type = 'string', cell, NULL) AS value_string
+    FROM cells QUALIFY count(cell) OVER (PARTITION BY drop_id, file_name, record_no) > 0
+"""
+
 CSV_FILE_VALIDATION = f"""
     WITH {CSV_TABLES},
     bad_values AS (

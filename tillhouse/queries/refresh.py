@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import stack
-from tillhouse.plans import elt, gold, publish, serving
+from tillhouse.plans import audit, bronze, elt, gold, publish, serving, silver
 from tillhouse.queries.common import RUN_STAMP, landed_sources, new_lake, new_store, restored_store, silver_lake
 from tillhouse.runtime import concurrently
 from tillhouse.sources.lake import Lake
@@ -18,9 +18,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from silver and return all nineteen KPI tables, the seven served ones as stored."""
     lake = silver_lake(spark, data_dir)
     gold.build(lake)
-    snapshot = lake.snapshot()
     return stack(
-        serving.common_layout(kpi.labelled(gold.read(snapshot, kpi)), name, kpi.period)
+        serving.common_layout(kpi.labelled(gold.read(lake, kpi)), name, kpi.period)
         for name, kpi in gold.KPIS.items()
     )
 
@@ -41,6 +40,16 @@ def elt_end_to_end(spark: SparkSession, data_dir: str, stamp: datetime = RUN_STA
     return serving.all_kpis(store).drop("doc_id")
 
 
+def lake_open_tables(spark: SparkSession, data_dir: str, first_until: date = date(2025, 10, 1)) -> DataFrame:
+    """Build silver and gold from early deliveries, then from all; list each column as an outside tool finds it."""
+    lake = new_lake(spark)
+    bronze.adopt(lake, data_dir)
+    for before in (first_until, None):
+        silver.build(lake, before=before)
+        gold.build(lake)
+    return audit.open_tables(spark, lake.folder.location)
+
+
 def elt_resume_after_stop(
     spark: SparkSession, data_dir: str, stop_after: str = "gold/ca_by_year_country"
 ) -> DataFrame:

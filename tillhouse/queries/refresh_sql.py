@@ -5,7 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from tillhouse.queries import kpis_sql
-from tillhouse.queries.common_sql import CLEAN, CSV_TABLES, clean_tables, total, union_by_name
+from tillhouse.queries.common_sql import (
+    CLEAN,
+    CSV_TABLES,
+    CUSTOMER_COLUMNS,
+    PURCHASE_COLUMNS,
+    clean_tables,
+    total,
+    union_by_name,
+)
 
 _LABELS = {
     "year": "strftime({0}, '%Y')",
@@ -70,6 +78,35 @@ PUBLISH_FULL_REFRESH = f"""
 
 ELT_END_TO_END = f"WITH {_FROM_FILES} SELECT *, {_STAMP} FROM ({_kpi_rows(_SERVED)})"
 
+_OPEN_COLUMNS = {
+    "clients": CUSTOMER_COLUMNS,
+    "achats": PURCHASE_COLUMNS,
+    "clients_by_year_country": ("annee_inscription", "pays", "nb_clients"),
+    "clients_growth_by_year": ("annee_inscription", "pays", "nb_clients", "taux_croissance"),
+    "ca_by_year_country": ("annee", "pays", "chiffre_affaires"),
+    "ca_by_month_country": ("mois", "pays", "chiffre_affaires"),
+    "ca_by_day_country": ("jour", "pays", "chiffre_affaires"),
+    "ca_growth_by_year": ("annee", "chiffre_affaires", "taux_croissance"),
+    "distribution_global": ("total_ventes", "total_chiffre_affaires", "min_depense", "max_depense"),
+}
+
+_COLUMN_PROFILES = " UNION ALL ".join(
+    f"""
+    SELECT '{"gold" if table in _SERVED else "silver"}' AS layer, '{table}' AS table_name, '{column}' AS column_name,
+           lower(typeof(any_value({column}))).replace('varchar', 'string').replace('integer', 'int') AS data_type,
+           count(*) AS row_count, count(*) - count({column}) AS nb_null, count(DISTINCT {column}) AS nb_distinct
+    FROM {table}
+    """
+    for table, columns in _OPEN_COLUMNS.items()
+    for column in columns
+)
+
+LAKE_OPEN_TABLES = f"""
+    WITH {CLEAN}, clients AS MATERIALIZED (FROM customers), achats AS MATERIALIZED (FROM purchases),
+    {", ".join(f"{name} AS MATERIALIZED ({_TABLES[name][0]})" for name in _SERVED)}
+    {_COLUMN_PROFILES}
+"""
+
 _SERVED_TOTALS = {
     name: f"SELECT count(*) AS row_count, {total(column=f'{figure}::DECIMAL(38,2)')} AS total FROM ({_TABLES[name][0]})"
     for name, figure in _SERVED.items()

@@ -39,7 +39,7 @@ def serve_ca_for_country(spark: SparkSession, data_dir: str, country: str = "Por
     """Publish yearly revenue for all countries, then serve one country's from the collection."""
     name, lake, store = "ca_by_year_country", new_lake(spark), new_store(spark)
     lake.replace(gold.KPIS[name].table, kpis.ca_by_year_country(spark, data_dir))
-    publish.publish_table(lake, store, RUN_STAMP, name)
+    publish.publish(lake, store, RUN_STAMP, [name])
     return serving.revenue_for_country(store, country).select("annee", "pays", "chiffre_affaires")
 
 
@@ -97,7 +97,7 @@ def served_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the served collections lack, repeat or contradict the rows of freshly built gold tables."""
     lake = silver_lake(spark, data_dir)
     gold.build(lake)
-    return audit.served_drift(lake.snapshot(), _served(spark, data_dir))
+    return audit.served_drift(lake, _served(spark, data_dir))
 
 
 def api_response_times(spark: SparkSession, data_dir: str) -> DataFrame:

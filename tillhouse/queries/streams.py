@@ -20,7 +20,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = replay.
     lake, source_dir = new_lake(spark), landed_sources(spark, data_dir)
     files_per_batch = max(1, ceil(len(csv_files.list_files(spark, source_dir)) / batches))
     layers.ingest_uploads(lake, source_dir, files_per_batch).awaitTermination()
-    return bronze.file_totals(lake.snapshot())
+    return bronze.file_totals(lake)
 
 
 def stream_silver_achats(spark: SparkSession, data_dir: str, batches: int = replay.BATCHES) -> DataFrame:

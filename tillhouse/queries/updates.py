@@ -12,7 +12,7 @@ from tillhouse.plans import bronze, gold, incremental, publish, silver
 from tillhouse.plans.current_state import CURRENT_CUSTOMERS, CURRENT_PURCHASES, CurrentState
 from tillhouse.queries import kpis
 from tillhouse.queries.common import RUN_STAMP, delivered, landed_sources, new_lake, restored_store, split_deliveries
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS
 
@@ -28,7 +28,7 @@ def _stored_lake(spark: SparkSession, data_dir: str, kpi: gold.Kpi) -> Lake:
         copies = [partial(bronze.append_rows, transaction, spec, delivered(spark, data_dir, spec)) for spec in SPECS]
         concurrently(spark, copies)
     silver.build(lake)
-    gold.build(lake, [kpi.name], by_period=True)
+    gold.build(lake, [kpi.name])
     return lake
 
 
@@ -41,7 +41,7 @@ def elt_load_new_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     kpi = gold.KPIS["ca_by_month_country"]
     preparations = [partial(_stored_lake, spark, data_dir, kpi), partial(landed_sources, spark, data_dir)]
     lake, source_dir = concurrently(spark, preparations)
-    before = lake.read(kpi.table)
+    before = materialize(lake.read(kpi.table))
     incremental.load_new_drops(lake, source_dir, RUN_STAMP.date())
     return _with_earlier_revenue(lake.read(kpi.table), before, kpi)
 
@@ -51,8 +51,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, since: date = L
     kpi, lake = gold.KPIS["ca_by_day_country"], new_lake(spark)
     bronze.adopt(lake, data_dir)
     silver.build(lake, before=since)
-    gold.build(lake, [kpi.name], by_period=True)
-    before = lake.read(kpi.table)
+    gold.build(lake, [kpi.name])
+    before = materialize(lake.read(kpi.table))
     incremental.catch_up(lake, since)
     status = """
         CASE WHEN ca_before IS NULL THEN 'new'

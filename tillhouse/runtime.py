@@ -24,8 +24,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Of a JSON field that occurs twice the last counts; by default the whole document is invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A full run or a micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column doubles the time it takes to build a plan.
@@ -33,7 +31,6 @@ SESSION_DEFAULTS = {
 }
 
 _CONCURRENT_JOBS = 8
-_TINY_BYTES = 2**20
 
 _written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
 
@@ -133,15 +130,6 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def unshuffled_if_tiny(stored: DataFrame) -> DataFrame:
-    """Tell the planner that a stored summary of under a megabyte needs no shuffles.
-
-    Adaptive execution would give each of its stages one task anyway, but only after scheduling a
-    shuffle between each two. A larger table is returned as it is.
-    """
-    return stored.coalesce(1) if size_in_bytes(stored) < _TINY_BYTES else stored
-
-
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 

@@ -2,62 +2,72 @@
 
 An upload is ``<folder>/<drop number>/clients.csv``; drops with lower numbers are earlier, and a
 single drop needs no folder of its own. The names may also be written ``drop_id=7`` and
-``file_name=clients.csv``. A large upload is a folder under the file's name, holding either
-``part-*.csv`` files that each have a header, or ``part-*.txt`` pieces of one file in order.
+``file_name=clients.csv``. A large file may come as a folder under its name: either of ``part-*.txt``
+pieces in order, which are one upload, or of ``part-*.csv`` files that each have a header and are each an
+upload of their own.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import join_fields, split_fields
-from tillhouse.operators.csv_records import FILE, IS_RECORD, index_blocks, infer_schemas, typed_records, without_blanks
+from tillhouse.functions.csv_text import split_fields
+from tillhouse.operators.csv_records import FILE, IS_RECORD, index_blocks, without_blanks
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.runtime import concurrently, materialize, with_fixed_splits
-from tillhouse.sources.lake import Lake, Table, new_folder_name
+from tillhouse.sources.folder import Folder
+from tillhouse.sources.lake import Lake, Table
 from tillhouse.specs import Spec
 
-EXPORT = Table("export", columns={}, file_format="csv")
-
-# Groups: the upload's location, its drop number if any, and its file name.
-_UPLOAD = r"^(.*?/(?:(?:drop_id=)?(-?[0-9]+)/)?(?:file_name=)?([^/]+))(?:/part-[^/]*)?$"
+# Groups, in the URI of an upload: its drop number if any, and its file name.
+_UPLOAD = r"^.*?/(?:(?:drop_id=)?(-?[0-9]+)/)?([^/]+)(?:/part-[^/]*)?$"
 _PIECE = r"/part-([0-9]+)[^/]*\.txt$"
+_ORIGIN = r"^[^/]*:(?://[^/]*)?"
+_NAMED = "file_name="
+
+# A record as it is stored, in which a line break between quotes does not end it.
+_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 # The index of splits may exceed the broadcast limit this many times, as the alternative shuffles every line.
 _INDEX_ALLOWANCE = 4
 
 # Doubled quotes and untrimmed values; Spark defaults to backslash escapes and trims on writing.
-_DIALECT = {
+_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    # A file in which fields may span lines cannot be split between tasks.
+    "maxRecordsPerFile": "500000",
 }
 
 
 @dataclass(frozen=True)
 class Upload:
-    """One delivered CSV file, whether it is stored as a file or as a folder of parts."""
+    """One delivered CSV file.
+
+    Attributes:
+        location: Where Spark finds it.
+        path: Its whole path under the sources folder, by which a lake knows it.
+        stamp: A hash of the sizes and times of its files, which changes whenever it is uploaded again.
+    """
 
     location: str
+    path: str
     drop_id: int | None
     file_name: str
-
-
-def uploads_of(file_uris: Iterable[str]) -> list[Upload]:
-    """The uploads that these files, as Spark reports them, are or belong to."""
-    found = {re.match(_UPLOAD, unquote(uri)).groups() for uri in file_uris}
-    uploads = [Upload(location, int(drop) if drop else None, name) for location, drop, name in found]
-    return sorted(uploads, key=lambda upload: upload.location)
+    stamp: int
 
 
 def list_files(spark: SparkSession, source_dir: str) -> list[str]:
@@ -66,8 +76,34 @@ def list_files(spark: SparkSession, source_dir: str) -> list[str]:
 
 
 def find_uploads(spark: SparkSession, source_dir: str) -> list[Upload]:
-    """The uploads in a sources folder."""
-    return uploads_of(list_files(spark, source_dir))
+    """The uploads in a sources folder, or the one that ``source_dir`` itself is. No file is read."""
+    folder = Folder(spark, source_dir)
+    files = spark.read.load(folder.location, "binaryFile", recursiveFileLookup=True)
+    stamp = F.expr("bit_xor(xxhash64(_metadata.file_name, length, modificationTime))")
+    # One row per upload: no more than Spark itself holds to plan a scan of them.
+    stamps = dict(files.groupBy(_upload_path(F.col("_metadata.file_path"))).agg(stamp).collect())
+
+    def upload(uri: str) -> Upload:
+        location, path = unquote(uri), folder.name_of(uri)
+        drop, name = re.match(_UPLOAD, location).groups()
+        return Upload(
+            location,
+            basename(location) if path == location else path,
+            int(drop) if drop else None,
+            unquote(name.removeprefix(_NAMED)) if name.startswith(_NAMED) else name,
+            stamps.get(re.sub(_ORIGIN, "", location), 0),
+        )
+
+    return [upload(uri) for uri in sorted({re.sub(_PIECE, "", uri) for uri in files.inputFiles()})]
+
+
+def _decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _upload_path(file_uri: Column) -> Column:
+    """The path, from the root of its file system, of the upload that a file is or is a piece of."""
+    return _decoded(F.regexp_replace(file_uri, f"{_ORIGIN}|{_PIECE}", ""))
 
 
 def land(lines: DataFrame, source_dir: str) -> None:
@@ -90,8 +126,18 @@ def land(lines: DataFrame, source_dir: str) -> None:
     )
 
 
+def land_over(lines: DataFrame, source_dir: str) -> None:
+    """``land`` files in a sources folder that is in use. Each appears whole, in place of any of its name."""
+    with Lake(lines.sparkSession, source_dir).transaction() as transaction:
+        folder, staged = transaction.folder, transaction.new_folder()
+        land(lines, folder.locate(staged))
+        for drop in folder.entries(staged):
+            for name in folder.entries(f"{staged}/{drop}"):
+                transaction.replace_with_files(Table(f"{drop}/{name}", columns={}), f"{staged}/{drop}/{name}")
+
+
 def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
-    """The numbered lines of the uploads (see ``operators.csv_records``).
+    """The numbered lines of the uploads (see ``operators.csv_records``), with the ``source_path`` of each.
 
     ``line_no`` also counts the lines of all uploads together, in drop order. Files are split like any
     text and numbered without sorting, shuffling or caching a line: a first scan counts each split, and
@@ -106,13 +152,15 @@ def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
     lines = without_blanks(lines).withColumn("line_id", F.monotonically_increasing_id())
-    splits = materialize(_index_splits(lines), reader=spark)
+    root = re.sub(_ORIGIN, "", uploads[0].location).removesuffix(uploads[0].path) if uploads else ""
+    splits = materialize(_index_splits(lines, root), reader=spark)
     if fits_broadcast(splits, _INDEX_ALLOWANCE):
         splits = F.broadcast(splits)
     return (
         lines.join(splits, ["path", "split_start"])
         .selectExpr(
             *FILE,
+            "source_path",
             "line_text",
             "header",
             IS_RECORD,
@@ -123,59 +171,41 @@ def numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
     )
 
 
-def _index_splits(lines: DataFrame) -> DataFrame:
+def _index_splits(lines: DataFrame, root: str) -> DataFrame:
     """One row per file split. There are no more of them than Spark planned for the scan."""
-    whole_file = F.regexp_replace("path", _PIECE, "")
+    upload = _upload_path(F.col("path"))
     in_order = [F.regexp_extract("path", _PIECE, 1).try_cast("bigint"), "path", "split_start"]
-    splits = index_blocks(lines, ["path", "split_start"], Window.partitionBy(whole_file).orderBy(*in_order))
-    across_files = Window.orderBy("drop_id", whole_file, *in_order)
-    return splits.withColumns(
-        {
-            "drop_id": F.regexp_extract("path", _UPLOAD, 2).try_cast("bigint"),
-            "file_name": F.regexp_extract("path", _UPLOAD, 3),
-        }
-    ).withColumns(
-        {
-            "file_name": F.expr("url_decode(replace(file_name, '+', '%2B'))"),
-            "all_lines_before": F.sum("nb_lines").over(across_files) - F.col("nb_lines"),
-        }
-    )
-
-
-def read_inferred(spark: SparkSession, upload: Upload) -> DataFrame:
-    """Any CSV file as a typed table, with the types that ``infer_schemas`` finds for its columns.
-
-    Missing-value tokens read as null. Malformed and empty records are dropped, and of a repeated
-    column name the first counts.
+    splits = index_blocks(lines, ["path", "split_start"], Window.partitionBy(upload).orderBy(*in_order))
+    name = F.regexp_extract(upload, _UPLOAD, 2)
+    lineage = {
+        "drop_id": F.regexp_extract(upload, _UPLOAD, 1).try_cast("bigint"),
+        "file_name": F.when(name.startswith(_NAMED), _decoded(F.substr(name, F.lit(len(_NAMED) + 1)))).otherwise(name),
+        "source_path": F.substr(upload, F.lit(len(root) + 1)),
+    }
+    across_files = Window.orderBy("drop_id", "source_path", *in_order)
+    lines_before = F.sum("nb_lines").over(across_files) - F.col("nb_lines")
+    return splits.withColumns(lineage).withColumn("all_lines_before", lines_before)
+
+
+def write(tables: Mapping[Spec, DataFrame], destination: str) -> None:
+    """Write each table as UTF-8 CSV parts in its declared column order, replacing ``<destination>/<file name>``.
+
+    A value with a line break is quoted and spans lines. The destination can serve as a sources folder only
+    if there is no such value, as loading takes every line for a record.
     """
-    lines = numbered_lines(spark, [upload])
-    # One row per header field.
-    columns = infer_schemas(lines).select("column_no", "column_name", "inferred_type").collect()
-    return materialize(typed_records(lines, sorted(columns)), reader=spark)
-
-
-def write(tables: Mapping[Spec, DataFrame], source_dir: str) -> None:
-    """Write each table as a new upload: a folder of UTF-8 CSV parts in the declared column order."""
-
-    def write_table(spec: Spec) -> None:
-        writer = tables[spec].select(*spec.columns).write.options(**_DIALECT)
-        writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{source_dir}/{spec.file_name}")
-
     spark = next(iter(tables.values())).sparkSession
-    concurrently(spark, [partial(write_table, spec) for spec in tables])
+    with Lake(spark, destination).transaction() as transaction:
 
+        def write_table(spec: Spec) -> None:
+            rows = tables[spec].select(*spec.columns)
+            table = Table(spec.file_name, dict(rows.dtypes), file_format="csv", write_options=_WRITE_OPTIONS)
+            transaction.replace(table, rows)
 
-def export(lake: Lake, tables: Mapping[Spec, DataFrame]) -> str:
-    """Replace the lake's CSV export, and return its folder, which is itself a valid sources folder."""
-    name = new_folder_name(EXPORT.name)
-    with lake.transaction() as transaction:
-        write(tables, lake.folder.locate(name))
-        transaction.attach(EXPORT, name)
-    return lake.folder.locate(name)
+        concurrently(spark, [partial(write_table, spec) for spec in tables])
 
 
-def written_records(spark: SparkSession, spec: Spec, source_dir: str) -> DataFrame:
-    """The ``record_text`` of each record that ``write`` stored. A quoted line break stays in its record."""
-    schema = ", ".join(f"{name} STRING" for name in spec.columns)
-    records = spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(f"{source_dir}/{spec.file_name}")
-    return records.select(join_fields(spec.columns).alias("record_text"))
+def written_records(spark: SparkSession, spec: Spec, destination: str) -> DataFrame:
+    """The ``record_text`` of each record that ``write`` stored, exactly as it stands in its file."""
+    files = spark.read.text(f"{destination}/{spec.file_name}", wholetext=True)
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("record_no", "record_text")
+    return files.select(records).where("record_no > 0").select("record_text")

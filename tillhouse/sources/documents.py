@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 from typing import Protocol
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.document_specs import Collection
 from tillhouse.functions import json_text
-from tillhouse.sources.lake import Lake, Table, new_folder_name
+from tillhouse.runtime import materialize
+from tillhouse.sources.lake import Lake, Table
 
 
 class DocumentReader(Protocol):
@@ -28,6 +29,9 @@ class DocumentStore(DocumentReader, Protocol):
     def replace(self, collection: Collection, documents: DataFrame) -> None:
         """Make these rows, with ``_id`` and the declared fields, the collection's only documents."""
 
+    def update(self, collection: Collection, remove: DataFrame, add: DataFrame) -> None:
+        """Remove documents by ``_id`` and add others."""
+
 
 class DumpReader:
     """Reads collections from a dump with ``doc_id``, ``kpi`` (the collection) and ``body``."""
@@ -41,15 +45,17 @@ class DumpReader:
 
 
 class JsonStore:
-    """One folder of JSON Lines files per collection. Readers see each change whole or not at all."""
+    """One folder of JSON Lines files per collection, at ``<location>/<collection>``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._lake = Lake(spark, location)
 
     @staticmethod
     def _table(name: str) -> Table:
-        document_id = "get_json_object(body, '$._id') AS _id"
-        return Table(name, {"body": "STRING"}, file_format="text", derived=(document_id,))
+        document_id = "from_json(body, '_id STRING')._id AS _id"
+        # A name from a dump must not be able to point outside the store.
+        folder = quote(name, safe="").replace(".", "%2E")
+        return Table(folder, {"body": "STRING"}, file_format="text", derived=(document_id,))
 
     @staticmethod
     def _bodies(collection: Collection, documents: DataFrame) -> DataFrame:
@@ -73,25 +79,26 @@ class JsonStore:
     def restore(self, dump: DataFrame) -> None:
         """Load a dump (see ``DumpReader``), replacing the collections it has documents for.
 
-        A body that is no JSON object is kept as the text of a field called ``_unparsed``.
+        The id becomes the last field, where it prevails over an ``_id`` that the body may have itself. A
+        body that is no JSON object is kept as the text of a field called ``_unparsed``.
         """
         body = r"""
             CASE
-              WHEN nb_fields > 0 THEN regexp_replace(to_json(struct(_id)), '}$', ',')
-                || translate(substr(body, instr(body, '{') + 1), '\r\n', '  ')
+              WHEN nb_fields > 0 THEN regexp_replace(translate(body, '\r\n', '  '), r'}\s*\z', ',')
+                || substr(to_json(struct(_id)), 2)
               WHEN nb_fields = 0 THEN to_json(struct(_id))
               ELSE to_json(struct(_id, body AS _unparsed))
             END AS body
         """
-        fields = F.try_variant_get(json_text.parse("body"), "$", "map<string,variant>")
-        documents = dump.withColumns({"_id": F.col("doc_id"), "nb_fields": F.array_size(F.map_keys(fields))})
+        nb_fields = F.when(json_text.parse("body", ["_id"]).isNotNull(), F.array_size(F.json_object_keys("body")))
+        documents = dump.withColumns({"_id": F.col("doc_id"), "nb_fields": nb_fields})
 
-        folder, name = self._lake.folder, new_folder_name("restored")
-        documents.selectExpr("kpi", body).write.partitionBy("kpi").text(folder.locate(name))
         with self._lake.transaction() as transaction:
-            for subfolder in folder.subfolders(name):
-                collection_name = unquote(subfolder.removeprefix("kpi="))
-                transaction.attach(self._table(collection_name), f"{name}/{subfolder}")
+            folder, staged = transaction.folder, transaction.new_folder()
+            documents.selectExpr("kpi", body).write.partitionBy("kpi").text(folder.locate(staged))
+            for subfolder in folder.entries(staged):
+                table = self._table(unquote(subfolder.removeprefix("kpi=")))
+                transaction.replace_with_files(table, f"{staged}/{subfolder}")
 
 
 class ColumnarStore:
@@ -110,6 +117,10 @@ class ColumnarStore:
     def replace(self, collection: Collection, documents: DataFrame) -> None:
         self._lake.replace(self._table(collection), documents)
 
+    def update(self, collection: Collection, remove: DataFrame, add: DataFrame) -> None:
+        with self._lake.transaction() as transaction:
+            transaction.overwrite_keys(self._table(collection), remove, add)
+
 
 class MongoStore:
     """Collections in the MongoDB database that a connection string names.
@@ -133,6 +144,14 @@ class MongoStore:
         writer = documents.select(*collection.columns).write
         writer.save(format="mongodb", mode="overwrite", **self._options(collection))
 
+    def update(self, collection: Collection, remove: DataFrame, add: DataFrame) -> None:
+        """Added documents replace those with their id. The connector deletes only by writing all the rest again."""
+        added = materialize(add.select(*collection.columns))
+        if remove.join(added, "_id", "left_anti").isEmpty():
+            added.write.save(format="mongodb", mode="append", operationType="replace", **self._options(collection))
+        else:
+            self.replace(collection, materialize(self.read(collection).join(remove, "_id", "left_anti").unionByName(added)))
+
 
 STORE_FORMATS = {
     "json": JsonStore,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from contextlib import closing
+from posixpath import basename
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -13,7 +13,8 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
         self._file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._file_system.makeQualified(path)
@@ -21,7 +22,7 @@ class Folder:
         self.location = self._root.toString().rstrip("/")
 
     def _child(self, name: str):
-        return self._path_class(self._root, name)
+        return self._path_class(f"{self.location}/{name}")
 
     def locate(self, name: str) -> str:
         """The full location of a name. One that already has a scheme is returned unchanged."""
@@ -36,27 +37,34 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
-    def subfolders(self, name: str) -> list[str]:
-        """The names of the folders directly inside ``name``; none if it does not exist."""
-        entries = self._file_system.listStatus(self._child(name)) if self.exists(name) else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
-
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._file_system.getContentSummary(self._child(name)).getLength()
+    def entries(self, name: str) -> list[str]:
+        """The names directly inside ``name`` that Spark would not skip as hidden; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        folder = self._child(name)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(folder))
+        # One call gives "{path,path,...}"; fetching the names one by one takes minutes for a large table.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = map(basename, listing.split(f",{folder.toString()}"))
+        return sorted(entry for entry in names if entry and entry[0] not in "._")
 
     def read_text(self, name: str) -> str:
         with closing(self._file_system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Fails if the name is taken."""
-        target = self._child(name)
-        draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}.tmp")
-        with closing(self._file_system.create(draft)) as stream:
-            stream.write(text.encode())
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(self.locate(name))
+    def write(self, name: str, content: bytes) -> None:
+        """Create a file, which must not exist yet."""
+        with closing(self._file_system.create(self._child(name), False)) as stream:
+            stream.write(content)
+
+    def make_folder(self, name: str) -> None:
+        if not self.exists(name):
+            self._file_system.mkdirs(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder to a free name in a folder that exists."""
+        if not self._file_system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot move {self.locate(name)} to {self.locate(new_name)}")
 
     def remove(self) -> None:
         """Remove the folder. Only for scratch folders that this same run has created."""

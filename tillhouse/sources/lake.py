@@ -1,27 +1,42 @@
-"""Tables under one root folder that change all at once or not at all.
+"""Tables as plain folders under one root, which a job changes together or not at all.
 
-Spark's own overwrite deletes a table before writing it, and an append that is retried doubles rows.
-Here every write goes to a new folder, and a small numbered commit file then names the live paths of
-each table. A job that stops before its commit has changed nothing, and a reader keeps the state it
-started with. Nothing is ever deleted.
+A table lies at ``<root>/<layer>/<name>``, where any tool can read it. Spark's own overwrite deletes a
+table before writing it, and an append that is retried doubles rows. A job therefore writes to a staging
+folder, notes there the renames that will put its files and its progress marks in place, and then carries
+them out. A job that stops before that note has changed nothing; after it, whoever uses the lake next
+completes the renames.
+
+Only one job at a time may write a table, and rows read from it are valid until it next changes.
+
+Superseded files are deleted if the running application wrote them. What an earlier one wrote is never
+deleted: it leaves the table for ``<root>/_retired``, which is the owner's to empty.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from pathlib import PurePosixPath
+from dataclasses import dataclass, field
+from posixpath import basename, dirname
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folder import Folder
 
-_COMMIT_LOCK = threading.RLock()
+_STAGING, _MARKS, _RETIRED = "_staging", "_marks", "_retired"
+_RENAMES = "renames.json"
+
+_switch_lock = threading.RLock()
+
+# The locations of the files that this application has put in place and not yet superseded.
+_own_files: set[str] = set()
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,10 +46,11 @@ class Table:
     Attributes:
         name: The table's folder under the root, such as ``silver/clients``.
         columns: SQL type by column name.
-        split_by: SQL expression; rows that differ in it never share a file.
+        split_by: SQL expression; rows that differ in it never share a file, whose name shows the value.
         cluster_by: Column of which each file holds one range, so that updates touch few files.
         file_format: The Spark data source of the files.
         derived: SQL expressions that add columns on reading.
+        write_options: Options for the data source's writer.
     """
 
     name: str
@@ -43,6 +59,7 @@ class Table:
     cluster_by: str | None = None
     file_format: str = "parquet"
     derived: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
@@ -59,142 +76,65 @@ class Table:
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def new_folder_name(parent: str) -> str:
-    """A name under ``parent`` that no other write, earlier or concurrent, has."""
-    return f"{parent}/{uuid.uuid4().hex}"
-
-
 class NotBuiltError(LookupError):
-    """A job needs a table that no earlier job has written."""
-
-
-class ConcurrentChangeError(RuntimeError):
-    """Another job changed a table during this transaction. Running the job again is safe."""
+    """A job needs a table that no earlier job has written, or that is older than its own input."""
 
 
 class Lake:
-    """The tables under ``root``. Several jobs may write to it as long as their tables differ."""
+    """The tables and progress marks under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._version = 0
-        self._state = {"tables": {}, "marks": {}}
+        self._complete_switches()
 
-    def snapshot(self) -> Snapshot:
-        """The latest committed state of all tables."""
-        state = self._latest()
-        return Snapshot(self, state["tables"], state["marks"])
+    def has(self, table: Table) -> bool:
+        """Whether the table has been written, even without rows."""
+        return bool(self._locations(table))
+
+    def require(self, *tables: Table) -> None:
+        """Fail if one of the tables has never been written."""
+        absent = [table.name for table in tables if not self.has(table)]
+        if absent:
+            raise NotBuiltError(f"not built yet under {self.folder.location}: {', '.join(absent)}")
 
     def read(self, table: Table) -> DataFrame:
-        """The table as last committed. Later commits do not change the returned rows."""
-        return self.snapshot().read(table)
+        """The table's rows; none if it has never been written."""
+        return self._load(table, self._locations(table))
+
+    def version(self, table: Table) -> str:
+        """A value that differs whenever the table has been written to. Spark never uses a file name twice."""
+        content = [self.mark(_link(table)), sorted(map(basename, self._files(table)))]
+        return hashlib.sha256(json.dumps(content).encode()).hexdigest()[:16]
+
+    def mark(self, name: str, default: Any = None) -> Any:
+        """A progress note that a job has committed with its data, such as a stream's last batch."""
+        file = f"{_MARKS}/{name}.json"
+        with _switch_lock:
+            return json.loads(self.folder.read_text(file)) if self.folder.exists(file) else default
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         with self.transaction() as transaction:
-            return transaction.replace(table, rows)
+            transaction.replace(table, rows)
+        return self.read(table)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all changes made in the block together, unless it raises."""
-        start = self._latest()
-        transaction = Transaction(self, start["tables"], start["marks"])
-        yield transaction
-        end = {"tables": transaction.paths, "marks": transaction.marks}
-        if end != start:
-            self._commit(start, end)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced versions and failed writes, for the storage's own clean-up.
-
-        A write that is still running is listed too, so only folders older than any job may go.
-        """
-        tables = self._latest()["tables"]
-        in_use = _with_parents(name for names in tables.values() for name in names)
-        written = [f"{table}/{name}" for table in tables for name in self.folder.subfolders(table)]
-        return [self.folder.locate(name) for name in written if name not in in_use]
-
-    @staticmethod
-    def _commit_file(version: int) -> str:
-        return f"_commits/{version:012d}.json"
-
-    def _latest(self) -> dict:
-        """Find the last commit by doubling steps, so that a long history is never listed."""
-        with _COMMIT_LOCK:
-            version, step = self._version, 1
-            while step:
-                if self.folder.exists(self._commit_file(version + step)):
-                    version, step = version + step, step * 2
-                else:
-                    step //= 2
-            if version != self._version:
-                self._state = json.loads(self.folder.read_text(self._commit_file(version)))
-                self._version = version
-            return self._state
-
-    def _commit(self, start: dict, end: dict) -> None:
-        with _COMMIT_LOCK:
-            while True:
-                latest = self._latest()
-                state = {part: _rebase(start[part], end[part], latest[part]) for part in latest}
-                name = self._commit_file(self._version + 1)
-                try:
-                    self.folder.create_text(name, json.dumps(state, indent=1))
-                except FileExistsError:
-                    if not self.folder.exists(name):
-                        raise
-                else:
-                    self._version, self._state = self._version + 1, state
-                    return
-
-
-def _with_parents(names: Iterable[str]) -> set[str]:
-    return {str(path) for name in names for path in (name, *PurePosixPath(name).parents)}
-
-
-def _rebase(start: dict, end: dict, latest: dict) -> dict:
-    """Apply the changes from ``start`` to ``end`` on top of what others have committed since."""
-    changes = {name: value for name, value in end.items() if value != start.get(name)}
-    clashes = [name for name in changes if latest.get(name) != start.get(name)]
-    if clashes:
-        raise ConcurrentChangeError(f"changed by another job meanwhile: {', '.join(clashes)}")
-    return {**latest, **changes}
-
-
-class Snapshot:
-    """One state of a lake.
-
-    Attributes:
-        paths: The live files and folders of each table.
-        marks: Progress notes that jobs commit with their data, such as a stream's last batch.
-    """
-
-    def __init__(self, lake: Lake, paths: Mapping[str, list[str]], marks: Mapping[str, object]):
-        self.spark = lake.spark
-        self.folder = lake.folder
-        self.paths = dict(paths)
-        self.marks = dict(marks)
-
-    def has(self, table: Table) -> bool:
-        """Whether the table has been written, even without rows."""
-        return table.name in self.paths
-
-    def require(self, *tables: Table) -> None:
-        """Fail if one of the tables has never been written."""
-        absent = [table.name for table in tables if not self.has(table)]
-        if absent:
-            raise NotBuiltError(f"not built yet under {self.folder.location}: {', '.join(absent)}")
+        self._complete_switches()
+        transaction = Transaction(self)
+        try:
+            yield transaction
+            transaction.commit()
+        finally:
+            transaction.close()
 
-    def locations(self, table_name: str) -> list[str]:
-        """The live files and folders of a table, for any other tool that reads Parquet."""
-        if table_name not in self.paths:
-            raise NotBuiltError(f"no table {table_name!r}; the lake has: {', '.join(sorted(self.paths))}")
-        return [self.folder.locate(name) for name in self.paths[table_name]]
+    def _files(self, table: Table) -> list[str]:
+        return [f"{table.name}/{name}" for name in self.folder.entries(table.name)]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has never been written."""
-        return self._load(table, self.paths.get(table.name, []))
+    def _locations(self, table: Table) -> list[str]:
+        return [table.name] * self.folder.exists(table.name) + self.mark(_link(table), [])
 
     def _load(self, table: Table, names: Sequence[str], *extra: str) -> DataFrame:
         if names:
@@ -204,25 +144,88 @@ class Snapshot:
             rows = table.empty(self.spark)
         return rows.selectExpr("*", *table.derived, *extra) if table.derived or extra else rows
 
+    def _complete_switches(self) -> None:
+        """Carry out the renames that a stopped job noted and did not finish."""
+        with _switch_lock:
+            for name in self.folder.entries(_STAGING):
+                note = f"{_STAGING}/{name}/{_RENAMES}"
+                if self.folder.exists(note):
+                    _switch(self.folder, note, json.loads(self.folder.read_text(note)))
+
+
+def _link(table: Table) -> str:
+    return f"link.{table.name.replace('/', '.')}"
+
+
+def _switch(folder: Folder, note: str, renames: Sequence[Sequence[str]]) -> None:
+    """Rename in order. A name is freed before it is filled, so a target that exists has had its turn."""
+    for parent in {dirname(target) for _, target in renames}:
+        folder.make_folder(parent)
+    for source, target in renames:
+        if not folder.exists(target):
+            folder.rename(source, target)
+    folder.rename(note, f"{note}.done")
 
-class Transaction(Snapshot):
-    """A snapshot that can be changed. It reads its own changes; others see them once committed."""
 
-    def clear(self, table: Table) -> None:
-        """Leave the table without rows."""
-        self.paths[table.name] = []
+@dataclass
+class _Change:
+    """What a transaction does to a table: its ``staged`` folders, and the files or the whole that they supersede."""
 
-    def attach(self, table: Table, location: str) -> None:
-        """Make existing files the table's whole content, without copying them."""
-        self.paths[table.name] = [location]
+    staged: list[str] = field(default_factory=list)
+    dropped: set[str] = field(default_factory=set)
+    replaces_all: bool = False
+
+
+class Transaction(Lake):
+    """A view of a lake that can be changed. It reads its own changes; others see them once committed.
+
+    Rows that its methods return lie in the staging folder, and cannot be read after the commit.
+    """
+
+    def __init__(self, lake: Lake):
+        self.spark, self.folder = lake.spark, lake.folder
+        self._id = uuid.uuid4().hex
+        self._staging = f"{_STAGING}/{self._id}"
+        self._changes: defaultdict[str, _Change] = defaultdict(_Change)
+        self._marks: dict[str, Any] = {}
+
+    def mark(self, name: str, default: Any = None) -> Any:
+        return self._marks[name] if name in self._marks else super().mark(name, default)
+
+    def set_mark(self, name: str, value: Any) -> None:
+        """Store a JSON value together with the tables."""
+        self._marks[name] = value
+
+    def new_folder(self) -> str:
+        """An unused name in the staging folder, to write files for ``replace_with_files``."""
+        return f"{self._staging}/{uuid.uuid4().hex}"
+
+    def drop(self, table: Table) -> None:
+        """Leave the lake without the table."""
+        self._changes[table.name] = _Change(replaces_all=True)
+        if self.mark(_link(table)):
+            self.set_mark(_link(table), [])
+
+    def link(self, table: Table, location: str) -> None:
+        """Make files outside the lake the table's content. They are never copied, moved or rewritten."""
+        self.drop(table)
+        self.set_mark(_link(table), [location])
+
+    def replace_with_files(self, table: Table, staged: str) -> None:
+        """Make a folder written under ``new_folder`` the table's whole content."""
+        self.drop(table)
+        self._changes[table.name].staged.append(staged)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
-        return self._write(table, rows, kept=[])
+        staged = self._write(table, rows)
+        self.replace_with_files(table, staged)
+        return self._load(table, [staged])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return just those as stored."""
-        return self._write(table, rows, kept=self.paths.get(table.name, []))
+        staged = self._write(table, rows)
+        self._changes[table.name].staged.append(staged)
+        return self._load(table, [staged])
 
     def rewrite(self, table: Table, targets: DataFrame | Column, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold any of the ``targets`` by ``change`` of their rows.
@@ -230,19 +233,14 @@ class Transaction(Snapshot):
         ``targets`` is a condition, or keys in some of the table's columns. ``change`` gets all rows of
         those files, so it has to pass on the ones it does not mean to alter. Other files stay as they are.
         """
-        names = self.paths.get(table.name, [])
-        if len(names) <= 1 and len(self.read(table).inputFiles()) <= 1:
-            self._write(table, change(self.read(table)), kept=[])
-            return
-
-        located = self._load(table, names, "_metadata.file_path AS _file")
-        hits = located.where(targets) if isinstance(targets, Column) else located.join(targets, targets.columns, "semi")
-        # One name per file: no more than Spark itself holds to plan the scan.
-        touched = {self.folder.name_of(uri) for (uri,) in hits.select("_file").distinct().collect()}
-        opened = _with_parents(touched).intersection(names)
-        spared = {self.folder.name_of(uri) for uri in self._load(table, sorted(opened)).inputFiles()} - touched
-        kept = [name for name in names if name not in opened] + sorted(spared)
-        self._write(table, change(self._load(table, sorted(touched))), kept)
+        touched: list[str] = []
+        if inside := self._locations_inside(table):
+            located = self._load(table, inside, "_metadata.file_path AS _file")
+            hits = located.where(targets) if isinstance(targets, Column) else located.join(targets, targets.columns, "semi")
+            # One name per file: no more than Spark itself holds to plan the scan.
+            touched = sorted(self.folder.name_of(uri) for (uri,) in hits.select("_file").distinct().collect())
+        self.append(table, change(self._load(table, touched)))
+        self._changes[table.name].dropped.update(touched)
 
     def overwrite_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match any of ``keys``, and add ``rows``."""
@@ -252,15 +250,85 @@ class Transaction(Snapshot):
 
         self.rewrite(table, keys, change)
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        rows = table.conform(rows)
-        if table.split_by:
-            writer = rows.withColumn("part", F.expr(table.split_by)).write.partitionBy("part")
-        elif table.cluster_by:
-            writer = rows.repartitionByRange(table.cluster_by).write
-        else:
-            writer = rows.write
-        name = new_folder_name(table.name)
-        writer.save(self.folder.locate(name), table.file_format)
-        self.paths[table.name] = [*kept, name]
-        return self._load(table, [name])
+    def commit(self) -> None:
+        """Note all renames, and carry them out."""
+        with _switch_lock:
+            if renames := [*self._table_renames(), *self._mark_renames()]:
+                note = f"{self._staging}/{_RENAMES}"
+                self.folder.write(f"{note}.draft", json.dumps(renames).encode())
+                self.folder.rename(f"{note}.draft", note)
+                _switch(self.folder, note, renames)
+
+    def close(self) -> None:
+        """Remove the staging folder, unless it holds a commit that has yet to be completed."""
+        if not self.folder.exists(f"{self._staging}/{_RENAMES}"):
+            Folder(self.spark, self.folder.locate(self._staging)).remove()
+
+    def _files(self, table: Table) -> list[str]:
+        change = self._changes.get(table.name, _Change())
+        folders = change.staged if change.replaces_all else [table.name, *change.staged]
+        files = (f"{folder}/{name}" for folder in folders for name in self.folder.entries(folder))
+        return [file for file in files if file not in change.dropped]
+
+    def _locations_inside(self, table: Table) -> list[str]:
+        change = self._changes.get(table.name, _Change())
+        if change.dropped:
+            return self._files(table) or change.staged[-1:]
+        return [table.name] * (not change.replaces_all and self.folder.exists(table.name)) + change.staged
+
+    def _locations(self, table: Table) -> list[str]:
+        return self._locations_inside(table) + self.mark(_link(table), [])
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        rows, staged = table.conform(rows), self.new_folder()
+        if table.cluster_by:
+            rows = rows.repartitionByRange(table.cluster_by)
+        if table.split_by and self._write_split(table, rows, staged):
+            return staged
+        # A split write of no rows leaves no file, but readers need one to learn the columns from.
+        rows = table.empty(self.spark) if table.split_by else rows
+        rows.write.options(**table.write_options).save(self.folder.locate(staged), table.file_format)
+        return staged
+
+    def _write_split(self, table: Table, rows: DataFrame, staged: str) -> bool:
+        """Write a subfolder per value and gather the files in one folder, so that readers see no extra column."""
+        nested = self.new_folder()
+        writer = rows.withColumn("part", F.expr(table.split_by)).write.partitionBy("part")
+        writer.options(**table.write_options).save(self.folder.locate(nested), table.file_format)
+        parts = self.folder.entries(nested)
+        for part in parts:
+            self.folder.make_folder(staged)
+            for name in self.folder.entries(f"{nested}/{part}"):
+                self.folder.rename(f"{nested}/{part}/{name}", f"{staged}/{part.replace('=', '-', 1)}-{name}")
+        return bool(parts)
+
+    def _table_renames(self) -> Iterator[tuple[str, str]]:
+        for name, change in self._changes.items():
+            if change.replaces_all and self.folder.exists(name):
+                files = self.folder.entries(name)
+                if not all(file.startswith("part-") for file in files):
+                    raise FileExistsError(f"{self.folder.locate(name)} holds files that are not a table's")
+                yield self._superseded(name, [f"{name}/{file}" for file in files])
+            yield from (self._superseded(file, [file]) for file in change.dropped if dirname(file) == name)
+
+            staged = [f"{folder}/{file}" for folder in change.staged for file in self.folder.entries(folder)]
+            targets = {file: f"{name}/{basename(file)}" for file in staged if file not in change.dropped}
+            _own_files.update(map(self.folder.locate, targets.values()))
+            at_once = change.replaces_all and len(change.staged) == 1 and not change.dropped
+            yield from [(change.staged[0], name)] if at_once else targets.items()
+
+    def _mark_renames(self) -> Iterator[tuple[str, str]]:
+        for name, value in self._marks.items():
+            staged, file = f"{self._staging}/{name}.json", f"{_MARKS}/{name}.json"
+            self.folder.write(staged, json.dumps(value).encode())
+            if self.folder.exists(file):
+                yield self._superseded(file, [file])
+            _own_files.add(self.folder.locate(file))
+            yield staged, file
+
+    def _superseded(self, name: str, files: Sequence[str]) -> tuple[str, str]:
+        """The rename that frees a name: into the staging folder if this application wrote all its files."""
+        locations = set(map(self.folder.locate, files))
+        is_own = bool(locations) and locations <= _own_files
+        _own_files.difference_update(locations)
+        return name, f"{self._staging}/superseded/{name}" if is_own else f"{_RETIRED}/{self._id}/{name}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Container, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,35 +14,58 @@ from tillhouse.operators import cleaning, quality
 from tillhouse.plans import bronze, silver
 from tillhouse.runtime import concurrently
 from tillhouse.sources import csv_files
+from tillhouse.sources.csv_files import Upload
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import Lake, Transaction
-from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS
+from tillhouse.specs import CUSTOMERS, PURCHASES, SPECS, Spec
 from tillhouse.streaming import runner
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# By default a stream ignores a file dated a week before its newest, as a copy that keeps its time may be.
+_ANY_AGE = "36500d"
+
+
+class ChangedUploadError(RuntimeError):
+    """A loaded file has other records now. A stream only appends; ``plans.incremental`` takes corrections."""
+
 
 def ingest_uploads(
     lake: Lake, source_dir: str, files_per_batch: int = 1000, interval: str | None = None
 ) -> StreamingQuery:
     """Watch a sources folder and append each upload to bronze once, bound by its own header.
 
-    The stream reports new files and the batch loader reads them, split across tasks. An upload that
-    is a folder of parts must be moved in whole; it is loaded when the first of its parts is reported.
+    The stream reports new files and the batch loader reads them, split across tasks. Spark does not report
+    a file that is overwritten, so the start and every batch look for those and raise ``ChangedUploadError``.
+    So does a piece that joins a file after it was loaded.
     """
     files = (
         lake.spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         .load(str(source_dir))
         .select("_metadata.file_path")
     )
+    sources = Folder(lake.spark, source_dir)
+
+    def load(transaction: Transaction, uploads: Sequence[Upload], reported: Container[str], spec: Spec) -> None:
+        new, changed = bronze.compare(transaction, spec, uploads)
+        if changed:
+            raise ChangedUploadError(f"changed since it was loaded: {', '.join(upload.path for upload in changed)}")
+        if due := [upload for upload in new if upload.path in reported]:
+            bronze.append(transaction, spec, due, datetime.now(UTC).date())
+
+    def load_reported(transaction: Transaction, names: Sequence[str]) -> None:
+        uploads, reported = csv_files.find_uploads(lake.spark, source_dir), {*names, *map(dirname, names)}
+        concurrently(lake.spark, [partial(load, transaction, uploads, reported, spec) for spec in SPECS])
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         # At most files_per_batch names.
-        uploads = csv_files.uploads_of(uri for (uri,) in batch.collect())
-        today = datetime.now(UTC).date()
-        concurrently(lake.spark, [partial(bronze.append_new, transaction, spec, uploads, today) for spec in SPECS])
+        load_reported(transaction, [sources.name_of(uri) for (uri,) in batch.collect()])
 
+    if any(map(lake.has, bronze.LEDGERS.values())):
+        with lake.transaction() as transaction:
+            load_reported(transaction, [])
     return runner.start(files, lake, "uploads", apply, interval=interval)
 
 

@@ -20,13 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import cleaning
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
-from tillhouse.runtime import concurrently
+from tillhouse.operators.joins import lookup, may_hold
+from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.lake import Lake, Table, Transaction
 from tillhouse.specs import ARRIVAL, CUSTOMERS, PURCHASES
 from tillhouse.streaming import runner
 
-CANDIDATES = Table("state/candidate_customers", {**ARRIVAL, "id_client": "BIGINT", "pays": "STRING"})
+# The customer rows that can still win: those with a lower seq than all of their id from earlier days.
+CANDIDATES = Table(
+    "state/candidate_customers", {**ARRIVAL, "id_client": "BIGINT", "pays": "STRING"}, cluster_by="id_client"
+)
 
 WAITING = Table("state/waiting_purchases", {**ARRIVAL, "id_achat": "BIGINT", "id_client": "BIGINT", "deadline": "DATE"})
 
@@ -36,7 +39,7 @@ MATCHED = Table(
 )
 
 # The latest day of delivery that the customer stream has shown.
-_CLOCK = "matching/customers_until"
+_CLOCK = "matching.customers_until"
 
 
 def match_purchases(
@@ -60,13 +63,11 @@ def match_purchases(
         deadline = F.date_add("delivered_on", wait_days)
         writes = [
             partial(transaction.append, WAITING, purchases.withColumn("deadline", deadline)),
-            partial(transaction.append, CANDIDATES, _first_per_day(customers)),
+            partial(_admit, transaction, customers),
         ]
-        _, new_candidates = concurrently(lake.spark, writes)
-        newest = new_candidates.agg(F.max("delivered_on")).first()[0] or date.min
-        transaction.marks[_CLOCK] = max(newest.isoformat(), transaction.marks.get(_CLOCK, ""))
+        concurrently(lake.spark, writes)
         # More customers may follow on the latest day, so only earlier deadlines have passed.
-        _settle(transaction, F.expr(f"deadline < DATE '{transaction.marks[_CLOCK]}'"))
+        _settle(transaction, F.expr(f"deadline < DATE '{transaction.mark(_CLOCK)}'"))
 
     return runner.start(arrivals, lake, "matching", apply, interval=interval)
 
@@ -77,6 +78,15 @@ def settle_remaining(lake: Lake) -> None:
         _settle(transaction, F.lit(True))
 
 
+def _admit(transaction: Transaction, customers: DataFrame) -> None:
+    """Store the rows of a batch that no known row of their id beats, and move the clock on."""
+    offered = materialize(_first_per_day(customers))
+    known = _of_buyers(transaction.read(CANDIDATES), offered)
+    transaction.append(CANDIDATES, _contenders(known.unionByName(offered)).join(offered, "seq", "left_semi"))
+    newest = offered.agg(F.max("delivered_on")).first()[0] or date.min
+    transaction.set_mark(_CLOCK, max(newest.isoformat(), transaction.mark(_CLOCK, "")))
+
+
 def _settle(transaction: Transaction, is_due: Column) -> None:
     due = transaction.read(WAITING).where(is_due)
     if due.isEmpty():
@@ -94,17 +104,25 @@ def _first_per_day(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _match(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Match purchases whose deadline has passed.
+def _of_buyers(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """The candidates with the ids of some rows. Files whose range of ids has none of them are skipped."""
+    buyers = rows.select("id_client")
+    return candidates.where(may_hold(buyers, "id_client")).join(buyers.distinct(), "id_client", "left_semi")
+
 
-    A row can win only if its ``seq`` is below all of its buyer's rows from earlier days. That leaves
-    one row per buyer when ``seq`` follows delivery, and never more than one per calendar day.
+def _contenders(candidates: DataFrame) -> DataFrame:
+    """A row can win only if its ``seq`` is below all of its buyer's rows from earlier days.
+
+    That leaves one row per buyer when ``seq`` follows delivery, and never more than one per calendar day.
     """
     so_far = Window.partitionBy("id_client").orderBy("delivered_on")
+    return _first_per_day(candidates).withColumn("lowest", F.min("seq").over(so_far)).where("seq = lowest")
+
+
+def _match(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Match purchases whose deadline has passed."""
     contenders = (
-        _first_per_day(candidates.join(purchases.select("id_client").distinct(), "id_client", "left_semi"))
-        .withColumn("lowest", F.min("seq").over(so_far))
-        .where("seq = lowest")
+        _of_buyers(candidates, purchases)
         .groupBy("id_client")
         .agg(F.expr("collect_list(struct(seq, delivered_on, pays)) AS contenders"))
     )

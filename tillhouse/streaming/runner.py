@@ -26,15 +26,17 @@ def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings under which to start a stream whose state grows with its rows.
 
     The state lives on disk rather than on the executors' heaps. Its partitions are fixed at the first
-    start and never coalesced, so a session that leaves their number open gets one per core.
+    start and never coalesced, so a session that leaves their number open gets one per core. A cluster
+    that grows on demand has hardly any cores at its start, and keeps Spark's default.
     """
     state_store, partitions = "spark.sql.streaming.stateStore", "spark.sql.shuffle.partitions"
     settings = {
         f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
-        partitions: spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism),
     }
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        settings[partitions] = spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism)
     return session_settings(spark, settings)
 
 
@@ -56,13 +58,13 @@ def start(
     With an ``interval`` such as ``1 minute`` the stream runs on; without, it ends once it has read
     what is there.
     """
-    mark = f"last_batch/{name}"
+    mark = f"last_batch.{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables(lake.spark), lake.transaction() as transaction:
-            if batch_id > transaction.marks.get(mark, -1):
+            if batch_id > transaction.mark(mark, -1):
                 apply(transaction, batch)
-                transaction.marks[mark] = batch_id
+                transaction.set_mark(mark, batch_id)
             else:
                 # A stateful operator saves its state only when its output has been read.
                 batch.write.save(format="noop", mode="overwrite")

@@ -27,7 +27,9 @@ from tillhouse.streaming import runner
 
 SUMMARY = Table("live/distribution_global", gold.KPIS["distribution_global"].columns)
 
-COUNTRY_SALES = Table("live/daily_country_sales", gold.COUNTRY_SALES.table.columns)
+COUNTRY_SALES = Table(
+    "live/daily_country_sales", {"date_achat": "DATE", "pays": "STRING", "nb_achats": "BIGINT", "montant": EXACT_TOTAL}
+)
 
 DAYS = Table(
     "live/days",
@@ -40,6 +42,8 @@ SPANS = Table("live/sliding_weeks", {"debut": "DATE", "nb_achats": "BIGINT", "mo
 
 SPAN_DAYS = 7
 
+_LANES = 256
+
 
 def _add(transaction: Transaction, table: Table, additions: DataFrame, keys: Sequence[str]) -> None:
     """Upsert by adding: sum the additions into the stored totals that have the same keys."""
@@ -74,7 +78,7 @@ def serve_daily_revenue(
     takes its buyer's country from silver as it is then. The documents are written before the batch
     commits; they hold totals rather than additions, so writing them twice does no harm.
     """
-    keys = gold.COUNTRY_SALES.keys
+    keys = gold.SALES.keys
 
     def apply(transaction: Transaction, purchases: DataFrame) -> None:
         transaction.require(silver.TABLES[CUSTOMERS])
@@ -104,7 +108,7 @@ def close_days(delivered: DataFrame, lake: Lake, grace_days: int = 7, interval:
             F.expr("sum(montant) FILTER (WHERE late) AS montant_late"),
         )
         writes = [
-            partial(_add, transaction, DAYS, additions, ["jour"]),
+            lambda: _add(transaction, DAYS, materialize(additions), ["jour"]),
             partial(transaction.append, LATE_PURCHASES, purchases.where("late")),
         ]
         concurrently(lake.spark, writes)
@@ -127,16 +131,15 @@ def track_sliding_weeks(delivered: DataFrame, lake: Lake, interval: str | None =
     """Add each distinct dated purchase to the seven spans of seven days that hold it.
 
     A resent purchase counts once however much later it comes, so the state has one entry for each.
-    That state is an aggregate rather than ``dropDuplicates``, which would shuffle every copy of a
-    purchase to one task. A purchase is new if the first batch that had it is also the last; within a
-    batch, and in its replay, ``current_timestamp`` is that batch's own constant.
+    Copies are first thinned out within lanes, so however many there are, no task gets more than one for
+    each lane.
     """
     first_seen = (
         _dated_purchases(delivered)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*PURCHASES.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
+        .select(*PURCHASES.columns, F.pmod(F.xxhash64("seq"), F.lit(_LANES)).alias("lane"))
+        .dropDuplicates()
+        .drop("lane")
+        .dropDuplicates()
         .select("date_achat", "montant")
     )
 
@@ -147,7 +150,7 @@ def track_sliding_weeks(delivered: DataFrame, lake: Lake, interval: str | None =
         _add(transaction, SPANS, additions, ["debut"])
 
     with runner.large_state(lake.spark):
-        return runner.start(first_seen, lake, "sliding_weeks", apply, interval=interval, output_mode="update")
+        return runner.start(first_seen, lake, "sliding_weeks", apply, interval=interval)
 
 
 def sliding_weeks(lake: Lake) -> DataFrame:
