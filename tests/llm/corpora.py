@@ -13,7 +13,7 @@ from tests.support import frame
 Row = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "block size tokens score hub n_words kept spans length offset start title lang_pred notices shift".split()
+CLASHING_NAMES = "block size tokens score hub n_words kept spans length offset start lang_pred notices shift".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:

@@ -49,9 +49,9 @@ def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spa
     texts = ["their garden was fine", "die Kinder und ihre Freunde " * 60_000, "дети в саду", "12 + 34", "", None]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "これは別の言語です")])
 
-    identified = model.identify(docs).where("doc_id IS NOT NULL").selectExpr("doc_id", "lang_pred", "score BETWEEN 0.2 AND 1")
+    identified = model.identify(docs).selectExpr("doc_id", "lang_pred", "score BETWEEN 0.2 AND 1")
     expected = [(0, "en", True)] * 2 + [(1, "de", True), (2, "ru", True), *((n, "und", False) for n in (3, 4, 5))]
-    assert_same_rows(identified, expected)
+    assert_same_rows(identified.where("doc_id IS NOT NULL"), expected)
     assert_same_rows(model.recognised(docs), docs.where("doc_id < 3"))
     assert model.identify(docs.limit(0)).collect() == []
 

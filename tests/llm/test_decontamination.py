@@ -42,7 +42,8 @@ CASES = {
 
 @pytest.fixture
 def docs(spark):
-    return documents(spark, [(doc_id, text) for doc_id, (text, _) in CASES.items()] + [(1, CASES[1][0]), (None, ORIGINAL)])
+    rows = [(doc_id, text) for doc_id, (text, _) in CASES.items()]
+    return documents(spark, [*rows, rows[0], (None, ORIGINAL)])
 
 
 @pytest.fixture

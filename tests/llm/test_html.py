@@ -21,7 +21,8 @@ RENDERED = {
     '<script>var t="</p>no"</script><style>p{}</style><!-- no --><template><p>no</template>yes': "yes",
     '<p hidden>no<p style="color:red; DISPLAY : none">no<p aria-hidden=true>yes': "yes",
     '<div style="visibility:hidden">no <b style="visibility:visible">yes</b></div>': "yes",
-    "<style>.a, #b {display:none} @media print {.c {display:none}}</style><p class='x a'>no<p id=b>no<p class=c>yes": "yes",
+    "<style>.a, #b {display:none} @media print {.c {display:none}}</style>"
+    "<p class='x a'>no<p id=b>no<p class=c>yes": "yes",
     "<details><summary>shown</summary>no</details><details open>yes</details><dialog>no</dialog>": "shown\nyes",
     "<p><b>bold<p>next</b> on</p></span>end": "bold\n\nnext on\n\nend",
     "<b><p>one</b> line</p>": "one line",
@@ -42,10 +43,11 @@ def test_no_text_is_lost_however_deep_it_lies(opening):
 
 
 TAGS = "p div b a li ul ol table tr td th tbody caption pre br h1 dd span select option button".split()
+PIECES = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *["x"] * 15]
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *["x"] * 15]), max_size=40))
+@given(st.lists(st.sampled_from(PIECES), max_size=40))
 def test_any_soup_of_visible_tags_keeps_all_its_text(pieces):
     assert render("".join(pieces))[1].count("x") == pieces.count("x")
 

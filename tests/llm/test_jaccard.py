@@ -51,7 +51,8 @@ def test_barely_similar_sets_share_a_signature(class_levels, threshold):
 
 def test_the_signatures_of_a_long_common_text_stay_in_proportion():
     tokens = np.sort(np.random.default_rng(2).integers(0, 2**64, 50_000, dtype=np.uint64))
-    assert len(PrefixScheme(Fraction(4, 5), (6, 12)).probe_signatures(tokens, np.full(len(tokens), 20))) < 3 * len(tokens)
+    signatures = PrefixScheme(Fraction(4, 5), (6, 12)).probe_signatures(tokens, np.full(len(tokens), 20))
+    assert len(signatures) < 3 * len(tokens)
 
 
 @pytest.mark.parametrize("join", [JaccardJoin(3, 0.9), JaccardJoin(**SMALL_PARTS)])

@@ -28,7 +28,8 @@ def test_a_band_that_holds_everything_scores_as_the_full_alignment(template, wor
     table = [[0] * (len(words) + 1) for _ in range(len(template) + 1)]
     for i, wanted in enumerate(template):
         for j, word in enumerate(words):
-            table[i + 1][j + 1] = max(0, table[i][j] + (2 if word == wanted else -1), table[i][j + 1] - 1, table[i + 1][j] - 1)
+            paired = table[i][j] + (2 if word == wanted else -1)
+            table[i + 1][j + 1] = max(0, paired, table[i][j + 1] - 1, table[i + 1][j] - 1)
     assert align(template, words, -12, 12).score == max(map(max, table))
 
 
@@ -49,7 +50,8 @@ def test_a_reworded_comment_and_a_cut_notice_report_their_coverage():
 
 
 def test_repeated_notices_are_all_found_and_none_runs_into_the_next_text():
-    repeated, *others = scan("All rights reserved. " * 50, "Released under the", "MIT License.", "Released under the XYZ License.")
+    incomplete = ["Released under the", "MIT License.", "Released under the XYZ License."]
+    repeated, *others = scan("All rights reserved. " * 50, *incomplete)
     assert [notice["start"] for notice in repeated] == list(range(0, 21 * 50, 21))
     assert others == [[], [], []]
 

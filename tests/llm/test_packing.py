@@ -22,7 +22,7 @@ from tillhouse.llm import bins, packing
 from tillhouse.llm.queries import default_tokenizer
 from tillhouse.llm.tokenizing import TextEncoder
 
-FRAGMENTS = [*" \n\t\r\xa0\x85 　\x1c'é語1.", "  ", "\n\n", "'s", "word", "à", "😀", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\u3000\x1c'é語1.", "  ", "\n\n", "'s", "word", "à", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -48,8 +48,8 @@ def test_the_search_keeps_every_length_and_ends_where_no_exchange_helps(lengths)
     assert sorted(sum(packed, [])) == sorted(lengths)
     assert len(packed) <= len(start) and all(0 < sum(own) <= 30 for own in packed)
     for taker, donor in permutations(packed, 2):
-        given_, taken = ([sum(bundle) for size in range(3) for bundle in combinations(own, size)] for own in (taker, donor))
-        assert sum(taker) < sum(donor) or not any(0 < b - a <= 30 - sum(taker) for a in given_ for b in taken)
+        outs, ins = ([sum(bundle) for size in range(3) for bundle in combinations(own, size)] for own in (taker, donor))
+        assert sum(taker) < sum(donor) or not any(0 < b - a <= 30 - sum(taker) for a in outs for b in ins)
 
 
 def test_the_search_empties_bins_that_best_fit_needs():
@@ -82,7 +82,8 @@ def test_sequences_give_back_every_document(spark):
 
 
 def test_shards_pack_nearly_as_tightly_as_possible_whatever_the_partitioning(spark):
-    pieces = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(hash(id), 700) AS length", "'x' AS offset")
+    columns = ["id AS doc_id", "0 AS piece", "1 + pmod(hash(id), 700) AS length", "'x' AS offset"]
+    pieces = spark.range(20_000).selectExpr(*columns)
     first, second = (packing.pack(pieces.repartition(count), 1024, shard_pieces=2000) for count in (1, 7))
     assert_same_rows(first, second)
     used, tokens = first.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()

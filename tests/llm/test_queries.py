@@ -30,11 +30,13 @@ def test_a_query_matches_its_sql(spark, small_data, query):
 def test_exactly_the_documents_that_hold_an_item_are_contaminated(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     sql = "SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(lower(d.text), lower(b.text))) FROM documents d"
-    assert_same_rows(queries.benchmark_contamination(spark, data_dir).select("doc_id", "contaminated"), run_sql(data_dir, sql))
+    report = queries.benchmark_contamination(spark, data_dir)
+    assert_same_rows(report.select("doc_id", "contaminated"), run_sql(data_dir, sql))
 
 
 def test_held_out_languages_are_right(spark, large_data):
-    predicted = queries.document_languages(spark, large_data).join(queries.read_table(spark, large_data, "documents"), "doc_id")
+    docs = queries.read_table(spark, large_data, "documents")
+    predicted = queries.document_languages(spark, large_data).join(docs, "doc_id")
     assert predicted.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.99
 
 

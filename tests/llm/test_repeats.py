@@ -96,7 +96,8 @@ def test_words_are_removed_as_by_brute_force(spark, window, block_bytes):
 
 def test_a_repeat_of_exactly_one_window_is_found_at_every_pair_of_offsets(spark):
     def text(doc_id: int, offset: int, case: int) -> tuple[int, str]:
-        return doc_id, " ".join([*(f"own{doc_id}.{n}" for n in range(offset)), *(f"shared{case}.{n}" for n in range(13))])
+        own, shared = [f"own{doc_id}.{n}" for n in range(offset)], [f"shared{case}.{n}" for n in range(13)]
+        return doc_id, " ".join(own + shared)
 
     rows = [row for case in range(49) for row in (text(2 * case, case // 7, case), text(2 * case + 1, case % 7, case))]
     result = remove_repeated_words(documents(spark, rows), block_bytes=5000)

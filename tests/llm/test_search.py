@@ -37,12 +37,15 @@ def exhaustive(rows: list, queries: list, k: int) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("search", [Bm25Search(), Bm25Search(3, shard_bytes=60_000, segment_words=3000, query_block_terms=300)])
+@pytest.mark.parametrize(
+    "search", [Bm25Search(), Bm25Search(3, shard_bytes=60_000, segment_words=3000, query_block_terms=300)]
+)
 def test_the_best_documents_are_those_of_scoring_all(spark, search):
     rows = awkward_corpus(4)
     rows += [rows[0], *((2000 + n, rows[1][1]) for n in range(15))]
     random = Random(1)
-    queries = [*rows[1::9], (5000, "unheard of"), (5001, None), *((6000 + n, " ".join(prose(random, n))) for n in range(6))]
+    queries = [*rows[1::9], (5000, "unheard of"), (5001, None)]
+    queries += [(6000 + n, " ".join(prose(random, n))) for n in range(6)]
     asked = documents(spark, [*queries, queries[0], (None, "w0")]).withColumnRenamed("doc_id", "query_id")
     assert_same_rows(search.top_k(documents(spark, [*rows, (None, "w0")]), asked), exhaustive(rows, queries, search.k))
 
@@ -57,6 +60,9 @@ def test_a_selective_query_skips_most_blocks():
     assert set(rankings.ids[0]) <= set(np.repeat(np.arange(6400), lengths)[words == 150])
 
 
-@pytest.mark.parametrize(("rows", "queries"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "...")], [(1, "")])])
+@pytest.mark.parametrize(
+    ("rows", "queries"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "...")], [(1, "")])]
+)
 def test_nothing_is_found_without_documents_or_queries(spark, rows, queries):
-    assert Bm25Search().top_k(documents(spark, rows), documents(spark, queries).withColumnRenamed("doc_id", "query_id")).isEmpty()
+    asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
+    assert Bm25Search().top_k(documents(spark, rows), asked).isEmpty()

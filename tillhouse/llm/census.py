@@ -105,25 +105,32 @@ class Blocks:
 
     def map(self, function: Callable[..., pa.Table], schema: str | StructType, *answers: Answers) -> DataFrame:
         """The rows of ``function(block, *values)``, with a value for each key that the block asked about."""
-        blocks = self._rows.groupBy("block")
         if not answers:
-            return blocks.applyInArrow(lambda rows: function(Block(rows)), schema)
+            return self._rows.groupBy("block").applyInArrow(lambda rows: function(Block(rows)), schema)
         types = [each.answer_type for each in answers]
 
-        def run(rows: pa.Table, cells: pa.Table) -> pa.Table:
+        def run(block: Block, cells: pa.Table) -> pa.Table:
             cells = cells.sort_by("bucket")
             columns = (cells.filter(pc.field("census") == number)["values"] for number in range(len(types)))
-            return function(Block(rows), *(arrays.flatten_binary(*each)[0] for each in zip(columns, types)))
+            return function(block, *(arrays.flatten_binary(*each)[0] for each in zip(columns, types)))
 
         numbered = (each.cells.withColumn("census", F.lit(number)) for number, each in enumerate(answers))
-        cells = reduce(DataFrame.unionByName, numbered).repartition(self._partitions, "block")
-        return blocks.cogroup(cells.groupBy("block")).applyInArrow(run, schema)
-
-    def map_documents(self, function: Callable[..., Mapping], schema: str, *inputs: Answers | DataFrame) -> DataFrame:
-        """One row per document: ``doc_id``, the columns that ``function`` returns, and the carried ones.
-
-        The inputs are answers, as for ``map``, or one DataFrame with a ``block`` column, of which the
-        function gets that block's rows. A carried column yields to a result of the same name.
+        return self.map_with(run, schema, reduce(DataFrame.unionByName, numbered))
+
+    def map_with(
+        self, function: Callable[[Block, pa.Table], pa.Table], schema: str | StructType, others: DataFrame
+    ) -> DataFrame:
+        """The rows that ``function`` makes of each block and the rows of ``others`` that name it as ``block``."""
+        dealt = others.repartition(self._partitions, "block").groupBy("block")
+        together = self._rows.groupBy("block").cogroup(dealt)
+        return together.applyInArrow(lambda rows, own: function(Block(rows), own), schema)
+
+    def per_document(
+        self, mapper: Callable[..., DataFrame], function: Callable[..., Mapping], schema: str, *inputs: object
+    ) -> DataFrame:
+        """``map`` or ``map_with`` a function that returns columns with one value for each document.
+
+        The result has ``doc_id``, those columns, and the carried ones whose names they leave free.
         """
         own = StructType.fromDDL(f"doc_id BIGINT, {schema}")
         carried = {alias: name for alias, name in self._carried.items() if name.lower() not in own.names}
@@ -133,11 +140,7 @@ class Blocks:
             passed_on = {alias: block.rows[alias] for alias in carried}
             return pa.table({"doc_id": block.rows["doc_id"], **function(block, *values), **passed_on})
 
-        if isinstance(inputs[0], Answers):
-            return self.map(run, whole, *inputs).withColumnsRenamed(carried)
-        others = inputs[0].repartition(self._partitions, "block").groupBy("block")
-        result = self._rows.groupBy("block").cogroup(others).applyInArrow(lambda rows, more: run(Block(rows), more), whole)
-        return result.withColumnsRenamed(carried)
+        return mapper(run, whole, *inputs).withColumnsRenamed(carried)
 
     def ask(self, census: Census, question: Callable[..., tuple[np.ndarray, Mapping]], *earlier: Answers) -> Answers:
         """Take a census. ``question(block, *values)`` gives distinct keys in ascending order, and their fields."""

@@ -7,7 +7,6 @@ import math
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import closing
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.runtime import scratch_folder, session_settings, short_lived_tables
+from tillhouse.sources.folder import Folder
 
 # A task works on this much text at a time, or on one longer text.
 SLICE_BYTES = 2**20
@@ -39,12 +39,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(resources.files(package), package):
             archive.writestr(name, source)
-    location = f"{scratch_folder(spark, 'library')}/{package}-{uuid.uuid4().hex}.zip"
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    with closing(file_system.create(path)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
+    folder, name = Folder(spark, scratch_folder(spark, "library")), f"{package}-{uuid.uuid4().hex}.zip"
+    folder.write(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.locate(name))
     _contexts_with_library.add(spark.sparkContext)
 
 

@@ -20,7 +20,9 @@ from tillhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS,
 from tillhouse.llm.text import strings_of
 
 # Elements whose content a browser does not show, and blocks that it surrounds with a margin.
-_UNRENDERED = frozenset("audio canvas datalist desc iframe noembed noframes noscript rp script style template title video".split())
+_UNRENDERED = frozenset(
+    "audio canvas datalist desc iframe noembed noframes noscript rp script style template title video".split()
+)
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 
 # A wider cell overflows its column, so that one long cell does not pad every other row to its width.
@@ -48,7 +50,8 @@ def render(html: str) -> tuple[str | None, str]:
     """The title and the text of one page."""
     tree = TreeBuilder(html)
     title = " ".join(_own_text(tree.title).split()) if tree.title else None
-    rules = _simple_rules("".join(_own_text(sheet) for sheet in tree.styles if sheet.attributes.get("media") != "print"))
+    sheets = (_own_text(sheet) for sheet in tree.styles if sheet.attributes.get("media") != "print")
+    rules = _simple_rules("".join(sheets))
     return title, "\n".join(_Renderer(rules).lines(tree.root.children, _Context()))
 
 
@@ -200,13 +203,16 @@ class _Renderer:
         elif tag in ("blockquote", "dd"):
             flow.add_lines(_indented(self.lines(children, context), "  "))
         elif tag in LISTS:
-            self._write(children, flow, context._replace(counter=[_number(element, "start", 1)] if tag == "ol" else None))
+            counter = [_number(element, "start", 1)] if tag == "ol" else None
+            self._write(children, flow, context._replace(counter=counter))
         elif tag == "details" and "open" not in element.attributes:
             self._write([child for child in children if getattr(child, "tag", "") == "summary"][:1], flow, context)
         else:
             self._write(children, flow, context)
 
-    def _parts(self, parent: Element, tags: Set[str], context: _Context, above: _Flow) -> Iterator[tuple[Element, _Context]]:
+    def _parts(
+        self, parent: Element, tags: Set[str], context: _Context, above: _Flow
+    ) -> Iterator[tuple[Element, _Context]]:
         """The shown rows of a table, or cells of a row. Captions and stray content go above the table."""
         for child in parent.children:
             if isinstance(child, str) or child.tag not in tags | ROW_GROUPS:

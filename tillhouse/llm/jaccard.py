@@ -19,12 +19,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, execution
@@ -38,6 +39,8 @@ from tillhouse.runtime import materialize
 _SET_OVERHEAD = 128
 _FAMILY = ["hub", "linked"]
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -97,7 +100,7 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(str(self.threshold))
 
-    def _reaches(self, part, whole):
+    def _reaches(self, part: Counts, whole: Counts) -> Counts:
         """Whether ``part / whole`` is at the threshold or above, for arrays and columns alike."""
         return part * self._ratio.denominator >= whole * self._ratio.numerator
 
@@ -273,7 +276,9 @@ def _shared_postings(sets: DataFrame, members: DataFrame) -> DataFrame:
         F.max("typicality").alias("hub_typicality"),
         F.expr("count(*) > 1 AND bool_or(is_indexed) AS is_shared"),
     )
-    return materialize(postings.drop("typicality").join(shared.where("is_shared").drop("is_shared"), "signature"))
+    # Spark splits the hot keys of a join only if neither side comes straight from an aggregate.
+    stored = materialize(shared.where("is_shared").drop("is_shared"))
+    return materialize(postings.drop("typicality").join(stored, "signature"))
 
 
 def _hubs(postings: DataFrame) -> DataFrame:

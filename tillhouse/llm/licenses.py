@@ -147,7 +147,8 @@ class TemplateIndex:
         hits, entries = arrays.find(self._fingerprints, texts.fingerprints)
         postings = arrays.ranges(arrays.offsets_of(self._sizes)[entries], self._sizes[entries])
         words = np.repeat(texts.words_at(hits), self._sizes[entries])
-        votes = np.stack([words - self._places[postings], self._templates[postings], arrays.piece_at(texts.first_words, words)])
+        voters = arrays.piece_at(texts.first_words, words)
+        votes = np.stack([words - self._places[postings], self._templates[postings], voters])
         origins, templates, rows = votes[:, np.lexsort(votes)]
         opens = arrays.changes(rows, templates)
         # Back-to-back copies of a short template lie less than a band apart and must not form one cluster.
@@ -157,7 +158,9 @@ class TemplateIndex:
             if end - first >= self._votes_needed[templates[first]]:
                 yield int(rows[first]), int(templates[first]), int(origins[first]), int(origins[end - 1])
 
-    def _alignments(self, texts: _Fingerprinted, row: int, wanted: list[str], low: int, high: int) -> Iterator[Alignment]:
+    def _alignments(
+        self, texts: _Fingerprinted, row: int, wanted: list[str], low: int, high: int
+    ) -> Iterator[Alignment]:
         """The best alignment in the band if it covers enough, then the same on either side of it."""
         low, high = low - self._band, high + self._band
         needed = len(wanted) * (1 if len(wanted) < _SHORT_TEMPLATE_WORDS else self._min_coverage)

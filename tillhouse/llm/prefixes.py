@@ -39,7 +39,8 @@ class PrefixScheme:
         """Those by which the set finds every similar set of at most its size."""
         overlap = ceil(self.threshold * len(tokens))
         bands = range(self._band(overlap), self._band(len(tokens)) + 1)
-        return arrays.value_counts(np.concatenate([self._signatures(tokens, levels, overlap, band) for band in bands]))[0]
+        signatures = np.concatenate([self._signatures(tokens, levels, overlap, band) for band in bands])
+        return arrays.value_counts(signatures)[0]
 
     def _band(self, size: int) -> int:
         """Sets of band b use ``2**(b - 1)`` groups per class: as many as still let a prefix be completed.

@@ -67,7 +67,10 @@ worded AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
 placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded),
 phrases AS (
     SELECT doc_id, generate_subscripts(phrases, 1) AS place, unnest(phrases) AS phrase
-    FROM (SELECT doc_id, [array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)] AS phrases FROM worded)
+    FROM (
+        SELECT doc_id, [array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)] AS phrases
+        FROM worded
+    )
 ),
 repeats AS (SELECT doc_id, place FROM phrases QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
 judged AS (

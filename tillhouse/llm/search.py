@@ -58,7 +58,7 @@ class Bm25Search:
         def compute() -> DataFrame:
             schema = "term BIGINT, docs BIGINT, uses BIGINT"
             counted = execution.map_slices(texts.select("text"), _count_terms, schema, _COUNTING_BYTES)
-            frequencies = materialize(counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")))
+            frequencies = materialize(counted.groupBy("term").sum("docs", "uses").toDF(*counted.columns))
             total_docs, total_words = texts.count(), frequencies.agg(F.sum("uses")).first()[0] or 1
             weighted = materialize(_weighted(asked, frequencies, total_docs))
             saturation = Saturation(self.k1, self.b, total_words / max(total_docs, 1))
@@ -72,9 +72,8 @@ class Bm25Search:
 
     def _tiles(self, texts: DataFrame, queries: DataFrame) -> DataFrame:
         """One partition per block of queries and shard, with its queries before its documents."""
-        size = execution.text_bytes(texts)
-        for_all_cores = min(texts.sparkSession.sparkContext.defaultParallelism, execution.parts(size, execution.SLICE_BYTES))
-        shards = max(round(size / self.shard_bytes), for_all_cores)
+        size, cores = execution.text_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
+        shards = max(round(size / self.shard_bytes), min(cores, execution.parts(size, execution.SLICE_BYTES)))
         blocks = execution.parts(queries.agg(F.sum(F.size("terms"))).first()[0] or 0, self.query_block_terms)
         query_side = queries.selectExpr(
             "*", f"int(pmod(xxhash64(id), {blocks})) AS block", f"explode(sequence(0, {shards - 1})) AS shard"
@@ -160,7 +159,7 @@ def _weighted(queries: DataFrame, frequencies: DataFrame, total_docs: int) -> Da
 
 def _uniform_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        firsts = np.flatnonzero(arrays.changes(batch["tile"].to_numpy(), batch["is_doc"].to_numpy(zero_copy_only=False)))
+        firsts = np.flatnonzero(arrays.changes(np.asarray(batch["tile"]), np.asarray(batch["is_doc"])))
         for start, end in pairwise([*firsts.tolist(), len(batch)]):
             yield batch[start:end]
 

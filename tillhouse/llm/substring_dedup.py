@@ -51,7 +51,7 @@ def remove_repeated_words(
     anchor_levels = blocks.ask(FREQUENCY_LEVELS, search.count_anchors)
     held_earlier = blocks.ask(_HELD_EARLIER, search.claim_windows, anchor_levels)
     schema = f"text STRING, n_words BIGINT, n_removed BIGINT, spans {SPANS_TYPE}"
-    return blocks.map_documents(search.remove, schema, anchor_levels, held_earlier)
+    return blocks.per_document(blocks.map, search.remove, schema, anchor_levels, held_earlier)
 
 
 def _held_earlier(key: np.ndarray, fingerprint: np.ndarray, doc_id: np.ndarray) -> np.ndarray:

@@ -76,16 +76,17 @@ def remove_repeated_bytes(
         shards = execution.parts(passages.agg(F.sum(F.length("passage"))).first()[0] or 0, sharding.shard_bytes)
         indexed = search.holders_from_indexes(distinct.where("route IS NOT NULL"), shards)
         crowded = search.holders_from_windows(distinct.where("route IS NULL"))
-        return passages.select("block", "digest", "positions").join(indexed.unionByName(crowded), "digest").drop("digest")
+        occurrences = passages.select("block", "digest", "positions")
+        return occurrences.join(indexed.unionByName(crowded), "digest").drop("digest")
 
     holders = execution.stored_result(spark, first_holders)
-    return blocks.map_documents(_remove, f"n_bytes BIGINT, kept BINARY, spans {SPANS_TYPE}", holders)
+    return blocks.per_document(blocks.map_with, _remove, f"n_bytes BIGINT, kept BINARY, spans {SPANS_TYPE}", holders)
 
 
 def as_text(kept: str) -> Column:
     """Kept bytes as a string, without the remains of characters that a removed span cut through."""
     raw = F.col(kept).cast("string")
-    return F.coalesce(F.try_validate_utf8(raw), F.replace(F.make_valid_utf8(raw), F.lit("�")))
+    return F.coalesce(F.try_validate_utf8(raw), F.replace(F.make_valid_utf8(raw), F.lit("\ufffd")))
 
 
 def _placements(key: np.ndarray, count: np.ndarray, stretch: np.ndarray) -> np.ndarray:
@@ -142,16 +143,18 @@ class _RepeatSearch:
 
     def holders_from_indexes(self, passages: DataFrame, shards: int) -> DataFrame:
         partitions = execution.partitions_for(passages.sparkSession, execution.parts(shards, _SHARDS_PER_TASK))
-        dealt = passages.select(F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard"), "digest", "passage", "doc_id")
+        dealt = passages.selectExpr(f"pmod(xxhash64(route), {shards}) AS shard", "digest", "passage", "doc_id")
         schema = "digest BINARY, starts ARRAY<INT>, ends ARRAY<INT>, holders ARRAY<BIGINT>"
         by_shard = dealt.repartition(partitions, "shard").groupBy("shard")
         return by_shard.applyInArrow(lambda shard: self._search_shard(shard), schema)
 
     def holders_from_windows(self, passages: DataFrame) -> DataFrame:
-        windows = materialize(passages).selectExpr(
-            "*", f"explode(sequence(0, length(passage) - {self.length})) AS start"
-        ).selectExpr("digest", "doc_id", "start", f"substring(passage, start + 1, {self.length}) AS window")
-        firsts = windows.groupBy("window").agg(F.min("doc_id").alias("holder"))
+        windows = (
+            materialize(passages)
+            .selectExpr("*", f"explode(sequence(0, length(passage) - {self.length})) AS start")
+            .selectExpr("digest", "doc_id", "start", f"substring(passage, start + 1, {self.length}) AS window")
+        )
+        firsts = materialize(windows.groupBy("window").agg(F.min("doc_id").alias("holder")))
         held = lookup(windows.drop("doc_id"), firsts, ["window"], spread_by="digest", how="inner")
         pieces = held.groupBy("digest").agg(F.collect_list(F.struct("start", "holder")).alias("pieces"))
         ends = f"transform(pieces.start, start -> start + {self.length}) AS ends"

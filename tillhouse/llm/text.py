@@ -82,11 +82,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word. Short words are hashed all at once, eight bytes a step."""
         eights, lengths = _eight_bytes_at(self.data), self.ends - self.starts
-        hashes = arrays.mix(lengths.view(np.uint64) * arrays.GOLDEN ^ eights[self.starts] & _LOW_BYTES[lengths.clip(0, 8)])
+        heads = eights[self.starts] & _LOW_BYTES[lengths.clip(0, 8)]
+        hashes = arrays.mix(heads ^ (lengths.view(np.uint64) * arrays.GOLDEN))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONGEST_SHORT_WORD, 8):
             left = lengths[longer] - done
-            hashes[longer] = arrays.mix(hashes[longer] ^ eights[self.starts[longer] + done] & _LOW_BYTES[left.clip(0, 8)])
+            following = eights[self.starts[longer] + done] & _LOW_BYTES[left.clip(0, 8)]
+            hashes[longer] = arrays.mix(hashes[longer] ^ following)
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])

@@ -152,8 +152,8 @@ def train(
     in clean ones, with a log-likelihood ratio of ``min_evidence``. ``max_terms`` is the size of the model
     that goes to every executor; the best attested terms fill it. Without both labels nothing is learned.
     """
-    rows = labelled.selectExpr("string(text) AS text", "int(toxic) AS toxic").where("text IS NOT NULL AND toxic IN (0, 1)")
-    examples = execution.stored_result(labelled.sparkSession, lambda: rows)
+    rows = labelled.selectExpr("string(text) AS text", "int(toxic) AS toxic").dropna()
+    examples = execution.stored_result(labelled.sparkSession, lambda: rows.where("toxic IN (0, 1)"))
     if examples.select("toxic").distinct().count() < 2:
         return start
     attested = _term_evidence(examples).where((F.col("lift") >= min_lift) & (F.col("evidence") >= min_evidence))
@@ -164,7 +164,8 @@ def train(
 def _without_idle_stems(learned: Sequence[tuple[str, float, float]]) -> dict[str, float]:
     """The weights by term, less each stem that owes most of its uses to one word, as "path*" would to "pathetic"."""
     uses_of = {term: uses for term, _, uses in learned}
-    stems = ((f"{term[:letters]}*", uses) for term, uses in uses_of.items() if term[-1] != "*" for letters in _STEM_LETTERS)
+    words = [term for term in uses_of if not term.endswith("*")]
+    stems = ((f"{word[:letters]}*", uses_of[word]) for word in words for letters in _STEM_LETTERS)
     idle = {stem for stem, uses in stems if 2 * uses > uses_of.get(stem, 0)}
     return {term: weight for term, weight, _ in learned if term not in idle}
 
@@ -200,7 +201,8 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
     Copies of one toxic text would make all its rare words look toxic. Toxic uses therefore count by the
     effective number of their contexts, which is 1 for any number of uses between the same two words.
     """
-    uses = execution.map_slices(examples, _count_uses, "term STRING, context INT, uses BIGINT", 4 * execution.SLICE_BYTES)
+    schema = "term STRING, context INT, uses BIGINT"
+    uses = execution.map_slices(examples, _count_uses, schema, 4 * execution.SLICE_BYTES)
     terms = materialize(
         uses.groupBy("term", "context")
         .agg(F.sum("uses").cast("double").alias("uses"))

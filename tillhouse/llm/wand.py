@@ -98,7 +98,9 @@ class SegmentIndex:
         batches = np.split(queries, queries[_QUERIES_AT_ONCE::_QUERIES_AT_ONCE])
         return sum(self._advance(rankings, batch, *self._open_lists(rankings, batch, own_term)) for batch in batches)
 
-    def _open_lists(self, rankings: Rankings, queries: np.ndarray, own_term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _open_lists(
+        self, rankings: Rankings, queries: np.ndarray, own_term: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per query: its weight on each long list, and what its short lists give each document."""
         long_weights = np.zeros((len(queries), self._long_lists.shape[1]))
         short_scores = np.empty((len(queries), len(self._ids)))
@@ -113,7 +115,10 @@ class SegmentIndex:
             short_scores[row] = np.bincount(self._docs[held], gains, len(self._ids))
         return long_weights, short_scores
 
-    def _advance(self, rankings: Rankings, queries: np.ndarray, long_weights: np.ndarray, short_scores: np.ndarray) -> int:
+    def _advance(
+        self, rankings: Rankings, queries: np.ndarray, long_weights: np.ndarray, short_scores: np.ndarray
+    ) -> int:
+        """Take the queries through the blocks in order, scoring each only for those with a pivot in it."""
         bounds = np.maximum.reduceat(short_scores, self._block_starts, axis=1) + long_weights @ self._block_maxima.T
         scored = 0
         for start, bound in zip(self._block_starts, bounds.T):
