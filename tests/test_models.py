@@ -166,7 +166,8 @@ def test_every_day_of_long_outages_and_a_missing_newest_day_are_flagged(spark, c
     revenue = steady_days(noise=0.05)
     newest = max(day for day, _ in revenue)
     outages = {date(2025, 2, 10): 20, date(2025, 4, 15): 40, newest: 1}
-    silent = [(first + timedelta(n), country) for first, days in outages.items() for n in range(days) for country in countries]
+    days = [first + timedelta(offset) for first, length in outages.items() for offset in range(length)]
+    silent = [(day, country) for day in days for country in countries]
     daily = daily_frame(spark, {key: amount for key, amount in revenue.items() if key not in silent})
 
     flagged = anomalies.unusual_days(daily, newest).collect()

@@ -59,7 +59,8 @@ def test_every_store_format_reads_back_what_was_published(spark, lake, tmp_path,
     lake.replace(GROWTH.table, frame(spark, [(date(2024, 1, 1), 123456789.01, 1 / 3)], GROWTH.table.schema))
     refreshes.refresh(lake, store, datetime(2026, 2, 1, 7, tzinfo=timezone(timedelta(hours=1))), [GROWTH.name])
     assert rows_of(serving.answer(store, GROWTH.name).drop("_id")) == [("2024", 123456789.01, 1 / 3, STAMP)]
-    assert rows_of(serving.answer(store, f"metadata/{GROWTH.name}").select("nb_documents", "last_updated")) == [(1, STAMP)]
+    described = serving.answer(store, f"metadata/{GROWTH.name}")
+    assert rows_of(described.select("nb_documents", "last_updated")) == [(1, STAMP)]
 
 
 def test_the_mongodb_store_passes_the_connectors_options(spark, monkeypatch):
@@ -67,7 +68,9 @@ def test_the_mongodb_store_passes_the_connectors_options(spark, monkeypatch):
     schema = Table(collection.name, collection.columns).schema
     stored = frame(spark, [(name, "2024", 1.0, None, STAMP) for name in "ab"], schema)
     monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: calls.append(options) or stored)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append({**options, "rows": writer._df.count()}))
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **options: calls.append({**options, "rows": writer._df.count()})
+    )
     # The address is made up for the test; nothing connects to it.
     uri = "mongodb://db.example.test/shop"
     store, first = open_store(spark, uri, "mongodb"), stored.where("_id = 'a'")

@@ -97,7 +97,7 @@ def test_every_attempt_is_logged_and_a_refused_one_is_retried(spark, run, lake,
     assert refreshes.retry(lake, store) == []
     assert described()[refused] >= before_retry
 
-    lags = api_log.refresh_lag(lake.read(refreshes.LOG), inputs.API_RESPONSES.empty(spark)).orderBy("attempt_id").collect()
+    lags = sorted(api_log.refresh_lag(lake.read(refreshes.LOG), inputs.API_RESPONSES.empty(spark)).collect())
     assert [row.attempt_id for row in lags] == list(range(1, 16))
     assert [row.kpi for row in lags if row.publish_lag_ms is None] == [refused]
     assert lags[-1].publish_lag_ms > 0

@@ -115,7 +115,8 @@ def test_files_are_known_by_their_whole_path(lake, tmp_path):
 def test_a_small_merge_reads_a_small_part_of_the_stored_customers(spark, lake):
     def customers(first: int, end: int):
         values = ["id AS seq", "id AS id_client", "md5(string(id)) AS email", "'Ana' AS nom", "'France' AS pays"]
-        return spark.range(first, end).selectExpr(*values, "current_date AS delivered_on", "date(NULL) AS date_inscription")
+        days = ["DATE '2025-01-01' AS delivered_on", "date(NULL) AS date_inscription"]
+        return spark.range(first, end).selectExpr(*values, *days)
 
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         with lake.transaction() as transaction:

@@ -144,7 +144,10 @@ EXPECTED = {
         (DEC23, 1, 40.0, 1, 40.0, 0.0),
         (JAN24, 7, 207.0, 6, 147.0, 60.0),
     ],
-    "ca_growth_bridge": [(Y23, 0.0, 140.0, 0.0, 0.0, 0.0, 0.0, 140.0), (Y24, 140.0, 55.0, 0.0, 50.0, -40.0, 2.0, 207.0)],
+    "ca_growth_bridge": [
+        (Y23, 0.0, 140.0, 0.0, 0.0, 0.0, 0.0, 140.0),
+        (Y24, 140.0, 55.0, 0.0, 50.0, -40.0, 2.0, 207.0),
+    ],
 }
 
 # Conditions that no row of a result may break, on any data.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.models.seasonality import ordinary_days, weekday_factors
+from tillhouse.operators.frames import stack
 from tillhouse.runtime import materialize
 
 SURROUNDING_DAYS = 14
@@ -77,7 +78,8 @@ def _score_silences(selling: DataFrame, factors: DataFrame, last_day: date | Non
     resumes = F.coalesce(F.lead("jour").over(_by_day()), F.date_add(F.lit(last_day).cast("date"), 1))
 
     def per_day(value: str) -> Column:
-        return _median(f"try_divide({value}, factor)", -2 * SURROUNDING_DAYS, 0) / _median("pause", -2 * SURROUNDING_DAYS, 0)
+        before = -2 * SURROUNDING_DAYS, 0
+        return _median(f"try_divide({value}, factor)", *before) / _median("pause", *before)
 
     return (
         selling.withColumns({"pause": F.datediff("jour", F.lag("jour").over(_by_day())), "resumes": resumes})
@@ -114,8 +116,9 @@ def score_days(daily: DataFrame, last_day: date | None = None) -> DataFrame:
         "nb_achats",
         "coalesce(double(montant), 0) AS chiffre_affaires",
     ).join(factors, ["pays", "weekday"])
-    columns = ["jour", "pays", "nb_achats", "chiffre_affaires", "round(ca_attendu, 2) AS ca_attendu", "round(score, 3) AS score"]
-    return _score_sales(selling).selectExpr(*columns).union(_score_silences(selling, factors, last_day).selectExpr(*columns))
+    scored = stack([_score_sales(selling), _score_silences(selling, factors, last_day)])
+    rounded = ["round(ca_attendu, 2) AS ca_attendu", "round(score, 3) AS score"]
+    return scored.selectExpr("jour", "pays", "nb_achats", "chiffre_affaires", *rounded)
 
 
 def unusual_days(daily: DataFrame, last_day: date | None = None, threshold: float = 4.0) -> DataFrame:

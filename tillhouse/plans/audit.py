@@ -57,14 +57,16 @@ def open_tables(spark: SparkSession, root: str) -> DataFrame:
 
     def cells(name: str) -> DataFrame:
         rows = spark.read.parquet(f"{root}/{name}").drop(*ARRIVAL)
+        layer, table = name.split("/")
+        labels = {column: f"'{layer}', '{table}', '{column}', '{kind}'" for column, kind in rows.dtypes}
 
-        def of_each_column(value: str) -> str:
-            layer, table = name.split("/")
-            listed = (f"'{layer}', '{table}', '{column}', '{kind}', {value.format(column)}" for column, kind in rows.dtypes)
-            return f"stack({len(rows.columns)}, {', '.join(listed)}) AS ({', '.join(_COLUMN)}, value, weight)"
+        def unpivoted(cell: str) -> str:
+            listed = ", ".join(f"{label}, {cell.format(column)}" for column, label in labels.items())
+            return f"stack({len(labels)}, {listed}) AS ({', '.join(_COLUMN)}, value, weight)"
 
         # A row of no weight keeps the columns of an empty table in the result.
-        return rows.selectExpr(of_each_column("string({}), 1")).union(spark.sql(f"SELECT {of_each_column('string(NULL), 0')}"))
+        placeholders = spark.sql(f"SELECT {unpivoted('string(NULL), 0')}")
+        return rows.selectExpr(unpivoted("string({}), 1")).union(placeholders)
 
     tables = [*silver.TABLES.values(), *(gold.KPIS[name].table for name in gold.SERVED)]
     return (

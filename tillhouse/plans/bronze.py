@@ -93,7 +93,8 @@ def compare(transaction: Transaction, spec: Spec, uploads: Sequence[Upload]) ->
     An upload with the stamp that the ledger has is not read. One that was sent again unchanged gets its
     new stamp there, so that it is compared only once.
     """
-    spark, ledger, offered = transaction.spark, LEDGERS[spec], {upload.path: upload for upload in of_spec(uploads, spec)}
+    spark, ledger = transaction.spark, LEDGERS[spec]
+    offered = {upload.path: upload for upload in of_spec(uploads, spec)}
     known = transaction.read(ledger).withColumnRenamed("stamp", "known_stamp")
     unsure = _listed(spark, offered.values()).join(known, "source_path", "left").where("NOT stamp <=> known_stamp")
     is_new = dict(sorted(unsure.selectExpr("source_path", "known_stamp IS NULL").collect()))

@@ -73,8 +73,9 @@ def _append(transaction: Transaction, uploads: Sequence[Upload], delivered_on: d
     """Load uploads into bronze, and return the added customer and purchase rows."""
 
     def load(spec: Spec) -> DataFrame:
-        own = bronze.of_spec(uploads, spec)
-        return bronze.append(transaction, spec, own, delivered_on) if own else bronze.TABLES[spec].empty(transaction.spark)
+        if own := bronze.of_spec(uploads, spec):
+            return bronze.append(transaction, spec, own, delivered_on)
+        return bronze.TABLES[spec].empty(transaction.spark)
 
     return concurrently(transaction.spark, [partial(load, CUSTOMERS), partial(load, PURCHASES)])
 

@@ -36,7 +36,9 @@ class RefusedError(RuntimeError):
         super().__init__(f"the store refused: {', '.join(self.names)}")
 
 
-def refresh(lake: Lake, store: DocumentStore, stamp: datetime | None = None, names: Iterable[str] = gold.SERVED) -> None:
+def refresh(
+    lake: Lake, store: DocumentStore, stamp: datetime | None = None, names: Iterable[str] = gold.SERVED
+) -> None:
     """Publish gold tables, stamped with ``stamp`` or the clock, describe them in the metadata, and log it.
 
     A collection that the store refuses keeps its documents and its metadata. It is logged without a

@@ -124,7 +124,8 @@ def _takeovers(stored: DataFrame, offered: DataFrame) -> DataFrame:
 def _email_awards(stored: DataFrame, takeovers: DataFrame) -> DataFrame:
     """The signed changes to silver: each email of a takeover goes to the earliest first row that has it."""
     emails = takeovers.select("email")
-    held = materialize(lookup(stored.where(may_hold(emails, "email")), emails, ["email"], spread_by="seq", how="left_semi"))
+    nearby = stored.where(may_hold(emails, "email"))
+    held = materialize(lookup(nearby, emails, ["email"], spread_by="seq", how="left_semi"))
     staying = held.join(takeovers.where("sign < 0"), "seq", "left_anti")
     contenders = staying.unionByName(takeovers.where("sign > 0").drop("sign"))
     return materialize(_differences(keep_first(contenders, "email"), keep_first(held, "email")))
@@ -138,9 +139,11 @@ def _differences(after: DataFrame, before: DataFrame) -> DataFrame:
 def _apply(transaction: Transaction, table: Table, changes: DataFrame) -> None:
     """Store signed changes to a table that has one row per customer id."""
     removed, added = changes.where("sign < 0").select("id_client"), table.conform(changes.where("sign > 0"))
-    transaction.rewrite(
-        table, may_hold(removed, "id_client"), lambda rows: rows.join(removed, "id_client", "left_anti").unionByName(added)
-    )
+
+    def change(rows: DataFrame) -> DataFrame:
+        return rows.join(removed, "id_client", "left_anti").unionByName(added)
+
+    transaction.rewrite(table, may_hold(removed, "id_client"), change)
 
 
 def account(lake: Lake) -> DataFrame:

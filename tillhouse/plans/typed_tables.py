@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import csv_records
@@ -26,7 +26,13 @@ from tillhouse.sources.lake import Lake, Table, Transaction
 
 COLUMNS = Table(
     "typed_columns",
-    {"table_name": "STRING", "column_no": "INT", "column_name": "STRING", "stored_name": "STRING", "stored_type": "STRING"},
+    {
+        "table_name": "STRING",
+        "column_no": "INT",
+        "column_name": "STRING",
+        "stored_name": "STRING",
+        "stored_type": "STRING",
+    },
 )
 
 _ORIGIN = {**LINEAGE, "source_path": "STRING"}
@@ -58,7 +64,10 @@ def store(source: str, destination: Lake) -> DataFrame:
     with destination.transaction() as transaction:
         for name in _stored_headers(transaction):
             transaction.drop(Table(name, columns={}))
-        jobs = [partial(_store_table, transaction, fields, [uploads[path] for path in sorted(paths)]) for fields, paths in kinds]
+        jobs = [
+            partial(_store_table, transaction, fields, [uploads[path] for path in sorted(paths)])
+            for fields, paths in kinds
+        ]
         described = [column for columns in concurrently(spark, jobs) for column in columns]
         transaction.replace(COLUMNS, literal_rows(spark, described, COLUMNS.schema))
     return destination.read(COLUMNS)
@@ -66,22 +75,21 @@ def store(source: str, destination: Lake) -> DataFrame:
 
 def cells(destination: Lake) -> DataFrame:
     """The stored tables read back, one row per record and header field, with the value in the column of its type."""
+    spark = destination.spark
+
+    def cell(number: int, column_name: str, stored_name: str, stored_type: str) -> Column:
+        values = [F.col(stored_name) if kind == stored_type else F.lit(None).cast(kind) for kind in _VALUE_TYPES]
+        fields = [F.lit(number), F.lit(column_name), F.lit(stored_type), *values]
+        return F.struct(*(field.alias(name) for field, name in zip(fields, list(_CELLS.columns)[len(LINEAGE) :])))
 
     def unpivot(name: str, header: Sequence[str]) -> DataFrame:
-        rows = destination.spark.read.parquet(destination.folder.locate(name))
-        fields = [
-            F.struct(
-                F.lit(number).alias("column_no"),
-                F.lit(column_name).alias("column_name"),
-                F.lit(stored_type).alias("stored_type"),
-                *(F.expr(f"{kind}({f'`{stored}`' if kind == stored_type else 'NULL'}) AS value_{kind}") for kind in _VALUE_TYPES),
-            )
-            for number, (column_name, (stored, stored_type)) in enumerate(zip(header, rows.dtypes[len(_ORIGIN) :]), 1)
-        ]
-        return rows.select(*LINEAGE, F.inline(F.array(*fields)))
+        rows = spark.read.parquet(destination.folder.locate(name))
+        stored = rows.dtypes[len(_ORIGIN) :]
+        own = [cell(number + 1, column_name, *stored[number]) for number, column_name in enumerate(header)]
+        return rows.select(*LINEAGE, F.inline(F.array(*own)))
 
-    tables = concurrently(destination.spark, [partial(unpivot, *table) for table in _stored_headers(destination).items()])
-    return stack([_CELLS.empty(destination.spark), *tables])
+    tables = concurrently(spark, [partial(unpivot, *table) for table in _stored_headers(destination).items()])
+    return stack([_CELLS.empty(spark), *tables])
 
 
 def _stored_headers(destination: Lake) -> dict[str, list[str]]:

@@ -31,7 +31,9 @@ from tillhouse.specs import Spec
 _UPLOAD = r"^.*?/(?:(?:drop_id=)?(-?[0-9]+)/)?([^/]+)(?:/part-[^/]*)?$"
 _PIECE = r"/part-([0-9]+)[^/]*\.txt$"
 _ORIGIN = r"^[^/]*:(?://[^/]*)?"
-_NAMED = "file_name="
+
+# A name as ``land`` writes it: percent-encoded, and with Spark's placeholder if it is empty.
+_LANDED_NAME = r"^file_name=(?:__HIVE_DEFAULT_PARTITION__$)?"
 
 # A record as it is stored, in which a line break between quotes does not end it.
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
@@ -90,7 +92,7 @@ def find_uploads(spark: SparkSession, source_dir: str) -> list[Upload]:
             location,
             basename(location) if path == location else path,
             int(drop) if drop else None,
-            unquote(name.removeprefix(_NAMED)) if name.startswith(_NAMED) else name,
+            unquote(re.sub(_LANDED_NAME, "", name)) if re.match(_LANDED_NAME, name) else name,
             stamps.get(re.sub(_ORIGIN, "", location), 0),
         )
 
@@ -177,9 +179,10 @@ def _index_splits(lines: DataFrame, root: str) -> DataFrame:
     in_order = [F.regexp_extract("path", _PIECE, 1).try_cast("bigint"), "path", "split_start"]
     splits = index_blocks(lines, ["path", "split_start"], Window.partitionBy(upload).orderBy(*in_order))
     name = F.regexp_extract(upload, _UPLOAD, 2)
+    landed_name = _decoded(F.regexp_replace(name, _LANDED_NAME, ""))
     lineage = {
         "drop_id": F.regexp_extract(upload, _UPLOAD, 1).try_cast("bigint"),
-        "file_name": F.when(name.startswith(_NAMED), _decoded(F.substr(name, F.lit(len(_NAMED) + 1)))).otherwise(name),
+        "file_name": F.when(name.rlike(_LANDED_NAME), landed_name).otherwise(name),
         "source_path": F.substr(upload, F.lit(len(root) + 1)),
     }
     across_files = Window.orderBy("drop_id", "source_path", *in_order)

@@ -150,7 +150,8 @@ class MongoStore:
         if remove.join(added, "_id", "left_anti").isEmpty():
             added.write.save(format="mongodb", mode="append", operationType="replace", **self._options(collection))
         else:
-            self.replace(collection, materialize(self.read(collection).join(remove, "_id", "left_anti").unionByName(added)))
+            staying = self.read(collection).join(remove, "_id", "left_anti")
+            self.replace(collection, materialize(staying.unionByName(added)))
 
 
 STORE_FORMATS = {

@@ -236,7 +236,8 @@ class Transaction(Lake):
         touched: list[str] = []
         if inside := self._locations_inside(table):
             located = self._load(table, inside, "_metadata.file_path AS _file")
-            hits = located.where(targets) if isinstance(targets, Column) else located.join(targets, targets.columns, "semi")
+            is_condition = isinstance(targets, Column)
+            hits = located.where(targets) if is_condition else located.join(targets, targets.columns, "semi")
             # One name per file: no more than Spark itself holds to plan the scan.
             touched = sorted(self.folder.name_of(uri) for (uri,) in hits.select("_file").distinct().collect())
         self.append(table, change(self._load(table, touched)))
