@@ -112,7 +112,7 @@ def withdraw(transaction: Transaction, spec: Spec, uploads: Sequence[Upload]) ->
     withdrawn = _stored_records(transaction, spec, uploads).select("seq")
     tables = (TABLES[spec], MALFORMED[spec], LEDGERS[spec])
     removals = [partial(transaction.overwrite_keys, table, paths, table.empty(transaction.spark)) for table in tables]
-    concurrently(transaction.spark, removals)
+    concurrently(transaction.spark, removals if uploads else [])
     return withdrawn
 
 

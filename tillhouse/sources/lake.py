@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -33,7 +34,13 @@ from tillhouse.sources.folder import Folder
 _STAGING, _MARKS, _RETIRED = "_staging", "_marks", "_retired"
 _RENAMES = "renames.json"
 
-_switch_lock = threading.RLock()
+# Renames that another application has noted are left to it for this long before they count as abandoned.
+_PATIENCE_SECONDS = 5
+
+_completion_lock = threading.Lock()
+
+# For each commit that this application has begun and not completed, whether it is still at work.
+_own_commits: dict[str, bool] = {}
 
 # The locations of the files that this application has put in place and not yet superseded.
 _own_files: set[str] = set()
@@ -110,8 +117,7 @@ class Lake:
     def mark(self, name: str, default: Any = None) -> Any:
         """A progress note that a job has committed with its data, such as a stream's last batch."""
         file = f"{_MARKS}/{name}.json"
-        with _switch_lock:
-            return json.loads(self.folder.read_text(file)) if self.folder.exists(file) else default
+        return json.loads(self.folder.read_text(file)) if self.folder.exists(file) else default
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
@@ -146,9 +152,13 @@ class Lake:
 
     def _complete_switches(self) -> None:
         """Carry out the renames that a stopped job noted and did not finish."""
-        with _switch_lock:
-            for name in self.folder.entries(_STAGING):
-                note = f"{_STAGING}/{name}/{_RENAMES}"
+        with _completion_lock:
+            for note in (f"{_STAGING}/{name}/{_RENAMES}" for name in self.folder.entries(_STAGING)):
+                if not self.folder.exists(note) or _own_commits.get(note):
+                    continue
+                deadline = time.monotonic() + _PATIENCE_SECONDS * (note not in _own_commits)
+                while self.folder.exists(note) and time.monotonic() < deadline:
+                    time.sleep(0.05)
                 if self.folder.exists(note):
                     _switch(self.folder, note, json.loads(self.folder.read_text(note)))
 
@@ -162,9 +172,10 @@ def _switch(folder: Folder, note: str, renames: Sequence[Sequence[str]]) -> None
     for parent in {dirname(target) for _, target in renames}:
         folder.make_folder(parent)
     for source, target in renames:
-        if not folder.exists(target):
+        if not folder.exists(target) and folder.exists(note):
             folder.rename(source, target)
     folder.rename(note, f"{note}.done")
+    _own_commits.pop(note, None)
 
 
 @dataclass
@@ -253,12 +264,17 @@ class Transaction(Lake):
 
     def commit(self) -> None:
         """Note all renames, and carry them out."""
-        with _switch_lock:
-            if renames := [*self._table_renames(), *self._mark_renames()]:
-                note = f"{self._staging}/{_RENAMES}"
-                self.folder.write(f"{note}.draft", json.dumps(renames).encode())
-                self.folder.rename(f"{note}.draft", note)
-                _switch(self.folder, note, renames)
+        renames, note = [*self._table_renames(), *self._mark_renames()], f"{self._staging}/{_RENAMES}"
+        if not renames:
+            return
+        self.folder.write(f"{note}.draft", json.dumps(renames).encode())
+        _own_commits[note] = True
+        try:
+            self.folder.rename(f"{note}.draft", note)
+            _switch(self.folder, note, renames)
+        except BaseException:
+            _own_commits[note] = False
+            raise
 
     def close(self) -> None:
         """Remove the staging folder, unless it holds a commit that has yet to be completed."""
