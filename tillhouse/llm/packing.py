@@ -47,7 +47,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -
         return pa.record_batch({"doc_id": batch["doc_id"].take(rows), **columns, "ids": cells})
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return execution.map_slices(texts, cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
+    return execution.map_slices(texts, cut, schema, 2 * execution.SLICE_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import lru_cache
-from itertools import islice
+from functools import cached_property, lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -16,6 +17,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.text import SPACE, Texts, strings_of
 
 _REMEMBERED_WORDS = 750_000
+_WORDS_PER_LINE = 200
 
 # The last two UTF-8 bytes of every white-space character outside ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()]
@@ -34,14 +36,14 @@ class TextEncoder:
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by ``end_id``, and how many each text has."""
-        if not self._words_are_independent():
+        if not self._words_are_independent:
             encoded = [array("I", [*ids, end_id]) for ids in self._ids(strings_of(column))]
             return np.frombuffer(b"".join(encoded), np.uint32), np.array([len(ids) for ids in encoded])
 
         texts = Texts.of(column)
         starts = _word_starts(texts)
         words = arrays.binary_column(texts.data, np.diff(starts, append=len(texts.data))).dictionary_encode()
-        entries = [*self._word_ids(words.dictionary.to_pylist()), array("I", [end_id]).tobytes()]
+        entries = [*self._word_ids(np.asarray(words.dictionary).tolist()), array("I", [end_id]).tobytes()]
         ids, sizes = arrays.flatten_binary(pa.array(entries, pa.binary()), np.uint32)
         first_words = np.searchsorted(starts, texts.offsets)
         entry_of = words.indices.to_numpy().astype(np.int64)
@@ -49,6 +51,7 @@ class TextEncoder:
         counts = sizes[entry_of]
         return ids[arrays.ranges(arrays.offsets_of(sizes)[entry_of], counts)], np.add.reduceat(counts, first_words[:-1])
 
+    @cached_property
     def _words_are_independent(self) -> bool:
         """Whether no token spans, or depends on, the step from a visible character to white space."""
         splitter = self._tokenizer.pre_tokenizer
@@ -58,6 +61,7 @@ class TextEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
+            and None not in map(self._tokenizer.token_to_id, ByteLevel.alphabet())
             and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
         )
 
@@ -70,10 +74,30 @@ class TextEncoder:
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
         entries = list(map(self._known.get, words))
         new = [number for number, entry in enumerate(entries) if entry is None]
-        for number, ids in zip(new, self._ids([words[number].decode(errors="replace") for number in new])):
-            entries[number] = self._known[words[number]] = array("I", ids).tobytes()
+        spelled = {number: words[number].decode(errors="replace") for number in new}
+        joinable = {number: word for number, word in spelled.items() if word[0] == " " and not word[-1].isspace()}
+        others = {number: word for number, word in spelled.items() if number not in joinable}
+        encoded = [array("I", ids).tobytes() for ids in self._ids(list(others.values()))]
+        for number, entry in zip([*others, *joinable], encoded + self._joined_ids(list(joinable.values()))):
+            entries[number] = self._known[words[number]] = entry
         return entries
 
+    def _joined_ids(self, words: list[str]) -> list[bytes]:
+        """Encode words as running text, which the tokenizer does faster, and part the ids by their bytes."""
+        lines = ["".join(words[first : first + _WORDS_PER_LINE]) for first in range(0, len(words), _WORDS_PER_LINE)]
+        ids = np.fromiter(chain.from_iterable(self._ids(lines)), np.uint32)
+        word_starts = arrays.offsets_of(pc.binary_length(pa.array(words, pa.string())).to_numpy())
+        counts = np.diff(np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_starts))
+        return np.asarray(arrays.binary_column(ids, counts)).tolist()
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level vocabulary spells each byte with one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
