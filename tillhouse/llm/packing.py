@@ -7,6 +7,7 @@ whole corpus would. Each shard is packed by ``bins``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,9 @@ from tillhouse.runtime import materialize
 
 SHARD_PIECES = 2**15
 
-# Pieces are dealt within pools of this many shards, which bounds the pieces of one length in one task.
+# Pieces are dealt within pools of this many shards, from decks of about this many pieces of one length.
 _SHARDS_PER_POOL = 16
+_DECK_PIECES = 256
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -58,15 +60,17 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
     is refused. Sequences are gapless from offset 0. Pieces of equal length are placed in the order of
     ``doc_id`` and ``piece``, so the result does not depend on partitioning; repeated rows all get a place.
     """
-    whole = F.struct("*").alias("row")
-    stored = materialize(pieces.drop("sequence_id", "offset").select(whole, F.monotonically_increasing_id().alias("key")))
-    sizes = stored.select("key", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("length"))
-    total, fitting = sizes.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if fitting < total:
-        raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")
-
-    shards = execution.parts(total, shard_pieces)
-    dealt = _deal(sizes, shards, capacity).repartition(execution.partitions_for(pieces.sparkSession, shards), "shard")
+    keyed = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "monotonically_increasing_id() AS key")
+    stored = materialize(keyed)
+    length = f"if(row.length BETWEEN 1 AND {capacity}, bigint(row.length), NULL) AS length"
+    sizes = stored.selectExpr("key", "row.doc_id", "row.piece", length)
+    # One row per length.
+    histogram = dict(sizes.groupBy("length").count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+
+    shards = execution.parts(sum(histogram.values()), shard_pieces)
+    dealt = _deal(sizes, histogram, shards).repartition(execution.partitions_for(pieces.sparkSession, shards), "shard")
     schema = "key BIGINT, sequence_id BIGINT, offset BIGINT"
     places = dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity), schema)
     return stored.join(places.hint("shuffle_hash"), "key").select("row.*", "sequence_id", "offset")
@@ -81,15 +85,16 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _deal(sizes: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """Add a ``shard``. Full pieces share a sequence with nothing, so they need no turn in the deal."""
+def _deal(sizes: DataFrame, histogram: Mapping[int, int], shards: int) -> DataFrame:
+    """Add a ``shard``. A common length has more decks than a rare one, so no task sorts all its pieces."""
     pools = execution.parts(shards, _SHARDS_PER_POOL)
-    hands, luck = execution.parts(shards, pools), F.xxhash64("doc_id", "piece")
-    pool = F.pmod(luck, F.lit(pools))
-    turn = F.row_number().over(Window.partitionBy(pool, "length").orderBy("doc_id", "piece", "key"))
-    partial = sizes.where(F.col("length") < capacity).withColumn("shard", pool * hands + (turn + F.col("length")) % hands)
-    full = sizes.where(F.col("length") == capacity).withColumn("shard", F.pmod(luck, F.lit(pools * hands)))
-    return partial.unionByName(full)
+    hands = execution.parts(shards, pools)
+    counts = (histogram.get(length, 0) for length in range(max(histogram, default=0) + 1))
+    decks = F.expr(f"array({', '.join(str(execution.parts(count, pools * _DECK_PIECES)) for count in counts)})")
+    deck = F.pmod(F.xxhash64("doc_id", "piece"), decks[F.col("length")].cast("long") * pools)
+    turn = F.row_number().over(Window.partitionBy(deck, "length").orderBy("doc_id", "piece", "key"))
+    first_hand = F.pmod(F.xxhash64(deck, "length"), F.lit(hands))
+    return sizes.withColumn("shard", deck % pools * hands + (first_hand + turn) % hands)
 
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
