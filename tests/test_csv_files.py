@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of, write_file
 from tillhouse.functions.csv_text import split_fields
 from tillhouse.operators import cleaning, csv_records
+from tillhouse.operators.frames import block_of
 from tillhouse.plans import bronze, typed_tables, validation
 from tillhouse.queries import common
 from tillhouse.runtime import session_settings
@@ -103,6 +104,12 @@ def test_line_numbers_do_not_depend_on_the_block_size(spark, odd_data):
     assert_same_rows(csv_records.number_lines(lines, 1000), csv_records.number_lines(lines, 10**12))
 
 
+def test_blocks_keep_their_size_when_ids_are_sparse(spark):
+    lines = spark.range(1000).selectExpr("id * 1000000007 AS line_id")
+    sizes = [size for _, size in rows_of(lines.selectExpr(block_of(lines, "line_id", 100)).groupBy("block").count())]
+    assert max(sizes) == 100 and len(sizes) <= 11
+
+
 def test_loading_again_replaces_bronze(lake, tmp_path):
     write_file(tmp_path / "in/achats.csv", f'{PURCHASE_HEADER}\n1,N/A\n2,"open\n')
     for _ in range(2):

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import named_field, split_fields
 from tillhouse.functions.values import Kind, any_present, has_form, is_missing, is_unreadable, read_value
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import block_of, stack
 from tillhouse.operators.quality import NUMERIC_KINDS
 from tillhouse.runtime import materialize
 from tillhouse.specs import FILE_NAMES, SPECS, Spec
 
 FILE = ["drop_id", "file_name"]
 
-# The number of consecutive line ids that one task numbers together.
+# About how many consecutive lines one task numbers together.
 LINES_PER_BLOCK = 2**16
 
 # For a line joined to its row of ``index_blocks``.
@@ -70,7 +70,7 @@ def number_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     Lines are shuffled, block by block, only if ``record_no`` is used.
     """
     slot = [*FILE, "block"]
-    blocked = without_blanks(lines).selectExpr("*", f"line_id DIV {lines_per_block} AS block")
+    blocked = without_blanks(lines).selectExpr("*", block_of(lines, "line_id", lines_per_block))
     blocks = materialize(index_blocks(blocked, slot, Window.partitionBy(*FILE).orderBy("block")))
     position = F.row_number().over(Window.partitionBy(*slot).orderBy("line_id"))
     return (

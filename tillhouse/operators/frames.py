@@ -21,6 +21,13 @@ def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> Data
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))
 
 
+def block_of(rows: DataFrame, id_column: str, rows_per_block: int) -> str:
+    """SQL for a ``block`` number that rises with the id and holds about so many rows, however sparse the ids."""
+    lowest, highest, count = rows.agg(F.min(id_column), F.max(id_column), F.count(id_column)).first()
+    width = (highest - lowest + 1) * rows_per_block // count if count else 1
+    return f"{id_column} DIV {min(max(width, 1), 2**62)} AS block"
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, such that later filters on ``columns`` do not compute them a second time.
 

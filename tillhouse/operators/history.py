@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import revenue
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import totals
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import block_of, stack
 from tillhouse.runtime import materialize
 
-# The number of consecutive seq values of one customer that one task compares.
+# One task compares the rows of a customer that lie among about this many consecutive rows.
 ROWS_PER_BLOCK = 2**16
 
 
@@ -29,7 +29,7 @@ def country_versions(customer_rows: DataFrame, rows_per_block: int = ROWS_PER_BL
     in_block = Window.partitionBy(*slot).orderBy("seq")
     starts = materialize(
         customer_rows.where("pays IS NOT NULL")
-        .selectExpr("id_client", f"seq DIV {rows_per_block} AS block", "seq", "pays", "delivered_on")
+        .selectExpr("id_client", block_of(customer_rows, "seq", rows_per_block), "seq", "pays", "delivered_on")
         .withColumn("previous", F.lag("pays").over(in_block))
         .where("pays IS DISTINCT FROM previous")
         .withColumns({"position": F.row_number().over(in_block), "until": F.lead("delivered_on").over(in_block)})
