@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, prose
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of
 from tillhouse.llm import language, toxicity
+from tillhouse.runtime import session_settings
 
 SENTENCES = [
     ("en", "the weather was fine and the children were playing in the garden with their friends"),
@@ -92,6 +93,15 @@ def test_new_terms_are_learned_but_not_the_words_of_one_much_copied_text(spark):
     assert_same_rows(model.score(docs).selectExpr("doc_id", "score >= 0.5"), [(0, True), (1, False), (2, True)])
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
+def test_labels_are_broadcast_only_within_the_limit(spark, limit, broadcast):
+    labels = frame(spark, [(1, 1), (3, 0), (2, None)], "doc_id BIGINT, toxic INT")
+    with session_settings(spark, NO_BROADCAST):
+        labelled = toxicity.with_labels(documents(spark, [(1, "a"), (2, "b")]), labels, limit)
+        assert ("BroadcastHashJoin" in executed_plan(labelled)) == broadcast
+    assert rows_of(labelled) == [("a", 1)]
+
+
 @pytest.mark.parametrize("rows", [[], [("idiot", 1)], [("", 0), ("", 1)]])
 def test_too_few_labels_teach_no_terms(spark, rows):
     assert toxicity.train(frame(spark, rows, "text STRING, toxic INT")).terms == toxicity.DEFAULT_TERMS

@@ -59,6 +59,9 @@ _STEM_LETTERS = (4, 6)
 _CURVE_DEVIATIONS = (2.0, 20.0)
 _NEWTON_STEPS = 100
 
+# About 50 MB as a hash table.
+BROADCAST_LABELS = 1_000_000
+
 
 def _plain_character(character: str) -> str:
     """Accented letters stay, since they tell words apart; an accent that forms no letter is decoration."""
@@ -138,6 +141,18 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(columns, ["density", "n_matches"])
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, broadcast_labels: int = BROADCAST_LABELS) -> DataFrame:
+    """The ``text`` and ``toxic`` of the documents whose ``doc_id`` has a label, as ``train`` takes them.
+
+    A label is tiny beside its text, so up to ``broadcast_labels`` of them go to the texts. Beyond that
+    number, both are shuffled.
+    """
+    known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
+    if known.count() <= broadcast_labels:
+        known = F.broadcast(known)
+    return docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
+
+
 def train(
     labelled: DataFrame,
     start: ToxicityModel = ToxicityModel(),
