@@ -76,10 +76,13 @@ def _score_silences(selling: DataFrame, factors: DataFrame, last_day: date | Non
     the pauses of one that sells once a month do not.
     """
     resumes = F.coalesce(F.lead("jour").over(_by_day()), F.date_add(F.lit(last_day).cast("date"), 1))
+    before = -2 * SURROUNDING_DAYS, 0
+    total, longest, pauses = (each("pause").over(_by_day().rowsBetween(*before)) for each in (F.sum, F.max, F.count))
+    # The longest pause is left out, as it may be an earlier outage.
+    usual_pause = F.try_divide(total - longest, pauses - 1)
 
     def per_day(value: str) -> Column:
-        before = -2 * SURROUNDING_DAYS, 0
-        return _median(f"try_divide({value}, factor)", *before) / _median("pause", *before)
+        return _median(f"try_divide({value}, factor)", *before) / usual_pause
 
     return (
         selling.withColumns({"pause": F.datediff("jour", F.lag("jour").over(_by_day())), "resumes": resumes})
