@@ -22,7 +22,7 @@ class Folder:
         self.location = self._root.toString().rstrip("/")
 
     def _child(self, name: str):
-        return self._path_class(f"{self.location}/{name}")
+        return self._path_class(self.locate(name))
 
     def locate(self, name: str) -> str:
         """The full location of a name. One that already has a scheme is returned unchanged."""
