@@ -149,10 +149,10 @@ class _RepeatSearch:
         return by_shard.applyInArrow(lambda shard: self._search_shard(shard), schema)
 
     def holders_from_windows(self, passages: DataFrame) -> DataFrame:
-        windows = (
-            materialize(passages)
-            .selectExpr("*", f"explode(sequence(0, length(passage) - {self.length})) AS start")
-            .selectExpr("digest", "doc_id", "start", f"substring(passage, start + 1, {self.length}) AS window")
+        starts = passages.selectExpr("*", f"explode(sequence(0, length(passage) - {self.length})) AS start")
+        # Stored, because Spark would take the windows for as small as their passages and might broadcast them.
+        windows = materialize(
+            starts.selectExpr("digest", "doc_id", "start", f"substring(passage, start + 1, {self.length}) AS window")
         )
         firsts = materialize(windows.groupBy("window").agg(F.min("doc_id").alias("holder")))
         held = lookup(windows.drop("doc_id"), firsts, ["window"], spread_by="digest", how="inner")
