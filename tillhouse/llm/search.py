@@ -40,7 +40,7 @@ class Bm25Search:
     k: int = 10
     k1: float = 1.2
     b: float = 0.75
-    shard_bytes: int = 2**27
+    shard_bytes: int = 2**26
     segment_words: int = 2**20
     query_block_terms: int = 2**21
 
