@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import documents
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame
+from tillhouse.llm import bloom
 from tillhouse.llm.decontamination import Decontaminator
 from tillhouse.runtime import session_settings
 
@@ -73,3 +74,23 @@ def test_cleaning_keeps_whole_rows_and_runs_no_python(docs, benchmark):
 def test_an_empty_table_on_either_side(docs, benchmark):
     assert Decontaminator().clean(docs, benchmark.limit(0)).count() == docs.count()
     assert Decontaminator().report(docs.limit(0), benchmark).isEmpty()
+
+
+def test_every_id_of_a_copied_item_is_reported(spark):
+    copies = frame(spark, [(item_id, ORIGINAL) for item_id in [None, *range(300)]], "item_id BIGINT, text STRING")
+    matches = Decontaminator().matches(documents(spark, [(1, ORIGINAL), (2, FILLER)]), copies)
+    assert_same_rows(matches.select("doc_id", "item_id"), copies.selectExpr("1", "item_id"))
+
+
+def test_windows_are_filtered_before_they_are_shuffled_to_a_large_benchmark(spark, docs, benchmark):
+    with session_settings(spark, NO_BROADCAST):
+        plan = executed_plan(Decontaminator(broadcast_windows=0).matches(docs, benchmark))
+    assert re.search(r"Exchange hashpartitioning\(window_hash.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+
+
+@pytest.mark.parametrize(("cells", "most_others"), [(1, 99_000), (256, 2000), (bloom.CELLS, 5)])
+def test_a_bloom_filter_of_any_size_passes_all_its_keys(spark, cells, most_others):
+    rows = spark.range(100_000).selectExpr("id", "xxhash64(id) AS hash")
+    passed = bloom.may_be_among(rows, rows.where("id < 1000"), "hash", cells)
+    keys, others = passed.selectExpr("count_if(id < 1000)", "count_if(id >= 1000)").first()
+    assert keys == 1000 and others <= most_others

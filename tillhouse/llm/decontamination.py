@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm import bloom
 from tillhouse.runtime import materialize
 
 # English words that fill a slot, and words that are never taken for a name although capitalised.
@@ -32,12 +33,13 @@ FUNCTION_WORDS = """a after all an and are as at be before but by can did do doe
     her his how if in is it its let no not of on or she so suppose that the their then there these they this to
     was we were what when where which while who why will with you""".split()
 
-# The index of a benchmark up to this many windows, about 100 MB, is broadcast; a larger one is shuffled.
+# The index of a benchmark up to this many windows, about 100 MB, is broadcast. A larger one is shuffled,
+# together with those windows of the corpus that pass a Bloom filter of it.
 BROADCAST_WINDOWS = 400_000
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥](?= ?[0-9])|[$€£¥%](?<=[0-9] ?.)"
 _NUMBER, _UNIT, _NAME = _SLOT_TYPES = 1, 2, 3
-_MATCH = ["doc_id", "text_hash", "item_id", "item_hash", "item_tokens"]
+_MATCH = ["doc_id", "text_hash", "item_hash", "item_tokens"]
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,11 @@ class Decontaminator:
         Columns: ``doc_id``, ``item_id``, ``coverage``, ``consistency``, ``changed_slots`` (0 for a verbatim
         copy), and ``first_token`` and ``last_token`` in the document, counted from 1.
         """
-        places = self._places(self._window_hits(docs, benchmark))
-        long_enough = (F.col("matched") >= self.min_tokens) | (F.col("coverage") >= self.min_coverage)
+        item_ids = benchmark.selectExpr("item_id", "xxhash64(text) AS item_hash")
         best = F.max(F.struct("coverage", "consistency", "changed_slots", "first_token", "last_token"))
         return (
-            places.where(long_enough & (F.col("consistency") >= self.min_consistency))
+            self._matching_places(docs, benchmark)
+            .join(item_ids, "item_hash")
             .groupBy("doc_id", "item_id")
             .agg(best.alias("best"))
             .select("doc_id", "item_id", "best.*")
@@ -95,17 +97,21 @@ class Decontaminator:
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, unchanged, of the documents that match no item."""
-        return docs.join(self.matches(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+        return docs.join(self._matching_places(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+
+    def _matching_places(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        places = self._places(self._window_hits(docs, benchmark))
+        long_enough = (F.col("matched") >= self.min_tokens) | (F.col("coverage") >= self.min_coverage)
+        return places.where(long_enough & (F.col("consistency") >= self.min_consistency))
 
     def _index(self, benchmark: DataFrame) -> DataFrame:
-        """The literal and template windows of all items, each with the tokens and placeholders behind it."""
-        items = _tokenised(benchmark.select("item_id", "text").distinct(), "item_id")
+        """The literal and template windows of all distinct texts, each with its tokens and placeholders."""
+        items = _tokenised(benchmark.select("text").distinct())
         return (
             items.selectExpr("*", "size(literal) AS item_tokens", f"least(size(literal), {self.window}) AS width")
             .where(F.col("item_tokens") >= self.min_item_tokens)
             .selectExpr("*", "explode(sequence(1, item_tokens - width + 1)) AS item_start")
             .selectExpr(
-                "item_id",
                 "text_hash AS item_hash",
                 "item_tokens",
                 "item_start",
@@ -121,8 +127,6 @@ class Decontaminator:
     def _window_hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = materialize(self._index(benchmark))
         windows_by_width = dict(index.groupBy(F.size("expected")).count().collect())
-        if sum(windows_by_width.values()) <= self.broadcast_windows:
-            index = F.broadcast(index)
         widths = F.array(*map(F.lit, sorted(windows_by_width) or [self.window]))
         windows = (
             _tokenised(docs.where("doc_id IS NOT NULL"), "doc_id")
@@ -138,7 +142,10 @@ class Decontaminator:
                 "explode(array(xxhash64(found), xxhash64(slice(template, start, width)))) AS window_hash",
             )
         )
-        return windows.join(index, "window_hash")
+        if sum(windows_by_width.values()) <= self.broadcast_windows:
+            return windows.join(F.broadcast(index), "window_hash")
+        # Without the hint, Spark would take the windows for as small as their texts and might broadcast them.
+        return bloom.may_be_among(windows, index, "window_hash").join(index.hint("merge"), "window_hash")
 
     def _places(self, hits: DataFrame) -> DataFrame:
         """One row for each place where a document follows an item, with how far and how consistently."""
@@ -175,11 +182,11 @@ class Decontaminator:
         )
 
 
-def _tokenised(texts: DataFrame, id_column: str) -> DataFrame:
+def _tokenised(texts: DataFrame, *carry: str) -> DataFrame:
     """Each text as two arrays of equal length: ``literal`` token hashes, and the ``template`` with slot types."""
     tokens = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(_TOKEN), 0)
     return (
-        texts.select(id_column, F.xxhash64("text").alias("text_hash"), tokens.alias("tokens"))
+        texts.select(*carry, F.xxhash64("text").alias("text_hash"), tokens.alias("tokens"))
         .withColumn("literal", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
         .withColumn("template", F.zip_with("tokens", "literal", _placeholder_or_literal))
         .drop("tokens")
