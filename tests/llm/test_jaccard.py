@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -89,5 +90,17 @@ def test_one_whole_row_of_each_group_stays_and_the_threshold_itself_links(spark)
     assert_same_rows(kept, docs.where("doc_id != 3").distinct())
 
 
+def test_of_rows_with_one_id_the_compared_text_stays(spark):
+    docs = documents(spark, [(1, None), (1, "x y z"), (1, "a b c"), (2, "x y z")]).coalesce(1)
+    assert_same_rows(JaccardJoin().deduplicate(docs).select("doc_id", "text"), [(1, "a b c"), (2, "x y z")])
+
+
+def test_links_are_counted_as_among_all_pairs(spark):
+    rows = awkward_corpus(8)
+    links = Counter(doc_id for *pair, _ in all_links(shingle_sets(rows, 5), 0.8) for doc_id in pair)
+    counted = JaccardJoin().link_counts(documents(spark, rows))
+    assert_same_rows(counted.select("doc_id", "n_links"), [(doc_id, links[doc_id]) for doc_id, _ in rows])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).isEmpty()

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, execution
@@ -91,10 +91,32 @@ class JaccardJoin:
         links = self._links(sets, postings, seats, spanning=False)
         return links.selectExpr("least(a, b) AS set_id", "greatest(a, b) AS other_set_id", "similarity"), members
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """The members of ``pairs``, each with ``n_links``, the number of other documents similar to it.
+
+        Copies are counted by the size of their group and never paired.
+        """
+
+        def compute() -> DataFrame:
+            links, members = self.pairs(docs)
+            copies = materialize(members.groupBy("set_id").count())
+            both_ways = materialize(links).selectExpr(
+                "stack(2, set_id, other_set_id, other_set_id, set_id) AS (receiver, set_id)"
+            )
+            others = lookup(both_ways, copies, ["set_id"], spread_by="receiver").select("receiver", "count")
+            shares = copies.selectExpr("set_id", "count - 1 AS count").union(others)
+            totals = materialize(shares.groupBy("set_id").agg(F.sum("count").alias("n_links")))
+            return lookup(members, totals, ["set_id"], spread_by="doc_id").select(*members.columns, "n_links")
+
+        return execution.stored_result(docs.sparkSession, compute)
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One whole row for each component: that of its smallest id."""
+        """One whole row for each component: that of its smallest id, with the text by which it was compared."""
         firsts = self.components(docs).where("doc_id = component_id").select("doc_id")
-        return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
+        unused_name = "_" * (1 + max(map(len, docs.columns)))
+        placed = docs.join(firsts, "doc_id", "left_semi").withColumn(unused_name, place)
+        return placed.where(F.col(unused_name) == 1).drop(unused_name)
 
     @cached_property
     def _ratio(self) -> Fraction:
