@@ -37,6 +37,27 @@ def test_a_page_is_laid_out_as_a_reader_sees_it(html, text):
     assert render(html)[1] == text
 
 
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        ("P.x {display: none}", "a c d"),
+        ("#menu p {display: none}", "a d"),
+        ("body > #menu>p {display: none}", "a c d"),
+        ("nav > div * {display: none}", "a b d"),
+        (".x.y {display: none}", "a c d"),
+        ("#menu .x {display: block} p {display: none}", "a b"),
+        (".y {display: none} .x {display: block}", "a b c d"),
+        ("span {display: none}", "a b c d"),
+        ("span {display: none !important}", "b c d"),
+        ("<!-- nav {visibility: hidden} nav div p {visibility: visible} -->", "c d"),
+        ("p:hover, p + p, :not(a, p, b), p >, , [title] {display: none}", "a b c d"),
+    ],
+)
+def test_style_sheets_hide_text_by_the_rules_of_the_cascade(sheet, shown):
+    body = "<nav id=menu><span class=x style='display: block'>a</span><p class='x y'>b<div><p>c</div></nav><p>d"
+    assert render(f"<style>{sheet}</style>{body}")[1].split() == shown.split()
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>"])
 def test_no_text_is_lost_however_deep_it_lies(opening):
     assert render(f"{opening}word " * 2000)[1].count("word") == 2000

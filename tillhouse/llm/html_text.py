@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm import execution
+from tillhouse.llm.html_style import BODY, Path, StyleSheet
 from tillhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, TreeBuilder
 from tillhouse.llm.text import strings_of
 
@@ -31,14 +32,13 @@ _MAX_SPAN = 100
 _COLUMN_GAP = 2
 
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Every row with the visible ``text`` and the ``title`` of its ``html``, in place of columns so named.
 
     Hidden are scripts, styles, comments and fallback content, closed dialogs and details, and whatever
-    the ``hidden`` attribute, an inline style, or a style sheet rule for one tag, class or id hides.
+    the ``hidden`` attribute, an inline style, or the page's style sheets (``html_style``) hide.
     Broken markup is repaired, never refused. Null or empty HTML gives an empty text, and a page without
     a title a null one. Each page is rendered on its own, without a shuffle.
     """
@@ -51,8 +51,7 @@ def render(html: str) -> tuple[str | None, str]:
     tree = TreeBuilder(html)
     title = " ".join(_own_text(tree.title).split()) if tree.title else None
     sheets = (_own_text(sheet) for sheet in tree.styles if sheet.attributes.get("media") != "print")
-    rules = _simple_rules("".join(sheets))
-    return title, "\n".join(_Renderer(rules).lines(tree.root.children, _Context()))
+    return title, "\n".join(_Renderer(StyleSheet("".join(sheets))).lines(tree.root.children, _Context()))
 
 
 def _render_all(column: pa.Array) -> pa.StructArray:
@@ -63,18 +62,6 @@ def _own_text(element: Element) -> str:
     return "".join(child for child in element.children if isinstance(child, str))
 
 
-def _simple_rules(sheet: str) -> dict[str, dict[str, str]]:
-    """The layout declarations of a style sheet by selector, leaving out rules nested in at-rules."""
-    rules: dict[str, dict[str, str]] = {}
-    pieces, depth = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|$)", "", sheet)), 0
-    for place in range(1, len(pieces), 2):
-        if pieces[place] == "{" and depth == 0:
-            for selector in pieces[place - 1].rpartition(";")[2].split(","):
-                rules.setdefault(selector.strip(), {}).update(_DECLARATION.findall(pieces[place + 1].lower()))
-        depth = max(0, depth + (1 if pieces[place] == "{" else -1))
-    return rules
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute) or "")
     return int(found[1]) if found else default
@@ -89,6 +76,7 @@ def _width(text: str) -> int:
 class _Context(NamedTuple):
     """What an element inherits. ``counter`` holds the next number of an ordered list."""
 
+    path: Path = BODY
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
@@ -147,8 +135,8 @@ class _Flow:
 
 
 class _Renderer:
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
 
     def lines(self, nodes: list[Element | str], context: _Context) -> list[str]:
         flow = _Flow()
@@ -160,12 +148,9 @@ class _Renderer:
         tag, attributes = element.tag, element.attributes
         if tag in _UNRENDERED or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             return "none", context
-        style = dict(self._rules.get(tag, ()))
-        if attributes:
-            for name in (attributes.get("class") or "").split():
-                style.update(self._rules.get(f".{name}", ()))
-            style.update(self._rules.get(f"#{attributes.get('id')}", ()))
-            style.update(_DECLARATION.findall((attributes.get("style") or "").lower()))
+        style, path = self._sheet.style(element, context.path)
+        if path is not context.path:
+            context = context._replace(path=path)
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")
         if "white-space" in style or tag in ("pre", "textarea"):
