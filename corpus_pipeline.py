@@ -22,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose text is null, has no letter, or resembles none of the corpus's languages.
 
     The languages are learned from the documents that have a ``lang``; one without is judged like any other.
+    If none has a ``lang``, every text with a letter stays.
     """
     return language.train(docs).recognised(docs.select(DOCUMENT_COLUMNS))
 
@@ -33,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes or more that an earlier document has; drop documents left without a word."""
-    cut = suffix_dedup.remove_repeated_bytes(docs, min_length=50, carry=["lang", "source"])
-    texts = cut.withColumn("text", suffix_dedup.as_text("kept")).where(F.col("text").rlike(r"\S"))
+    cut = suffix_dedup.remove_repeated_bytes(docs, min_length=50, whole_characters=True, carry=["lang", "source"])
+    texts = cut.withColumn("text", F.col("kept").cast("string")).where(F.col("text").rlike(r"\S"))
     return texts.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 

@@ -80,3 +80,10 @@ def test_an_empty_table_passes_through_the_pipeline(spark, tmp_path):
     frame(spark, [], DOCUMENT_SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "item_id BIGINT, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_corpus_without_any_language_label_keeps_its_prose(spark, caplog):
+    # The documents are made up for the test.
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(["plain words", "語", "12", "", None])]
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, frame(spark, rows, DOCUMENT_SCHEMA), ""), rows[:2])
+    assert "no language was learned" in caplog.text

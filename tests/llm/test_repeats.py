@@ -15,7 +15,7 @@ from tests.llm.corpora import awkward_corpus, documents
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, rows_of
 from tillhouse.llm import bwt
 from tillhouse.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_words
-from tillhouse.llm.suffix_dedup import Sharding, as_text, remove_repeated_bytes
+from tillhouse.llm.suffix_dedup import Sharding, remove_repeated_bytes
 from tillhouse.runtime import session_settings
 
 
@@ -73,8 +73,15 @@ def test_bytes_are_removed_as_by_brute_force(spark, length, sharding):
 
 def test_kept_text_loses_a_cut_character_and_named_columns_are_carried(spark):
     docs = documents(spark, [(1, "same start é"), (2, "same start è end")])
-    result = remove_repeated_bytes(docs, 5, carry=["block", "kept"])
-    assert_same_rows(result.select("block", as_text("kept")), [("extra", "same start é"), ("extra", " end")])
+    result = remove_repeated_bytes(docs, 5, whole_characters=True, carry=["block", "kept"])
+    assert_same_rows(result.selectExpr("block", "string(kept)"), [("extra", "same start é"), ("extra", " end")])
+
+
+def test_cutting_whole_characters_invents_none_and_spares_the_others(spark):
+    # é and ĩ end in the same byte as ©, and è starts like é. The remains of é and è would spell a new è.
+    docs = documents(spark, [(1, "© shared é"), (2, "aé shared èb"), (3, "\ufffd ĩ shared 語")])
+    result = remove_repeated_bytes(docs, 5, whole_characters=True).where("doc_id > 1")
+    assert_same_rows(result.selectExpr("string(kept)"), [("ab",), ("\ufffd 語",)])
 
 
 @pytest.mark.parametrize(("period", "cover"), DIFFERENCE_COVERS.items())

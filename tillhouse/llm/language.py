@@ -9,6 +9,7 @@ The model has the same size whatever the corpus and its scripts.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from itertools import pairwise
 from unicodedata import category
@@ -29,6 +30,8 @@ MAX_LANGUAGES = 2048
 
 _GRAMS_PER_PRODUCT = 512
 
+logger = logging.getLogger(__name__)
+
 
 def _lower_letter(character: str) -> str:
     return character.lower()[0] if category(character)[0] in "LM" else " "
@@ -116,7 +119,11 @@ class LanguageModel:
         """The rows, unchanged, whose text resembles a known language more than chance would have it.
 
         The cosine of unrelated profiles has a standard deviation of one over the root of the dimensions.
+        A model that learned no language has no grounds to reject a text, unless that has no letter.
         """
+        if not self.languages:
+            logger.warning("no language was learned, so every text with a letter is kept")
+            return docs.where(F.col("text").rlike(r"\p{L}"))
         return docs.where(self._best(docs)["score"] > min_deviations / self.encoder.dimensions**0.5)
 
     def _best(self, docs: DataFrame) -> Column:

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, bwt, execution
@@ -51,13 +52,19 @@ class Sharding:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 50, *, carry: Sequence[str] = (), sharding: Sharding = Sharding()
+    docs: DataFrame,
+    min_length: int = 50,
+    *,
+    whole_characters: bool = False,
+    carry: Sequence[str] = (),
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Remove every byte of a ``min_length``-byte string that a document with a smaller id also has.
 
     Texts are UTF-8 bytes. Strings never cross documents, may overlap, and are judged on the input.
+    With ``whole_characters``, a character that loses one byte loses all, so that text stays text.
 
-    One row per input row: ``doc_id``, ``n_bytes``, the remaining bytes as ``kept`` (see ``as_text``),
+    One row per input row: ``doc_id``, ``n_bytes``, the remaining bytes as ``kept``,
     the maximal removed ``spans``, and the columns named in ``carry``. Other columns are ignored. A null
     text counts as empty, and a text below the minimum length stays whole. Rows with the same id do not
     remove each other's bytes; a null id comes after all others.
@@ -80,13 +87,8 @@ def remove_repeated_bytes(
         return occurrences.join(indexed.unionByName(crowded), "digest").drop("digest")
 
     holders = execution.stored_result(spark, first_holders)
-    return blocks.per_document(blocks.map_with, _remove, f"n_bytes BIGINT, kept BINARY, spans {SPANS_TYPE}", holders)
-
-
-def as_text(kept: str) -> Column:
-    """Kept bytes as a string, without the remains of characters that a removed span cut through."""
-    raw = F.col(kept).cast("string")
-    return F.coalesce(F.try_validate_utf8(raw), F.replace(F.make_valid_utf8(raw), F.lit("\ufffd")))
+    remove = partial(_remove, whole_characters=whole_characters)
+    return blocks.per_document(blocks.map_with, remove, f"n_bytes BIGINT, kept BINARY, spans {SPANS_TYPE}", holders)
 
 
 def _placements(key: np.ndarray, count: np.ndarray, stretch: np.ndarray) -> np.ndarray:
@@ -192,7 +194,7 @@ class _RepeatSearch:
         return pa.table({"digest": shard["digest"], **lists})
 
 
-def _remove(block: Block, passages: pa.Table) -> dict:
+def _remove(block: Block, passages: pa.Table, whole_characters: bool) -> dict:
     """Cut out, at every position of every passage, the pieces that an earlier document holds."""
     positions, occurrences = arrays.flatten_lists(passages["positions"])
     (starts, pieces), (ends, _), (holders, _) = (
@@ -203,5 +205,16 @@ def _remove(block: Block, passages: pa.Table) -> dict:
     origins = np.repeat(positions, pieces[passage])
     repeated = holders[piece] < block.ids[arrays.piece_at(block.texts.offsets, origins)]
     origins, piece = origins[repeated], piece[repeated]
-    kept, spans = block.texts.cut(*arrays.union_of_spans(origins + starts[piece], origins + ends[piece]))
+    starts, ends = origins + starts[piece], origins + ends[piece]
+    if whole_characters:
+        starts, ends = _to_character(block.texts, starts, -1), _to_character(block.texts, ends, 1)
+    kept, spans = block.texts.cut(*arrays.union_of_spans(starts, ends))
     return {"n_bytes": block.texts.lengths, "kept": kept, "spans": spans}
+
+
+def _to_character(texts: Texts, positions: np.ndarray, step: int) -> np.ndarray:
+    """Move positions off the up to three bytes that continue a UTF-8 character, but never out of their text."""
+    firsts = texts.offsets[arrays.piece_at(texts.offsets, positions)]
+    for _ in range(3):
+        positions = np.maximum(positions + step * (texts.data[positions] >> 6 == 0b10), firsts)
+    return positions
