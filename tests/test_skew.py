@@ -12,24 +12,67 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of
+from tillhouse.operators import revenue, sketches, totals
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.history import country_versions
-from tillhouse.operators.joins import lookup, nearest_time
-from tillhouse.operators.quantiles import cumulate, quantile
+from tillhouse.operators.joins import lookup, lookup_in_one_pass, nearest_time
+from tillhouse.operators.quantiles import cumulate, quantile, ranked
 from tillhouse.runtime import session_settings
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key):
+@pytest.mark.parametrize(("join", "key_type"), [(lookup, "bigint"), (lookup, "int"), (lookup_in_one_pass, "bigint")])
+def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key, join, key_type):
     facts = spark.range(30_000).selectExpr("id AS seq", f"if(id < 10000, {hot_key}, id) AS key")
-    dimension = spark.range(25_000).selectExpr("id AS key", "-id AS value")
+    dimension = spark.range(25_000).selectExpr(f"{key_type}(id) AS key", "-id AS value")
     with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
-        joined = rows_of(lookup(facts, dimension, ["key"], spread_by="seq").withColumn("task", F.spark_partition_id()))
+        joined = rows_of(join(facts, dimension, ["key"], spread_by="seq").withColumn("task", F.spark_partition_id()))
 
     assert_same_rows([row[:-1] for row in joined], facts.join(dimension, "key", "left"))
     assert max(Counter(row[-1] for row in joined).values()) < 1.5 * 30_000 / 8
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        totals.with_country,
+        totals.country_sales,
+        totals.daily_sales,
+        revenue.distribution_by_country,
+        sketches.amount_quantiles,
+        sketches.daily_buyer_sketches,
+    ],
+)
+def test_a_busy_buyer_is_split_without_a_search_for_hot_keys(spark, monkeypatch, report):
+    purchases = spark.range(30_000, numPartitions=8).selectExpr(
+        "id AS seq",
+        "if(id % 3 = 0, 1, id) AS id_client",
+        "date_from_unix_date(int(pmod(xxhash64(id), 900))) AS date_achat",
+        "CAST(pmod(xxhash64(-id), 5000) AS DECIMAL(18, 2)) AS montant",
+    )
+    customers = spark.range(25_000).groupBy(F.col("id").alias("id_client")).agg(F.expr("string(max(id % 3)) AS pays"))
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    monkeypatch.delattr("tillhouse.operators.joins.frequent_values")
+    with session_settings(spark, {**NO_BROADCAST, **small_partitions}):
+        assert "Join(skew=true) [id_client" in executed_plan(report(purchases, customers))
+
+
+def test_ranks_continue_from_one_range_to_the_next(spark):
+    random = Random(8)
+    rows = [(random.choice(["a", "a", "a", "b", None]), random.randrange(5), number) for number in range(500)]
+    best_first = sorted(rows, key=lambda row: (str(row[0]), -row[1], row[2]))
+    groups = groupby(best_first, key=lambda row: row[0])
+    expected = [(*row, place) for _, group in groups for place, row in enumerate(group, 1)]
+
+    table = frame(spark, rows, "key STRING, score INT, number INT")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(ranked(table, ["key"], [F.desc("score"), "number"], "place"), expected)
+
+
 def test_a_lookup_broadcasts_only_within_the_session_limit(spark):
     facts = spark.range(100_000).selectExpr("id AS seq", "id AS key")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.quantiles import ranked
 from tillhouse.runtime import materialize
 
 # Each cluster is padded with this many average customers, so that a small one follows the shop.
@@ -79,7 +80,7 @@ def _rankings(owned: DataFrame, members: DataFrame) -> DataFrame:
     sizes = dict(members.groupBy("taste").count().collect()) or {0: 1}
     every_taste = ", ".join(f"struct({taste} AS taste, {size}L AS size)" for taste, size in sizes.items())
     prior = f"{PRIOR_CUSTOMERS} * all_buyers / {sum(sizes.values())}"
-    return (
+    scores = (
         owned.join(members, "id_client")
         .groupBy("produit", "taste")
         .count()
@@ -94,5 +95,5 @@ def _rankings(owned: DataFrame, members: DataFrame) -> DataFrame:
             "produit",
             f"(coalesce(try_element_at(buyers, taste), 0) + {prior}) / (size + {PRIOR_CUSTOMERS}) AS score",
         )
-        .withColumn("place", F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "produit")))
     )
+    return ranked(scores, ["taste"], [F.desc("score"), "produit"], "place")

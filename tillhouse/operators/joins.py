@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import size_in_bytes
+from tillhouse.runtime import materialize, size_in_bytes
 
 # Keys above this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_SHARE = 0.01
@@ -58,7 +58,9 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
+    # Equal numbers of different types hash differently, so both sides are hashed with the types of the facts.
+    typed_keys = (f"try_cast({key} AS {sql_type})" for key, sql_type in facts.select(keys).dtypes)
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
     hot = frequent_values(facts.selectExpr(f"{key_hash} AS key_hash"), "key_hash", HOT_SHARE)
     if not hot:
         return facts.join(dimension, keys, how)
@@ -70,6 +72,27 @@ def lookup(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_in_one_pass(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "left",
+) -> DataFrame:
+    """``lookup`` for facts that are too many to search for hot keys first.
+
+    Adaptive execution sees a hot key in the sizes of the join's own shuffle, and cuts its facts into
+    several tasks. For that the dimension must not come straight from an aggregate, so it is stored, and
+    the caller's next step must not group or join by the same keys. A session without adaptive skew
+    handling gets the salted ``lookup``.
+    """
+    settings = (facts.sparkSession.conf.get(f"spark.sql.adaptive.{name}") for name in ("enabled", "skewJoin.enabled"))
+    if fits_broadcast(dimension) or any(value.lower() != "true" for value in settings):
+        return lookup(facts, dimension, keys, spread_by=spread_by, how=how)
+    return facts.join(materialize(dimension), list(keys), how)
+
+
 def may_hold(keys: DataFrame, column: str) -> Column:
     """A condition that every row with one of the keys meets, by which a scan can skip files and row groups."""
     listed = [key for (key,) in keys.select(column).take(_LISTED_KEYS + 1)]

@@ -1,4 +1,4 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles and ranks in groups of any size.
 
 Spark's exact ``percentile`` holds all of a group's values in one task's memory. Here the caller
 counts each distinct value, ``cumulate`` ranks those counts, and ``quantile`` picks from the ranks::
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import materialize
+
 # Bands widen with the size of their values, by about 3% each, so any usual spread of values fills dozens.
 BANDS_PER_E_FOLD = 32
 
@@ -53,3 +55,21 @@ def cumulate(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def quantile(value: str, percent: int) -> Column:
     """Aggregate: the smallest value with at least ``percent`` % of the values at or below it."""
     return F.expr(f"min(CASE WHEN nb_up_to * 100 >= nb_values * {percent} THEN {value} END)")
+
+
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's number within its group, counted from 1 in ``order``, as the BIGINT column ``name``.
+
+    Rows are dealt to ranges of that order. Each range is numbered on its own and offset by the sizes of
+    the ranges before it, so no task sorts a whole group.
+    """
+    slot = F.struct(*keys, F.spark_partition_id().alias("_range"))
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slot", slot))
+    in_group = Window.partitionBy(*(F.col("_slot")[key] for key in keys)).orderBy("_slot._range")
+    offsets = ranges.groupBy("_slot").count().select("_slot", F.sum("count").over(in_group) - F.col("count"))
+    within_range = F.row_number().over(Window.partitionBy("_slot").orderBy(*order))
+    return (
+        ranges.join(offsets.toDF("_slot", "_before"), "_slot")
+        .withColumn(name, F.col("_before") + within_range)
+        .drop("_slot", "_before")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import Grain
 from tillhouse.operators.frames import computed_once
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import fits_broadcast, lookup_in_one_pass
 
 _EXTREMES = {"min_depense": "min", "max_depense": "max"}
 
@@ -57,15 +57,28 @@ def sales_with(purchases: DataFrame, buyers: DataFrame, grain: Grain, how: str =
     """
     if not fits_broadcast(buyers):
         return buyer_sales(purchases, grain).join(buyers, "id_client", how)
-    single = computed_once(purchases, "id_client", "date_achat").select(
+    return _single_sales(purchases, grain).join(F.broadcast(buyers), "id_client", how)
+
+
+def _single_sales(purchases: DataFrame, grain: Grain) -> DataFrame:
+    return computed_once(purchases, "id_client", "date_achat").select(
         "id_client", grain.start("date_achat").alias("date_achat"), F.expr("1L AS nb_achats"), "montant"
     )
-    return single.join(F.broadcast(buyers), "id_client", how)
 
 
 def located(purchases: DataFrame, customers: DataFrame, grain: Grain) -> DataFrame:
-    """``sales_with`` the buyer's ``pays``, leaving out sales without a date or a country."""
-    return sales_with(purchases, countries(customers), grain).where("date_achat IS NOT NULL")
+    """Sales with the buyer's ``pays``, still to be summed per period and country, where both are known.
+
+    Few buyers come twice in a day or a week. A sum per buyer would then cost a shuffle and save hardly
+    a row, so the single purchases are joined.
+    """
+    buyers = countries(customers)
+    if grain in (Grain.DAY, Grain.WEEK):
+        single = _single_sales(purchases, grain)
+        joined = lookup_in_one_pass(single, buyers, ["id_client"], spread_by="date_achat", how="inner")
+    else:
+        joined = sales_with(purchases, buyers, grain)
+    return joined.where("date_achat IS NOT NULL")
 
 
 def country_sales(purchases: DataFrame, customers: DataFrame, grain: Grain = Grain.DAY) -> DataFrame:
@@ -74,16 +87,10 @@ def country_sales(purchases: DataFrame, customers: DataFrame, grain: Grain = Gra
 
 
 def daily_sales(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """``sales`` per day and buyer's country, null ones included, in one pass over the purchases.
-
-    As in ``sales_with``, purchases are summed per buyer first unless the buyers can be broadcast.
-    """
-    buyers, parsed = countries(customers), computed_once(purchases, "id_client", "date_achat")
-    if fits_broadcast(buyers):
-        return sales(parsed.join(F.broadcast(buyers), "id_client", "left"), "date_achat", "pays")
-    per_buyer = sales(parsed, "id_client", "date_achat")
-    # Purchases without a buyer have one row per day by now, so their null key skews nothing.
-    return combine(per_buyer.join(buyers, "id_client", "left").drop("id_client"), ["date_achat", "pays"])
+    """``sales`` per day and buyer's country, null ones included, in one pass over the purchases."""
+    parsed = computed_once(purchases, "id_client", "date_achat")
+    joined = lookup_in_one_pass(parsed, countries(customers), ["id_client"], spread_by="date_achat")
+    return sales(joined, "date_achat", "pays")
 
 
 def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,5 +102,6 @@ def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_country(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every purchase once, with its buyer's ``pays``; null if the buyer is not a customer."""
-    joined = lookup(computed_once(purchases, "id_client"), countries(customers), ["id_client"], spread_by="seq")
+    parsed = computed_once(purchases, "id_client")
+    joined = lookup_in_one_pass(parsed, countries(customers), ["id_client"], spread_by="seq")
     return joined.selectExpr(*purchases.columns, "pays")
