@@ -15,6 +15,7 @@ from tillhouse.llm.license_templates import LICENSE_TEMPLATES
 from tillhouse.llm.licenses import TemplateIndex, align, scan_licenses
 
 MIT = LICENSE_TEMPLATES["MIT"][-1].split()
+COMMONS = "This work is licensed under a Creative Commons {} License."
 WORDINGS = [(name, wording) for name, wordings in LICENSE_TEMPLATES.items() for wording in wordings]
 
 
@@ -41,6 +42,24 @@ def test_each_template_is_told_from_its_relatives_and_located(name, wording):
         assert scan(text) == [[{"license": name, "coverage": 1.0, "start": start, "end": end}]]
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (COMMONS.format("Attribution-NoDerivatives 4.0 International"), ["CC-BY-ND-4.0"]),
+        (COMMONS.format("Attribution-NonCommercial-ShareAlike 4.0 International"), ["CC-BY-NC-SA-4.0"]),
+        (COMMONS.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"), ["CC-BY-NC-ND-3.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-only\nint main;", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: LGPL-2.1\n# SPDX-License-Identifier: MIT", ["LGPL-2.1", "MIT"]),
+        ("# SPDX-License-Identifier: Other-1.0", []),
+        ("All the rights are not reserved.", []),
+        ("Released under the XYZ, not the MIT License.", []),
+    ],
+)
+def test_a_short_notice_is_never_taken_for_that_of_another_licence(text, names):
+    assert [notice["license"] for notice in scan(text)[0]] == names
+
+
 def test_a_reworded_comment_and_a_cut_notice_report_their_coverage():
     comment = "\n # ".join([*MIT[:20], "some", "more", "words", *MIT[20:50], *MIT[55:]]).upper()
     (reworded,), (cut,), too_little = scan(comment, " ".join(MIT[:65]), " ".join(MIT[:30]))

@@ -1,13 +1,22 @@
 """The standard wording of common licence notices, by SPDX identifier where there is one."""
 
-LICENSE_TEMPLATES = {
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import product
+
+# A Creative Commons licence is named by its conditions, its version, and that version's reach.
+_COMMONS_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_COMMONS_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+_WORDINGS = {
     "AGPL-3.0": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         Affero General Public License as published by the Free Software Foundation, either version 3 of the
         License, or (at your option) any later version.""",
     ),
-    "All-Rights-Reserved": ("All rights reserved.",),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -33,21 +42,6 @@ LICENSE_TEMPLATES = {
         holder nor the names of its contributors may be used to endorse or promote products derived from this
         software without specific prior written permission.""",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0.",),
-    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.",),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
     "CC0-1.0": (
         "This work is marked with CC0 1.0 Universal.",
         """To the extent possible under law, the author has waived all copyright and related or neighboring rights
@@ -71,10 +65,17 @@ LICENSE_TEMPLATES = {
         copies.""",
     ),
     "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
         """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
         Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
         License, or (at your option) any later version.""",
     ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation, either version 3 of the
+        License, or (at your option) any later version.""",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -91,3 +92,21 @@ LICENSE_TEMPLATES = {
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+
+
+def _creative_commons() -> Iterator[tuple[str, tuple[str, ...]]]:
+    for kind, (version, reach) in product(_COMMONS_KINDS, _COMMONS_VERSIONS.items()):
+        title = "-".join(_COMMONS_CONDITIONS[condition] for condition in kind.split("-"))
+        if version < "4.0":
+            title = title.replace("NoDerivatives", "NoDerivs")
+        in_full = f"This work is licensed under a Creative Commons {title} {version} {reach} License."
+        yield f"CC-{kind}-{version}", (f"Licensed under CC {kind} {version}.", in_full)
+
+
+LICENSE_TEMPLATES = {
+    "All-Rights-Reserved": ("All rights reserved.",),
+    **{
+        name: (f"SPDX-License-Identifier: {name}", *wordings)
+        for name, wordings in (*_WORDINGS.items(), *_creative_commons())
+    },
+}

@@ -26,7 +26,7 @@ WINDOW_CHARACTERS = 14
 _GRAM_CHARACTERS = 10
 _MIN_VOTE_SHARE = 0.2
 
-# In a template under this many words, one other word may name another licence, so it must be there whole.
+# In a template under this many words, one word more or less may name another licence, so it must be exact.
 _SHORT_TEMPLATE_WORDS = 16
 
 _MATCH_SCORE, _EDIT_COST = 2, 1
@@ -43,9 +43,10 @@ def scan_licenses(
     """Every row with its ``notices`` in text order and its distinct ``licenses``, in place of columns so named.
 
     A notice has a ``license``, the ``coverage`` of its template's words, and ``start`` and ``end`` in
-    characters from 0. It may gain or lose ``band`` words at a time. Of overlapping notices the best
-    aligned stays; on a tie the better covered, then the first by name. Only the whole ``text`` is read,
-    and a null or empty one has no notices. The templates are sent to every executor.
+    characters from 0. It may gain or lose ``band`` words at a time, but a template of under 16 words
+    must be there word for word. Of overlapping notices the best aligned stays; on a tie the better
+    covered, then the first by name. Only the whole ``text`` is read, and a null or empty one has no
+    notices. The templates are sent to every executor.
     """
     index = TemplateIndex(templates, min_coverage, band)
     notice_type = "ARRAY<STRUCT<license: STRING, coverage: DOUBLE, start: BIGINT, end: BIGINT>>"
@@ -122,7 +123,9 @@ class TemplateIndex:
         order = np.argsort(fingerprints)
         self._fingerprints, self._sizes = arrays.value_counts(fingerprints)
         self._templates, self._places = numbers[order], places[order]
-        self._votes_needed = np.bincount(numbers) * _MIN_VOTE_SHARE
+        # An exact copy gets every vote but perhaps the first, whose place depends on the text before it.
+        is_short = [len(words) < _SHORT_TEMPLATE_WORDS for words in self._words]
+        self._votes_needed = np.where(is_short, np.bincount(numbers) - 1, np.bincount(numbers) * _MIN_VOTE_SHARE)
 
     def scan(self, column: pa.Array) -> pa.ListArray:
         texts = _Fingerprinted(strings_of(column))
@@ -163,12 +166,14 @@ class TemplateIndex:
     ) -> Iterator[Alignment]:
         """The best alignment in the band if it covers enough, then the same on either side of it."""
         low, high = low - self._band, high + self._band
-        needed = len(wanted) * (1 if len(wanted) < _SHORT_TEMPLATE_WORDS else self._min_coverage)
+        is_short = len(wanted) < _SHORT_TEMPLATE_WORDS
+        needed = len(wanted) * (1 if is_short else self._min_coverage)
         stretches = [(max(low, texts.first_words[row]), min(high + len(wanted), texts.first_words[row + 1]))]
         while stretches:
             first, end = map(int, stretches.pop())
             if end - first >= max(needed, 1):
                 best = align(wanted, texts.words(first, end), low - first, high - first)
-                if best.matched >= max(needed, 1):
+                has_other_words = best.last - best.first + 1 > best.matched
+                if best.matched >= max(needed, 1) and not (is_short and has_other_words):
                     yield best._replace(first=first + best.first, last=first + best.last)
                     stretches += [(first, first + best.first), (first + best.last + 1, end)]
