@@ -13,6 +13,11 @@ RENDERED = {
     "<p>one\n  two<p>th<b>re</b>e <i> four</i>": "one two\n\nthree four",
     "<div>a</div><div><div>b</div></div>c<br><br>d<h2>e</h3>f": "a\nb\nc\n\nd\n\ne\n\nf",
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><p>f</ul>": "* a\n* b\n  9. c\n     d\n  10. e\n* f",
+    "<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z</ol></ol>": "z. x\naa. y\n    MCMXCIV. z",
+    "<ol reversed><li>x<li hidden>no<li>y</ol><ol type=i start=0><li>z</ol>": "2. x\n1. y\n\n0. z",
+    "<input value=Rome><input type=hidden value=no><input type=SUBMIT value=Go><input type=radio value=no>": "Rome Go",
+    "<html class=js><style>.js .a, body.home > .b {display:none}</style><body class=home>"
+    "<p class=a>no<p class=b>no<p>yes": "yes",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>": "term\n  meaning\nnext\n\n  said",
     "x<pre>\n  a\n\n   b\n</pre>y": "x\n\n  a\n\n   b\n\ny",
     "<table><caption>T</caption><tr><th>name<th>n<tr><td>x<td>10<tr><td>語<td>7</table>": "T\nname  n\nx     10\n語    7",

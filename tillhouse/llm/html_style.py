@@ -15,8 +15,6 @@ Names = frozenset[str]
 # The names of the elements from the top of the page down to one of them.
 Path = tuple[Names, ...]
 
-BODY: Path = (frozenset({"html"}), frozenset({"body"}))
-
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)(\s*!\s*important)?")
 _COMPOUND = re.compile(r"(?:\*|([a-zA-Z][\w-]*))?((?:[.#][\w-]+)*)")
 
@@ -68,6 +66,11 @@ class StyleSheet:
         return {name: value for name, value, _ in declarations} | important, path
 
 
+def path_of(*elements: Element) -> Path:
+    """The path through elements that each contain the next."""
+    return tuple(map(_names, elements))
+
+
 def _names(element: Element) -> Names:
     classes = (element.attributes.get("class") or "").split()
     return frozenset([element.tag, f"#{element.attributes.get('id') or ''}", *(f".{name}" for name in classes)])

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Set
+from dataclasses import dataclass
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm import execution
-from tillhouse.llm.html_style import BODY, Path, StyleSheet
+from tillhouse.llm.html_style import Path, StyleSheet, path_of
 from tillhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, TreeBuilder
 from tillhouse.llm.text import strings_of
 
@@ -26,6 +28,12 @@ _UNRENDERED = frozenset(
 )
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 
+# Kinds of input whose value is not shown as text.
+_WORDLESS_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
+
+# Roman numerals, with their subtractive pairs.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
 # A wider cell overflows its column, so that one long cell does not pad every other row to its width.
 _MAX_COLUMN_WIDTH = 80
 _MAX_SPAN = 100
@@ -51,7 +59,8 @@ def render(html: str) -> tuple[str | None, str]:
     tree = TreeBuilder(html)
     title = " ".join(_own_text(tree.title).split()) if tree.title else None
     sheets = (_own_text(sheet) for sheet in tree.styles if sheet.attributes.get("media") != "print")
-    return title, "\n".join(_Renderer(StyleSheet("".join(sheets))).lines(tree.root.children, _Context()))
+    in_body = _Context(path_of(tree.page, tree.root))
+    return title, "\n".join(_Renderer(StyleSheet("".join(sheets))).lines(tree.root.children, in_body))
 
 
 def _render_all(column: pa.Array) -> pa.StructArray:
@@ -73,14 +82,36 @@ def _width(text: str) -> int:
     return sum(0 if combining(character) else 1 + (east_asian_width(character) in "WF") for character in text)
 
 
+@dataclass
+class _Counter:
+    """The next ``number`` of an ordered list, and the ``type`` of numerals that the list asks for."""
+
+    number: int
+    step: int
+    type: str
+
+    def next_marker(self, item: Element) -> str:
+        number = _number(item, "value", self.number)
+        self.number, numeral = number + self.step, ""
+        if self.type in ("a", "A"):
+            while number > 0:
+                number, letter = divmod(number - 1, len(ascii_lowercase))
+                numeral = ascii_lowercase[letter] + numeral
+        elif self.type in ("i", "I") and 0 < number < 4000:
+            for letters, value in _ROMAN.items():
+                times, number = divmod(number, value)
+                numeral += letters * times
+        return f"{(numeral.upper() if self.type.isupper() else numeral) or number}. "
+
+
 class _Context(NamedTuple):
-    """What an element inherits. ``counter`` holds the next number of an ordered list."""
+    """What an element inherits."""
 
-    path: Path = BODY
+    path: Path
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
-    counter: list[int] | None = None
+    counter: _Counter | None = None
 
 
 class _Cell(NamedTuple):
@@ -167,6 +198,9 @@ class _Renderer:
                 continue
             if node.tag == "br":
                 flow.break_line()
+            elif node.tag == "input":
+                if (node.attributes.get("type") or "").lower() not in _WORDLESS_INPUTS:
+                    self._write([f" {node.attributes.get('value') or ''} "], flow, inner)
             elif display.startswith("inline") or display == "contents":
                 self._write(node.children, flow, inner)
             else:
@@ -180,21 +214,25 @@ class _Renderer:
         if tag == "table":
             flow.add_lines(self._table(element, context))
         elif tag == "li":
-            marker = "* "
-            if context.counter:
-                number = _number(element, "value", context.counter[0])
-                marker, context.counter[0] = f"{number}. ", number + 1
+            marker = context.counter.next_marker(element) if context.counter else "* "
             flow.add_lines(_indented(self.lines(children, context._replace(in_item=True)), marker))
         elif tag in ("blockquote", "dd"):
             flow.add_lines(_indented(self.lines(children, context), "  "))
         elif tag in LISTS:
-            counter = [_number(element, "start", 1)] if tag == "ol" else None
+            counter = self._counter(element, context) if tag == "ol" else None
             self._write(children, flow, context._replace(counter=counter))
         elif tag == "details" and "open" not in element.attributes:
             self._write([child for child in children if getattr(child, "tag", "") == "summary"][:1], flow, context)
         else:
             self._write(children, flow, context)
 
+    def _counter(self, ordered: Element, context: _Context) -> _Counter:
+        start, step = 1, 1
+        if "reversed" in ordered.attributes:
+            items = (child for child in ordered.children if getattr(child, "tag", "") == "li")
+            start, step = sum(self._style(item, context)[0] != "none" for item in items), -1
+        return _Counter(_number(ordered, "start", start), step, ordered.attributes.get("type") or "1")
+
     def _parts(
         self, parent: Element, tags: Set[str], context: _Context, above: _Flow
     ) -> Iterator[tuple[Element, _Context]]:

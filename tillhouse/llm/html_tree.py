@@ -49,12 +49,13 @@ class Element:
 class TreeBuilder(HTMLParser):
     """Parses one page into ``root``, and notes its ``title`` and its ``styles`` elements.
 
-    The html, head and body tags are skipped: whatever belongs in a head is invisible wherever it stands.
+    The html, head and body tags open nothing: whatever belongs in a head is invisible wherever it stands.
+    ``page`` gets the attributes of the html tag, and ``root`` those of the body tag.
     """
 
     def __init__(self, html: str):
         super().__init__()
-        self.root = Element("body")
+        self.page, self.root = Element("html"), Element("body")
         self.title: Element | None = None
         self.styles: list[Element] = []
         self._open = [self.root]
@@ -70,6 +71,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in ("body", "head", "html"):
             self._end({"noscript", "title"}, BLOCKS)
+            if outer := {"html": self.page, "body": self.root}.get(tag):
+                outer.attributes = dict(reversed(attributes)) | outer.attributes
             return
         if tag in TABLE_PARTS:
             self._make_room_in_table(tag)
