@@ -17,6 +17,7 @@ QUESTION = (
     "How far did {5} walk in total on that trip?"
 )
 ORIGINAL = QUESTION.format("Alice", "Bruno", 3, "miles", "two", "Alice")
+LONGER_VALUES = QUESTION.format("Mary Jane", "Li Wei", "forty-two", "km", "3/4", "Mary Jane")
 SHORT = "name the largest moon of jupiter"
 ALL_SLOTS = "Add 17, 23, 41, 58, 60, 72, 85, 99 and 104."
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, ALL_SLOTS), (4, "of the"), (5, None), (6, "")]
@@ -38,6 +39,11 @@ CASES = {
     12: (FILLER, {}),
     13: ("", {}),
     14: (None, {}),
+    15: (LONGER_VALUES, {1: 9}),
+    16: (QUESTION.format("Mary Jane", "Li Wei", "forty-two", "km", "3/4", "Omar Ali"), {}),
+    17: (QUESTION.format("Li Wei", "Li Wei", "forty-two", "km", "3/4", "Li Wei"), {}),
+    18: ("Weekly Puzzle: " + QUESTION.format("Zoé", "Kim", 5, "km", 7, "Zoé"), {1: 9}),
+    19: ("Weekly Puzzle: " + ORIGINAL, {1: 0}),
 }
 
 
@@ -52,7 +58,7 @@ def benchmark(spark):
     return frame(spark, ITEMS, "item_id BIGINT, text STRING")
 
 
-@pytest.mark.parametrize("decontaminator", [Decontaminator(), Decontaminator(broadcast_windows=0)])
+@pytest.mark.parametrize("decontaminator", [Decontaminator(), Decontaminator(broadcast_tokens=0)])
 def test_exactly_the_copies_and_the_consistent_variants_are_reported(spark, docs, benchmark, decontaminator):
     with session_settings(spark, NO_BROADCAST):
         report = decontaminator.report(docs, benchmark).collect()
@@ -64,6 +70,16 @@ def test_exactly_the_copies_and_the_consistent_variants_are_reported(spark, docs
     assert (whole.coverage, whole.consistency, whole.first_token, whole.last_token) == (1, 1, 13, 42)
 
 
+def test_a_slot_may_shrink_and_then_counts_as_one_token(spark):
+    listed = "what is the sum of {} and then what is left after you halve it"
+    items = [(1, LONGER_VALUES), (2, listed.format(", ".join(map(str, range(40)))))]
+    texts = [ORIGINAL, listed.format("5, 6"), "what is the sum of 5 and then some"]
+    matches = Decontaminator().matches(
+        documents(spark, enumerate(texts)), frame(spark, items, "item_id BIGINT, text STRING")
+    )
+    assert_same_rows(matches.drop("changed_slots"), [(0, 1, 1.0, 1.0, 1, 30), (1, 2, 1.0, 1.0, 1, 16)])
+
+
 def test_cleaning_keeps_whole_rows_and_runs_no_python(docs, benchmark):
     cleaned = Decontaminator().clean(docs, benchmark)
     contaminated = [doc_id for doc_id, (_, items) in CASES.items() if items]
@@ -84,7 +100,7 @@ def test_every_id_of_a_copied_item_is_reported(spark):
 
 def test_windows_are_filtered_before_they_are_shuffled_to_a_large_benchmark(spark, docs, benchmark):
     with session_settings(spark, NO_BROADCAST):
-        plan = executed_plan(Decontaminator(broadcast_windows=0).matches(docs, benchmark))
+        plan = executed_plan(Decontaminator(broadcast_tokens=0).matches(docs, benchmark))
     assert re.search(r"Exchange hashpartitioning\(window_hash.*\n.*BroadcastHashJoin .*LeftSemi", plan)
 
 

@@ -1,7 +1,8 @@
 """Detection of benchmark items in a corpus, also when their numbers, names or units were changed.
 
 A text's template is its sequence of lower-case tokens, with a typed placeholder in each slot: a number,
-a unit, or a name. Windows of the templates are hash-joined, and so are the literal windows, which find
+a unit, or a name. Neighbouring tokens of one type fill one slot, so "Mary Jane" can stand for "Alice" and
+"forty-two" for "3". Windows of the templates are hash-joined, and so are the literal windows, which find
 copies whose capitals changed or that are nearly all slots. The matching windows of one place in a
 document are then checked for slot consistency: a re-parameterised question replaces a value by the same
 new value throughout, and keeps different people apart.
@@ -33,9 +34,9 @@ FUNCTION_WORDS = """a after all an and are as at be before but by can did do doe
     her his how if in is it its let no not of on or she so suppose that the their then there these they this to
     was we were what when where which while who why will with you""".split()
 
-# The index of a benchmark up to this many windows, about 100 MB, is broadcast. A larger one is shuffled,
+# An index whose windows cover up to this many tokens, about 130 MB, is broadcast. A larger one is shuffled,
 # together with those windows of the corpus that pass a Bloom filter of it.
-BROADCAST_WINDOWS = 400_000
+BROADCAST_TOKENS = 3_200_000
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥](?= ?[0-9])|[$€£¥%](?<=[0-9] ?.)"
 _NUMBER, _UNIT, _NAME = _SLOT_TYPES = 1, 2, 3
@@ -49,7 +50,8 @@ class Decontaminator:
     A place in a document matches an item if windows of ``window`` tokens cover ``min_tokens`` of the
     item's tokens, or ``min_coverage`` of them, and ``min_consistency`` of the covered slots are
     consistent. Windows belong to one place while they lie no more than ``max_drift`` tokens out of step,
-    as after a longer name. A template window needs ``min_literals`` tokens that are not slots.
+    as after an added word. A template window needs ``min_literals`` tokens that are not slots. A slot whose
+    length changed counts as one token, and two values are the same if they share a token.
 
     An item shorter than a window must match whole. One under ``min_item_tokens`` cannot be told from
     ordinary prose and matches nothing, nor does a null or empty text on either side. Rows that repeat an
@@ -63,7 +65,7 @@ class Decontaminator:
     min_literals: int = 4
     min_item_tokens: int = 5
     max_drift: int = 4
-    broadcast_windows: int = BROADCAST_WINDOWS
+    broadcast_tokens: int = BROADCAST_TOKENS
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The best match of each item in each document.
@@ -105,44 +107,34 @@ class Decontaminator:
         return places.where(long_enough & (F.col("consistency") >= self.min_consistency))
 
     def _index(self, benchmark: DataFrame) -> DataFrame:
-        """The literal and template windows of all distinct texts, each with its tokens and placeholders."""
-        items = _tokenised(benchmark.select("text").distinct())
-        return (
-            items.selectExpr("*", "size(literal) AS item_tokens", f"least(size(literal), {self.window}) AS width")
+        """The literal and template windows of all distinct texts, each with its tokens and their types."""
+        items = (
+            _readings(benchmark.select("text").distinct())
+            .selectExpr("*", "size(literal) AS item_tokens", f"least(size(forms), {self.window}) AS width")
             .where(F.col("item_tokens") >= self.min_item_tokens)
-            .selectExpr("*", "explode(sequence(1, item_tokens - width + 1)) AS item_start")
+        )
+        literals = F.filter(F.expr("slice(forms, start, width)"), lambda form: ~form.isin(*_SLOT_TYPES))
+        return (
+            _windows(items)
+            .where(F.size(literals) >= self.min_literals)
             .selectExpr(
+                "window_hash",
                 "text_hash AS item_hash",
                 "item_tokens",
-                "item_start",
-                "slice(literal, item_start, width) AS expected",
-                "slice(template, item_start, width) AS pattern",
+                "bounds AS item_bounds",
+                "covered AS item_covered",
+                "slice(types, bounds[0], size(covered)) AS types",
             )
-            .selectExpr("*", "explode(array_distinct(array(expected, pattern))) AS form")
-            .where(F.size(F.filter("form", lambda token: ~token.isin(*_SLOT_TYPES))) >= self.min_literals)
-            .withColumn("window_hash", F.xxhash64("form"))
-            .drop("form")
+            .distinct()
         )
 
     def _window_hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = materialize(self._index(benchmark))
-        windows_by_width = dict(index.groupBy(F.size("expected")).count().collect())
-        widths = F.array(*map(F.lit, sorted(windows_by_width) or [self.window]))
-        windows = (
-            _tokenised(docs.where("doc_id IS NOT NULL"), "doc_id")
-            .withColumn("width", F.explode(widths))
-            .selectExpr("*", "explode(sequence(1, greatest(size(literal) - width + 1, 1))) AS start")
-            .selectExpr("*", "slice(literal, start, width) AS found")
-            .where("size(found) = width")
-            .selectExpr(
-                "doc_id",
-                "text_hash",
-                "start",
-                "found",
-                "explode(array(xxhash64(found), xxhash64(slice(template, start, width)))) AS window_hash",
-            )
-        )
-        if sum(windows_by_width.values()) <= self.broadcast_windows:
+        tokens_by_width = dict(index.groupBy(F.size("item_bounds") - 1).agg(F.sum(F.size("types"))).collect())
+        widths = F.array(*map(F.lit, sorted(tokens_by_width) or [self.window]))
+        readings = _readings(docs.where("doc_id IS NOT NULL"), "doc_id").withColumn("width", F.explode(widths))
+        windows = _windows(readings).select("doc_id", "text_hash", "window_hash", "bounds", "covered")
+        if sum(tokens_by_width.values()) <= self.broadcast_tokens:
             return windows.join(F.broadcast(index), "window_hash")
         # Without the hint, Spark would take the windows for as small as their texts and might broadcast them.
         return bloom.may_be_among(windows, index, "window_hash").join(index.hint("merge"), "window_hash")
@@ -150,46 +142,104 @@ class Decontaminator:
     def _places(self, hits: DataFrame) -> DataFrame:
         """One row for each place where a document follows an item, with how far and how consistently."""
         in_step = Window.partitionBy(*_MATCH).orderBy("shift")
-        jumps = (F.col("shift") - F.lag("shift").over(in_step) > self.max_drift).cast("int")
-        aligned = (
-            "transform(found, (token, i) -> named_struct("
-            "'position', item_start + i, 'type', pattern[i], 'expected', expected[i], 'found', token))"
-        )
-        conflicts = f"""exists(slots, other -> other.position != slot.position AND other.type = slot.type AND if(
-            other.expected = slot.expected, other.found != slot.found, other.found = slot.found AND slot.type = {_NAME}
+        # A window over a slot whose length changed has several shifts, and so links the windows on either side.
+        shifts = F.zip_with("bounds", "item_bounds", lambda own, other: own - other)
+        reached = F.max("widest_shift").over(in_step.rowsBetween(Window.unboundedPreceding, -1))
+        jumps = (F.col("shift") - reached > self.max_drift).cast("int")
+        conflicts = f"""exists(slots, other -> other.type = slot.type AND if(
+            arrays_overlap(other.expected, slot.expected),
+            NOT arrays_overlap(other.found, slot.found),
+            other.found = slot.found AND slot.type = {_NAME}
         ))"""
         return (
             hits.repartition("doc_id")
-            .withColumn("shift", F.expr("start - item_start"))
+            .withColumns({"shift": F.array_min(shifts), "widest_shift": F.array_max(shifts)})
             .withColumn("jumps", F.coalesce(jumps, F.lit(0)))
             .withColumn("place", F.sum("jumps").over(in_step))
-            .selectExpr(*_MATCH, "place", "shift", f"explode({aligned}) AS token")
-            .groupBy(*_MATCH, "place", "token.position")
-            .agg(F.expr("min(struct(token.found != token.expected AS changed, shift, token)) AS best"))
+            .transform(_aligned_tokens)
+            .groupBy(*_MATCH, "place", "position")
+            .agg(F.expr("min(struct(found != expected AS changed, size(found), first, type, expected, found)) AS best"))
             .groupBy(*_MATCH, "place")
             .agg(
-                F.count("*").alias("matched"),
-                F.count_if("best.changed").alias("changed_slots"),
-                F.expr("min(position + best.shift) AS first_token"),
-                F.expr("max(position + best.shift) AS last_token"),
-                F.expr(f"collect_list(best.token) FILTER (WHERE best.token.type IN {_SLOT_TYPES}) AS slots"),
+                F.size(F.collect_set("best.first")).alias("matched"),
+                (F.col("item_tokens") - F.count("*")).alias("missed"),
+                F.expr("bigint(size(collect_set(best.first) FILTER (WHERE best.changed))) AS changed_slots"),
+                F.min("best.first").alias("first_token"),
+                F.expr("max(best.first + size(best.found) - 1) AS last_token"),
+                F.expr(f"collect_set(best) FILTER (WHERE best.type IN {_SLOT_TYPES}) AS slots"),
             )
             .selectExpr(
                 "*",
-                "matched / item_tokens AS coverage",
+                "matched / (matched + missed) AS coverage",
                 f"1 - size(filter(slots, slot -> {conflicts})) / greatest(size(slots), 1) AS consistency",
             )
         )
 
 
-def _tokenised(texts: DataFrame, *carry: str) -> DataFrame:
-    """Each text as two arrays of equal length: ``literal`` token hashes, and the ``template`` with slot types."""
+def _aligned_tokens(hits: DataFrame) -> DataFrame:
+    """For each ``position`` of the item in a window, what is ``expected`` there and ``found`` from token ``first``.
+
+    Slots of equal length are compared token by token, and others as a whole.
+    """
+    return (
+        hits.selectExpr("*", "explode(sequence(0, size(bounds) - 2)) AS step")
+        .selectExpr(
+            "*",
+            "bounds[step + 1] - bounds[step] AS length",
+            "item_bounds[step + 1] - item_bounds[step] AS item_length",
+            "explode(sequence(item_bounds[step], item_bounds[step + 1] - 1)) AS position",
+        )
+        .selectExpr("*", "length = item_length AS by_token")
+        .selectExpr("*", "if(by_token, position - item_bounds[step], 0) AS skipped")
+        .selectExpr(
+            *_MATCH,
+            "place",
+            "position",
+            "bounds[step] + skipped AS first",
+            "types[position - item_bounds[0]] AS type",
+            """slice(
+                item_covered, item_bounds[step] - item_bounds[0] + skipped + 1, if(by_token, 1, item_length)
+            ) AS expected""",
+            "slice(covered, bounds[step] - bounds[0] + skipped + 1, if(by_token, 1, length)) AS found",
+        )
+    )
+
+
+def _windows(readings: DataFrame) -> DataFrame:
+    """Every run of ``width`` forms: its hash, the tokens that it has ``covered``, and the ``bounds`` of its forms."""
+    return (
+        readings.where("size(forms) >= width")
+        .selectExpr("*", "explode(sequence(1, size(forms) - width + 1)) AS start")
+        .selectExpr(
+            "*",
+            "xxhash64(slice(forms, start, width)) AS window_hash",
+            "slice(edges, start, width + 1) AS bounds",
+            "slice(literal, edges[start - 1], edges[start + width - 1] - edges[start - 1]) AS covered",
+        )
+    )
+
+
+def _readings(texts: DataFrame, *carry: str) -> DataFrame:
+    """Each text twice: with its ``literal`` token hashes as ``forms``, and with its template.
+
+    ``edges`` holds the token, from 1, at which each form starts, and then the end of the text. ``types`` is
+    ``literal`` with a placeholder for every token in a slot.
+    """
     tokens = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(_TOKEN), 0)
+    opens_form = f"at = 1 OR at > size(types) OR types[at - 1] != types[at - 2] OR types[at - 1] NOT IN {_SLOT_TYPES}"
+    template = "transform(slice(slot_edges, 1, size(slot_edges) - 1), at -> types[at - 1])"
+    readings = [
+        F.expr("struct(literal AS forms, token_edges AS edges)"),
+        F.expr("struct(template AS forms, slot_edges AS edges)"),
+    ]
     return (
         texts.select(*carry, F.xxhash64("text").alias("text_hash"), tokens.alias("tokens"))
         .withColumn("literal", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
-        .withColumn("template", F.zip_with("tokens", "literal", _placeholder_or_literal))
-        .drop("tokens")
+        .withColumn("types", F.zip_with("tokens", "literal", _placeholder_or_literal))
+        .withColumn("token_edges", F.expr("sequence(1, size(literal) + 1)"))
+        .withColumn("slot_edges", F.expr(f"filter(token_edges, at -> {opens_form})"))
+        .withColumn("template", F.expr(template))
+        .select(*carry, "text_hash", "literal", "types", F.inline(F.array(*readings)))
     )
 
 
