@@ -80,6 +80,37 @@ def test_a_slot_may_shrink_and_then_counts_as_one_token(spark):
     assert_same_rows(matches.drop("changed_slots"), [(0, 1, 1.0, 1.0, 1, 30), (1, 2, 1.0, 1.0, 1, 16)])
 
 
+@pytest.mark.parametrize("decontaminator", [Decontaminator(), Decontaminator(broadcast_tokens=0)])
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark, decontaminator):
+    speed = "{} drives {} miles in {} hours and {} miles in {} hours. What is his average speed?"
+    gifts = "{0} gives {1} {2} dollars and {3} gives {4} {5} cents."
+    weights = "what is the total weight of {0} kg, {1} kg, {0} kg, {2} kg, {1} kg, {2} kg, {0} kg"
+    items = [
+        speed.format("Tom", 60, 2, 90, 3),
+        "What is 15% of 80?",
+        gifts.format("Tom", "Ann", 5, "Ann", "Tom", 30),
+        weights.format(1, 2, 3),
+        ALL_SLOTS,
+    ]
+    variants = [
+        speed.format("Ann", 80, 4, 50, 5),
+        "What is 20% of 45?",
+        gifts.format("Kim", "Omar", 7, "Omar", "Kim", 20),
+        weights.format(2, 3, 1),
+        "Add 1, 2, 3, 4, 5, 6, 7, 8 and 9.",
+    ]
+    others = [
+        "Ann drives 80 miles in 4 hours and 50 miles in 5 hours on most days.",
+        "What is 20% of nothing?",
+        gifts.format("Kim", "Omar", 7, "Lea", "Zoé", 20),
+        "Kim gives Omar 7 dollars and Omar gives Kim a hug.",
+    ]
+    docs = documents(spark, enumerate(f"{FILLER}{text} {FILLER}" for text in variants + others))
+    matches = decontaminator.matches(docs, frame(spark, list(enumerate(items)), "item_id BIGINT, text STRING"))
+    expected = [(number, number, 1.0, 1.0) for number in range(len(items))]
+    assert_same_rows(matches.select("doc_id", "item_id", "coverage", "consistency"), expected)
+
+
 def test_cleaning_keeps_whole_rows_and_runs_no_python(docs, benchmark):
     cleaned = Decontaminator().clean(docs, benchmark)
     contaminated = [doc_id for doc_id, (_, items) in CASES.items() if items]
@@ -104,6 +135,12 @@ def test_windows_are_filtered_before_they_are_shuffled_to_a_large_benchmark(spar
     assert re.search(r"Exchange hashpartitioning\(window_hash.*\n.*BroadcastHashJoin .*LeftSemi", plan)
 
 
+def test_windows_are_also_filtered_when_all_of_a_large_benchmark_are_seeds(spark, docs, benchmark):
+    with session_settings(spark, NO_BROADCAST):
+        plan = executed_plan(Decontaminator(broadcast_tokens=0).matches(docs, benchmark.where("item_id = 2")))
+    assert re.search(r"Exchange hashpartitioning\(window_hash.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+
+
 @pytest.mark.parametrize(("cells", "most_others"), [(1, 99_000), (256, 2000), (bloom.CELLS, 5)])
 def test_a_bloom_filter_of_any_size_passes_all_its_keys(spark, cells, most_others):
     rows = spark.range(100_000).selectExpr("id", "xxhash64(id) AS hash")

@@ -3,9 +3,10 @@
 A text's template is its sequence of lower-case tokens, with a typed placeholder in each slot: a number,
 a unit, or a name. Neighbouring tokens of one type fill one slot, so "Mary Jane" can stand for "Alice" and
 "forty-two" for "3". Windows of the templates are hash-joined, and so are the literal windows, which find
-copies whose capitals changed or that are nearly all slots. The matching windows of one place in a
-document are then checked for slot consistency: a re-parameterised question replaces a value by the same
-new value throughout, and keeps different people apart.
+copies whose capitals changed. Windows that are mostly slots are common, so they are compared in a second
+step, between the documents and items that the others have brought together. The matching windows of one
+place in a document are then checked for slot consistency: a re-parameterised question replaces a value by
+the same new value throughout, and keeps different people apart.
 
 All of it is built-in DataFrame functions. Tokens are held as 64-bit hashes.
 """
@@ -41,6 +42,7 @@ BROADCAST_TOKENS = 3_200_000
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥](?= ?[0-9])|[$€£¥%](?<=[0-9] ?.)"
 _NUMBER, _UNIT, _NAME = _SLOT_TYPES = 1, 2, 3
 _MATCH = ["doc_id", "text_hash", "item_hash", "item_tokens"]
+_DOCUMENT_WINDOW = ["doc_id", "text_hash", "start", "window_hash", "bounds", "covered"]
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,12 @@ class Decontaminator:
     A place in a document matches an item if windows of ``window`` tokens cover ``min_tokens`` of the
     item's tokens, or ``min_coverage`` of them, and ``min_consistency`` of the covered slots are
     consistent. Windows belong to one place while they lie no more than ``max_drift`` tokens out of step,
-    as after an added word. A template window needs ``min_literals`` tokens that are not slots. A slot whose
-    length changed counts as one token, and two values are the same if they share a token.
+    as after an added word. A slot whose length changed counts as one token, and two values are the same if
+    they share a token.
+
+    A window with ``min_literals`` tokens that are not slots is a seed, and at a seeded place all windows of
+    the item count. A place without a seed must have the item's whole template. If that is only slots and
+    function words, like "Room 1 and 2", it needs ``min_literals`` of them besides the names that changed.
 
     An item shorter than a window must match whole. One under ``min_item_tokens`` cannot be told from
     ordinary prose and matches nothing, nor does a null or empty text on either side. Rows that repeat an
@@ -104,40 +110,67 @@ class Decontaminator:
     def _matching_places(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         places = self._places(self._window_hits(docs, benchmark))
         long_enough = (F.col("matched") >= self.min_tokens) | (F.col("coverage") >= self.min_coverage)
-        return places.where(long_enough & (F.col("consistency") >= self.min_consistency))
+        distinctive = F.col("has_content") | (F.col("steady_forms") >= self.min_literals)
+        whole = (F.col("missed") == 0) & (F.col("matched") >= self.min_item_tokens) & distinctive
+        return places.where(long_enough & (F.col("seeded") | whole) & (F.col("consistency") >= self.min_consistency))
 
     def _index(self, benchmark: DataFrame) -> DataFrame:
-        """The literal and template windows of all distinct texts, each with its tokens and their types."""
+        """The literal and template windows of all distinct texts, each with its tokens and their types.
+
+        The whole corpus is searched for the ``sought`` ones: the seeds, and one window of a template without any.
+        """
         items = (
             _readings(benchmark.select("text").distinct())
             .selectExpr("*", "size(literal) AS item_tokens", f"least(size(forms), {self.window}) AS width")
             .where(F.col("item_tokens") >= self.min_item_tokens)
+            .where((F.size("forms") >= self.min_literals) | F.exists("forms", _is_content_word))
         )
         literals = F.filter(F.expr("slice(forms, start, width)"), lambda form: ~form.isin(*_SLOT_TYPES))
+        most_literal = Window.partitionBy("text_hash", "is_template").orderBy(F.desc("literals"), "item_start")
         return (
             _windows(items)
-            .where(F.size(literals) >= self.min_literals)
+            .withColumn("literals", F.size(literals))
             .selectExpr(
                 "window_hash",
-                "text_hash AS item_hash",
+                "text_hash",
+                "is_template",
+                "literals",
+                f"literals >= {self.min_literals} AS seed",
                 "item_tokens",
+                "start AS item_start",
                 "bounds AS item_bounds",
                 "covered AS item_covered",
                 "slice(types, bounds[0], size(covered)) AS types",
             )
+            .withColumn("sought", F.col("seed") | (F.row_number().over(most_literal) == 1))
+            .withColumnRenamed("text_hash", "item_hash")
+            .drop("is_template", "literals")
             .distinct()
         )
 
     def _window_hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        index = materialize(self._index(benchmark))
-        tokens_by_width = dict(index.groupBy(F.size("item_bounds") - 1).agg(F.sum(F.size("types"))).collect())
-        widths = F.array(*map(F.lit, sorted(tokens_by_width) or [self.window]))
-        readings = _readings(docs.where("doc_id IS NOT NULL"), "doc_id").withColumn("width", F.explode(widths))
-        windows = _windows(readings).select("doc_id", "text_hash", "window_hash", "bounds", "covered")
+        index, docs = materialize(self._index(benchmark)), docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+        sizes = index.groupBy("sought", F.size("item_bounds") - 1).agg(F.sum(F.size("types"))).collect()
+        tokens_by_width = {width: tokens for is_sought, width, tokens in sizes if is_sought}
+        windows = _document_windows(docs, sorted(tokens_by_width) or [self.window]).select(_DOCUMENT_WINDOW)
+        sought = index.where("sought")
         if sum(tokens_by_width.values()) <= self.broadcast_tokens:
-            return windows.join(F.broadcast(index), "window_hash")
-        # Without the hint, Spark would take the windows for as small as their texts and might broadcast them.
-        return bloom.may_be_among(windows, index, "window_hash").join(index.hint("merge"), "window_hash")
+            hits = windows.join(F.broadcast(sought), "window_hash")
+        else:
+            # Without the hint, Spark would take the windows for as small as their texts and might broadcast them.
+            hits = bloom.may_be_among(windows, sought, "window_hash").join(sought.hint("merge"), "window_hash")
+        if all(size.sought for size in sizes):
+            return hits
+        hits = materialize(hits)
+        return hits.unionByName(self._remaining_hits(docs, hits, index.where("NOT sought")))
+
+    def _remaining_hits(self, docs: DataFrame, hits: DataFrame, remaining: DataFrame) -> DataFrame:
+        """The hits of each item's ``remaining`` windows, in the documents where that item has ``hits``."""
+        wanted = materialize(hits.select("doc_id", "text_hash", "item_hash").distinct().join(remaining, "item_hash"))
+        candidates = docs.join(materialize(wanted.select("doc_id").distinct()), "doc_id", "semi")
+        windows = _document_windows(candidates, [self.window]).select(_DOCUMENT_WINDOW)
+        likely = bloom.may_be_among(windows, wanted, "window_hash")
+        return likely.join(wanted.hint("merge"), ["window_hash", "doc_id", "text_hash"])
 
     def _places(self, hits: DataFrame) -> DataFrame:
         """One row for each place where a document follows an item, with how far and how consistently."""
@@ -146,6 +179,13 @@ class Decontaminator:
         shifts = F.zip_with("bounds", "item_bounds", lambda own, other: own - other)
         reached = F.max("widest_shift").over(in_step.rowsBetween(Window.unboundedPreceding, -1))
         jumps = (F.col("shift") - reached > self.max_drift).cast("int")
+        # A list of values also matches itself out of step. Seeds decide first, then the offset with most windows.
+        support = F.count("*").over(Window.partitionBy(*_MATCH, "place", "offset"))
+        best = """min(struct(
+            if(seed, NULL, struct(-support, offset)) AS precedence,
+            found != expected AS changed, size(found), first, type, expected, found, form
+        )) AS best"""
+        renamed = F.col("best.changed") & (F.col("best.type") == _NAME)
         conflicts = f"""exists(slots, other -> other.type = slot.type AND if(
             arrays_overlap(other.expected, slot.expected),
             NOT arrays_overlap(other.found, slot.found),
@@ -156,9 +196,12 @@ class Decontaminator:
             .withColumns({"shift": F.array_min(shifts), "widest_shift": F.array_max(shifts)})
             .withColumn("jumps", F.coalesce(jumps, F.lit(0)))
             .withColumn("place", F.sum("jumps").over(in_step))
+            .withColumn("offset", F.col("start") - F.col("item_start"))
+            .withColumn("support", support)
             .transform(_aligned_tokens)
             .groupBy(*_MATCH, "place", "position")
-            .agg(F.expr("min(struct(found != expected AS changed, size(found), first, type, expected, found)) AS best"))
+            .agg(F.expr(best), F.bool_or("seed").alias("seed"))
+            .withColumns({"form": F.col("best.form"), "best": F.col("best").dropFields("precedence", "form")})
             .groupBy(*_MATCH, "place")
             .agg(
                 F.size(F.collect_set("best.first")).alias("matched"),
@@ -167,6 +210,9 @@ class Decontaminator:
                 F.min("best.first").alias("first_token"),
                 F.expr("max(best.first + size(best.found) - 1) AS last_token"),
                 F.expr(f"collect_set(best) FILTER (WHERE best.type IN {_SLOT_TYPES}) AS slots"),
+                F.bool_or("seed").alias("seeded"),
+                F.bool_or(_is_content_word(F.col("best.type"))).alias("has_content"),
+                F.size(F.collect_set(F.when(~renamed, F.col("form")))).alias("steady_forms"),
             )
             .selectExpr(
                 "*",
@@ -195,6 +241,10 @@ def _aligned_tokens(hits: DataFrame) -> DataFrame:
             *_MATCH,
             "place",
             "position",
+            "seed",
+            "offset",
+            "support",
+            "item_start + step AS form",
             "bounds[step] + skipped AS first",
             "types[position - item_bounds[0]] AS type",
             """slice(
@@ -205,6 +255,10 @@ def _aligned_tokens(hits: DataFrame) -> DataFrame:
     )
 
 
+def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    return _windows(_readings(docs, "doc_id").withColumn("width", F.explode(F.array(*map(F.lit, widths)))))
+
+
 def _windows(readings: DataFrame) -> DataFrame:
     """Every run of ``width`` forms: its hash, the tokens that it has ``covered``, and the ``bounds`` of its forms."""
     return (
@@ -229,8 +283,8 @@ def _readings(texts: DataFrame, *carry: str) -> DataFrame:
     opens_form = f"at = 1 OR at > size(types) OR types[at - 1] != types[at - 2] OR types[at - 1] NOT IN {_SLOT_TYPES}"
     template = "transform(slice(slot_edges, 1, size(slot_edges) - 1), at -> types[at - 1])"
     readings = [
-        F.expr("struct(literal AS forms, token_edges AS edges)"),
-        F.expr("struct(template AS forms, slot_edges AS edges)"),
+        F.expr("struct(literal AS forms, token_edges AS edges, false AS is_template)"),
+        F.expr("struct(template AS forms, slot_edges AS edges, true AS is_template)"),
     ]
     return (
         texts.select(*carry, F.xxhash64("text").alias("text_hash"), tokens.alias("tokens"))
@@ -243,14 +297,19 @@ def _readings(texts: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def _placeholder_or_literal(token: Column, literal: Column) -> Column:
-    def among(words: Sequence[str]) -> Column:
-        return literal.isin([F.xxhash64(F.lit(word)) for word in words])
+def _among(literal: Column, words: Sequence[str]) -> Column:
+    return literal.isin([F.xxhash64(F.lit(word)) for word in words])
+
+
+def _is_content_word(form: Column) -> Column:
+    return ~form.isin(*_SLOT_TYPES) & ~_among(form, FUNCTION_WORDS)
 
+
+def _placeholder_or_literal(token: Column, literal: Column) -> Column:
     mixed_case = (F.xxhash64(token) != literal) & (token != F.upper(token))
     return (
-        F.when((token < ":") & (token >= "0") | among(NUMBER_WORDS), _NUMBER)
-        .when(among(UNITS), _UNIT)
-        .when(mixed_case & ~among(FUNCTION_WORDS), _NAME)
+        F.when((token < ":") & (token >= "0") | _among(literal, NUMBER_WORDS), _NUMBER)
+        .when(_among(literal, UNITS), _UNIT)
+        .when(mixed_case & ~_among(literal, FUNCTION_WORDS), _NAME)
         .otherwise(literal)
     )
