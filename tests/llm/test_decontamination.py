@@ -111,6 +111,19 @@ def test_questions_that_are_mostly_slots_are_found_with_other_values(spark, deco
     assert_same_rows(matches.select("doc_id", "item_id", "coverage", "consistency"), expected)
 
 
+def test_scripts_without_spaces_are_found_and_items_too_short_are_counted(spark, caplog):
+    apples = "小明有{}个苹果，他给了小红{}个，请问他还剩下几个苹果？"
+    mountain, capital = "日本で一番高い山は何ですか", "เมืองหลวงของประเทศไทยคืออะไร"
+    items = [apples.format(5, 2), mountain, capital, "of the", None]
+    texts = [f"练习{apples.format(12, 7)}答案见下页", f"Quiz{mountain}と聞いた", f"ถามว่า{capital}", "小明喜欢吃苹果"]
+    matches = Decontaminator().matches(
+        documents(spark, enumerate(texts)), frame(spark, list(enumerate(items)), "item_id BIGINT, text STRING")
+    )
+    found = matches.select("doc_id", "item_id", "coverage", "changed_slots")
+    assert_same_rows(found, [(0, 0, 1.0, 2), (1, 1, 1.0, 0), (2, 2, 1.0, 0)])
+    assert "2 benchmark items have under 5 tokens" in caplog.text
+
+
 def test_cleaning_keeps_whole_rows_and_runs_no_python(docs, benchmark):
     cleaned = Decontaminator().clean(docs, benchmark)
     contaminated = [doc_id for doc_id, (_, items) in CASES.items() if items]

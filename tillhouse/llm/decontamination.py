@@ -13,6 +13,7 @@ All of it is built-in DataFrame functions. Tokens are held as 64-bit hashes.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,11 +40,22 @@ FUNCTION_WORDS = """a after all an and are as at be before but by can did do doe
 # together with those windows of the corpus that pass a Bloom filter of it.
 BROADCAST_TOKENS = 3_200_000
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥](?= ?[0-9])|[$€£¥%](?<=[0-9] ?.)"
+# Scripts written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, the Tai scripts, kana, Bopomofo, Han and Yi.
+_UNSPACED = (
+    r"฀-႟ក-៿ᥐ-᧟ᨠ-᪯々-ㄯㆠ-ㇿ㐀-꒏豈-﫿"
+    r"ｦ-ﾟ\x{20000}-\x{3FFFF}"
+)
+# The one wide range comes first, as it rules out most characters at once.
+_HAS_UNSPACED = r"[฀-\x{3FFFF}&&[" + _UNSPACED + "]]"
+_NUMBER_OR_SIGN = r"[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥](?= ?[0-9])|[$€£¥%](?<=[0-9] ?.)"
+_TOKEN = r"[\p{L}\p{M}]++|" + _NUMBER_OR_SIGN
+_TOKEN_OR_LETTER = r"[\p{L}\p{M}&&[^" + _UNSPACED + r"]]++|\p{L}\p{M}*+|" + _NUMBER_OR_SIGN
 _NUMBER, _UNIT, _NAME = _SLOT_TYPES = 1, 2, 3
 _MATCH = ["doc_id", "text_hash", "item_hash", "item_tokens"]
 _DOCUMENT_WINDOW = ["doc_id", "text_hash", "start", "window_hash", "bounds", "covered"]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Decontaminator:
@@ -59,9 +71,10 @@ class Decontaminator:
     the item count. A place without a seed must have the item's whole template. If that is only slots and
     function words, like "Room 1 and 2", it needs ``min_literals`` of them besides the names that changed.
 
-    An item shorter than a window must match whole. One under ``min_item_tokens`` cannot be told from
-    ordinary prose and matches nothing, nor does a null or empty text on either side. Rows that repeat an
-    id share their matches, a document without an id has none, and other columns are never read.
+    In scripts written without spaces, each letter is a token. An item shorter than a window must match whole.
+    One under ``min_item_tokens`` cannot be told from ordinary prose and matches nothing; a warning counts
+    those. Nor does a null or empty text match, on either side. Rows that repeat an id share their matches,
+    a document without an id has none, and other columns are never read.
     """
 
     window: int = 8
@@ -119,6 +132,8 @@ class Decontaminator:
 
         The whole corpus is searched for the ``sought`` ones: the seeds, and one window of a template without any.
         """
+        if too_short := benchmark.where(F.size(_tokens()) < self.min_item_tokens).count():
+            logger.warning("%d benchmark items have under %d tokens and match nothing", too_short, self.min_item_tokens)
         items = (
             _readings(benchmark.select("text").distinct())
             .selectExpr("*", "size(literal) AS item_tokens", f"least(size(forms), {self.window}) AS width")
@@ -273,13 +288,19 @@ def _windows(readings: DataFrame) -> DataFrame:
     )
 
 
+def _tokens() -> Column:
+    """The tokens of ``text``. Both patterns agree on a text without unspaced scripts, and the plain one is faster."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    by_letter, plain = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_TOKEN_OR_LETTER, _TOKEN))
+    return F.when(text.rlike(_HAS_UNSPACED), by_letter).otherwise(plain)
+
+
 def _readings(texts: DataFrame, *carry: str) -> DataFrame:
     """Each text twice: with its ``literal`` token hashes as ``forms``, and with its template.
 
     ``edges`` holds the token, from 1, at which each form starts, and then the end of the text. ``types`` is
     ``literal`` with a placeholder for every token in a slot.
     """
-    tokens = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(_TOKEN), 0)
     opens_form = f"at = 1 OR at > size(types) OR types[at - 1] != types[at - 2] OR types[at - 1] NOT IN {_SLOT_TYPES}"
     template = "transform(slice(slot_edges, 1, size(slot_edges) - 1), at -> types[at - 1])"
     readings = [
@@ -287,7 +308,7 @@ def _readings(texts: DataFrame, *carry: str) -> DataFrame:
         F.expr("struct(template AS forms, slot_edges AS edges, true AS is_template)"),
     ]
     return (
-        texts.select(*carry, F.xxhash64("text").alias("text_hash"), tokens.alias("tokens"))
+        texts.select(*carry, F.xxhash64("text").alias("text_hash"), _tokens().alias("tokens"))
         .withColumn("literal", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
         .withColumn("types", F.zip_with("tokens", "literal", _placeholder_or_literal))
         .withColumn("token_edges", F.expr("sequence(1, size(literal) + 1)"))
