@@ -60,6 +60,26 @@ def test_a_short_notice_is_never_taken_for_that_of_another_licence(text, names):
     assert [notice["license"] for notice in scan(text)[0]] == names
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        (COMMONS.format("Attribution 4.0 International").replace("work", "article"), [("CC-BY-4.0", 12 / 13)]),
+        (COMMONS.format("Attribution-ShareAlike 3.0"), [("CC-BY-SA-3.0", 13 / 14)]),
+        ("This project is licensed under the GNU General Public License, version 3", [("GPL-3.0", 11 / 12)]),
+        ("Licensed under the Apache License 2.0", [("Apache-2.0", 7 / 8)]),
+        ("Distributed under the MIT License.", [("MIT", 4 / 5)]),
+        ("Licensed under the terms of the MIT License.", [("MIT", 1)]),
+        (COMMONS.format("Attribution 1.0 Generic"), []),
+        (COMMONS.format("Attribution-NoResale 4.0 International"), []),
+        ("This project is not licensed under the GNU General Public License, version 3", []),
+        ("This work is licensed under the Lesser GNU General Public License, version 2", []),
+        ("Doves were released under the MIT dome.", []),
+    ],
+)
+def test_a_short_notice_may_be_reworded_around_the_name_of_its_licence(text, found):
+    assert [(notice["license"], notice["coverage"]) for notice in scan(text)[0]] == found
+
+
 def test_a_reworded_comment_and_a_cut_notice_report_their_coverage():
     comment = "\n # ".join([*MIT[:20], "some", "more", "words", *MIT[20:50], *MIT[55:]]).upper()
     (reworded,), (cut,), too_little = scan(comment, " ".join(MIT[:65]), " ".join(MIT[:30]))

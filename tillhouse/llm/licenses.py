@@ -26,8 +26,15 @@ WINDOW_CHARACTERS = 14
 _GRAM_CHARACTERS = 10
 _MIN_VOTE_SHARE = 0.2
 
-# In a template under this many words, one word more or less may name another licence, so it must be exact.
+# In a template under this many words, one word more or less may name another licence, so the name,
+# conditions and version must be exact. They are what is left of it without the words that frame a notice.
 _SHORT_TEMPLATE_WORDS = 16
+_FRAME_WORDS = frozenset(
+    """a an and are article available code content distributed file generic international into is it its licence
+    licenced license licensed marked of program project provided released software terms the this under universal
+    unported v version with work""".split()
+)
+_DENIALS = frozenset("aren isn longer neither never nor not unlike wasn".split())
 
 _MATCH_SCORE, _EDIT_COST = 2, 1
 _NOTICE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
@@ -43,10 +50,10 @@ def scan_licenses(
     """Every row with its ``notices`` in text order and its distinct ``licenses``, in place of columns so named.
 
     A notice has a ``license``, the ``coverage`` of its template's words, and ``start`` and ``end`` in
-    characters from 0. It may gain or lose ``band`` words at a time, but a template of under 16 words
-    must be there word for word. Of overlapping notices the best aligned stays; on a tie the better
-    covered, then the first by name. Only the whole ``text`` is read, and a null or empty one has no
-    notices. The templates are sent to every executor.
+    characters from 0. It may gain or lose ``band`` words at a time. Of a template under 16 words, those
+    that name the licence must be exact, and a rewording must not deny it. Of overlapping notices the best
+    aligned stays; on a tie the better covered, then the first by name. Only the whole ``text`` is read, and
+    a null or empty one has no notices. The templates are sent to every executor.
     """
     index = TemplateIndex(templates, min_coverage, band)
     notice_type = "ARRAY<STRUCT<license: STRING, coverage: DOUBLE, start: BIGINT, end: BIGINT>>"
@@ -123,16 +130,19 @@ class TemplateIndex:
         order = np.argsort(fingerprints)
         self._fingerprints, self._sizes = arrays.value_counts(fingerprints)
         self._templates, self._places = numbers[order], places[order]
-        # An exact copy gets every vote but perhaps the first, whose place depends on the text before it.
-        is_short = [len(words) < _SHORT_TEMPLATE_WORDS for words in self._words]
-        self._votes_needed = np.where(is_short, np.bincount(numbers) - 1, np.bincount(numbers) * _MIN_VOTE_SHARE)
+        self._votes_needed = np.bincount(numbers) * _MIN_VOTE_SHARE
+        self._names = [
+            [word for word in words if word not in _FRAME_WORDS] if len(words) < _SHORT_TEMPLATE_WORDS else None
+            for words in self._words
+        ]
+        self._naming_words = {word for name in self._names if name for word in name}
 
     def scan(self, column: pa.Array) -> pa.ListArray:
         texts = _Fingerprinted(strings_of(column))
         found = []
         for row, template, low, high in self._candidates(texts):
             wanted = self._words[template]
-            for alignment in self._alignments(texts, row, wanted, low, high):
+            for alignment in self._alignments(texts, row, template, low, high):
                 found.append((alignment, alignment.matched / len(wanted), self._licenses[template], row))
 
         notices: list[list[dict]] = [[] for _ in range(len(column))]
@@ -161,19 +171,36 @@ class TemplateIndex:
             if end - first >= self._votes_needed[templates[first]]:
                 yield int(rows[first]), int(templates[first]), int(origins[first]), int(origins[end - 1])
 
-    def _alignments(
-        self, texts: _Fingerprinted, row: int, wanted: list[str], low: int, high: int
-    ) -> Iterator[Alignment]:
-        """The best alignment in the band if it covers enough, then the same on either side of it."""
+    def _alignments(self, texts: _Fingerprinted, row: int, template: int, low: int, high: int) -> Iterator[Alignment]:
+        """The best alignment in the band if it covers enough and names the licence, then the same on either side."""
+        wanted, name = self._words[template], self._names[template]
         low, high = low - self._band, high + self._band
-        is_short = len(wanted) < _SHORT_TEMPLATE_WORDS
-        needed = len(wanted) * (1 if is_short else self._min_coverage)
+        needed = max(len(wanted) * self._min_coverage, 1)
         stretches = [(max(low, texts.first_words[row]), min(high + len(wanted), texts.first_words[row + 1]))]
         while stretches:
             first, end = map(int, stretches.pop())
-            if end - first >= max(needed, 1):
-                best = align(wanted, texts.words(first, end), low - first, high - first)
-                has_other_words = best.last - best.first + 1 > best.matched
-                if best.matched >= max(needed, 1) and not (is_short and has_other_words):
-                    yield best._replace(first=first + best.first, last=first + best.last)
+            if end - first >= needed and set(name or ()).issubset(words := texts.words(first, end)):
+                best = align(wanted, words, low - first, high - first)
+                if best.matched >= needed:
+                    if name is None or self._states_license(template, words, best):
+                        yield best._replace(first=first + best.first, last=first + best.last)
                     stretches += [(first, first + best.first), (first + best.last + 1, end)]
+
+    def _states_license(self, template: int, words: list[str], alignment: Alignment) -> bool:
+        """Whether the aligned words hold a short template's name, unbroken and not as part of a longer one."""
+        name, notice = self._names[template], words[alignment.first : alignment.last + 1]
+        if notice == self._words[template]:
+            return True
+        added = set(words[max(alignment.first - 2, 0) : alignment.last]).difference(self._words[template])
+        if not name or added & _DENIALS:
+            return False
+        notice = ["", *notice, ""]
+        places = [place for place, word in enumerate(notice) if word and word not in _FRAME_WORDS]
+        for run in zip(*(places[skipped:] for skipped in range(len(name)))):
+            neighbours = {notice[run[0] - 1], notice[run[-1] + 1]}
+            # One word alone, such as MIT, also names other things.
+            following = words[alignment.first + run[-1] :][:1]
+            is_license = len(name) > 1 or following in (["license"], ["licence"])
+            if [notice[place] for place in run] == name and is_license and not neighbours & self._naming_words:
+                return True
+        return False
