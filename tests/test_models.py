@@ -181,6 +181,15 @@ def test_a_country_that_sells_now_and_then_raises_no_alarm(spark):
     assert anomalies.unusual_days(daily_frame(spark, steady_days(noise=0.05) | rare)).isEmpty()
 
 
+def test_a_long_outage_is_flagged_at_under_one_purchase_a_day_but_a_pause_between_baskets_is_not(spark):
+    days = [date(2025, 1, 1) + timedelta(n) for n in range(200)]
+    outage = days[121:161]
+    slow = {(day, "Slow"): 100 for n, day in enumerate(days) if n % 10 not in (3, 6, 9) and day not in outage}
+    baskets = {(days[n], "Baskets"): 800 for n in (0, 20, 45, 60, 85, 100, 125, 190)}
+    flagged = anomalies.unusual_days(daily_frame(spark, steady_days(noise=0.05) | slow | baskets))
+    assert rows_of(flagged.select("jour", "pays", "anomaly")) == [(day, "Slow", "no_sales") for day in outage]
+
+
 def test_a_strong_season_is_forecast_at_nearly_its_full_size(spark):
     start = date(2025, 12, 1)
     season_start = start - forecast.YEAR

@@ -72,8 +72,9 @@ def _score_sales(selling: DataFrame) -> DataFrame:
 def _score_silences(selling: DataFrame, factors: DataFrame, last_day: date | None) -> DataFrame:
     """No purchase where n are expected has a chance of exp(-n), that of about sqrt(2n) standard deviations.
 
-    A day's n is that of a week of its silence at most: a small country's outage adds up to an alarm, while
-    the pauses of one that sells once a month do not.
+    A day's n is that of its whole silence. The rate behind n is only as sure as the k purchases that it was
+    learnt from, which raises the chance to (1 + n / k) ** -k: a small country's outage adds up to an alarm,
+    while the pauses of one that sells once a month do not.
     """
     resumes = F.coalesce(F.lead("jour").over(_by_day()), F.date_add(F.lit(last_day).cast("date"), 1))
     before = -2 * SURROUNDING_DAYS, 0
@@ -84,6 +85,9 @@ def _score_silences(selling: DataFrame, factors: DataFrame, last_day: date | Non
     def per_day(value: str) -> Column:
         return _median(f"try_divide({value}, factor)", *before) / usual_pause
 
+    # Where pauses are the rule, a day's purchases may be one basket, and the share of silent days bounds the rate.
+    occasions = F.when(_median("pause", *before) > 1, -F.log1p(-1 / usual_pause))
+    whole_silence = F.sum("factor").over(Window.partitionBy("pays", "last_sale"))
     return (
         selling.withColumns({"pause": F.datediff("jour", F.lag("jour").over(_by_day())), "resumes": resumes})
         .select(
@@ -91,19 +95,21 @@ def _score_silences(selling: DataFrame, factors: DataFrame, last_day: date | Non
             F.col("jour").alias("last_sale"),
             F.expr("datediff(resumes, jour) - 1 AS silent_days"),
             per_day("chiffre_affaires").alias("usual_revenue"),
-            per_day("nb_achats").alias("usual_purchases"),
+            F.least(per_day("nb_achats"), occasions).alias("usual_purchases"),
+            (total - longest).alias("observed_days"),
         )
         .where("silent_days > 0")
         .withColumn("jour", F.expr("explode(sequence(date_add(last_sale, 1), date_add(last_sale, silent_days)))"))
         .withColumn("weekday", F.weekday("jour"))
         .join(factors, ["pays", "weekday"])
+        .withColumn("missed_days", whole_silence)
         .selectExpr(
             "jour",
             "pays",
             "0L AS nb_achats",
             "0D AS chiffre_affaires",
             "greatest(usual_revenue * factor, 0) AS ca_attendu",
-            "-sqrt(2 * usual_purchases * if(silent_days < 7, silent_days * factor, 7)) AS score",
+            "-sqrt(2 * usual_purchases * observed_days * log1p(try_divide(missed_days, observed_days))) AS score",
         )
     )
 
