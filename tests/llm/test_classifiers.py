@@ -57,6 +57,20 @@ def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spa
     assert model.identify(docs.limit(0)).collect() == []
 
 
+def test_an_unlearned_language_and_random_letters_go_while_short_clean_texts_stay(spark):
+    random = Random(1)
+    words = f"{SENTENCES[0][1]} while a little later one old man came along to tell another long story".split()
+    examples = [("en", " ".join(random.choices(words, k=length))) for length in (1, 2, 4, 8, 16, 40, 200) * 20]
+    model = language.train(frame(spark, examples, "lang STRING, text STRING"))
+    clean = ["garden", "the old man", SENTENCES[0][1], " ".join(random.choices(words, k=2000))]
+    italian = "il tempo era bello e i bambini giocavano in giardino con i loro amici fino alla fine della lunga storia"
+    # Made up for the test: words of random letters.
+    noise = " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(2000))
+    docs = documents(spark, enumerate([*clean, italian, noise]))
+    assert model.identify(docs).where(f"score <= {2 / model.encoder.dimensions**0.5}").isEmpty()
+    assert_same_rows(model.recognised(docs).select("text"), zip(clean))
+
+
 def test_without_labels_nothing_is_identified_and_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words")])
     for examples, expected in (([], "und"), ([("b", "same words"), ("a", "same words")], "a")):

@@ -10,7 +10,7 @@ The model has the same size whatever the corpus and its scripts.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from unicodedata import category
 
@@ -30,6 +30,13 @@ MAX_LANGUAGES = 2048
 
 _GRAMS_PER_PRODUCT = 512
 
+# A text's length is its number of distinct n-grams, in bands of which two make a doubling.
+_LENGTH_BANDS = 64
+
+# A text is foreign if it scores under this share of the median at its length, and so many interquartile ranges
+# below it. A range seen in n examples is widened by _UNSEEN_RANGE / n, since a few examples understate it.
+_FOREIGN_SHARE, _FOREIGN_RANGES, _UNSEEN_RANGE = 0.5, 3, 0.1
+
 logger = logging.getLogger(__name__)
 
 
@@ -55,6 +62,10 @@ class Encoder:
         An n-gram counts with the rounded square root of its count in a text, so no repeated word
         dominates. Sums of whole numbers do not depend on how texts are batched.
         """
+        return self.profiles_and_bands(texts, groups)[0]
+
+    def profiles_and_bands(self, texts: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``profiles`` of the groups, and the length band of each text."""
         grams, gram_of, text_of, counts = self._count_grams(texts)
         weights, group_of = np.sqrt(counts, dtype=np.float32).round(), groups[text_of]
         profiles = np.zeros((groups.max() + 1, self.dimensions), np.float32)
@@ -66,7 +77,7 @@ class Encoder:
             cells = (np.cumsum(in_use) - 1)[group_of[part]] * len(vectors) + gram_of[part] - first
             np.add.at(matrix.ravel(), cells, weights[part])
             profiles[in_use] += matrix @ vectors
-        return profiles
+        return profiles, (2 * np.log2(np.bincount(text_of, minlength=len(texts)).clip(1))).astype(np.int64)
 
     def gram_vectors(self, grams: np.ndarray) -> np.ndarray:
         """A vector of signs for each row of code points. Signs are kept as bits, whose product is XOR."""
@@ -100,11 +111,16 @@ class Encoder:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """One prototype of unit length for each language, in alphabetical order."""
+    """One prototype of unit length for each language, in alphabetical order.
+
+    ``magnitudes`` are the lengths that the prototypes had as sums over the ``examples``.
+    """
 
     encoder: Encoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    magnitudes: np.ndarray
+    examples: DataFrame | None
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row with ``lang_pred`` and ``score``, the cosine cut to 0..1, in place of columns so named.
@@ -116,29 +132,75 @@ class LanguageModel:
         return docs.withColumns({"lang_pred": best["language"], "score": best["score"]})
 
     def recognised(self, docs: DataFrame, min_deviations: float = 2.0) -> DataFrame:
-        """The rows, unchanged, whose text resembles a known language more than chance would have it.
+        """The rows, unchanged, whose text resembles a known language about as its examples of that length do.
 
-        The cosine of unrelated profiles has a standard deviation of one over the root of the dimensions.
+        The examples are read once more to learn how they score. A text must also beat chance: the cosine of
+        unrelated profiles has a standard deviation of one over the root of the dimensions.
         A model that learned no language has no grounds to reject a text, unless that has no letter.
         """
         if not self.languages:
             logger.warning("no language was learned, so every text with a letter is kept")
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        return docs.where(self._best(docs)["score"] > min_deviations / self.encoder.dimensions**0.5)
+        levels = np.maximum(self._rejection_levels(), min_deviations / self.encoder.dimensions**0.5)
+        model = self._for_executors()
+
+        def resembles(column: pa.Array) -> pa.Array:
+            numbers, scores, bands = model._nearest(strings_of(column))
+            return pa.array((numbers >= 0) & (scores > levels[numbers, bands]))
+
+        return docs.where(execution.per_text(docs, "text", resembles, "BOOLEAN"))
+
+    def _rejection_levels(self) -> np.ndarray:
+        """By language and length band, the score up to which a text is foreign."""
+        summaries = (
+            execution.map_slices(self.examples, self._for_executors()._own_scores, "lang LONG, band LONG, score DOUBLE")
+            .groupBy("lang", "band")
+            .agg(F.count("*").alias("n"), F.expr("percentile(score, array(0.25, 0.5, 0.75)) AS quartiles"))
+            .groupBy("lang")
+            .agg(F.expr("sort_array(collect_list(concat(array(double(band), double(n)), quartiles)))"))
+        )
+        levels = np.zeros((len(self.languages), _LENGTH_BANDS))
+        # Below the shortest example, a cosine falls with the root of the length.
+        roots = 2 ** (np.arange(_LENGTH_BANDS) / 4)
+        for number, summary in summaries.collect():
+            bands, counts, lower, medians, upper = np.array(summary).T
+            seen = roots[bands.astype(int)]
+            typical = np.interp(roots, [0, *seen], [0, *medians])
+            ranges = np.interp(roots, seen, upper - lower + _UNSEEN_RANGE / counts)
+            levels[number] = np.minimum(typical * _FOREIGN_SHARE, typical - _FOREIGN_RANGES * ranges)
+        # Random letters have more distinct n-grams than any prose, and must not set the level of the top bands.
+        return np.maximum.accumulate(levels, axis=1)
+
+    def _own_scores(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Each example's cosine with the others of its language, rounded so that exact quartiles take little room."""
+        numbers = pc.index_in(batch["lang"], pa.array(self.languages)).to_numpy().astype(np.int64)
+        profiles, bands = self.encoder.profiles_and_bands(strings_of(batch["text"]), np.arange(len(numbers)))
+        others = (self.prototypes * self.magnitudes[:, None]).round()[numbers] - profiles
+        scores = np.einsum("ij,ij->i", _unit_rows(profiles), _unit_rows(others))
+        return pa.record_batch({"lang": numbers, "band": bands, "score": scores.round(3)})
+
+    def _for_executors(self) -> LanguageModel:
+        return replace(self, examples=None)
 
     def _best(self, docs: DataFrame) -> Column:
-        return execution.per_text(docs, "text", self._classify, "language STRING, score DOUBLE")
+        return execution.per_text(docs, "text", self._for_executors()._classify, "language STRING, score DOUBLE")
 
     def _classify(self, column: pa.Array) -> pa.StructArray:
-        texts = strings_of(column)
-        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        numbers, scores, _ = self._nearest(strings_of(column))
+        languages = np.array([*self.languages, UNDETERMINED], object)[numbers]
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["language", "score"])
+
+    def _nearest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the number of the nearest language or -1, the cosine with it, and the length band."""
+        numbers, scores, bands = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         lettered = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
         if lettered and self.languages:
-            profiles = self.encoder.profiles([texts[row] for row in lettered], np.arange(len(lettered)))
+            own = [texts[row] for row in lettered]
+            profiles, bands[lettered] = self.encoder.profiles_and_bands(own, np.arange(len(own)))
             cosines = _unit_rows(profiles) @ self.prototypes.T
-            languages[lettered] = np.array(self.languages, object)[cosines.argmax(axis=1)]
+            numbers[lettered] = cosines.argmax(axis=1)
             scores[lettered] = cosines.max(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["language", "score"])
+        return numbers, scores, bands
 
 
 def train(labelled: DataFrame, encoder: Encoder = Encoder()) -> LanguageModel:
@@ -163,7 +225,8 @@ def train(labelled: DataFrame, encoder: Encoder = Encoder()) -> LanguageModel:
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     prototypes = np.array([row.prototype for row in rows]).reshape(len(rows), encoder.dimensions)
-    return LanguageModel(encoder, tuple(row.lang for row in rows), _unit_rows(prototypes))
+    languages = tuple(row.lang for row in rows)
+    return LanguageModel(encoder, languages, _unit_rows(prototypes), np.linalg.norm(prototypes, axis=1), examples)
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
