@@ -119,3 +119,36 @@ def test_labels_are_broadcast_only_within_the_limit(spark, limit, broadcast):
 @pytest.mark.parametrize("rows", [[], [("idiot", 1)], [("", 0), ("", 1)]])
 def test_too_few_labels_teach_no_terms(spark, rows):
     assert toxicity.train(frame(spark, rows, "text STRING, toxic INT")).terms == toxicity.DEFAULT_TERMS
+
+
+def test_texts_are_not_sorted_to_meet_many_labels(spark):
+    labels = frame(spark, [(1, 1), (3, 0)], "doc_id BIGINT, toxic INT")
+    with session_settings(spark, NO_BROADCAST):
+        assert "Sort" not in executed_plan(toxicity.with_labels(documents(spark, [(1, "a"), (2, "b")]), labels, 1))
+
+
+def test_folding_keeps_the_texts_of_a_batch_apart():
+    texts = ["", " 1d\u200b10t\n\n", "\u200b", "5708 , !!", "a \u200b b0y!"]
+    assert toxicity.fold(texts) == ["", "idiot", "", "5708 !!", "a boy"]
+    assert toxicity.fold([]) == []
+
+
+def test_only_terms_that_can_be_attested_are_kept_and_the_model_is_the_same(spark, monkeypatch):
+    random = Random(3)
+    rows = [(" ".join([*prose(random, 20), "zorgu", *prose(random, 20)]), 1) for _ in range(30)]
+    rows += [(" ".join([*prose(random, 20), *(f"{row}{n:02}" for n in range(20))]), 0) for row in range(300)]
+    labelled, stored, store = frame(spark, rows, "text STRING, toxic INT"), [], toxicity.materialize
+
+    def recorded(terms):
+        stored.append(store(terms))
+        return stored[-1]
+
+    monkeypatch.setattr(toxicity, "materialize", recorded)
+    model = toxicity.train(labelled)
+    assert "zorgu" in model.terms
+    assert sum(terms.count() for terms in stored) < 400
+
+    evidence = toxicity._term_evidence
+    monkeypatch.setattr(toxicity, "_term_evidence", lambda *arguments: evidence(*arguments[:-1], 0.0))
+    monkeypatch.setattr(toxicity, "_BROADCAST_TERMS", 0)
+    assert toxicity.train(labelled) == model

@@ -60,7 +60,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(5, 0)
-    model = toxicity.train(toxicity.with_labels(docs.where(~held_out), read_table(spark, data_dir, "labels")))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train(toxicity.with_labels(docs.where(~held_out), labels))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
 

@@ -8,10 +8,12 @@ into a score. Terms and curve can be learned from labelled documents, in any lan
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -21,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, execution
-from tillhouse.llm.text import Characters, Texts, strings_of
-from tillhouse.runtime import materialize
+from tillhouse.llm.text import SPACE, Characters, Texts, strings_of
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.runtime import bounded_tasks, materialize
 
 # English abuse by weight. A term is a word or phrase; with a final * it is the start of a word.
 _ABUSE = {
@@ -55,6 +58,9 @@ _INVISIBLE = "\u200b"
 _PRIOR_WORDS = 20
 _STEM_LETTERS = (4, 6)
 
+_MATCH_TYPE = "density DOUBLE, n_matches BIGINT"
+_ROUNDING_ROOM = 1e-9
+
 # How far a fitted intercept and slope are expected to lie from those of the starting model.
 _CURVE_DEVIATIONS = (2.0, 20.0)
 _NEWTON_STEPS = 100
@@ -62,6 +68,9 @@ _NEWTON_STEPS = 100
 # About 50 MB as a hash table.
 BROADCAST_LABELS = 1_000_000
 
+# Up to this many candidate terms go to the clean texts; beyond that, the counts of all terms are shuffled.
+_BROADCAST_TERMS = 1_000_000
+
 
 def _plain_character(character: str) -> str:
     """Accented letters stay, since they tell words apart; an accent that forms no letter is decoration."""
@@ -79,11 +88,20 @@ def _unmasked(word: str) -> str:
 
 def fold(texts: list[str]) -> list[str]:
     """Each text as lower-case words without disguises or punctuation, one space apart."""
-    composed = [unicodedata.normalize("NFC", text) for text in texts]
-    return [
-        " ".join([word if word.isalpha() else _unmasked(word) for word in text.replace(_INVISIBLE, "").split()])
-        for text in Characters.of(composed, _plain_character).strings()
-    ]
+    plain = Characters.of([unicodedata.normalize("NFC", text) for text in texts], _plain_character)
+    # No line break is left among the plain characters, so one can mark the start of each text.
+    plain.points[plain.offsets[:-1]] = ord("\n")
+    points = plain.points[plain.points != ord(_INVISIBLE)]
+    points = points[(points != SPACE) | np.roll(points > SPACE, 1)]
+
+    # Only words with a digit or symbol can be masked, and all of those lie between the space and "A".
+    gaps = np.append(np.flatnonzero(points <= SPACE), len(points))
+    masked = np.unique(np.searchsorted(gaps, np.flatnonzero((points > SPACE) & (points < ord("A")))))
+    cuts = np.column_stack([gaps[masked - 1] + 1, gaps[masked]]).ravel().tolist()
+    joined = points.tobytes().decode("utf-32-le")
+    pieces = [joined[start:end] for start, end in pairwise([0, *cuts, len(joined)])]
+    pieces[1::2] = map(_unmasked, pieces[1::2])
+    return [text.rstrip(" ") for text in "".join(pieces).split("\n")[1:]]
 
 
 def _patterns(terms: list[str]) -> list[str]:
@@ -106,7 +124,7 @@ class ToxicityModel:
         Only the whole ``text`` is read; a null or empty one has density 0. Of several terms that start at
         the same word, the heaviest counts.
         """
-        found = execution.per_text(docs, "text", self._match, "density DOUBLE, n_matches BIGINT")
+        found = execution.per_text(docs, "text", self._match, _MATCH_TYPE)
         score = 1 / (1 + F.exp(-(self.intercept + self.slope * F.sqrt(found["density"]))))
         return docs.withColumns({"score": score, "density": found["density"], "n_matches": found["n_matches"]})
 
@@ -134,7 +152,12 @@ class ToxicityModel:
         return [weight for first, weight in weights.items() if first not in excused]
 
     def _match(self, column: pa.Array) -> pa.StructArray:
-        texts = fold(strings_of(column))
+        return self._measure(fold(strings_of(column)))
+
+    def _match_folded(self, column: pa.Array) -> pa.StructArray:
+        return self._measure(strings_of(column))
+
+    def _measure(self, texts: list[str]) -> pa.StructArray:
         found = [self._weights_in(text) for text in texts]
         densities = [sum(weights) / (text.count(" ") + 1 + _PRIOR_WORDS) for text, weights in zip(texts, found)]
         columns = [pa.array(densities, pa.float64()), pa.array(map(len, found), pa.int64())]
@@ -145,11 +168,13 @@ def with_labels(docs: DataFrame, labels: DataFrame, broadcast_labels: int = BROA
     """The ``text`` and ``toxic`` of the documents whose ``doc_id`` has a label, as ``train`` takes them.
 
     A label is tiny beside its text, so up to ``broadcast_labels`` of them go to the texts. Beyond that
-    number, both are shuffled.
+    number, both are shuffled, and the texts stream past each task's labels without being sorted.
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
     if known.count() <= broadcast_labels:
         known = F.broadcast(known)
+    elif not fits_broadcast(known):
+        known = known.hint("shuffle_hash")
     return docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
 
 
@@ -167,12 +192,17 @@ def train(
     in clean ones, with a log-likelihood ratio of ``min_evidence``. ``max_terms`` is the size of the model
     that goes to every executor; the best attested terms fill it. Without both labels nothing is learned.
     """
-    rows = labelled.selectExpr("string(text) AS text", "int(toxic) AS toxic").dropna()
-    examples = execution.stored_result(labelled.sparkSession, lambda: rows.where("toxic IN (0, 1)"))
-    if examples.select("toxic").distinct().count() < 2:
+    rows = labelled.selectExpr("string(text) AS text", "int(toxic) AS toxic").dropna().where("toxic IN (0, 1)")
+    folded = execution.map_slices(rows, _fold_examples, "text STRING, toxic INT, n_words BIGINT")
+    examples = execution.stored_result(labelled.sparkSession, lambda: folded)
+    words = dict(examples.groupBy("toxic").agg(F.expr("double(greatest(sum(n_words), 1))")).collect())
+    if len(words) < 2:
         return start
-    attested = _term_evidence(examples).where((F.col("lift") >= min_lift) & (F.col("evidence") >= min_evidence))
-    learned = attested.orderBy(F.desc("evidence"), "term").select("term", "weight", "toxic").take(max_terms)
+    with bounded_tasks(examples):
+        # With a lift below 1, a term can also owe its evidence to being rare in toxic texts.
+        terms = _term_evidence(examples, words[1], words[0], min_evidence if min_lift >= 1 else 0.0)
+        attested = terms.where((F.col("lift") >= min_lift) & (F.col("evidence") >= min_evidence))
+        learned = attested.orderBy(F.desc("evidence"), "term").select("term", "weight", "toxic").take(max_terms)
     return _calibrated(replace(start, terms={**start.terms, **_without_idle_stems(learned)}), examples)
 
 
@@ -185,55 +215,76 @@ def _without_idle_stems(learned: Sequence[tuple[str, float, float]]) -> dict[str
     return {term: weight for term, weight, _ in learned if term not in idle}
 
 
+def _fold_examples(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = fold(strings_of(batch["text"]))
+    n_words = pa.array([text.count(" ") + bool(text) for text in texts], pa.int64())
+    return pa.record_batch({"text": pa.array(texts, pa.string()), "toxic": batch["toxic"], "n_words": n_words})
+
+
 def _count_uses(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Uses of each word and stem: in toxic texts per ``context`` of two neighbours, in clean ones with none."""
-    folded = pa.array(fold(strings_of(batch["text"])), pa.string())
-    words = Texts.of(folded).words()
-    spelled = pc.list_flatten(pc.split_pattern(folded.filter(pc.not_equal(folded, "")), " "))
+    """Uses of each word and stem in folded texts."""
+    counted = pc.value_counts(_spelled(batch["text"]))
+    return _with_stems(pa.table({"term": counted.field("values"), "uses": counted.field("counts")}))
+
+
+def _count_uses_by_context(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Uses of each word and stem in folded texts, per ``context`` of two neighbours."""
+    words = Texts.of(batch["text"]).words()
     rows = arrays.owners(words.counts)
     before, after = (np.where(np.roll(rows, step) == rows, np.roll(words.hashes, step), 0) for step in (1, -1))
     before[:1] = after[-1:] = 0
-    is_clean = batch["toxic"].to_numpy()[rows] == 0
-    contexts = pa.array((arrays.mix(before) + after).astype(np.uint32).view(np.int32), mask=is_clean)
+    contexts = (arrays.mix(before) + after).astype(np.uint32).view(np.int32)
+    uses = pa.table({"term": _spelled(batch["text"]), "context": contexts, "uses": np.ones(len(rows), np.int64)})
+    return _with_stems(_summed(uses))
 
-    def totals(table: pa.Table) -> pa.Table:
-        summed = table.group_by(["term", "context"], use_threads=False).aggregate([("uses", "sum")])
-        return summed.rename_columns({"uses_sum": "uses"})
 
-    whole = totals(pa.table({"term": spelled, "context": contexts, "uses": np.ones(len(rows), np.int64)}))
+def _spelled(folded: pa.Array) -> pa.Array:
+    return pc.list_flatten(pc.split_pattern(folded.filter(pc.not_equal(folded, "")), " "))
+
+
+def _summed(uses: pa.Table) -> pa.Table:
+    keys = [name for name in uses.column_names if name != "uses"]
+    return uses.group_by(keys, use_threads=False).aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"})
+
+
+def _with_stems(whole: pa.Table) -> pa.RecordBatch:
+    """The uses of whole words, followed by those of their stems."""
     tables = [whole]
     for letters in _STEM_LETTERS:
         long = whole.filter(pc.greater_equal(pc.utf8_length(whole["term"]), letters))
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(long["term"], 0, letters), "*", "")
-        tables.append(totals(long.set_column(0, "term", stems)))
+        tables.append(_summed(long.set_column(0, "term", stems)))
     counted = pa.concat_tables(tables)
     return pa.record_batch({name: counted[name].combine_chunks() for name in counted.column_names})
 
 
-def _term_evidence(examples: DataFrame) -> DataFrame:
-    """``lift``, ``evidence`` and ``weight`` of every candidate term.
+def _term_evidence(examples: DataFrame, toxic_words: float, clean_words: float, min_evidence: float) -> DataFrame:
+    """``lift``, ``evidence`` and ``weight`` of every term whose toxic uses could give it ``min_evidence``.
 
     Copies of one toxic text would make all its rare words look toxic. Toxic uses therefore count by the
     effective number of their contexts, which is 1 for any number of uses between the same two words.
+
+    Clean uses only weaken the evidence of a toxic term. Most of the vocabulary falls short even without
+    any, so it is left out before the counts of the clean texts are shuffled.
     """
-    schema = "term STRING, context INT, uses BIGINT"
-    uses = execution.map_slices(examples, _count_uses, schema, 4 * execution.SLICE_BYTES)
-    terms = materialize(
-        uses.groupBy("term", "context")
+    base = toxic_words / (toxic_words + clean_words)
+    toxic, clean = F.expr("toxic * toxic / squares"), F.expr("coalesce(clean, 0)")
+    clean_texts, toxic_texts = (examples.where(F.col("toxic") == label).select("text") for label in (0, 1))
+    slice_bytes = 4 * execution.SLICE_BYTES
+    candidates = materialize(
+        execution.map_slices(toxic_texts, _count_uses_by_context, "term STRING, context INT, uses BIGINT", slice_bytes)
+        .groupBy("term", "context")
         .agg(F.sum("uses").cast("double").alias("uses"))
         .groupBy("term")
-        .agg(
-            F.expr("sum(if(context IS NULL, uses, 0)) AS clean"),
-            F.expr("sum(if(context IS NULL, 0, uses)) AS toxic"),
-            F.expr("sum(if(context IS NULL, 0, uses * uses)) AS squares"),
-        )
+        .agg(F.expr("sum(uses) AS toxic"), F.expr("sum(uses * uses) AS squares"))
+        .where(toxic * (_ROUNDING_ROOM - math.log(base)) >= min_evidence)
     )
-    totals = terms.where("NOT endswith(term, '*')").agg(F.sum("toxic"), F.sum("clean")).first()
-    toxic_words, clean_words = (total or 1.0 for total in totals)
-    base = toxic_words / (toxic_words + clean_words)
-    toxic, clean = F.expr("toxic * toxic / squares"), F.col("clean")
+    uses = execution.map_slices(clean_texts, _count_uses, "term STRING, uses BIGINT", slice_bytes)
+    if candidates.count() <= _BROADCAST_TERMS:
+        uses = uses.join(F.broadcast(candidates.select("term")), "term", "left_semi")
+    terms = candidates.join(uses.groupBy("term").agg(F.expr("double(sum(uses)) AS clean")), "term", "left")
     share = toxic / (toxic + clean)
-    return terms.where("toxic > 0").select(
+    return terms.select(
         "term",
         "toxic",
         (toxic / toxic_words / ((clean + 0.5) / clean_words)).alias("lift"),
@@ -244,7 +295,9 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the curve by Newton's method to a histogram of the examples, with the present curve as the prior."""
-    cells = model.score(examples).groupBy(F.round(F.sqrt("density"), 3)).agg(F.count("*"), F.sum("toxic"))
+    found = execution.per_text(examples, "text", model._match_folded, _MATCH_TYPE)
+    measured = examples.withColumn("density", found["density"])
+    cells = measured.groupBy(F.round(F.sqrt("density"), 3)).agg(F.count("*"), F.sum("toxic"))
     roots, totals, toxic = np.array(sorted(cells.collect()), float).T
     features = np.column_stack([np.ones_like(roots), roots])
     prior, stiffness = np.array([model.intercept, model.slope]), np.diag(1 / np.square(_CURVE_DEVIATIONS))

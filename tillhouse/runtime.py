@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -32,6 +33,11 @@ SESSION_DEFAULTS = {
 
 _CONCURRENT_JOBS = 8
 
+# Rows take 20 to 40 times their compressed size in a hash table or a sort, so these come to a few hundred MB.
+_SCAN_BYTES_PER_TASK = 8 * 2**20
+_SHUFFLE_BYTES_PER_TASK = 8 * 2**20
+_INPUT_BYTES_PER_PARTITION = 4 * 2**20
+
 _written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
 
 
@@ -130,6 +136,39 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size != unknown)
+
+
+@contextmanager
+def bounded_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """Give the jobs that run in a block more tasks as their ``inputs`` grow, rather than larger ones.
+
+    Spark sizes tasks for rows that stream through them. This is for jobs that group by nearly unique
+    keys, whose tasks hold all that they read. A session that already cuts finer keeps its settings.
+    They apply to the whole session, so start concurrent jobs inside one block, not each in its own.
+    """
+    spark = inputs[0].sparkSession
+
+    def at_most(name: str, limit: int) -> dict[str, str]:
+        present = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+        return {name: str(limit)} if limit < present else {}
+
+    settings = {
+        **at_most("spark.sql.files.maxPartitionBytes", _SCAN_BYTES_PER_TASK),
+        **at_most("spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLE_BYTES_PER_TASK),
+    }
+    partitions = math.ceil(sum(map(source_bytes, inputs)) / _INPUT_BYTES_PER_PARTITION)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    with session_settings(spark, settings):
+        yield
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 
