@@ -12,7 +12,7 @@ from tillhouse.operators import cleaning, totals
 from tillhouse.operators.frames import computed_once, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import cumulate, quantile
-from tillhouse.runtime import materialize
+from tillhouse.runtime import bounded_tasks, materialize
 from tillhouse.specs import CUSTOMERS, PURCHASES
 
 
@@ -48,6 +48,8 @@ def cube(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     A buyer has one country, so distinct buyers add up across countries. Only the four subsets of year
     and product are therefore formed per buyer, and the country is rolled up on the small result. Unlike
     ``DataFrame.cube``, exploding keeps the partitioning by buyer that the join leaves.
+
+    There are more cells per buyer than purchases, so the cube is computed at once, in tasks of bounded size.
     """
 
     def itself_and_all(name: str) -> Column:
@@ -55,7 +57,7 @@ def cube(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
     cell = ["annee", "pays", "produit"]
     sums = [F.expr("sum(nb_achats) AS nb_achats"), F.expr("sum(montant) AS montant")]
-    return (
+    cells = (
         totals.buyer_sales(purchases, Grain.YEAR, "produit")
         .join(customers.select("id_client", "pays"), "id_client", "left")
         .withColumn("annee", itself_and_all("date_achat"))
@@ -72,6 +74,8 @@ def cube(purchases: DataFrame, customers: DataFrame) -> DataFrame:
             revenue().alias("chiffre_affaires"),
         )
     )
+    with bounded_tasks(purchases, customers):
+        return materialize(cells)
 
 
 def reconciliation(purchases: DataFrame, customers: DataFrame) -> DataFrame:
