@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_same_rows, delivered, rows_of
-from tillhouse.operators import cleaning, revenue
+from tillhouse.operators import cleaning, quality, revenue
 from tillhouse.runtime import materialize, session_settings, size_in_bytes
 from tillhouse.specs import PURCHASES
 
@@ -46,3 +46,12 @@ def test_the_cube_is_cut_by_the_size_of_its_input(spark, purchases):
     rows, tasks = rows_and_tasks(spark, lambda: revenue.cube(cleaning.clean(purchases, PURCHASES), customers))
     assert_same_rows([row[3:] for row in rows], [(600, 200, 1500.0)] * 8)
     assert tasks >= TASKS
+
+
+def test_the_column_profile_is_cut_by_the_size_of_its_input(spark, purchases):
+    rows, tasks = rows_and_tasks(
+        spark, lambda: quality.column_profile(purchases, PURCHASES).select("column_name", "nb_distinct", "top_count")
+    )
+    constant = [(name, 1, 600) for name in ("date_achat", "montant", "produit")]
+    assert_same_rows(rows, [("id_achat", 600, 1), ("id_client", 200, 3), *constant])
+    assert tasks >= TASKS

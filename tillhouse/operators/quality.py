@@ -13,6 +13,7 @@ from tillhouse.functions.values import Kind, has_value, is_missing, is_unreadabl
 from tillhouse.operators.cleaning import keep_first, usable, with_required_values
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import cumulate, quantile
+from tillhouse.runtime import bounded_tasks, materialize
 from tillhouse.specs import Spec
 
 TYPED_KINDS = (Kind.ID, Kind.AMOUNT, Kind.DATE)
@@ -108,6 +109,7 @@ def column_profile(delivered: DataFrame, spec: Spec) -> DataFrame:
     """One row per declared column: missing, unreadable, distinct, longest and commonest values.
 
     One scan counts every distinct text, and each text is then examined once however often it occurs.
+    Ids and times hardly repeat, so the profile is computed at once, in tasks of bounded size.
     """
     texts = delivered.unpivot([], list(spec.columns), "column_name", "text")
     # A zero count for each column keeps its row when the table is empty.
@@ -121,7 +123,7 @@ def column_profile(delivered: DataFrame, spec: Spec) -> DataFrame:
             for name in spec.columns_of(*TYPED_KINDS)
         ),
     )
-    return (
+    profile = (
         texts.groupBy("column_name", "text")
         .count()
         .union(declared)
@@ -142,6 +144,8 @@ def column_profile(delivered: DataFrame, spec: Spec) -> DataFrame:
             "-top.rarity AS top_count",
         )
     )
+    with bounded_tasks(delivered):
+        return materialize(profile)
 
 
 def delivery_delays(delivered: DataFrame, spec: Spec, grace_days: int = 7) -> DataFrame:
