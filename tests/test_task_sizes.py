@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_same_rows, delivered, rows_of
 from tillhouse.operators import cleaning, quality, revenue
+from tillhouse.plans.current_state import CURRENT_PURCHASES
 from tillhouse.runtime import materialize, session_settings, size_in_bytes
 from tillhouse.specs import PURCHASES
 
@@ -55,3 +56,14 @@ def test_the_column_profile_is_cut_by_the_size_of_its_input(spark, purchases):
     constant = [(name, 1, 600) for name in ("date_achat", "montant", "produit")]
     assert_same_rows(rows, [("id_achat", 600, 1), ("id_client", 200, 3), *constant])
     assert tasks >= TASKS
+
+
+def test_an_upsert_is_cut_by_the_size_of_its_input(spark, purchases, lake):
+    def upserted() -> DataFrame:
+        CURRENT_PURCHASES.upsert(lake, purchases)
+        return lake.read(CURRENT_PURCHASES.table).select("id_achat", "nb_deliveries")
+
+    CURRENT_PURCHASES.upsert(lake, purchases.where("seq <= 300"))
+    rows, tasks = rows_and_tasks(spark, upserted)
+    assert_same_rows(rows, [(number, 1) for number in range(600)])
+    assert tasks >= TASKS

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
 from tillhouse.plans import silver
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import bounded_tasks, concurrently
 from tillhouse.sources.lake import Lake, Table
 from tillhouse.specs import CUSTOMERS, PURCHASES, Spec
 
@@ -37,8 +37,11 @@ class CurrentState:
         return Table(f"state/applied_{self.spec.name}", {"seq": "BIGINT"})
 
     def upsert(self, lake: Lake, delivered: DataFrame) -> None:
-        """Apply delivered rows, in any order. Rows applied before are skipped, so counts stay right."""
-        with lake.transaction() as transaction:
+        """Apply delivered rows, in any order. Rows applied before are skipped, so counts stay right.
+
+        New and stored rows are sorted by their key, so the number of tasks follows the size of both.
+        """
+        with lake.transaction() as transaction, bounded_tasks(delivered, transaction.read(self.table)):
             new = cleaning.unseen(delivered, transaction.read(self._applied))
             rows = cleaning.usable(new, self.spec).selectExpr(
                 "*", "delivered_on AS first_delivered_on", "1L AS nb_deliveries"

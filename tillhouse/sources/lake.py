@@ -178,6 +178,17 @@ def _switch(folder: Folder, note: str, renames: Sequence[Sequence[str]]) -> None
     _own_commits.pop(note, None)
 
 
+def _in_files_with(located: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``_file`` holds any of the keys.
+
+    A path is many times as long as a key, so only its hash is shuffled and sorted with each row. At worst,
+    equal hashes select a file too many. The generator keeps Spark from hashing only after the join.
+    """
+    hashed = located.select(F.inline(F.array(F.struct(*keys.columns, F.xxhash64("_file").alias("_file_hash")))))
+    found = hashed.join(keys, keys.columns, "semi").select("_file_hash").distinct()
+    return located.join(F.broadcast(found), F.xxhash64("_file") == F.col("_file_hash"), "semi")
+
+
 @dataclass
 class _Change:
     """What a transaction does to a table: its ``staged`` folders, and the files or the whole that they supersede."""
@@ -248,7 +259,7 @@ class Transaction(Lake):
         if inside := self._locations_inside(table):
             located = self._load(table, inside, "_metadata.file_path AS _file")
             is_condition = isinstance(targets, Column)
-            hits = located.where(targets) if is_condition else located.join(targets, targets.columns, "semi")
+            hits = located.where(targets) if is_condition else _in_files_with(located, targets)
             # One name per file: no more than Spark itself holds to plan the scan.
             touched = sorted(self.folder.name_of(uri) for (uri,) in hits.select("_file").distinct().collect())
         self.append(table, change(self._load(table, touched)))
