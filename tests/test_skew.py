@@ -61,6 +61,20 @@ def test_a_busy_buyer_is_split_without_a_search_for_hot_keys(spark, monkeypatch,
         assert "Join(skew=true) [id_client" in executed_plan(report(purchases, customers))
 
 
+def test_purchases_are_sorted_to_meet_their_buyers_only_if_those_are_too_many_to_hold(spark, monkeypatch):
+    purchases = spark.range(300).selectExpr("id AS seq", "nullif(id % 100, 7) AS id_client")
+    customers = spark.range(80).selectExpr("id AS id_client", "string(nullif(id % 3, 0)) AS pays")
+    expected = rows_of(purchases.join(customers, "id_client", "left").select("seq", "id_client", "pays"))
+    with session_settings(spark, NO_BROADCAST):
+        hashed = totals.with_country(purchases, customers)
+        assert "Sort" not in executed_plan(hashed)
+        monkeypatch.setattr("tillhouse.operators.joins._HASHED_BYTES_PER_PARTITION", 1)
+        merged = totals.with_country(purchases, customers)
+        assert "SortMergeJoin" in executed_plan(merged)
+    assert_same_rows(hashed, expected)
+    assert_same_rows(merged, expected)
+
+
 def test_ranks_continue_from_one_range_to_the_next(spark):
     random = Random(8)
     rows = [(random.choice(["a", "a", "a", "b", None]), random.randrange(5), number) for number in range(500)]

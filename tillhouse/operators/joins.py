@@ -21,6 +21,9 @@ _SUMMARIES_PER_CORE = 4
 # Up to this many keys are handed to a scan one by one; more are handed over as their range.
 _LISTED_KEYS = 1000
 
+# A hash table cannot spill, so a task builds one from no more than this much of a stored dimension.
+_HASHED_BYTES_PER_PARTITION = 16 * 2**20
+
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> list:
     """Every value held by more than ``share`` of the rows, and perhaps some rarer ones.
@@ -86,11 +89,18 @@ def lookup_in_one_pass(
     several tasks. For that the dimension must not come straight from an aggregate, so it is stored, and
     the caller's next step must not group or join by the same keys. A session without adaptive skew
     handling gets the salted ``lookup``.
+
+    A task holds only its share of the dimension, as a hash table, and the facts stream past it unsorted.
+    Both are sorted only where that share is too large to hold.
     """
     settings = (facts.sparkSession.conf.get(f"spark.sql.adaptive.{name}") for name in ("enabled", "skewJoin.enabled"))
     if fits_broadcast(dimension) or any(value.lower() != "true" for value in settings):
         return lookup(facts, dimension, keys, spread_by=spread_by, how=how)
-    return facts.join(materialize(dimension), list(keys), how)
+    stored = materialize(dimension)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not fits_broadcast(stored) and size_in_bytes(stored) <= partitions * _HASHED_BYTES_PER_PARTITION:
+        stored = stored.hint("shuffle_hash")
+    return facts.join(stored, list(keys), how)
 
 
 def may_hold(keys: DataFrame, column: str) -> Column:
