@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_same_rows, delivered, rows_of
 from tillhouse.operators import cleaning, quality, revenue
+from tillhouse.plans import audit, gold, silver
 from tillhouse.plans.current_state import CURRENT_PURCHASES
 from tillhouse.runtime import materialize, session_settings, size_in_bytes
 from tillhouse.specs import PURCHASES
@@ -67,3 +69,20 @@ def test_an_upsert_is_cut_by_the_size_of_its_input(spark, purchases, lake):
     rows, tasks = rows_and_tasks(spark, upserted)
     assert_same_rows(rows, [(number, 1) for number in range(600)])
     assert tasks >= TASKS
+
+
+def test_the_listing_of_open_tables_is_cut_by_their_size(spark, purchases, tmp_path):
+    for table in (*silver.TABLES.values(), *(gold.KPIS[name].table for name in gold.SERVED)):
+        content = purchases if table is silver.TABLES[PURCHASES] else table.empty(spark)
+        content.write.parquet(str(tmp_path / table.name))
+    rows, tasks = rows_and_tasks(spark, lambda: audit.open_tables(spark, str(tmp_path)))
+    assert ("silver", "achats", "id_client", "string", 600, 0, 200) in rows
+    assert tasks >= TASKS
+
+
+def test_a_large_silver_file_can_be_read_by_several_tasks(spark, lake, tmp_path):
+    table = silver.TABLES[PURCHASES]
+    rows = spark.range(120_000, numPartitions=1).selectExpr("id AS seq", "sha2(string(id), 512) AS produit")
+    lake.replace(table, rows.unionByName(table.empty(spark), allowMissingColumns=True))
+    (file,) = tmp_path.rglob("part-*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1

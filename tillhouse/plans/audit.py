@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.plans import gold, serving, silver
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import bounded_tasks, concurrently, materialize
 from tillhouse.sources.documents import DocumentReader
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import ARRIVAL
@@ -52,7 +52,8 @@ def open_tables(spark: SparkSession, root: str) -> DataFrame:
     """Each data column of silver and served gold, as a reader finds it who knows only the table's path.
 
     Per ``layer``, ``table_name`` and ``column_name``: ``data_type``, ``row_count``, ``nb_null`` and the
-    exact ``nb_distinct``. Values are counted per task before they are shuffled.
+    exact ``nb_distinct``. Values are counted per task before they are shuffled. Ids hardly repeat, so the
+    counts are computed at once, in tasks of bounded size.
     """
 
     def cells(name: str) -> DataFrame:
@@ -69,9 +70,9 @@ def open_tables(spark: SparkSession, root: str) -> DataFrame:
         return rows.selectExpr(unpivoted("string({}), 1")).union(placeholders)
 
     tables = [*silver.TABLES.values(), *(gold.KPIS[name].table for name in gold.SERVED)]
-    return (
-        stack(concurrently(spark, [partial(cells, table.name) for table in tables]))
-        .groupBy(*_COLUMN, "value")
+    values = stack(concurrently(spark, [partial(cells, table.name) for table in tables]))
+    columns = (
+        values.groupBy(*_COLUMN, "value")
         .agg(F.expr("sum(weight) AS weight"))
         .groupBy(*_COLUMN)
         .agg(
@@ -80,3 +81,5 @@ def open_tables(spark: SparkSession, root: str) -> DataFrame:
             F.expr("count(value) AS nb_distinct"),
         )
     )
+    with bounded_tasks(values):
+        return materialize(columns)

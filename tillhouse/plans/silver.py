@@ -21,8 +21,15 @@ from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.lake import Lake, Table, Transaction
 from tillhouse.specs import ARRIVAL, CUSTOMERS, PURCHASES, SPECS, Spec
 
+# One task reads a whole row group, so their size is the least into which a reader can cut its work.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 TABLES = {
-    spec: Table(f"silver/{spec.name}", {**ARRIVAL, **{name: kind.value for name, kind in spec.columns.items()}})
+    spec: Table(
+        f"silver/{spec.name}",
+        {**ARRIVAL, **{name: kind.value for name, kind in spec.columns.items()}},
+        write_options={"parquet.block.size": str(_ROW_GROUP_BYTES)},
+    )
     for spec in SPECS
 }
 
