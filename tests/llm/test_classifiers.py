@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from tests.llm.corpora import documents, prose
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, frame, rows_of
-from tillhouse.llm import language, toxicity
+from tillhouse.llm import execution, language, toxicity
 from tillhouse.runtime import session_settings
 
 SENTENCES = [
@@ -152,3 +153,33 @@ def test_only_terms_that_can_be_attested_are_kept_and_the_model_is_the_same(spar
     monkeypatch.setattr(toxicity, "_term_evidence", lambda *arguments: evidence(*arguments[:-1], 0.0))
     monkeypatch.setattr(toxicity, "_BROADCAST_TERMS", 0)
     assert toxicity.train(labelled) == model
+
+
+def rows_of_joins(plan) -> Iterator[int]:
+    """How many rows each join has made in a plan that ran without adaptive execution."""
+    if "Join" in plan.nodeName():
+        yield plan.metrics().apply("numOutputRows").value()
+    for child in range(plan.children().size()):
+        yield from rows_of_joins(plan.children().apply(child))
+
+
+@pytest.mark.parametrize("clean_texts", [8, 40])
+def test_a_word_meets_the_candidates_once_however_many_slices_hold_it(spark, monkeypatch, clean_texts):
+    monkeypatch.setattr(execution, "SLICE_BYTES", 1)
+    examples = frame(spark, [("you zorgish cat", 1), *[("you zorgish dog", 0)] * clean_texts], "text STRING, toxic INT")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        weights = toxicity._term_evidence(examples, 3.0, 3.0 * clean_texts, 0.0).select("term", "weight")
+        shared = [(term, 1 / (clean_texts + 2)) for term in ("you", "zorgish", "zorg*", "zorgis*")]
+        assert_same_rows(weights, [("cat", 0.5), *shared])
+        assert max(rows_of_joins(weights._jdf.queryExecution().executedPlan())) == 5
+
+
+def test_a_stem_has_the_clean_uses_of_all_its_words_in_any_script(spark):
+    # Made up for the test: words around the lengths of the stems, with letters of one to four bytes.
+    toxic = "zor zorg zorgish é語𠀀𠀁𠀂𠀃x"
+    clean = ["zor zorg zorgu zorgis zorgish", "", "zorgu é語𠀀 é語𠀀𠀁 é語𠀀𠀁𠀂𠀃y"]
+    examples = frame(spark, [(toxic, 1), *((text, 0) for text in clean)], "text STRING, toxic INT")
+    words = [("zor", 1, 1), ("zorg", 1, 1), ("zorgish", 1, 1), ("é語𠀀𠀁𠀂𠀃x", 1, 0)]
+    stems = [("zorg*", 2, 5), ("zorgis*", 1, 2), ("é語𠀀𠀁*", 1, 2), ("é語𠀀𠀁𠀂𠀃*", 1, 1)]
+    expected = [(term, in_toxic / (in_toxic + in_clean + 1)) for term, in_toxic, in_clean in words + stems]
+    assert_same_rows(toxicity._term_evidence(examples, 4.0, 9.0, 0.0).select("term", "weight"), expected)

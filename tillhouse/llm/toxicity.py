@@ -68,7 +68,7 @@ _NEWTON_STEPS = 100
 # About 50 MB as a hash table.
 BROADCAST_LABELS = 1_000_000
 
-# Up to this many candidate terms go to the clean texts; beyond that, the counts of all terms are shuffled.
+# Up to this many candidate terms go to the clean vocabulary; beyond that, all its words and stems are shuffled.
 _BROADCAST_TERMS = 1_000_000
 
 
@@ -221,10 +221,10 @@ def _fold_examples(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"text": pa.array(texts, pa.string()), "toxic": batch["toxic"], "n_words": n_words})
 
 
-def _count_uses(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Uses of each word and stem in folded texts."""
+def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Uses of each word in folded texts."""
     counted = pc.value_counts(_spelled(batch["text"]))
-    return _with_stems(pa.table({"term": counted.field("values"), "uses": counted.field("counts")}))
+    return pa.record_batch({"word": counted.field("values"), "uses": counted.field("counts")})
 
 
 def _count_uses_by_context(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -258,6 +258,14 @@ def _with_stems(whole: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({name: counted[name].combine_chunks() for name in counted.column_names})
 
 
+def _vocabulary(texts: DataFrame, slice_bytes: int) -> DataFrame:
+    """The total ``uses`` of each distinct word of folded texts, with the word and each of its stems as ``term``."""
+    counts = execution.map_slices(texts, _count_words, "word STRING, uses BIGINT", slice_bytes)
+    words = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+    stems = (F.expr(f"if(length(word) >= {letters}, left(word, {letters}) || '*', NULL)") for letters in _STEM_LETTERS)
+    return words.select(F.explode(F.array("word", *stems)).alias("term"), "uses").dropna(subset="term")
+
+
 def _term_evidence(examples: DataFrame, toxic_words: float, clean_words: float, min_evidence: float) -> DataFrame:
     """``lift``, ``evidence`` and ``weight`` of every term whose toxic uses could give it ``min_evidence``.
 
@@ -265,7 +273,8 @@ def _term_evidence(examples: DataFrame, toxic_words: float, clean_words: float,
     effective number of their contexts, which is 1 for any number of uses between the same two words.
 
     Clean uses only weaken the evidence of a toxic term. Most of the vocabulary falls short even without
-    any, so it is left out before the counts of the clean texts are shuffled.
+    any, and only the rest are candidates. Their number grows with the texts, so the clean words are summed
+    before they meet them: slice by slice, the matches would grow as the slices times the candidates.
     """
     base = toxic_words / (toxic_words + clean_words)
     toxic, clean = F.expr("toxic * toxic / squares"), F.expr("coalesce(clean, 0)")
@@ -279,7 +288,7 @@ def _term_evidence(examples: DataFrame, toxic_words: float, clean_words: float,
         .agg(F.expr("sum(uses) AS toxic"), F.expr("sum(uses * uses) AS squares"))
         .where(toxic * (_ROUNDING_ROOM - math.log(base)) >= min_evidence)
     )
-    uses = execution.map_slices(clean_texts, _count_uses, "term STRING, uses BIGINT", slice_bytes)
+    uses = _vocabulary(clean_texts, slice_bytes)
     if candidates.count() <= _BROADCAST_TERMS:
         uses = uses.join(F.broadcast(candidates.select("term")), "term", "left_semi")
     terms = candidates.join(uses.groupBy("term").agg(F.expr("double(sum(uses)) AS clean")), "term", "left")
