@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
-
-from tests.support import assert_matches_definition, assert_same_rows, delivered, rows_of, rows_scanned, write_file
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    delivered,
+    executed_plan,
+    frame,
+    rows_of,
+    rows_scanned,
+    write_file,
+)
 from tillhouse.operators import cleaning
 from tillhouse.operators.joins import may_hold
 from tillhouse.plans import bronze, gold, incremental, silver
 from tillhouse.plans.current_state import CURRENT_PURCHASES
 from tillhouse.runtime import session_settings
+from tillhouse.sources import inputs
+from tillhouse.sources.lake import Transaction
 from tillhouse.specs import CUSTOMERS, PURCHASES
 
 TODAY = date(2026, 2, 1)
@@ -137,3 +150,61 @@ def test_replayed_and_overlapping_upserts_change_no_count(spark, lake):
         CURRENT_PURCHASES.upsert(lake, delivered(spark, PURCHASES, rows))
     stored = lake.read(CURRENT_PURCHASES.table).select("id_achat", "montant", "nb_deliveries")
     assert rows_of(stored) == [(1, Decimal("12.00"), 3)]
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict:
+    """The rows last appended to each table, by its name."""
+    found, append = {}, Transaction.append
+
+    def note_and_append(transaction, table, rows):
+        found[table.name] = rows
+        return append(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "append", note_and_append)
+    return found
+
+
+def test_an_upsert_shuffles_its_rows_once_and_gives_each_file_a_range(spark, lake, written):
+    rows = [(str(number * 7 % 400), "7", "2024-01-01", "1", "Lamp") for number in range(600)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        CURRENT_PURCHASES.upsert(lake, delivered(spark, PURCHASES, rows))
+    plan = executed_plan(written[CURRENT_PURCHASES.table.name])
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    assert CURRENT_PURCHASES.table.cluster_by is None
+
+    stored = lake.read(CURRENT_PURCHASES.table)
+    files = set(stored.inputFiles())
+    by_file = stored.groupBy("_metadata.file_path").agg(F.min("id_achat"), F.max("id_achat"))
+    ranges = sorted(row[1:] for row in rows_of(by_file))
+    assert len(ranges) > 1 and all(below[1] < above[0] for below, above in pairwise(ranges))
+
+    CURRENT_PURCHASES.upsert(lake, delivered(spark, PURCHASES, rows[:1], first_seq=601))
+    assert len(files - set(lake.read(CURRENT_PURCHASES.table).inputFiles())) == 1
+
+
+def test_a_much_repeated_id_is_reduced_before_it_is_sent_to_its_range(spark, lake, monkeypatch):
+    rows = [(str(0 if number % 3 == 0 else number), "7", "2024-01-01", str(number), "Lamp") for number in range(6000)]
+    purchases, sent = delivered(spark, PURCHASES, rows), []
+    by_range = type(purchases).repartitionByRange
+
+    def note_and_send(unsent, *keys):
+        sent.append(unsent.where("id_achat = 0").count())
+        return by_range(unsent, *keys)
+
+    monkeypatch.setattr(type(purchases), "repartitionByRange", note_and_send)
+    CURRENT_PURCHASES.upsert(lake, purchases)
+    assert sent == [1]
+    stored = lake.read(CURRENT_PURCHASES.table).select("id_achat", "montant", "nb_deliveries")
+    assert_same_rows(stored, [(0, 5997, 2000), *((number, number, 1) for number in range(6000) if number % 3)])
+
+
+def test_an_upsert_takes_nulls_copies_and_empty_deliveries(spark, lake):
+    early, late = date(2025, 1, 1), date(2025, 11, 1)
+    first = [(1, early, "1", "7", "2024-01-01", "10", "Lamp"), (2, early, None, "7", None, "3", None)]
+    copies = [(3, early, "2", None, "soon", "5", "")] * 2
+    second = [(4, late, "001", None, None, None, None), (5, late, "x", "7", None, None, None)]
+    for rows in ([], first + copies, [], second):
+        CURRENT_PURCHASES.upsert(lake, frame(spark, rows, inputs.DELIVERED[PURCHASES].schema))
+    stored = CURRENT_PURCHASES.changes_since(lake, late).select(*PURCHASES.columns, "nb_deliveries", "action")
+    assert_same_rows(stored, [(1, None, None, None, None, 2, "updated"), (2, None, None, 5, None, 2, "kept")])

achats_upsert_latest: shuffle the rows once, by key range

Symptom: An upsert wrote eight times its input to shuffle and read thirteen times its input back.
Evidence: On 0.06 GB the rows were hashed by id for the merge (309 MB, with a copy of seq per column), read again to sample the file ranges, and shuffled again into those ranges (164 MB).
Fix: Partition by range first and merge within the ranges, so one shuffle serves both and files keep their ranges. Much repeated ids are found by a count of hash slots and reduced beforehand. clients_upsert_latest shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 823 -> 861 s, shuffle 5.13 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 2.58 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 248 -> 214 MB; at 6 GB of input CPU 3445 -> 3125 s, shuffle 33.55 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 16.62 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 214 -> 214 MB; with hot keys, at 1 GB of input CPU 844 -> 720 s, shuffle 5.10 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 2.52 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 214 -> 214 MB.

@@ -12,12 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import cleaning
+from tillhouse.operators import cleaning, skew
 from tillhouse.plans import silver
 from tillhouse.runtime import bounded_tasks, concurrently
 from tillhouse.sources.lake import Lake, Table
 from tillhouse.specs import CUSTOMERS, PURCHASES, Spec
 
+# With so many slots, a key outside the crowded ones fills at most a quarter of a partition.
+_SLOTS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class CurrentState:
@@ -30,7 +33,7 @@ class CurrentState:
     def table(self) -> Table:
         history = {"first_delivered_on": "DATE", "nb_deliveries": "BIGINT"}
         columns = {**silver.TABLES[self.spec].columns, **history}
-        return Table(f"current/{self.spec.name}", columns, cluster_by=self.key)
+        return Table(f"current/{self.spec.name}", columns)
 
     @property
     def _applied(self) -> Table:
@@ -39,23 +42,34 @@ class CurrentState:
     def upsert(self, lake: Lake, delivered: DataFrame) -> None:
         """Apply delivered rows, in any order. Rows applied before are skipped, so counts stay right.
 
-        New and stored rows are sorted by their key, so the number of tasks follows the size of both.
+        New and stored rows are shuffled once, into ranges of their key. That brings each key's rows together
+        and gives each file one range, so that later upserts touch few files. The ranges are sorted, so the
+        number of tasks follows the size of both.
         """
         with lake.transaction() as transaction, bounded_tasks(delivered, transaction.read(self.table)):
             new = cleaning.unseen(delivered, transaction.read(self._applied))
             rows = cleaning.usable(new, self.spec).selectExpr(
                 "*", "delivered_on AS first_delivered_on", "1L AS nb_deliveries"
             )
+
+            def merge(stored: DataFrame) -> DataFrame:
+                return self._latest(stored.unionByName(self._thinned(rows)).repartitionByRange(self.key))
+
             writes = [
                 lambda: transaction.append(self._applied, new),
-                lambda: transaction.rewrite(
-                    self.table,
-                    rows.select(self.key).distinct(),
-                    lambda stored: self._latest(stored.unionByName(rows)),
-                ),
+                lambda: transaction.rewrite(self.table, rows.select(self.key).distinct(), merge),
             ]
             concurrently(lake.spark, writes)
 
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        """The rows with each much repeated key already reduced to one, since a range cannot split a key."""
+        slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLOTS_PER_PARTITION
+        crowded = skew.crowded_slots(rows, self.key, slots)
+        if not crowded:
+            return rows
+        is_crowded = skew.slot_of(self.key, slots).isin(crowded)
+        return rows.where(~is_crowded).unionByName(self._latest(rows.where(is_crowded)))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in silver.TABLES[self.spec].columns if name != self.key]
         return rows.groupBy(self.key).agg(
