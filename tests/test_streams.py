@@ -5,6 +5,7 @@ The rows are made up for the tests.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date
 
@@ -14,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_definition, assert_same_rows, delivered, frame, rows_of, write_file
 from tillhouse.plans import bronze, silver
 from tillhouse.queries.catalogue import QUERIES
+from tillhouse.runtime import session_settings
 from tillhouse.sources import inputs
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import CUSTOMERS, PURCHASES
@@ -40,11 +42,11 @@ class CrashingLake(Lake):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
 def test_a_stream_survives_stops_around_a_commit(spark, odd_data, monkeypatch, name):
-    start, faults = runner.start, [None, "before commit", "after commit"]
+    start, faults = runner.start, defaultdict(lambda: [None, "before commit", "after commit"])
 
-    def start_until_done(stream, lake, *arguments, **options):
+    def start_until_done(stream, lake, stream_name, *arguments, **options):
         while True:
-            query = start(stream, CrashingLake(lake, faults), *arguments, **options)
+            query = start(stream, CrashingLake(lake, faults[stream_name]), stream_name, *arguments, **options)
             try:
                 query.awaitTermination()
             except StreamingQueryException as error:
@@ -54,7 +56,48 @@ def test_a_stream_survives_stops_around_a_commit(spark, odd_data, monkeypatch, n
 
     monkeypatch.setattr(runner, "start", start_until_done)
     assert_matches_definition(QUERIES[name](spark, odd_data, batches=4), name, odd_data)
-    assert faults == []
+    assert faults and not any(faults.values())
+
+
+@pytest.fixture
+def stream_weeks(spark, lake, tmp_path):
+    inbox = str(tmp_path / "inbox")
+
+    def rows_shuffled(rows, interval=None) -> list[int]:
+        """Stream more rows, and tell how many reached the lanes and how many the last deduplication."""
+        delivered(spark, PURCHASES, rows).coalesce(1).write.parquet(inbox, "append")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            query = sales.track_sliding_weeks(runner.deliveries(spark, PURCHASES, inbox), lake, interval)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        (batch,) = (progress for progress in query.recentProgress if progress.numInputRows)
+        steps = reversed(batch.stateOperators)
+        return [step.numRowsUpdated + step.customMetrics["numDroppedDuplicateRows"] for step in steps]
+
+    return rows_shuffled
+
+
+LAMP, BLANK = ("1", "7", "2024-05-01", "10", "Lamp"), ("2", None, "2024-05-01", None, None)
+
+
+def test_only_much_resent_purchases_are_shuffled_twice_and_each_counts_once(lake, stream_weeks):
+    unusable = [(None, "7", "2024-05-01", "1", "Lamp"), ("3", "7", None, "1", "Lamp")]
+    assert stream_weeks([LAMP, BLANK, BLANK, *unusable]) == [0, 3]
+
+    resent, corrected = ("01", "7", "2024-05-01 12:00:00", "10.0", "Lamp"), ("1", "7", "2024-05-01", "12", "Lamp")
+    in_lanes, in_last_step = stream_weeks([*[resent] * 3000, ("4", "7", "2024-05-01", "-1", "Lamp")])
+    assert in_lanes == 3000 and in_last_step < 300
+
+    assert stream_weeks([corrected, BLANK], interval="100 milliseconds") == [2, 2]
+    assert_same_rows(sales.sliding_weeks(lake).select("nb_achats", "chiffre_affaires"), [(4, 21.0)] * 7)
+
+
+def test_sliding_weeks_begun_with_all_purchases_in_lanes_can_catch_up(lake, stream_weeks):
+    assert stream_weeks([LAMP], interval="100 milliseconds") == [1, 1]
+    stream_weeks([BLANK, LAMP])
+    assert_same_rows(sales.sliding_weeks(lake).select("nb_achats", "chiffre_affaires"), [(2, 10.0)] * 7)
 
 
 def test_side_tables_get_the_dropped_and_the_late_purchases(spark, lake, tmp_path):

stream_ca_sliding_week: send only much resent purchases through the lanes

Symptom: The stream shuffled four times its input and kept two state entries for every purchase.
Evidence: On 0.06 GB the lane deduplication, which guards against floods of copies, shuffled 127 MB to remove 293 of 4.2 million rows, before the final one shuffled them again.
Fix: A stream that catches up first counts the waiting ids by hash slot, and only crowded slots take the lanes. Streams that run at an interval, and checkpoints begun earlier, still send every purchase there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1260 -> 757 s, shuffle 2.34 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7809 -> 4398 s, shuffle 13.98 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.59 GB, longest task 119 -> 104 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1282 -> 765 s, shuffle 2.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -79,6 +79,11 @@ def start(
     )
 
 
+def has_begun(lake: Lake, name: str) -> bool:
+    """Whether a stream of this name has ever been started into the lake."""
+    return lake.folder.exists(f"_streams/{name}")
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

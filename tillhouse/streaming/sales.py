@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import euros
-from tillhouse.operators import cleaning, kpis, totals
+from tillhouse.operators import cleaning, kpis, skew, totals
 from tillhouse.operators.frames import computed_once
 from tillhouse.plans import gold, publish, silver
 from tillhouse.plans.gold import EXACT_TOTAL
@@ -44,6 +44,11 @@ SPAN_DAYS = 7
 
 _LANES = 256
 
+# Crowded slots are noted in the lake by their number, so the number of slots is fixed.
+_ID_SLOTS = 4096
+
+_SLIDING_WEEKS, _ID_COUNTS = "sliding_weeks", "id_counts"
+
 
 def _add(transaction: Transaction, table: Table, additions: DataFrame, keys: Sequence[str]) -> None:
     """Upsert by adding: sum the additions into the stored totals that have the same keys."""
@@ -127,21 +132,52 @@ def booked_days(lake: Lake) -> DataFrame:
     )
 
 
+def _crowded_id_slots(delivered: DataFrame, lake: Lake) -> list[int]:
+    """Read ahead the ids that have arrived since the last call, and return the slots that any batch has crowded."""
+    mark = "crowded_slots.id_achat"
+
+    def apply(transaction: Transaction, ids: DataFrame) -> None:
+        crowded = skew.crowded_slots(ids, "id_achat", _ID_SLOTS)
+        transaction.set_mark(mark, sorted({*transaction.mark(mark, []), *crowded}))
+
+    runner.await_all(runner.start(cleaning.usable(delivered, PURCHASES).select("id_achat"), lake, _ID_COUNTS, apply))
+    return lake.mark(mark, [])
+
+
+def _first_per_lane(purchases: DataFrame) -> DataFrame:
+    lane = F.pmod(F.xxhash64("seq"), F.lit(_LANES)).alias("lane")
+    return purchases.select(*PURCHASES.columns, lane).dropDuplicates().drop("lane")
+
+
+def _thinned(delivered: DataFrame, lake: Lake, *, runs_on: bool) -> DataFrame:
+    """The dated purchases, of which any that may come in a flood of copies have been through the lanes.
+
+    The lanes cost a second shuffle and a second state entry. A stream that only catches up counts the waiting
+    ids first, and sends just the much repeated ones there. One that runs on cannot know them, and sends all.
+
+    Spark restarts a stream only with the branches that it began with. So an empty branch stays in the plan,
+    and a stream that began without the way round the lanes does not get it later.
+    """
+    purchases = _dated_purchases(delivered)
+    if not runner.has_begun(lake, _ID_COUNTS) and (runs_on or runner.has_begun(lake, _SLIDING_WEEKS)):
+        return _first_per_lane(purchases)
+    if runs_on:
+        floods, others = purchases, purchases.limit(0)
+    elif crowded := _crowded_id_slots(delivered, lake):
+        is_crowded = skew.slot_of("id_achat", _ID_SLOTS).isin(crowded)
+        floods, others = purchases.where(is_crowded), purchases.where(~is_crowded)
+    else:
+        floods, others = purchases.limit(0), purchases
+    return _first_per_lane(floods).unionByName(others.select(*PURCHASES.columns))
+
+
 def track_sliding_weeks(delivered: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Add each distinct dated purchase to the seven spans of seven days that hold it.
 
     A resent purchase counts once however much later it comes, so the state has one entry for each.
-    Copies are first thinned out within lanes, so however many there are, no task gets more than one for
-    each lane.
+    A flood of copies is first thinned out within lanes, so that no task gets more than one for each lane.
     """
-    first_seen = (
-        _dated_purchases(delivered)
-        .select(*PURCHASES.columns, F.pmod(F.xxhash64("seq"), F.lit(_LANES)).alias("lane"))
-        .dropDuplicates()
-        .drop("lane")
-        .dropDuplicates()
-        .select("date_achat", "montant")
-    )
+    first_seen = _thinned(delivered, lake, runs_on=bool(interval)).dropDuplicates().select("date_achat", "montant")
 
     def apply(transaction: Transaction, purchases: DataFrame) -> None:
         additions = materialize(totals.sales(purchases, "date_achat")).selectExpr(
@@ -150,7 +186,7 @@ def track_sliding_weeks(delivered: DataFrame, lake: Lake, interval: str | None =
         _add(transaction, SPANS, additions, ["debut"])
 
     with runner.large_state(lake.spark):
-        return runner.start(first_seen, lake, "sliding_weeks", apply, interval=interval)
+        return runner.start(first_seen, lake, _SLIDING_WEEKS, apply, interval=interval)
 
 
 def sliding_weeks(lake: Lake) -> DataFrame:
