@@ -122,6 +122,27 @@ def test_a_transaction_can_rewrite_its_own_rows_and_knows_the_version_they_will_
     assert lake.version(PRICES) == version != first_version
 
 
+def test_the_highest_value_is_found_without_reading_the_rows(lake, prices):
+    lake.replace(OTHER, prices((3, 5), (41, 5), (None, 5)).coalesce(1))
+    # The damage is made up for the test: only the footer stays readable.
+    (file,) = root_of(lake).rglob("part-*.parquet")
+    content = file.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    lake.folder.write(f"{PRICES.name}/{file.name}", content[:4].ljust(len(content) - footer) + content[-footer:])
+    assert lake.highest(PRICES, "id") == 41
+
+
+def test_the_highest_value_allows_for_empty_null_staged_and_linked_files(lake, prices, tmp_path):
+    assert lake.highest(OTHER, "id") is None
+    with lake.transaction() as transaction:
+        for rows, highest in (([], None), ([(-2, 5), (-2, 5)], -2), ([(None, 5)], -2)):
+            transaction.append(OTHER, prices(*rows))
+            assert transaction.highest(OTHER, "id") == highest
+        prices((7, 5)).selectExpr("99L AS extra", "price", "id").write.parquet(str(tmp_path / "outside"))
+        transaction.link(OTHER, (tmp_path / "outside").as_uri())
+    assert lake.highest(OTHER, "id") == 7
+
+
 def test_writers_may_overlap_on_different_tables(spark, lake, prices):
     with lake.transaction() as transaction:
         transaction.replace(PRICES, prices((1, 5)))

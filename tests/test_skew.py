@@ -17,6 +17,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.history import country_versions
 from tillhouse.operators.joins import lookup, lookup_in_one_pass, nearest_time
 from tillhouse.operators.quantiles import cumulate, quantile, ranked
+from tillhouse.plans import gold
 from tillhouse.runtime import session_settings
 
 
@@ -32,9 +33,15 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key, j
     assert max(Counter(row[-1] for row in joined).values()) < 1.5 * 30_000 / 8
 
 
+def sales_moved_to_new_customers(purchases, customers):
+    added = customers.withColumn("sign", F.lit(1))
+    return gold.SALES.difference(gold.SilverChange(customers, added, purchases, purchases.limit(0)))
+
+
 @pytest.mark.parametrize(
     "report",
     [
+        sales_moved_to_new_customers,
         totals.with_country,
         totals.country_sales,
         totals.daily_sales,

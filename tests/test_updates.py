@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    NO_BROADCAST,
     assert_matches_definition,
     assert_same_rows,
     delivered,
@@ -19,7 +20,7 @@ from tests.support import (
     rows_scanned,
     write_file,
 )
-from tillhouse.operators import cleaning
+from tillhouse.operators import cleaning, joins
 from tillhouse.operators.joins import may_hold
 from tillhouse.plans import bronze, gold, incremental, silver
 from tillhouse.plans.current_state import CURRENT_PURCHASES
@@ -115,6 +116,25 @@ def test_new_drops_are_loaded_exactly_once_even_after_a_stop(lake, tmp_path, mon
     assert lake.read(bronze.TABLES[PURCHASES]).select("seq").distinct().count() == 3
 
 
+def test_a_load_finds_the_old_purchases_of_new_customers_in_one_pass(spark, lake, tmp_path, monkeypatch):
+    deliver(lake, CUSTOMERS, [customer(1, "a")], first_seq=1000)
+    deliver(lake, PURCHASES, [("1", buyer, "2024-05-01", "5", "Lamp") for buyer in ("1", "2", "2", "3", None)])
+    build_daily_revenue(lake)
+    write_file(tmp_path / "in/1/clients.csv", "id_client,email,pays\n1,b,Spain\n2,c,Italy\n2,c,Italy\n3,d,\n")
+
+    searched, search = [], joins.frequent_values
+
+    def note_and_search(rows, *arguments):
+        searched.extend(rows.inputFiles())
+        return search(rows, *arguments)
+
+    monkeypatch.setattr(joins, "frequent_values", note_and_search)
+    with session_settings(spark, NO_BROADCAST):
+        incremental.load_new_drops(lake, tmp_path / "in", TODAY)
+    assert not any(silver.TABLES[PURCHASES].name in file for file in searched)
+    assert_same_rows(lake.read(DAILY.table), [(date(2024, 5, 1), "France", 5.0), (date(2024, 5, 1), "Italy", 10.0)])
+
+
 def test_files_are_known_by_their_whole_path(lake, tmp_path):
     deliver(lake, CUSTOMERS, [customer(1, "a")])
     deliver(lake, PURCHASES, [])

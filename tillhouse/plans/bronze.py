@@ -74,7 +74,7 @@ def append(transaction: Transaction, spec: Spec, uploads: Sequence[Upload], deli
     table, spark = TABLES[spec], transaction.spark
     last_seq = transaction.mark(_last_seq_mark(spec))
     if last_seq is None:
-        last_seq = _last_seq(transaction.read(table), default=0)
+        last_seq = transaction.highest(table, "seq") or 0
 
     def load() -> DataFrame:
         arrival = {"seq": F.col("line_no") + last_seq, "delivered_on": F.lit(delivered_on)}

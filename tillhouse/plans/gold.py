@@ -18,7 +18,7 @@ from tillhouse.document_specs import KPI_COLLECTIONS
 from tillhouse.functions.periods import Grain
 from tillhouse.operators import kpis, totals
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup_in_one_pass
 from tillhouse.plans import silver
 from tillhouse.runtime import concurrently, materialize
 from tillhouse.sources.lake import Lake, NotBuiltError, Table, Transaction
@@ -73,7 +73,7 @@ def _signups_difference(change: SilverChange) -> DataFrame:
 def _sales_difference(change: SilverChange) -> DataFrame:
     """The new purchases, and the old ones of changed customers moved between their country and none."""
     changed = change.changed_customers.where("pays IS NOT NULL").select("id_client", "pays", "sign")
-    history = lookup(change.old_purchases, changed, ["id_client"], spread_by="seq", how="left_semi")
+    history = lookup_in_one_pass(change.old_purchases, changed, ["id_client"], spread_by="seq", how="left_semi")
     moved = (
         totals.buyer_sales(history, Grain.DAY)
         .join(changed, "id_client")

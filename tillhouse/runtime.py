@@ -79,6 +79,15 @@ def with_fixed_splits(spark: SparkSession) -> SparkSession:
     return copy
 
 
+def with_footer_aggregates(spark: SparkSession) -> SparkSession:
+    """A copy of the session that answers a plain ``min`` or ``max`` of Parquet files from their footers."""
+    copy = with_fixed_splits(spark)
+    copy.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    # Only the V2 file sources push aggregates down.
+    copy.conf.set("spark.sql.sources.useV1SourceList", "")
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -21,14 +21,16 @@ import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from posixpath import basename, dirname
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import with_footer_aggregates
 from tillhouse.sources.folder import Folder
 
 _STAGING, _MARKS, _RETIRED = "_staging", "_marks", "_retired"
@@ -109,6 +111,21 @@ class Lake:
         """The table's rows; none if it has never been written."""
         return self._load(table, self._locations(table))
 
+    def highest(self, table: Table, column: str) -> int | None:
+        """The highest value in a whole-number column of a Parquet table, if it has any.
+
+        The footers of the lake's own files tell it without a scan. Linked files may order their columns
+        differently, and Spark refuses the footer of a row group with only nulls; then the rows are read.
+        """
+        locations = [self.folder.locate(name) for name in self._locations(table)]
+        if not locations:
+            return None
+        if not self.mark(_link(table)):
+            reader = with_footer_aggregates(self.spark).read.schema(table.schema)
+            with suppress(Py4JJavaError):
+                return reader.parquet(*locations, recursiveFileLookup=True).agg(F.max(column)).first()[0]
+        return self.read(table).agg(F.max(column)).first()[0]
+
     def version(self, table: Table) -> str:
         """A value that differs whenever the table has been written to. Spark never uses a file name twice."""
         content = [self.mark(_link(table)), sorted(map(basename, self._files(table)))]
